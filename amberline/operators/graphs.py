@@ -4,7 +4,7 @@ Each pass is written to scratch space, so plans stay small and a lost executor c
 pass in progress.
 """
 
-from itertools import count
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,38 +55,36 @@ def walk_to_roots(parents: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` that the edges (a, b) join to another with a member of its `component`.
 
-    Every pass merges each node into its lowest neighbour under a fresh pseudo-random order, and
-    keeps only the edges between different merged nodes. The graph shrinks by a constant factor per
-    pass whatever its shape (randomised contraction; Boegeholz, Brand and Todor, ICDE 2020).
+    Every pass merges each node into a low neighbour under a fresh pseudo-random order, and keeps
+    only the edges between different merged nodes. The graph shrinks by a constant factor per pass
+    whatever its shape (randomised contraction; Boegeholz, Brand and Todor, ICDE 2020).
     """
-    is_proper = F.col("a") != F.col("b")
-    ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    edges, remaining = materialize_counting(edges.where(is_proper), "edges")
+    edges, remaining = materialize_counting(edges.where("a <> b"), "edges")
     merges = []
-    for seed in count():
-        if not remaining:
-            break
-        merged = materialize(_lowest_neighbours(edges, seed), "merges")
-        merges.append(merged)
-        for end in ("a", "b"):
-            edges = lookup(edges, merged.toDF(end, "component"), [end])
-            edges = edges.withColumn(end, F.col("component")).drop("component")
-        edges, remaining = materialize_counting(edges.where(is_proper).select(ends).distinct(), "edges")
-    labels = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    for merged in reversed(merges):
-        labels = lookup(merged, labels.toDF("component", "final"), ["component"], "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
-    return labels
+    while remaining:
+        lowest = _lowest_neighbours(edges, seed=len(merges))
+        # Going on to the neighbour's own lowest neighbour saves about half of the passes.
+        merges.append(materialize(_relabel(lowest, "component", lowest), "merges"))
+        merged = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]).where("a <> b")
+        ordered = merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        edges, remaining = materialize_counting(ordered.distinct(), "edges")
+    if not merges:
+        return edges.toDF("node", "component")
+    return reduce(lambda later, earlier: _relabel(earlier, "component", later), reversed(merges))
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the lowest among itself and its neighbours in the order that `seed` gives."""
-    lower_end = F.least(
-        *(F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in "ab")
-    )
+    rank_a, rank_b = (F.xxhash64(F.lit(seed), end) for end in "ab")
+    lower_end = F.when(rank_a < rank_b, F.col("a")).otherwise(F.col("b"))
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("lower"))
+        edges.withColumn("node", F.explode(F.array("a", "b")))
         .groupBy("node")
-        .agg(F.min_by("lower.id", "lower.rank").alias("component"))
+        .agg(F.min_by(lower_end, F.least(rank_a, rank_b)).alias("component"))
     )
+
+
+def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace each node in `column` by its component, where `labels` gives it one."""
+    labelled = lookup(rows, labels.toDF(column, "label"), [column], "left")
+    return labelled.withColumn(column, F.coalesce("label", column)).drop("label")

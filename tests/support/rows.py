@@ -39,7 +39,9 @@ def deliver(folder: Path | str, table: Table, rows: Iterable[Mapping]) -> None:
     location = Path(table.path(str(folder)))
     location.mkdir(parents=True, exist_ok=True)
     number = len(list(location.iterdir()))
-    pq.write_table(arrow_table(table, rows), location / f"part-{number:03d}.parquet")
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    pq.write_table(arrow_table(table, rows), location / ".incoming")
+    (location / ".incoming").rename(location / f"part-{number:03d}.parquet")
 
 
 def by_key(rows: DataFrame, key: str, *columns: str) -> dict:
