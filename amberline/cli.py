@@ -14,10 +14,11 @@ from amberline.operators.summary import execution_totals
 from amberline.plans import maintenance, quality_run, replay
 from amberline.queries import audits, data_checks, learning, reports, rules, runs, streams, upkeep
 from amberline.session import build_session
+from amberline.sources import schemas
 from amberline.sources.json_records import read_result_records
 from amberline.sources.monitored import BANK_TABLES, monitored_session
-from amberline.sources.schemas import REFRESH_EVENTS
 from amberline.sources.store import Store
+from amberline.sources.tables import Table
 from amberline.streaming.refreshes import start_triggered_runs
 
 QUERIES = {
@@ -27,6 +28,8 @@ QUERIES = {
     if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
 }
 
+OWN_TABLES = {table.name: table for table in vars(schemas).values() if isinstance(table, Table)}
+
 # The exit code of an audit that ran and found something, as opposed to one that crashed.
 CHECKS_FAILED = 3
 
@@ -55,7 +58,7 @@ def _run(store: Store, args: argparse.Namespace) -> None:
 
 def _watch(store: Store, args: argparse.Namespace) -> None:
     """Check each table as soon as the notice of its refresh arrives."""
-    events = REFRESH_EVENTS.read_stream(store.spark, store.input_dir)
+    events = schemas.REFRESH_EVENTS.read_stream(store.spark, store.input_dir)
     open_monitored = partial(_open_monitored, store, args)
     start_triggered_runs(events, store, open_monitored, args.date, args.every).awaitTermination()
 
@@ -93,7 +96,16 @@ def _query(store: Store, args: argparse.Namespace) -> None:
     options = {option.name: getattr(args, option.name) for option in _options(args.function)}
     if args.state:
         options["state_dir"] = args.state
-    rows = args.function(store.spark, args.input, **options)
+    _deliver(args.function(store.spark, args.input, **options), args)
+
+
+def _export(store: Store, args: argparse.Namespace) -> None:
+    """Show or write one of the monitor's own tables as it is now."""
+    rows = store.read(OWN_TABLES[args.table])
+    _deliver(rows.where(args.where) if args.where else rows, args)
+
+
+def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         rows.write.format(args.format).option("header", True).save(args.output)
     else:
@@ -129,6 +141,10 @@ def _parser() -> argparse.ArgumentParser:
     add("audit", _audit, writes=False)
     replay_days = add("replay", _replay)
     add("load", _load).add_argument("records", help="a JSON lines file, or a folder of them")
+    export = add("export", _export, writes=False)
+    export.add_argument("table", choices=OWN_TABLES)
+    export.add_argument("--where", help="a SQL condition that the rows must meet")
+    _add_output(export)
 
     today = datetime.now(timezone.utc).date()
     for subparser in (run, watch, close_day, reconcile):
@@ -152,6 +168,12 @@ def _add_state(parser: argparse.ArgumentParser, *, required: bool) -> None:
     parser.add_argument("--state", required=required, help="the folder of the monitor's own state")
 
 
+def _add_output(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", help="write all rows to this new folder")
+    parser.add_argument("--format", choices=["parquet", "json", "csv"], default="parquet")
+    parser.add_argument("--show", type=int, default=20, help="rows to print without --output")
+
+
 def _add_monitored(parser: argparse.ArgumentParser) -> None:
     choice = parser.add_mutually_exclusive_group()
     choice.add_argument(
@@ -183,6 +205,4 @@ def _add_queries(parser: argparse.ArgumentParser) -> None:
                 default=option.default,
                 help="default: %(default)s",
             )
-        query.add_argument("--output", help="write all rows to this new folder")
-        query.add_argument("--format", choices=["parquet", "json", "csv"], default="parquet")
-        query.add_argument("--show", type=int, default=20, help="rows to print without --output")
+        _add_output(query)

@@ -39,3 +39,8 @@ def next_integer(value: Column) -> Column:
 def total(values: Column | str) -> Column:
     """Aggregate: the sum of `values`, and 0 instead of null when there are none."""
     return F.coalesce(F.sum(values), F.lit(0))
+
+
+def approx_quantiles(values: Column | str, quantiles: float | list[float]) -> Column:
+    """Aggregate: values whose ranks are within 0.1% of `quantiles`, from a mergeable sketch."""
+    return F.percentile_approx(values, quantiles, accuracy=1_000)

@@ -1,5 +1,7 @@
 """Cleaning and comparing hand-typed text."""
 
+import json
+from collections.abc import Mapping
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -26,3 +28,8 @@ def ascii_lower(text: Column | str) -> Column:
 def yes_no(condition: Column) -> Column:
     """The flag 'Y' where `condition` holds, and 'N' where it is false or unknown."""
     return F.when(condition, "Y").otherwise("N")
+
+
+def constant_map(entries: Mapping[str, object], value_type: str) -> Column:
+    """A small lookup table keyed by text. The optimizer folds it into one literal."""
+    return F.from_json(F.lit(json.dumps(entries)), f"map<string, {value_type}>")

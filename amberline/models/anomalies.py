@@ -5,6 +5,8 @@ how likely the account's *other* postings make it. An account with little histor
 peers, the accounts of the same product. The score is the sum of the four.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +20,17 @@ _PEER_WEIGHT = 10
 _MIN_VARIANCE = 0.01
 
 _HABIT_KEY = ["account_id", "channel"]
+_PEER_KEY = ["product", "channel"]
 _SUMS = ("postings", "amounts", "sizes", "squares", "debits", "foreign")
 
 
+class Habits(NamedTuple):
+    """Sums over the postings of each account and channel, and of each product and channel."""
+
+    own: DataFrame
+    peers: DataFrame
+
+
 def _size() -> Column:
     """Amounts span orders of magnitude, so they are compared on a logarithmic scale."""
     return F.log1p(F.abs(F.col("amount").cast("double")))
@@ -30,8 +40,8 @@ def _is_foreign() -> Column:
     return ~F.col("currency").eqNullSafe(F.col("home_currency"))
 
 
-def fit(postings: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Per account and channel, the sums that describe its postings and those of its peers."""
+def fit(postings: DataFrame, accounts: DataFrame) -> Habits:
+    """Learn the habits of the accounts from one pre-aggregated pass over their postings."""
     holders = accounts.groupBy("account_id").agg(
         F.min("product_code").alias("product"), F.min("currency").alias("home_currency")
     )
@@ -49,19 +59,19 @@ def fit(postings: DataFrame, accounts: DataFrame) -> DataFrame:
         .agg(*(total(name).alias(name) for name in _SUMS)),
         "habits",
     )
-    profiles = habits
-    for level, keys, names in (
-        ("peer", ["product", "channel"], _SUMS),
-        ("product", ["product"], ["postings"]),
-        ("account", ["account_id"], ["postings"]),
-    ):
-        sums = habits.groupBy(keys).agg(*(F.sum(name).alias(f"{level}_{name}") for name in names))
-        profiles = join_nulls_equal(profiles, sums, keys)
-    return profiles
-
-
-def score(postings: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Give every one of the `postings` that `profiles` was fitted on its surprises and score."""
+    by_account = habits.groupBy("account_id").agg(F.sum("postings").alias("account_postings"))
+    by_product = habits.groupBy("product").agg(F.sum("postings").alias("product_postings"))
+    peers = habits.groupBy(_PEER_KEY).agg(*(F.sum(name).alias(f"peer_{name}") for name in _SUMS))
+    return Habits(
+        own=join_nulls_equal(habits, by_account, ["account_id"]),
+        peers=materialize(join_nulls_equal(peers, by_product, ["product"]), "peer-habits"),
+    )
+
+
+def score(postings: DataFrame, habits: Habits) -> DataFrame:
+    """Give every one of the `postings` that `habits` were fitted on its surprises and score."""
+    described = join_nulls_equal(postings, habits.own, _HABIT_KEY)
+    described = join_nulls_equal(described, habits.peers, _PEER_KEY)
     channel_share = _blend(
         F.col("postings") - 1,
         F.col("account_postings") - 1,
@@ -76,18 +86,14 @@ def score(postings: DataFrame, profiles: DataFrame) -> DataFrame:
     }
     parts = {reason: F.col(f"{reason}_surprise") for reason in surprises}
     ranked = [F.struct(part.alias("part"), F.lit(r).alias("reason")) for r, part in parts.items()]
-    return (
-        join_nulls_equal(postings, profiles, _HABIT_KEY)
-        .select(
-            "posting_id",
-            *_HABIT_KEY,
-            "amount",
-            "currency",
-            *(F.zeroifnull(value).alias(f"{reason}_surprise") for reason, value in surprises.items()),
-        )
-        .withColumns(
-            {"anomaly_score": sum(parts.values()), "main_reason": F.greatest(*ranked)["reason"]}
-        )
+    return described.select(
+        "posting_id",
+        *_HABIT_KEY,
+        "amount",
+        "currency",
+        *(F.zeroifnull(value).alias(f"{reason}_surprise") for reason, value in surprises.items()),
+    ).withColumns(
+        {"anomaly_score": sum(parts.values()), "main_reason": F.greatest(*ranked)["reason"]}
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from amberline.functions.grades import RED, severity
+from amberline.functions.text import constant_map
 from amberline.operators.history import by_day, daily_results
 from amberline.sources.scratch import materialize
 
@@ -65,8 +66,7 @@ class RedRiskModel:
 
     def probability(self) -> Column:
         """For a row of `examples`, the rate of the most specific situation that training saw."""
-        entries = ", ".join(f"'{situation}', {rate!r}D" for situation, rate in self.rates.items())
-        rates = F.expr(f"map({entries})")
+        rates = constant_map(self.rates, "double")
         situations = [F.concat_ws("/", *_TRAITS[:n]) for n in range(len(_TRAITS), -1, -1)]
         return F.coalesce(*(F.try_element_at(rates, situation) for situation in situations))
 

@@ -21,7 +21,7 @@ from amberline.functions.numbers import next_integer, percent
 from amberline.functions.text import ascii_lower
 from amberline.operators import catalog, metrics, profiling
 from amberline.operators.profiling import quoted
-from amberline.operators.relational import aggregate_as_rows, lookup, stack
+from amberline.operators.relational import lookup, stack
 from amberline.session import concurrently
 from amberline.sources.schemas import RULES
 from amberline.sources.scratch import materialize
@@ -42,7 +42,7 @@ class _Profile(NamedTuple):
     field: StructField
     filled: int
     distinct: int
-    central_range: Sequence[float] | None
+    central_range: Sequence[float] = ()
     codes: Sequence[str] = ()
 
     @property
@@ -99,21 +99,12 @@ def suggest_rules(
 
 
 def _profile(rows: DataFrame) -> list[_Profile]:
-    def central_range(field: StructField):
-        if not isinstance(field.dataType, FractionalType):
-            return F.lit(None).cast("array<double>")
-        return F.percentile_approx(F.col(quoted(field.name)).cast("double"), [0.01, 0.99], 1_000)
-
-    figures = {
-        field.name: [
-            F.count(quoted(field.name)).alias("filled"),
-            profiling.approx_distinct(field.name).alias("distinct"),
-            central_range(field).alias("central_range"),
-        ]
-        for field in rows.schema
-    }
-    by_column = aggregate_as_rows(rows, "name", figures).collect()
-    profiles = {name: _Profile(rows.schema[name], *values) for name, *values in by_column}
+    counts = profiling.cardinality(rows).collect()
+    profiles = {name: _Profile(rows.schema[name], *values) for name, *values in counts}
+    if measures := [each.name for each in rows.schema if isinstance(each.dataType, FractionalType)]:
+        ranges = rows.approxQuantile(list(map(quoted, measures)), [0.01, 0.99], 0.001)
+        for name, central_range in zip(measures, ranges):
+            profiles[name] = profiles[name]._replace(central_range=central_range)
     if coded := [name for name, profile in profiles.items() if profile.is_code]:
         common = profiling.frequent_values(rows, coded, _MIN_CODE_SHARE)
         lists = common.groupBy("column_name").agg(F.sort_array(F.collect_list("column_value")))

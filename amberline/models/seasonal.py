@@ -10,8 +10,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from amberline.functions.numbers import approx_quantiles
 from amberline.operators.history import by_day, daily_results
-from amberline.operators.monitor_reports import QUANTILE_ACCURACY
 from amberline.operators.relational import lookup
 from amberline.sources.scratch import materialize
 
@@ -37,7 +37,7 @@ def fit(training: DataFrame) -> DataFrame:
     ratio = F.try_divide("actual", _median(F.col("earlier.value")))
     return (
         training.groupBy("metric", "weekday")
-        .agg(F.percentile_approx(ratio, 0.5, QUANTILE_ACCURACY).alias("factor"))
+        .agg(approx_quantiles(ratio, 0.5).alias("factor"))
         .groupBy("metric")
         .agg(F.map_from_entries(F.collect_list(F.struct("weekday", "factor"))).alias("rhythm"))
     )

@@ -24,24 +24,24 @@ def recent_results(rules: DataFrame, results: DataFrame) -> DataFrame:
     return first_per_key(history, "rule_id", newest_first, F.col("process_days"))
 
 
-def with_baselines(rules: DataFrame, results: DataFrame) -> DataFrame:
-    """Add `warming_up` and `baseline` to the validated `rules`.
+def with_baselines(rules: DataFrame, results: DataFrame | None) -> DataFrame:
+    """Add `warming_up` and `baseline` to the validated `rules`, from their `results`, if any.
 
     A Variance rule warms up, and has no baseline, until it has `process_days` results.
     """
-    means = (
-        recent_results(rules, results)
-        .groupBy("rule_id")
-        .agg(F.count("*").alias("averaged"), F.avg("numerator_result").alias("mean"))
-    )
+    if results is None:
+        averaged = rules.selectExpr("*", "0 AS averaged", "double(NULL) AS mean")
+    else:
+        means = (
+            recent_results(rules, results)
+            .groupBy("rule_id")
+            .agg(F.count("*").alias("averaged"), F.avg("numerator_result").alias("mean"))
+        )
+        averaged = rules.join(means, "rule_id", "left")
     is_short = F.zeroifnull("averaged") < F.col("process_days")
     warming_up = (F.col("check_kind") == VARIANCE) & is_short
-    baseline = F.when(~warming_up, round2(F.col("mean")))
-    return (
-        rules.join(means, "rule_id", "left")
-        .withColumns({"warming_up": warming_up, "baseline": baseline})
-        .drop("averaged", "mean")
-    )
+    added = {"warming_up": warming_up, "baseline": F.when(~warming_up, round2(F.col("mean")))}
+    return averaged.withColumns(added).drop("averaged", "mean")
 
 
 def baseline_report(rules: DataFrame, results: DataFrame) -> DataFrame:

@@ -11,21 +11,31 @@ All kinds are graded by one projection over the whole set of rules.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amberline.functions.grades import GREEN, grade
 from amberline.functions.numbers import percent, percent_change
-from amberline.functions.text import yes_no
+from amberline.functions.text import constant_map, yes_no
 from amberline.functions.times import MICROS_PER_SECOND, micros_between
 from amberline.operators.baselines import with_baselines
 from amberline.operators.catalog import COUNT, P2P, PERCENT, STANDARD, VARIANCE
 from amberline.operators.metrics import NULL_VALUE, OK, SQL_ERROR, measure, with_metrics
-from amberline.sources.schemas import EXECUTION_STATUS, RULE_RESULTS
+from amberline.session import concurrently
+from amberline.sources.schemas import EXECUTION_STATUS, RULE_RESULTS, TABLE_NAME
+from amberline.sources.scratch import materialize
 
 CHECK_COLUMNS = ["numerator_result", "denominator_result", "rule_result", "result_rag"]
 
+# What an outcome keeps of its validated rule.
+_SETTINGS = [
+    *("rule_id", *TABLE_NAME, "rule_level", "cde_flag", "check_kind", "check_mode"),
+    *("threshold_type", "amber_threshold", "red_threshold", "process_days"),
+    *("numerator_sql", "denominator_sql", "error_code"),
+]
+
 ERROR_MESSAGES = {
     "NULL_RULE_ID": "The rule has no id",
     "DUPLICATE_RULE_ID": "The rule id is on more than one catalog row",
@@ -51,12 +61,18 @@ def evaluate(
 ) -> DataFrame:
     """Run the SQL of the validated `rules` and grade them; see `grade_rules`.
 
-    `results` is the history for variance baselines. Without it every Variance rule warms up.
+    `results` is the history for variance baselines, which are computed while the SQL runs. Without
+    it every Variance rule warms up. Using the outcomes never scans a large table again.
     """
-    if results is None:
-        results = RULE_RESULTS.empty(rules.sparkSession)
-    rules = without_unused_sql(rules)
-    return grade_rules(rules, measure(rules, monitored, run_date), results)
+    spark, rules = rules.sparkSession, without_unused_sql(rules)
+
+    def add_baselines() -> DataFrame:
+        if results is None:
+            return with_baselines(rules, None)
+        return materialize(with_baselines(rules.select(_SETTINGS), results), "baselines")
+
+    steps = [add_baselines, partial(measure, rules, monitored, run_date)]
+    return grade_rules(*concurrently(spark, steps))
 
 
 def without_unused_sql(rules: DataFrame) -> DataFrame:
@@ -71,12 +87,12 @@ def without_unused_sql(rules: DataFrame) -> DataFrame:
     )
 
 
-def grade_rules(rules: DataFrame, metrics: DataFrame, results: DataFrame) -> DataFrame:
-    """The outcome of each validated rule: its row with `CHECK_COLUMNS` and a final `error_code`.
+def grade_rules(rules: DataFrame, metrics: DataFrame) -> DataFrame:
+    """The outcome of each rule: its row with `CHECK_COLUMNS` and a final `error_code`.
 
-    A rule with an error has nulls in `CHECK_COLUMNS`, so a failure can never pass as Green.
+    `rules` are validated and have their baselines. A rule with an error has nulls in
+    `CHECK_COLUMNS`, so a failure can never pass as Green.
     """
-    measured = with_metrics(with_baselines(rules, results), metrics)
     n, d, b = F.col("numerator.value"), F.col("denominator.value"), F.col("baseline")
     kind, is_percent = F.col("check_kind"), F.col("check_mode") == PERCENT
     needs_baseline = (kind == VARIANCE) & ~F.col("warming_up")
@@ -105,7 +121,8 @@ def grade_rules(rules: DataFrame, metrics: DataFrame, results: DataFrame) -> Dat
         grade(F.col("rule_result"), F.col("amber_threshold"), F.col("red_threshold"))
     )
     return (
-        measured.withColumn("error_code", error_code)
+        with_metrics(rules, metrics)
+        .withColumn("error_code", error_code)
         .withColumns({name: F.when(succeeded, value) for name, value in numbers.items()})
         .withColumn("result_rag", rag)
     )
@@ -126,7 +143,7 @@ def stamp(outcomes: DataFrame, run_date: date, run_id: int) -> DataFrame:
     identity = F.concat_ws("/", F.lit(f"{run_date}/{run_id}"), "rule_id")
     start = F.least("numerator.start", "denominator.start")
     end = F.greatest("numerator.end", "denominator.end")
-    messages = F.create_map(*(F.lit(text) for entry in ERROR_MESSAGES.items() for text in entry))
+    messages = constant_map(ERROR_MESSAGES, "string")
     code = F.col("error_code")
     detail = F.when(code == SQL_ERROR, F.coalesce("numerator.message", "denominator.message"))
     records = outcomes.withColumns(

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from amberline.functions.text import yes_no
 from amberline.operators import catalog
-from amberline.operators.relational import join_nulls_equal, lookup, mark_matches, stack
+from amberline.operators.relational import join_nulls_equal, lookup, mark_matches
 from amberline.sources.schemas import TABLE_NAME
+from amberline.sources.scratch import materialize
 from amberline.sources.tables import History
 
 # Orders the results of a rule in time. Results that agree in these and the rule are copies.
@@ -55,19 +56,14 @@ def repair_flags(results: DataFrame, statuses: DataFrame, rules: DataFrame) -> D
     traced to one catalog row keep their flag.
     """
     position = F.struct("snapshot_date", "execution_start")
-    activity = stack(
-        results.select("rule_id", "snapshot_date", position.alias("position")),
-        statuses.select("rule_id", "snapshot_date"),
-    )
-    by_rule = (
-        activity.groupBy("rule_id")
-        .agg(F.max("snapshot_date").alias("last_day"), F.max("position").alias("newest"))
-        .join(catalog.unambiguous(rules).select("rule_id", *TABLE_NAME), "rule_id")
-    )
-    by_table = by_rule.groupBy(TABLE_NAME).agg(F.max("last_day").alias("table_day"))
-    expected = join_nulls_equal(by_rule, by_table, TABLE_NAME).select(
-        "rule_id", "newest", "table_day"
-    )
+    newest = results.groupBy("rule_id").agg(F.max(position).alias("newest"))
+    attempted = statuses.groupBy("rule_id").agg(F.max("snapshot_date").alias("attempted"))
+    owners = catalog.unambiguous(rules).select("rule_id", *TABLE_NAME)
+    by_rule = owners.join(newest, "rule_id", "left").join(attempted, "rule_id", "left")
+    by_rule = materialize(by_rule, "last-runs")
+    last_day = F.max(F.greatest("newest.snapshot_date", "attempted")).alias("table_day")
+    expected = join_nulls_equal(by_rule, by_rule.groupBy(TABLE_NAME).agg(last_day), TABLE_NAME)
+    expected = materialize(expected.select("rule_id", "newest", "table_day"), "last-runs")
     is_latest = (F.col("snapshot_date") == F.col("table_day")) & (position == F.col("newest"))
     new_flag = F.when(F.isnull("table_day"), F.col("is_latest_snapshot_flag")).otherwise(
         yes_no(is_latest)

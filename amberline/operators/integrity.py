@@ -7,20 +7,24 @@ from pyspark.sql import functions as F
 
 from amberline.functions.grades import Thresholds
 from amberline.functions.numbers import percent, total
-from amberline.operators.relational import aggregate_as_rows, one, stack, tally
+from amberline.operators.relational import aggregate_as_rows, lookup, one, stack, tally
+from amberline.sources.scratch import materialize
 
 MONEY = "decimal(38,2)"
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The non-null keys on several rows, and how many different `versions` those rows are."""
+    """The non-null keys on several rows, and how many different `versions` those rows are.
+
+    The keys are found from their own column, so that only their few rows are compared in full.
+    """
+    repeated = materialize(rows.groupBy(key).count().where("count > 1").select(key), "repeated-keys")
     return (
-        rows.where(F.isnotnull(key))
+        lookup(rows, repeated, [key], "left_semi")
         .groupBy(rows.columns)
         .agg(F.count("*").alias("_copies"))
         .groupBy(F.col(key).alias("key_value"))
         .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("versions"))
-        .where("row_count > 1")
         .withColumn("is_conflict", F.col("versions") > 1)
     )
 

@@ -1,20 +1,21 @@
 """Reports on the monitor itself: failing rules, gaps in coverage, waiting times and cost."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from amberline.functions.grades import GREEN
+from amberline.functions.grades import GREEN, grade_of_severity, severity
+from amberline.functions.numbers import approx_quantiles
 from amberline.functions.times import SECONDS_PER_DAY, micros_between, utc_date, whole_seconds
 from amberline.operators import catalog
+from amberline.operators.checks import without_unused_sql
 from amberline.operators.history import by_day, distinct_results, latest
-from amberline.operators.relational import lookup, one, stack
+from amberline.operators.relational import join_nulls_equal, lookup, one, stack
 from amberline.operators.worklist import with_catalog_names, with_clean_names
-from amberline.sources.schemas import TABLE_HEALTH, TABLE_NAME
+from amberline.sources.schemas import COLUMN_KEY, TABLE_HEALTH, TABLE_NAME
 from amberline.sources.scratch import materialize
 
-# Quantile estimates are off by at most the inverse of this, as a share of the values.
-QUANTILE_ACCURACY = 1_000
-
 _MAX_TABLES_PER_RESULT = 4
 
 
@@ -85,6 +86,67 @@ def coverage_gaps(rules: DataFrame, refresh_metadata: DataFrame, executions: Dat
     )
 
 
+def redundant_rules(rules: DataFrame) -> DataFrame:
+    """The valid active rules that repeat the check of a rule with a smaller id on the same asset.
+
+    They count one fault several times in health, and with other thresholds grade it differently.
+    """
+    check = [*COLUMN_KEY, "check_kind", "check_mode", "window", "numerator_sql", "denominator_sql"]
+    is_variance = F.col("check_kind") == catalog.VARIANCE
+    valid = catalog.validate(rules, catalog.is_active()).where("error_code IS NULL")
+    described = without_unused_sql(valid).withColumns(
+        {
+            "window": F.when(is_variance, F.col("process_days")),
+            "thresholds": F.struct("amber_threshold", "red_threshold"),
+        }
+    )
+    originals = (
+        described.groupBy(check)
+        .agg(F.min(F.struct("rule_id", "thresholds")).alias("original"), F.count("*").alias("n"))
+        .where("n > 1")
+    )
+    return (
+        join_nulls_equal(described, originals, check)
+        .where("rule_id <> original.rule_id")
+        .selectExpr(
+            "rule_id",
+            *TABLE_NAME,
+            "data_column",
+            "original.rule_id AS repeats_rule_id",
+            "thresholds <> original.thresholds AS thresholds_differ",
+        )
+    )
+
+
+def overdue_refreshes(
+    events: DataFrame, table_health: DataFrame, today: date, min_gaps: int = 2
+) -> DataFrame:
+    """The tables that have gone longer without a refresh than nine in ten of their earlier gaps.
+
+    A table that isn't refreshed isn't checked either, so it keeps showing its last grade.
+    """
+    in_order = Window.partitionBy(TABLE_NAME).orderBy("day")
+    overdue = (
+        with_clean_names(with_catalog_names(events))
+        .select(*TABLE_NAME, utc_date("refreshed_at").alias("day"))
+        .where(F.col("day") <= today)
+        .distinct()
+        .withColumn("gap", F.datediff("day", F.lag("day").over(in_order)).cast("bigint"))
+        .groupBy(TABLE_NAME)
+        .agg(
+            F.max("day").alias("last_refresh_date"),
+            F.datediff(F.lit(today), F.max("day")).cast("bigint").alias("silent_days"),
+            F.expr("bigint(percentile_disc(0.9) WITHIN GROUP (ORDER BY gap)) AS usual_gap_days"),
+            F.count("gap").alias("gaps"),
+        )
+        .where((F.col("gaps") >= min_gaps) & (F.col("silent_days") > F.col("usual_gap_days")))
+        .drop("gaps")
+    )
+    shown = grade_of_severity(F.max(severity(F.col("overall_table_health")))).alias("shown_health")
+    grades = latest(table_health, TABLE_HEALTH).groupBy(TABLE_NAME).agg(shown)
+    return overdue.join(grades, TABLE_NAME, "left")
+
+
 def check_latency(events: DataFrame, rules: DataFrame, results: DataFrame) -> DataFrame:
     """For each refresh, the whole seconds until its table's next result on the same UTC day."""
     timelines = _timelines(rules)
@@ -179,7 +241,7 @@ def duration_percentiles(results: DataFrame) -> DataFrame:
     """Per day and rule level, estimates of the median and the tail of execution times."""
     percents = (50, 95, 99)
     seconds = F.col("execution_duration_seconds")
-    quantiles = F.percentile_approx(seconds, [p / 100 for p in percents], QUANTILE_ACCURACY)
+    quantiles = approx_quantiles(seconds, [p / 100 for p in percents])
     return results.groupBy("snapshot_date", "rule_level").agg(
         F.count("*").alias("executions"),
         *(quantiles[i].alias(f"p{p}_seconds") for i, p in enumerate(percents)),

@@ -39,24 +39,19 @@ def completeness(rows: DataFrame, thresholds: Thresholds) -> DataFrame:
     return by_column.withColumns(thresholds.verdict(percent("missing_rows", "total_rows")))
 
 
-def approx_distinct(column: str) -> Column:
-    """Aggregate: an estimate of the distinct non-null values, never above their exact count."""
+def cardinality(rows: DataFrame) -> DataFrame:
+    """Every column's exact number of values, and an estimate of the distinct ones among them."""
     # The sketch takes few types and skips empty text, so it is fed hashes.
-    hashed = F.when(F.isnotnull(quoted(column)), F.xxhash64(quoted(column)))
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS))
-    return F.least(estimate, F.count(quoted(column)))
+    hashes = rows.select(
+        [F.when(F.isnotnull(quoted(c)), F.xxhash64(quoted(c))).alias(c) for c in rows.columns]
+    )
 
+    def figures(column: str) -> list[Column]:
+        filled, sketch = f"count({column})", f"hll_sketch_agg({column}, {_SKETCH_BITS})"
+        distinct = f"least(hll_sketch_estimate({sketch}), {filled})"
+        return [F.expr(f"{filled} AS filled_rows"), F.expr(f"{distinct} AS approx_distinct")]
 
-def cardinality(rows: DataFrame) -> DataFrame:
-    """Every column's exact number of values and estimated number of distinct ones."""
-    figures = {
-        column: [
-            F.count(quoted(column)).alias("filled_rows"),
-            approx_distinct(column).alias("approx_distinct"),
-        ]
-        for column in rows.columns
-    }
-    return aggregate_as_rows(rows, "column_name", figures)
+    return aggregate_as_rows(hashes, "column_name", {c: figures(quoted(c)) for c in rows.columns})
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:

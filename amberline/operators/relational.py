@@ -31,11 +31,17 @@ def tally(keys: Sequence[str], *frames: DataFrame) -> DataFrame:
 
 
 def join_nulls_equal(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    also: Column | None = None,
 ) -> DataFrame:
-    """Join on equally named `keys`, with null matching null."""
+    """Join on equally named `keys`, with null matching null, and on the condition `also`."""
     aside = {key: f"_right_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aside.items()))
+    if also is not None:
+        condition &= also
     joined = left.join(right.withColumnsRenamed(aside), condition, how)
     if how == "full":
         joined = joined.withColumns({key: F.coalesce(key, alias) for key, alias in aside.items()})

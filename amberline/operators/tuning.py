@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from amberline.functions.grades import GREEN, count_grades, grade
-from amberline.functions.numbers import next_integer, percent_change, round2
+from amberline.functions.numbers import approx_quantiles, next_integer, percent_change, round2
 from amberline.operators import catalog
 from amberline.operators.history import by_day, daily_results, distinct_results
-from amberline.operators.monitor_reports import QUANTILE_ACCURACY
 from amberline.operators.relational import lookup
 
 _THRESHOLDS = ["amber_threshold", "red_threshold"]
@@ -62,7 +61,7 @@ def backtest_windows(rules: DataFrame, results: DataFrame, sizes: Sequence[int])
 
 def suggest_thresholds(results: DataFrame, min_results: int = 10) -> DataFrame:
     """Thresholds just above each rule's 90th and 99th percentile, given enough results."""
-    quantiles = F.percentile_approx("rule_result", [0.90, 0.99], QUANTILE_ACCURACY)
+    quantiles = approx_quantiles("rule_result", [0.90, 0.99])
     return (
         distinct_results(results.where("rule_result IS NOT NULL"), "rule_result")
         .groupBy("rule_id")

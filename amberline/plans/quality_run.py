@@ -28,7 +28,6 @@ from amberline.sources.schemas import (
     TABLE_HEALTH,
     TABLE_NAME,
 )
-from amberline.sources.scratch import materialize
 from amberline.sources.store import Draft, Snapshot, Store
 from amberline.sources.tables import History
 
@@ -76,10 +75,9 @@ class Stages:
         """Evaluate the tables' active rules. Returns the new results and the new statuses."""
         scoped = mark_matches(self.rules, self.tables, "in_run")
         due = catalog.validate(scoped, catalog.is_active() & F.col("in_run"))
-        due = materialize(due, "due-rules")
         # This run expires all earlier results of its rules, so all of them are variance history.
         outcomes = checks.evaluate(due, monitored, run_date, self.draft.read(RULE_RESULTS))
-        records = materialize(checks.stamp(outcomes, run_date, self.draft.version), "outcomes")
+        records = checks.stamp(outcomes, run_date, self.draft.version)
         writes = [
             partial(self.supersede, RULE_RESULTS, checks.result_records(records)),
             partial(self.supersede, EXECUTION_STATUS, checks.status_records(records)),
@@ -131,9 +129,11 @@ def check_tables(
         opening = [
             partial(draft.replace, RULES, current_rules(store)),
             partial(draft.append, RUN_SCOPE, _of_run(tables, draft.version, run_date)),
+            open_monitored,
         ]
-        stages = Stages(draft, *concurrently(store.spark, opening))
-        stages.evaluate_rules(open_monitored(), run_date)
+        rules, scope, monitored = concurrently(store.spark, opening)
+        stages = Stages(draft, rules, scope)
+        stages.evaluate_rules(monitored, run_date)
         draft.save(name)
     stages.roll_up_elements()
     stages.roll_up_tables()

@@ -48,8 +48,8 @@ def replay(store: Store, monitored: SparkSession, first_date: date, last_date: d
         )
         replayed = []
         for day in days:
-            of_day = measured.where(F.col("run_date") == day)
-            outcomes = checks.grade_rules(rules, of_day, stack(earlier, *replayed))
+            based = baselines.with_baselines(rules, stack(earlier, *replayed))
+            outcomes = checks.grade_rules(based, measured.where(F.col("run_date") == day))
             results = checks.result_records(checks.stamp(outcomes, day, draft.version))
             replayed.append(materialize(results, "replay-day"))
         flag = RULE_RESULTS.latest_flag

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from amberline.operators import accounts, integrity, postings, profiling
 from amberline.operators.relational import stack
 from amberline.plans import quarantine
 from amberline.queries.defaults import FIRST_BUSINESS_DATE, RUN_DATE
+from amberline.session import concurrently
 from amberline.sources.monitored import ACCOUNTS, BANK_TABLES, LEDGER_ENTRIES, POSTINGS
 from amberline.sources.store import Store
 
@@ -41,8 +43,12 @@ def _for_tables(
     check: Callable[[str, DataFrame], DataFrame],
 ) -> DataFrame:
     """The rows that `check` gives for each named table, after a `table_name` column."""
-    checked = {name: check(name, BANK_TABLES[name].read(spark, data_dir)) for name in names}
-    return stack(*(rows.select(F.lit(n).alias("table_name"), "*") for n, rows in checked.items()))
+
+    def labelled(name: str) -> DataFrame:
+        rows = check(name, BANK_TABLES[name].read(spark, data_dir))
+        return rows.select(F.lit(name).alias("table_name"), "*")
+
+    return stack(*concurrently(spark, [partial(labelled, name) for name in names]))
 
 
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

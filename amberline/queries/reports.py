@@ -99,6 +99,21 @@ def rule_coverage_gaps(
     )
 
 
+def redundant_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the rules that only repeat another rule's check on the same column or table."""
+    return monitor_reports.redundant_rules(current_rules(Store(spark, data_dir)))
+
+
+def overdue_refreshes(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, *, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Find the tables whose refresh is overdue, and which therefore show an old grade."""
+    state = Store(spark, data_dir, state_dir).snapshot()
+    return monitor_reports.overdue_refreshes(
+        state.read(REFRESH_EVENTS), state.unexpired(TABLE_HEALTH), run_date
+    )
+
+
 def refresh_check_latency(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:

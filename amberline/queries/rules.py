@@ -91,6 +91,13 @@ def variance_baseline(
     return baselines.baseline_report(rules, store.read(RULE_RESULTS))
 
 
+def recent_history(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """List the results that each Variance rule's next baseline will be the mean of."""
+    store = Store(spark, data_dir, state_dir)
+    rules = catalog.runnable(current_rules(store), VARIANCE)
+    return baselines.recent_results(rules, store.read(RULE_RESULTS))
+
+
 def preview_table_health(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, *, run_date: date = RUN_DATE
 ) -> DataFrame:

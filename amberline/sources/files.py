@@ -4,6 +4,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_TEXT_FILE = "content"
+
 
 class Files:
     """The file systems of a Spark application."""
@@ -16,6 +18,11 @@ class Files:
         location = self._path_class(path)
         return location.getFileSystem(self._configuration), location
 
+    def absolute(self, path: str) -> str:
+        """`path` with its file system, and independent of the working directory."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def exists(self, path: str) -> bool:
         system, location = self._locate(path)
         return system.exists(location)
@@ -24,22 +31,30 @@ class Files:
         system, location = self._locate(path)
         return system.getFileStatus(location).isDirectory()
 
-    def read_text(self, path: str) -> str:
-        system, location = self._locate(path)
+    def read_text(self, folder: str) -> str:
+        """The text that `create_text` put into `folder`."""
+        system, location = self._locate(f"{folder}/{_TEXT_FILE}")
         stream = system.open(location)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
-        """Make a new file appear complete or not at all. An existing file is never replaced."""
-        system, location = self._locate(path)
-        partial = self._path_class(f"{path}.{uuid4().hex}.partial")
-        stream = system.create(partial, False)
+    def create_text(self, folder: str, text: str) -> None:
+        """Make a new folder that holds `text` appear complete or not at all.
+
+        Of several callers, one succeeds and the others get `FileExistsError`. That is why this
+        renames a folder into place: on POSIX file systems a file would replace the winner's.
+        """
+        system, target = self._locate(folder)
+        partial = f"{folder}.{uuid4().hex}.partial"
+        stream = system.create(self._path_class(f"{partial}/{_TEXT_FILE}"), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if system.exists(location) or not system.rename(partial, location):
-            raise FileExistsError(path)
+        if system.exists(target):
+            raise FileExistsError(folder)
+        system.rename(self._path_class(partial), target)
+        if self.read_text(folder) != text:
+            raise FileExistsError(folder)

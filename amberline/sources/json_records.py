@@ -19,17 +19,21 @@ _STRICT = {"mode": "FAILFAST", "allowNonNumericNumbers": "false"}
 def read_result_records(spark: SparkSession, path: str) -> DataFrame:
     """The records under `path`, in the declared result schema.
 
-    Reading fails at a line that is no JSON object, holds a value of the wrong type, lacks a
-    required field or has an unknown one. Spark's JSON reader would pass the last two in silence,
-    turning a misspelt field into nulls, so lines are read as text and then parsed.
+    An unknown field fails at once. A line that is no JSON object, holds a value of the wrong type
+    or lacks a required field fails when it is read.
     """
-    lines = spark.read.text(path).where(F.trim("value") != "")
-    record = F.from_json("value", RULE_RESULTS.ddl, {**RECORD_FORMAT, **_STRICT})
-    # Expanding the record with a generator parses each line once, however many fields are used.
-    parsed = lines.select("value", F.inline(F.array(record)))
+    _reject_unknown_fields(spark.read.text(path))
+    records = spark.read.schema(RULE_RESULTS.ddl).options(**RECORD_FORMAT, **_STRICT).json(path)
     required = [column for column in RULE_RESULTS.columns if column not in _OPTIONAL_FIELDS]
     is_complete = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in required))
-    unknown_fields = F.array_except(F.json_object_keys("value"), F.lit(RULE_RESULTS.columns))
-    complaint = F.concat(F.lit("Result record with missing or unknown fields: "), "value")
-    checked = F.assert_true(is_complete & (F.size(unknown_fields) == 0), complaint)
-    return parsed.where(checked.isNull()).drop("value")
+    complaint = F.concat(F.lit("Result record with missing fields: "), F.to_json(F.struct("*")))
+    return records.where(F.assert_true(is_complete, complaint).isNull())
+
+
+def _reject_unknown_fields(lines: DataFrame) -> None:
+    """Spark's reader skips fields outside its schema, so a misspelt one would load as nulls."""
+    fields = lines.select(F.explode(F.json_object_keys("value")).alias("field"))
+    unknown = fields.where(~F.col("field").isin(RULE_RESULTS.columns))
+    [example] = unknown.agg(F.min("field")).first()
+    if example is not None:
+        raise ValueError(f"Result record with unknown fields, such as {example!r}")

@@ -11,9 +11,9 @@ is overwritten or deleted.
 import json
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from functools import cached_property, reduce
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, suppress
+from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -26,16 +26,37 @@ from amberline.sources.tables import History, Table
 
 
 class ConcurrentChange(RuntimeError):
-    """Another job published first. Nothing of this job is visible, so it can be run again."""
+    """Another job changed the same table first. Nothing of this job is visible; run it again."""
 
 
 class Part(NamedTuple):
     """A folder of a table's rows, of which those count that meet all the SQL `conditions`."""
 
     path: str
-    conditions: Sequence[str] = ()
+    conditions: tuple[str, ...] = ()
     partitioned: bool = False
     all_latest: bool = False
+    merges: int = 0
+
+
+class Manifest(NamedTuple):
+    """The folders of every changed table, and the last batch that each stream has stored."""
+
+    tables: dict[str, list[Part]]
+    stream_positions: dict[str, int]
+
+    @classmethod
+    def parse(cls, text: str) -> "Manifest":
+        def part(fields: dict) -> Part:
+            return Part(**fields)._replace(conditions=tuple(fields["conditions"]))
+
+        stored = json.loads(text)
+        tables = {name: list(map(part, parts)) for name, parts in stored["tables"].items()}
+        return cls(tables, stored["stream_positions"])
+
+    def text(self) -> str:
+        tables = {name: [part._asdict() for part in parts] for name, parts in self.tables.items()}
+        return json.dumps(self._replace(tables=tables)._asdict(), indent=1)
 
 
 class Store:
@@ -46,6 +67,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, input_dir: str, state_dir: str | None = None) -> None:
         self.spark = spark
+        self.files = Files(spark)
         self.input_dir = input_dir
         self._state_dir = state_dir
 
@@ -55,14 +77,10 @@ class Store:
             self._state_dir = scratch_path(self.spark, "state")
         return self._state_dir
 
-    @cached_property
-    def files(self) -> Files:
-        return Files(self.spark)
-
     def manifest_path(self, version: int, draft_name: str | None = None) -> str:
         if draft_name:
-            return f"{self.state_dir}/_drafts/{version:010d}-{draft_name}.json"
-        return f"{self.state_dir}/_versions/{version:010d}.json"
+            return f"{self.state_dir}/_drafts/{version:010d}-{draft_name}"
+        return f"{self.state_dir}/_versions/{version:010d}"
 
     def version(self) -> int:
         """The number of the newest published version; 0 is the input folder as it is."""
@@ -79,22 +97,26 @@ class Store:
 
     def snapshot(self) -> "Snapshot":
         """All tables at the newest version; later changes don't show in it."""
-        version = self.version()
-        return Snapshot(self, version, self.manifest_path(version) if version else None)
+        if version := self.version():
+            text = self.files.read_text(self.manifest_path(version))
+            return Snapshot(self, version, Manifest.parse(text))
+        return Snapshot(self, 0, Manifest({}, {}))
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
 
     def begin(self) -> "Draft":
-        """Start the next version."""
-        version = self.version()
-        return Draft(self, version + 1, self.manifest_path(version) if version else None)
+        """Start a change of the newest version."""
+        base = self.snapshot()
+        return Draft(base, base.manifest)
 
     def resume(self, name: str) -> "Draft | None":
         """The draft saved under `name`, unless a version was published since it was begun."""
-        version = self.version() + 1
-        manifest = self.manifest_path(version, name)
-        return Draft(self, version, manifest) if self.files.exists(manifest) else None
+        base = self.snapshot()
+        path = self.manifest_path(base.version + 1, name)
+        if not self.files.exists(path):
+            return None
+        return Draft(base, Manifest.parse(self.files.read_text(path)))
 
     @contextmanager
     def change(self) -> Iterator["Draft"]:
@@ -104,28 +126,23 @@ class Store:
         draft.publish()
 
     def write(self, table: Table, rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-        """Write rows of `table` into the new folder `path`. Every data write passes through here."""
+        """Write rows of `table` into the new folder `path`. All data is written through here."""
         rows.write.partitionBy(*partition_by).parquet(path)
 
 
 class Snapshot:
     """One consistent version of all tables."""
 
-    def __init__(self, store: Store, version: int, manifest_path: str | None) -> None:
+    def __init__(self, store: Store, version: int, manifest: Manifest) -> None:
         self.store = store
         self.spark = store.spark
         self.version = version
-        manifest = json.loads(store.files.read_text(manifest_path)) if manifest_path else {}
-        self.stream_positions: dict[str, int] = manifest.get("stream_positions", {})
-        self._parts = {
-            name: [Part(**part) for part in parts]
-            for name, parts in manifest.get("tables", {}).items()
-        }
+        self.manifest = manifest
 
     def parts(self, table: Table) -> list[Part]:
-        if table.name in self._parts:
-            return self._parts[table.name]
-        given = table.path(self.store.input_dir)
+        if table.name in self.manifest.tables:
+            return self.manifest.tables[table.name]
+        given = self.store.files.absolute(table.path(self.store.input_dir))
         if table.required or self.store.files.exists(given):
             return [Part(given, partitioned=True)]
         return []
@@ -142,46 +159,52 @@ class Snapshot:
         # Folders with equal conditions share a scan, but Spark reads one partition tree at a time.
         groups = defaultdict(list)
         for part in parts:
-            groups[tuple(part.conditions), part.partitioned and part.path].append(part.path)
-        scans = [
-            reduce(
-                lambda rows, condition: rows.where(condition),
-                conditions,
-                self.spark.read.schema(table.ddl).parquet(*paths).select(table.columns),
-            )
-            for (conditions, _), paths in groups.items()
-        ]
+            groups[part.conditions, part.partitioned and part.path].append(part.path)
+        scans = []
+        for (conditions, _), paths in groups.items():
+            rows = self.spark.read.schema(table.ddl).parquet(*paths).selectExpr(*table.columns)
+            scans.append(rows.where(f"({') AND ('.join(conditions)})") if conditions else rows)
         return reduce(lambda a, b: a.union(b), scans) if scans else table.empty(self.spark)
 
 
 class Draft(Snapshot):
-    """The next version while it is being written. Its reads include its own changes.
+    """A change of `base` while it is being written. Its reads include its own writes.
 
-    Different tables may be changed from different threads. The methods that write return a scan
-    of the new rows as they were stored.
+    Different tables may be changed from different threads. The methods that add rows return a scan
+    of them as they were stored. Of the drafts that change a table, later ones have higher versions.
     """
 
-    def __init__(self, store: Store, version: int, manifest_path: str | None) -> None:
-        super().__init__(store, version, manifest_path)
-        self._state_dir = store.state_dir
+    def __init__(self, base: Snapshot, manifest: Manifest) -> None:
+        super().__init__(base.store, base.version + 1, Manifest(*map(dict, manifest)))
+        self._base = base.manifest
+        self._state_dir = self.store.files.absolute(self.store.state_dir)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         part = Part(self._write(table, table.conform(rows)))
-        self._parts[table.name] = [*self.parts(table), part]
+        self.manifest.tables[table.name] = [*self.parts(table), part]
         return self._scan(table, [part])
 
     def replace(self, table: Table, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         path = self._write(table, table.conform(rows), partition_by)
-        self._parts[table.name] = [Part(path, partitioned=bool(partition_by))]
+        self.manifest.tables[table.name] = [Part(path, partitioned=bool(partition_by))]
         return self.read(table)
 
     def retain(self, table: Table, condition: str) -> None:
         """Keep only the rows that meet a SQL condition. No data is rewritten."""
-        self._parts[table.name] = [
-            part._replace(conditions=sorted({*part.conditions, condition}))
+        self.manifest.tables[table.name] = [
+            part._replace(conditions=tuple(sorted({*part.conditions, condition})))
             for part in self.parts(table)
         ]
 
+    def merge_newest(
+        self, table: Table, count: int, fold: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace the newest `count` folders by one that holds the `fold` of their rows."""
+        parts = self.parts(table)
+        path = self._write(table, table.conform(fold(self._scan(table, parts[-count:]))))
+        merged = Part(path, merges=parts[-1].merges + 1)
+        self.manifest.tables[table.name] = [*parts[:-count], merged]
+
     def supersede(
         self, history: History, earlier: DataFrame, new: DataFrame | None = None
     ) -> DataFrame:
@@ -197,33 +220,42 @@ class Draft(Snapshot):
         path = self._write(history, rows, ["kind"])
         added = Part(f"{path}/kind=new", all_latest=True)
         possible = [
-            Part(f"{path}/kind=expired", [history.is_expired]),
+            Part(f"{path}/kind=expired", (history.is_expired,)),
             Part(f"{path}/kind=carried", all_latest=True),
             added,
         ]
         written = [part for part in possible if self.store.files.exists(part.path)]
         self.retain(history, history.is_expired)
         settled = [part for part in self.parts(history) if not part.all_latest]
-        self._parts[history.name] = settled + written
+        self.manifest.tables[history.name] = settled + written
         return self._scan(history, [added] if added in written else [])
 
     def save(self, name: str) -> None:
         """Keep the work so far for `Store.resume`, still hidden from readers."""
-        self._write_manifest(self.store.manifest_path(self.version, name))
+        path = self.store.manifest_path(self.version, name)
+        self.store.files.create_text(path, self.manifest.text())
 
     def publish(self) -> None:
-        """Show all changes to readers at once."""
-        self._write_manifest(self.store.manifest_path(self.version))
+        """Show all changes at once, on top of what other jobs have done to other tables."""
+        base = self._base
+        tables = _changes(base.tables, self.manifest.tables)
+        positions = _changes(base.stream_positions, self.manifest.stream_positions)
+        while True:
+            newest = self.store.snapshot()
+            theirs = newest.manifest
+            if contested := sorted(tables.keys() & _changes(base.tables, theirs.tables)):
+                raise ConcurrentChange(f"Another job has changed {', '.join(contested)}")
+            merged = Manifest(theirs.tables | tables, theirs.stream_positions | positions)
+            path = self.store.manifest_path(newest.version + 1)
+            with suppress(FileExistsError):
+                self.store.files.create_text(path, merged.text())
+                return
 
     def _write(self, table: Table, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         path = f"{self._state_dir}/{table.name}/{self.version:010d}-{uuid4().hex}"
         self.store.write(table, rows, path, partition_by)
         return path
 
-    def _write_manifest(self, path: str) -> None:
-        tables = {name: [part._asdict() for part in parts] for name, parts in self._parts.items()}
-        manifest = {"tables": tables, "stream_positions": self.stream_positions}
-        try:
-            self.store.files.create_text(path, json.dumps(manifest, indent=1))
-        except FileExistsError as error:
-            raise ConcurrentChange(f"Another job has written {path}") from error
+
+def _changes(before: dict, after: dict) -> dict:
+    return {name: value for name, value in after.items() if before.get(name) != value}

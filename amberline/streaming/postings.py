@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from amberline.functions.grades import Thresholds
 from amberline.functions.numbers import percent
 from amberline.functions.times import MICROS_PER_DAY, utc_date
-from amberline.operators.relational import stack
+from amberline.operators.relational import join_nulls_equal, stack
 from amberline.sources.store import Draft, Store
 from amberline.sources.tables import Table
-from amberline.streaming.sinks import KeyedTable, accumulate, apply_batches
+from amberline.streaming.sinks import KeyedTable, accumulate, apply_batches, since
 
 _MANDATORY = ("account_id", "business_date", "amount", "currency")
 
@@ -78,12 +78,10 @@ def _match(draft: Draft, arrivals: DataFrame) -> None:
         (booked - MICROS_PER_DAY).alias("span_start"),
         booked.alias("span_end"),
     )
-    new_spans = accumulate(draft, _BOOKED_SPANS, _merge_spans(bookings), _merge_spans)
     posted = arrivals.where("posted_at IS NOT NULL").select(UNMATCHED_POSTINGS.keys)
-    # Spans that end before the batch's first posting can't match, so their files are skipped.
-    earliest = posted.agg(F.min(F.unix_micros("posted_at"))).first()[0]
-    spans = draft.read(_BOOKED_SPANS).where(F.col("span_end") >= earliest)
-    opened = _join_spans(posted, spans, "left_anti").distinct()
+    old_spans = since(draft.read(_BOOKED_SPANS), "span_end", posted, F.unix_micros("posted_at"))
+    new_spans = accumulate(draft, _BOOKED_SPANS, _merge_spans(bookings), _merge_spans)
+    opened = _join_spans(posted, stack(old_spans, new_spans), "left_anti").distinct()
     closed = _join_spans(UNMATCHED_POSTINGS.read(draft), new_spans, "left_semi")
     changes = stack(
         opened.withColumn("is_removed", F.lit(False)), closed.withColumn("is_removed", F.lit(True))
@@ -98,5 +96,5 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
 
 
 def _join_spans(postings: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    covers = "posting_id = booked_id AND unix_micros(posted_at) BETWEEN span_start AND span_end"
-    return postings.join(spans.withColumnRenamed("posting_id", "booked_id"), F.expr(covers), how)
+    covers = F.unix_micros("posted_at").between(F.col("span_start"), F.col("span_end"))
+    return join_nulls_equal(postings, spans, ["posting_id"], how, also=covers)

@@ -75,18 +75,27 @@ def checked_tables(state: Snapshot, run_date: date) -> DataFrame:
     return quality_run.summarize(state, scope.select(TABLE_NAME).distinct())
 
 
-def start_daily_refreshes(events: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep `DAILY_REFRESHES`: each table's refreshes per day, and the notices over an hour late."""
+def start_daily_refreshes(
+    events: DataFrame, store: Store, every: str | None = None, max_delay: str | None = None
+) -> StreamingQuery:
+    """Keep `DAILY_REFRESHES`: each table's refreshes per day, and the notices over an hour late.
+
+    Spark remembers every notice, to count none twice. If notices are known to come at most
+    `max_delay` late, such as "7 days", it forgets older ones, and would drop any that came later.
+    """
+    if max_delay:
+        events = events.withWatermark("refreshed_at", max_delay)
     is_late = micros_between("refreshed_at", "received_at") > MICROS_PER_HOUR
     days = (
         events.dropna(subset=_NAMES)
-        .dropDuplicates(["event_id"])
-        .groupBy(*_NAMES, utc_date("refreshed_at").alias("refresh_date"))
+        .dropDuplicates(["event_id", "refreshed_at"])
+        .groupBy(*_NAMES, F.window("refreshed_at", "1 day"))
         .agg(
             F.count("*").alias("refreshes"),
             F.min_by("event_id", F.struct("refreshed_at", "event_id")).alias("first_event_id"),
             F.count_if(is_late).alias("late_notices"),
         )
+        .withColumn("refresh_date", utc_date("window.start"))
     )
     return apply_batches(days, store, "daily-refreshes", DAILY_REFRESHES.upsert, every)
 

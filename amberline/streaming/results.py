@@ -14,7 +14,7 @@ from amberline.sources.schemas import RULE_RESULTS
 from amberline.sources.scratch import materialize
 from amberline.sources.store import Draft, Store
 from amberline.sources.tables import Table
-from amberline.streaming.sinks import KeyedTable, accumulate, apply_batches
+from amberline.streaming.sinks import KeyedTable, accumulate, apply_batches, since
 
 _BOARD_COUNTS = ["results", "amber_results", "red_results"]
 
@@ -45,12 +45,13 @@ RED_ALERTS = KeyedTable(
     keys=["rule_id"],
 )
 
-# The results that can still matter to an alert; see `_tails`.
-_RESULT_TAILS = Table(
-    "result_tails",
-    {c: RULE_RESULTS.types[c] for c in ("rule_id", *RESULT_ORDER, "result_rag", "rule_result")},
+_SEEN_RESULTS = Table(
+    "seen_results", {c: RULE_RESULTS.types[c] for c in ("rule_id", *RESULT_ORDER, "result_rag")}
 )
 
+# The results that can still matter to an alert; see `_tails`.
+_RESULT_TAILS = Table("result_tails", {**_SEEN_RESULTS.types, "rule_result": "double"})
+
 
 def start_schema_health(
     results: DataFrame, store: Store, read_rules: Callable[[], DataFrame], every: str | None = None
@@ -62,21 +63,22 @@ def start_schema_health(
     """
 
     def add(draft: Draft, batch: DataFrame) -> None:
-        keys = SCHEMA_HEALTH.keys
+        keys, day = SCHEMA_HEALTH.keys, "snapshot_date"
+        # The results seen so far grow without bound, so they are a table and not stream state.
+        seen = since(draft.read(_SEEN_RESULTS), day, batch, day)
+        unseen = batch.distinct().join(seen, _SEEN_RESULTS.columns, "left_anti")
+        new = accumulate(draft, _SEEN_RESULTS, unseen, lambda rows: rows.hint("rebalance", day))
         # Counting per rule first keeps a busy rule from skewing the join with the catalog.
-        by_rule = batch.groupBy("rule_id", "snapshot_date").agg(
+        by_rule = new.groupBy("rule_id", day).agg(
             F.count("*").alias("results"), *count_grades("result_rag", "{}_results")
         )
-        by_rule = materialize(by_rule, "results-by-rule")
-        traced = catalog.links(read_rules(), "data_schema").join(by_rule, "rule_id", "right")
+        traced = by_rule.join(catalog.links(read_rules(), "data_schema"), "rule_id", "left")
         added = tally(keys, traced.select(*keys, *_BOARD_COUNTS))
-        so_far = join_nulls_equal(SCHEMA_HEALTH.read(draft), added, keys, "left_semi")
-        board = tally(keys, added, so_far.drop("health")).withColumn("health", health("{}_results"))
-        SCHEMA_HEALTH.upsert(draft, board)
+        board = since(SCHEMA_HEALTH.read(draft), day, new, day).drop("health")
+        updated = tally(keys, added, join_nulls_equal(board, added, keys, "left_semi"))
+        SCHEMA_HEALTH.upsert(draft, updated.withColumn("health", health("{}_results")))
 
-    identity = ["rule_id", *RESULT_ORDER]
-    distinct = results.select(*identity, "result_rag").dropDuplicates(identity)
-    return apply_batches(distinct, store, "schema-health", add, every)
+    return apply_batches(results.select(_SEEN_RESULTS.columns), store, "schema-health", add, every)
 
 
 def start_red_alerts(results: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

@@ -3,14 +3,14 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from amberline.sources.store import Draft, Snapshot, Store
 from amberline.sources.tables import Table
 
-MAX_PARTS = 32
+FOLDERS_PER_MERGE = 16
 
 
 def for_each_batch(
@@ -50,12 +50,13 @@ def apply_batches(
 
     def handle(batch: DataFrame, number: int) -> None:
         draft = store.begin()
-        if number <= draft.stream_positions.get(name, -1):
+        positions = draft.manifest.stream_positions
+        if number <= positions.get(name, -1):
             # Stateful operators only save their state if the batch is consumed.
             batch.write.format("noop").mode("append").save()
             return
         apply(draft, batch)
-        draft.stream_positions[name] = number
+        positions[name] = number
         draft.publish()
 
     return for_each_batch(stream, store, name, handle, every)
@@ -64,13 +65,25 @@ def apply_batches(
 def accumulate(
     draft: Draft, table: Table, rows: DataFrame, fold: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Append `rows` and return them as stored, first folding the table if it has many folders.
+    """Append `rows` and return them as stored, keeping the table's folders few.
 
-    `fold` must shrink the table's rows without changing what they mean to its readers.
+    Only folders of like size are merged, so a row is rewritten a logarithmic number of times. A
+    merge passes their rows through `fold`, which may drop what no reader of the table needs.
     """
-    if len(draft.parts(table)) >= MAX_PARTS:
-        draft.replace(table, fold(draft.read(table)))
-    return draft.append(table, rows)
+    stored = draft.append(table, rows)
+    while len(parts := draft.parts(table)) >= FOLDERS_PER_MERGE:
+        if parts[-FOLDERS_PER_MERGE].merges != parts[-1].merges:
+            break
+        draft.merge_newest(table, FOLDERS_PER_MERGE, fold)
+    return stored
+
+
+def since(stored: DataFrame, column: str, batch: DataFrame, earliest: Column | str) -> DataFrame:
+    """The `stored` rows whose `column` is at least the batch's smallest `earliest`.
+
+    The bound reaches the Parquet scan, so a batch of recent rows skips the older files.
+    """
+    return stored.where(F.col(column) >= batch.agg(F.min(earliest)).scalar())
 
 
 @dataclass(frozen=True)
@@ -96,14 +109,12 @@ class KeyedTable:
     def read(self, state: Snapshot) -> DataFrame:
         """The present row of each key."""
         entries = state.read(self._log)
-        # A single folder comes from one batch, and has no key twice.
-        present = self._newest(entries) if len(state.parts(self._log)) > 1 else _present(entries)
-        return present.select(self.table.columns)
+        # No folder holds a key twice.
+        if len(state.parts(self._log)) > 1:
+            entries = self._newest(entries)
+        return entries.where("NOT is_removed").select(self.table.columns)
 
     def _newest(self, entries: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*entries.columns), "version").alias("entry")
-        return _present(entries.groupBy(*self.keys).agg(newest).select("entry.*"))
-
-
-def _present(entries: DataFrame) -> DataFrame:
-    return entries.where("NOT is_removed")
+        values = F.struct([column for column in entries.columns if column not in self.keys])
+        newest = entries.groupBy(*self.keys).agg(F.max_by(values, "version").alias("entry"))
+        return newest.select(*self.keys, "entry.*")

@@ -39,6 +39,10 @@ def test_two_days_of_operation(store, amberline, capsys):
     assert amberline("watch --date 2024-01-30 --monitor parcels") == 0
     assert amberline("audit") == 0
     assert grades_by_date(store) == {days_ago(1): "Amber", days_ago(0): "Amber"}
+    capsys.readouterr()
+    assert amberline("export table_health --where is_latest_snapshot='Y'") == 0
+    shown = capsys.readouterr().out
+    assert "2024-01-30" in shown and "2024-01-29" not in shown
 
 
 def test_rules_can_read_the_tables_of_sparks_catalog(spark, store, amberline):

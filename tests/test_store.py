@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from amberline.session import concurrently
 from amberline.sources.schemas import RULE_RESULTS, RULES
 from amberline.sources.scratch import materialize_counting
 from amberline.sources.store import ConcurrentChange, Store
@@ -52,7 +53,7 @@ def test_a_failed_write_fails_the_job_and_publishes_nothing(spark, store):
     assert (store.version(), ids(store.read(NUMBERS))) == (0, [100])
 
 
-def test_of_two_jobs_that_overlap_only_the_first_publishes(spark, store):
+def test_of_two_jobs_that_change_one_table_only_the_first_publishes(spark, store):
     slow = store.begin()
     slow.replace(NUMBERS, spark.range(1))
     with store.change() as fast:
@@ -62,6 +63,15 @@ def test_of_two_jobs_that_overlap_only_the_first_publishes(spark, store):
     assert ids(store.read(NUMBERS)) == [0, 1]
 
 
+def test_jobs_that_change_different_tables_all_publish(spark, store):
+    tables = [Table(f"table_{n}", NUMBERS.types) for n in range(8)]
+    drafts = [store.begin() for _ in tables]
+    for n, (draft, table) in enumerate(zip(drafts, tables)):
+        draft.append(table, spark.range(n, n + 1))
+    concurrently(spark, [draft.publish for draft in drafts])
+    assert [ids(store.read(table)) for table in tables] == [[n] for n in range(8)]
+
+
 def test_a_saved_draft_can_be_resumed_until_another_version_is_published(spark, store):
     draft = store.begin()
     draft.append(NUMBERS, spark.range(1))

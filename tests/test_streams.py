@@ -63,7 +63,7 @@ def test_disorder_batches_and_stops_do_not_change_the_result(spark, tmp_path, mo
     tables = messy_rows(seed=2)
     for table, rows in tables.items():
         deliver(folder, table, rows[0::3] if table in streamed else rows)
-    monkeypatch.setattr(sinks, "MAX_PARTS", 2)
+    monkeypatch.setattr(sinks, "FOLDERS_PER_MERGE", 2)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
         stop_after_handling(patch)
@@ -134,8 +134,16 @@ def test_a_posting_is_matched_whichever_side_comes_first(spark, tmp_path):
     assert unmatched_after([1, 2, 3], []) == [3]
 
 
+def test_a_generous_watermark_changes_no_daily_count(spark, folder_of, tmp_path):
+    store = Store(spark, folder_of("messy"), str(tmp_path))
+    events = REFRESH_EVENTS.read_stream(spark, store.input_dir, files_per_batch=1)
+    refreshes.start_daily_refreshes(events, store, max_delay="7 days").awaitTermination()
+    expected = Duck(store.input_dir).expected("stream_daily_refreshes")
+    assert_same_rows(refreshes.DAILY_REFRESHES.read(store.snapshot()), expected)
+
+
 def test_a_keyed_table_stays_right_while_its_log_is_folded(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sinks, "MAX_PARTS", 3)
+    monkeypatch.setattr(sinks, "FOLDERS_PER_MERGE", 2)
     keyed = sinks.KeyedTable(Table("pairs", {"key": "bigint", "value": "bigint"}), ["key"])
     store, expected = Store(spark, str(tmp_path / "in"), str(tmp_path / "state")), {}
     for key, value in [(1, 1), (None, 2), (1, 3), (2, 4), (1, None), (None, 5), (1, 6)]:
