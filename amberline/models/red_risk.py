@@ -25,7 +25,7 @@ _UNINFORMED = 0.5
 
 
 def examples(results: DataFrame) -> DataFrame:
-    """Every daily result but a rule's first: whether it `is_red`, and the traits known before it."""
+    """Every daily result but a rule's first: whether it `is_red`, and the traits known before."""
     is_red = F.col("result_rag") == RED
     red_share = F.avg(is_red.cast("int")).over(by_day().rowsBetween(-_MEMORY, -1))
     # The result as a multiple of its red threshold, in halves from 0 to 2.

@@ -33,7 +33,7 @@ def examples(rules: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def fit(training: DataFrame) -> DataFrame:
-    """Per metric, a map `rhythm` from weekday to the typical ratio of a value to those before it."""
+    """Per metric, a map `rhythm` from weekday to the typical ratio of a value to earlier ones."""
     ratio = F.try_divide("actual", _median(F.col("earlier.value")))
     return (
         training.groupBy("metric", "weekday")
@@ -44,7 +44,7 @@ def fit(training: DataFrame) -> DataFrame:
 
 
 def predict(rows: DataFrame, rhythms: DataFrame) -> DataFrame:
-    """Add `predicted` to rows of `examples`. A weekday without a learned factor is an average one."""
+    """Add `predicted` to rows of `examples`. A weekday without a learned factor is average."""
 
     def factor(weekday: Column) -> Column:
         return F.coalesce(F.try_element_at("rhythm", weekday), F.lit(1.0))

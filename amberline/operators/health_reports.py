@@ -93,7 +93,8 @@ def health_as_of(table_health: DataFrame, first_date: date, last_date: date) ->
 
     Each snapshot is expanded into the days until the next one, so no calendar is joined.
     """
-    next_date = F.lead("snapshot_date").over(Window.partitionBy(TABLE_NAME).orderBy("snapshot_date"))
+    in_order = Window.partitionBy(TABLE_NAME).orderBy("snapshot_date")
+    next_date = F.lead("snapshot_date").over(in_order)
     spans = _daily_severity(table_health).withColumns(
         {
             "first_day": F.greatest("snapshot_date", F.lit(first_date)),

@@ -18,7 +18,8 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
 
     The keys are found from their own column, so that only their few rows are compared in full.
     """
-    repeated = materialize(rows.groupBy(key).count().where("count > 1").select(key), "repeated-keys")
+    counts = rows.groupBy(key).count()
+    repeated = materialize(counts.where("count > 1").select(key), "repeated-keys")
     return (
         lookup(rows, repeated, [key], "left_semi")
         .groupBy(rows.columns)
@@ -29,7 +30,9 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def orphans(parent: DataFrame, children: Mapping[str, DataFrame], thresholds: Thresholds) -> DataFrame:
+def orphans(
+    parent: DataFrame, children: Mapping[str, DataFrame], thresholds: Thresholds
+) -> DataFrame:
     """Grade each named child column by its share of non-null values that the parent column lacks.
 
     Every frame has just the one column. All are counted per key in a single aggregation, so there

@@ -37,12 +37,14 @@ def failure_reasons(statuses: DataFrame) -> DataFrame:
 
 
 def hidden_failures(rules: DataFrame, statuses: DataFrame, table_health: DataFrame) -> DataFrame:
-    """Active rules that have failed since their last success, and whether their table looks Green."""
+    """Active rules that have failed since their last success, and if their table looks Green."""
     day, outcome = F.col("snapshot_date"), F.col("is_successful")
     all_days = by_day().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     failing = (
         statuses.groupBy("rule_id", "snapshot_date")
-        .agg(F.bool_or(outcome == "Y").alias("succeeded"), F.bool_or(outcome == "N").alias("failed"))
+        .agg(
+            F.bool_or(outcome == "Y").alias("succeeded"), F.bool_or(outcome == "N").alias("failed")
+        )
         .withColumn("last_success", F.max(F.when(F.col("succeeded"), day)).over(all_days))
         .where("failed AND (last_success IS NULL OR snapshot_date > last_success)")
         .groupBy("rule_id", "last_success")
@@ -58,7 +60,9 @@ def hidden_failures(rules: DataFrame, statuses: DataFrame, table_health: DataFra
     return found.fillna({"looks_green": False})
 
 
-def coverage_gaps(rules: DataFrame, refresh_metadata: DataFrame, executions: DataFrame) -> DataFrame:
+def coverage_gaps(
+    rules: DataFrame, refresh_metadata: DataFrame, executions: DataFrame
+) -> DataFrame:
     """For every known table, its active rules and the first reason why checks might miss it."""
     active_id = F.when(catalog.is_active(), F.col("rule_id"))
     mentions = stack(
@@ -163,7 +167,7 @@ def check_latency(events: DataFrame, rules: DataFrame, results: DataFrame) -> Da
     )
     # A row per timeline and second keeps the window below to 86,400 rows, however busy a table is.
     moments = stack(
-        checks.select("timeline", F.unix_seconds("execution_start").alias("second"), "execution_start"),
+        checks.withColumn("second", F.unix_seconds("execution_start")),
         refreshes.select("timeline", "second").dropna(),
     )
     rest_of_day = (
@@ -198,7 +202,7 @@ def check_latency(events: DataFrame, rules: DataFrame, results: DataFrame) -> Da
 
 
 def _timelines(rules: DataFrame) -> DataFrame:
-    """For each rule id and table that it is on, the `timeline` on which the table finds its results.
+    """For each rule id and table that it is on, the `timeline` that holds its results.
 
     That is usually the table's own. An id that is repeated on many tables gets one to itself, which
     all of them consult, so that its results are not copied to each.
@@ -206,7 +210,8 @@ def _timelines(rules: DataFrame) -> DataFrame:
     links = catalog.links(rules.dropna(subset=TABLE_NAME), *TABLE_NAME)
     widespread = links.groupBy("rule_id").count().where(F.col("count") > _MAX_TABLES_PER_RESULT)
     owner = F.when(F.isnull("count"), F.array(*TABLE_NAME)).otherwise(F.array("rule_id"))
-    timelines = lookup(links, widespread, ["rule_id"], "left").withColumn("timeline", F.to_json(owner))
+    counted = lookup(links, widespread, ["rule_id"], "left")
+    timelines = counted.withColumn("timeline", F.to_json(owner))
     return materialize(timelines.drop("count"), "timelines")
 
 

@@ -64,7 +64,8 @@ def volume_variance(
     day = F.col("business_date")
     # Rows outside the period count nowhere, but still make their channel known.
     in_period = F.when(day.between(first_date, last_date), day).alias("business_date")
-    daily_counts = F.map_from_entries(F.collect_list(F.when(day.isNotNull(), F.struct(day, "count"))))
+    entry = F.when(day.isNotNull(), F.struct(day, "count"))
+    daily_counts = F.map_from_entries(F.collect_list(entry))
     calendar = F.sequence(F.lit(first_date), F.lit(last_date))
     days = (
         postings.groupBy("channel", in_period)
@@ -94,7 +95,8 @@ def balance_gaps(accounts: DataFrame, postings: DataFrame) -> DataFrame:
         .groupBy(F.col("newest.account_id").alias("account_id"))
         .agg(F.sum("newest.amount").alias("moved"))
     )
-    balances = accounts.select("account_id", "opening_balance", "closing_balance").dropna().distinct()
+    reported = ["account_id", "opening_balance", "closing_balance"]
+    balances = accounts.select(reported).dropna().distinct()
     movement = F.zeroifnull("moved")
     gap = F.col("closing_balance") - F.col("opening_balance") - movement
     return (

@@ -76,7 +76,8 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -
         .groupBy("column_name", "column_value")
         .agg(F.count_if("is_filled").alias("value_rows"))
         .selectExpr("*", "sum(value_rows) OVER (PARTITION BY column_name) AS filled_rows")
-        .where(F.isnotnull("column_value") & (F.col("value_rows") >= min_share * F.col("filled_rows")))
+        .where("column_value IS NOT NULL")
+        .where(F.col("value_rows") >= min_share * F.col("filled_rows"))
     )
 
 

@@ -24,7 +24,7 @@ class Histories(NamedTuple):
 
 
 def compare_keys(found: DataFrame, expected: DataFrame) -> DataFrame:
-    """Per key of either side: its `found_rows`, whether it `is_expected`, and whether that `agrees`.
+    """Per key of either side: its `found_rows`, whether it `is_expected`, and if that `agrees`.
 
     The columns of `expected` are the key. A key agrees if it is expected and found exactly once,
     so all keys agree just when the two sides are equal both as sets and in length.
@@ -33,7 +33,7 @@ def compare_keys(found: DataFrame, expected: DataFrame) -> DataFrame:
     sides = tally(keys, found.select(*keys, one("found_rows")), expected.select(*keys, one("n")))
     is_expected = F.col("n") > 0
     agrees = is_expected & (F.col("found_rows") == 1)
-    return sides.select(*keys, "found_rows", is_expected.alias("is_expected"), agrees.alias("agrees"))
+    return sides.withColumns({"is_expected": is_expected, "agrees": agrees}).drop("n")
 
 
 def executed_rules(rules: DataFrame, statuses: DataFrame) -> DataFrame:

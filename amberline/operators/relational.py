@@ -48,7 +48,9 @@ def join_nulls_equal(
     return joined.drop(*aside.values())
 
 
-def lookup(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join `rows`, which may be skewed, to `entries`, which has few rows per key.
 
     Null keys match nothing. Spark broadcasts `entries` if it finds it small enough. Otherwise

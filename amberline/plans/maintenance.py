@@ -78,7 +78,7 @@ def load_results(store: Store, records: DataFrame) -> DataFrame:
 
 
 def repair_latest_flags(store: Store) -> DataFrame:
-    """Store the result history with its latest flags put right, and return the rows that changed."""
+    """Store the result history with its latest flags put right, and return the changed rows."""
     flag = RULE_RESULTS.latest_flag
     with store.change() as draft:
         checked = history.repair_flags(
@@ -97,11 +97,11 @@ def compact_results(store: Store) -> DataFrame:
         # Rebalancing gives a small day one file, and splits a large one over many tasks.
         by_day = before.distinct().hint("rebalance", "snapshot_date")
         after = draft.replace(RULE_RESULTS, by_day, partition_by=["snapshot_date"])
-    is_latest = F.col(RULE_RESULTS.latest_flag) == "Y"
+    is_latest = (F.col(RULE_RESULTS.latest_flag) == "Y").cast("int")
     return tally(
         ["snapshot_date"],
         before.select("snapshot_date", one("rows_before")),
-        after.select("snapshot_date", one("rows_after"), is_latest.cast("int").alias("latest_rows")),
+        after.select("snapshot_date", one("rows_after"), is_latest.alias("latest_rows")),
     )
 
 

@@ -21,4 +21,5 @@ def screen_postings(store: Store) -> DataFrame:
     with store.change() as draft:
         screened = with_reasons(draft.read(POSTINGS), draft.read(ACCOUNTS))
         verdict = F.when(F.isnull("reasons"), "valid").otherwise("quarantined")
-        return draft.replace(SCREENED_POSTINGS, screened.withColumn("verdict", verdict), ["verdict"])
+        judged = screened.withColumn("verdict", verdict)
+        return draft.replace(SCREENED_POSTINGS, judged, partition_by=["verdict"])

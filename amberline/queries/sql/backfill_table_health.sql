@@ -1,5 +1,6 @@
 WITH lost AS (
-    SELECT data_source, data_schema, data_table, snapshot_date, kept.rule_level = 'Table' AS is_load,
+    SELECT data_source, data_schema, data_table, snapshot_date,
+           kept.rule_level = 'Table' AS is_load,
            if(result_rag IN ('Red', 'Amber'), result_rag, 'Green') AS rag,
            list_position(['Red', 'Amber', 'Green'], rag) AS place
     FROM $daily_results AS kept JOIN $unambiguous_rules AS r USING (rule_id)

@@ -1,4 +1,5 @@
-WITH latest AS (SELECT *, lower(data_element_rag) AS rag FROM element_health WHERE is_latest_snapshot = 'Y'),
+WITH latest AS (
+    SELECT *, lower(data_element_rag) AS rag FROM element_health WHERE is_latest_snapshot = 'Y'),
 levels AS (
     SELECT 'schema' AS rollup_level, data_source, data_schema, rag FROM latest
     UNION ALL SELECT 'source', data_source, NULL, rag FROM latest

@@ -1,5 +1,6 @@
 WITH sizes AS (
-    SELECT (SELECT count(*) FROM orders) AS all_orders, (SELECT count(*) FROM lineitem) AS all_lines),
+    SELECT (SELECT count(*) FROM orders) AS all_orders,
+           (SELECT count(*) FROM lineitem) AS all_lines),
 suite(rule_id, amber, red, out_of, faulty_rows) AS (
     SELECT 'Q01', 1, 10, NULL, count(*) - count(DISTINCT o_orderkey) FROM orders
     UNION ALL SELECT 'Q02', 5, 15, count(*), count(*) FILTER (o_totalprice > 450000) FROM orders

@@ -11,7 +11,6 @@ from amberline.operators import catalog
 from amberline.operators.history import RESULT_ORDER
 from amberline.operators.relational import join_nulls_equal, lookup, tally
 from amberline.sources.schemas import RULE_RESULTS
-from amberline.sources.scratch import materialize
 from amberline.sources.store import Draft, Store
 from amberline.sources.tables import Table
 from amberline.streaming.sinks import KeyedTable, accumulate, apply_batches, since

@@ -88,7 +88,7 @@ def since(stored: DataFrame, column: str, batch: DataFrame, earliest: Column | s
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, kept as a log of changes so that a batch writes only its own."""
+    """A table with one row per key, kept as a log of changes: a batch writes only its own rows."""
 
     table: Table
     keys: Sequence[str]

@@ -41,13 +41,15 @@ class Duck:
         """Fill `metric_values` by running each SQL text of the catalog on its own."""
         texts = self.db.sql("SELECT DISTINCT unnest([numerator_sql, denominator_sql]) FROM rules")
         values = [(t, *self._metric(t, run_date)) for (t,) in texts.fetchall() if t is not None]
-        self.db.execute("CREATE OR REPLACE TABLE metric_values (sql TEXT, outcome TEXT, value DOUBLE)")
+        columns = "sql TEXT, outcome TEXT, value DOUBLE"
+        self.db.execute(f"CREATE OR REPLACE TABLE metric_values ({columns})")
         for row in values:
             self.db.execute("INSERT INTO metric_values VALUES (?, ?, ?)", row)
 
     def _metric(self, text: str, run_date: date) -> tuple[str, float | None]:
         # Unlike Spark's, DuckDB's trim removes more than plain spaces unless told otherwise.
-        text = text.replace(":run_date", f"DATE '{run_date}'").replace("trim(memo)", "trim(memo, ' ')")
+        text = text.replace("trim(memo)", "trim(memo, ' ')")
+        text = text.replace(":run_date", f"DATE '{run_date}'")
         try:
             if [each.type.name for each in self.db.extract_statements(text)] != ["SELECT"]:
                 return "SQL_ERROR", None

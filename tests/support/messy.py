@@ -118,7 +118,8 @@ _RECIPES = {
         "account_id": range(60),
         "parent_account_id": [*range(64), *[None] * 25],
         "branch_id": [0, 1, 2, 9, None],
-        "holder_email": [f"{p}{n}@x.example" for p in ("u", " U") for n in range(30)] + [" ", None] * 20,
+        "holder_email": [f"{u}{n}@x.example" for u in ("u", " U") for n in range(30)]
+        + [" ", None] * 20,
         "tax_ref": [f"TX{n}" for n in range(50)] + ["u1@x.example", "Ü", "ü", ""] + [None] * 50,
         "product_code": ["LOAN", "CARD", None],
         "currency": _CURRENCIES,
@@ -180,7 +181,9 @@ _RECIPES = {
         "is_latest_snapshot": _FLAGS,
         "overall_table_health": _GRADES + ["Green"] * 6,
     }),
-    ORDERS: (30, {"o_totalprice": [1.0, 450000.0, 450000.01, None], "o_orderdate": [*_INSTANTS, None]}),
+    ORDERS: (30, {
+        "o_totalprice": [1.0, 450000.0, 450000.01, None], "o_orderdate": [*_INSTANTS, None],
+    }),
     LINEITEM: (60, {
         "l_orderkey": [*range(40), *[3] * 20],
         "l_discount": [0.0, 0.08, 0.09, None],
@@ -202,13 +205,14 @@ _WITHOUT_COPIES = (monitored.LEDGER_ENTRIES, monitored.BRANCHES, ORDERS)
 def messy_rows(seed: int) -> dict[Table, list[dict]]:
     random = Random(seed)
     tables = {
-        table: [{column: random.choice(pool) for column, pool in pools.items()} for _ in range(size)]
+        table: [{name: random.choice(pool) for name, pool in pools.items()} for _ in range(size)]
         for table, (size, pools) in _RECIPES.items()
     }
     for rule, rule_id in zip(tables[schemas.RULES], _IDS):
         rule["rule_id"] = rule_id + random.choice(["", "", " "])
     for rule in tables[schemas.RULES][:8]:
-        rule.update(rule_behavior="Variance", status="Active", amber_threshold="5", red_threshold="50")
+        rule.update(rule_behavior="Variance", status="Active")
+        rule.update(amber_threshold="5", red_threshold="50")
     for posting in random.sample(tables[monitored.POSTINGS], 150):
         copied = {c: value for c, value in posting.items() if c in monitored.LEDGER_ENTRIES.types}
         tables[monitored.LEDGER_ENTRIES].append({**copied, "booked_at": random.choice(_INSTANTS)})

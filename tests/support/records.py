@@ -51,7 +51,9 @@ def variance_rule(rule_id: str, numerator: object = 0, days: int | None = 3, **c
     return rule(rule_id, numerator, rule_behavior="Variance", process_days=days, **changes)
 
 
-def result(rule_id: str, day: date = RUN_DATE, value: float = 0, rag: str = "Green", **changes) -> dict:
+def result(
+    rule_id: str, day: date = RUN_DATE, value: float = 0, rag: str = "Green", **changes
+) -> dict:
     """An expired result of a count rule."""
     return {
         "rule_id": rule_id,
@@ -84,8 +86,8 @@ def write_estate(folder: Path, rules: list[dict]) -> str:
     """An input folder with three postings, in which every table of `rules` is pending."""
     tables = {(each["data_schema"], each["data_table"]) for each in rules}
     deliver(folder, RULES, rules)
-    deliver(folder, REFRESH_METADATA, [dict(zip(REFRESH_METADATA.types, (*t, "Y"))) for t in tables])
-    deliver(folder, TABLE_EXECUTIONS, [dict(zip(TABLE_EXECUTIONS.types, (*t, "N"))) for t in tables])
+    for state, flag in ((REFRESH_METADATA, "Y"), (TABLE_EXECUTIONS, "N")):
+        deliver(folder, state, [dict(zip(state.types, (*names, flag))) for names in tables])
     for table in BANK_TABLES.values():
         deliver(folder, table, map(posting, range(3)) if table is POSTINGS else [])
     return str(folder)

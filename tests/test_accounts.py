@@ -88,7 +88,7 @@ def test_a_long_chain_and_a_common_placeholder_each_form_one_group(spark, passes
     # The addresses and tax references are made up for the test.
     ids = Random(3).sample(range(1_000), 600)
     chain = [
-        {"account_id": account, "holder_email": f"{i // 2}@x.example", "tax_ref": f"T{(i + 1) // 2}"}
+        {"account_id": account, "holder_email": f"{i // 2}@x.example", "tax_ref": str((i + 1) // 2)}
         for i, account in enumerate(ids)
     ]
     crowd = [{"account_id": n, "holder_email": None, "tax_ref": "N/A"} for n in range(1_000, 4_000)]

@@ -18,7 +18,7 @@ CASES = [
     (rule("p2p is inverted", 200, 10, rule_behavior="P2P"), (200, 10, 5.0, "Amber")),
     (rule("p2p without faults", 200, 0, rule_behavior=None), (200, 0, 0.0, "Green")),
     (rule("unknown behaviour is p2p", 200, 20, rule_behavior="standard"), (200, 20, 10.0, "Red")),
-    (rule("p2p count", 5, BROKEN, rule_behavior="P2P", threshold_type="count"), (5, None, 5, "Amber")),
+    (rule("gap", 5, BROKEN, rule_behavior="P2P", threshold_type="count"), (5, None, 5, "Amber")),
     (variance_rule("warming up", 500), (500, None, None, "Green")),
     (variance_rule("no history", 500, threshold_type=None), (500, None, None, "Green")),
     (variance_rule("newest three", 90), (90, 100, 10.0, "Red")),

@@ -51,7 +51,7 @@ def test_rules_can_read_the_tables_of_sparks_catalog(spark, store, amberline):
     assert grades_by_date(store) == {days_ago(1): "Red", days_ago(0): "Red"}
 
 
-def test_the_audit_names_the_invariant_that_a_loaded_record_breaks(spark, amberline, tmp_path, capsys):
+def test_the_audit_names_what_a_loaded_record_breaks(spark, amberline, tmp_path, capsys):
     wrong = frame(spark, RULE_RESULTS, [result("r", value=99, rag="Green")])
     wrong.write.options(**RECORD_FORMAT).json(str(tmp_path / "records"))
     assert amberline(f"load {tmp_path / 'records'}") == 0
@@ -62,7 +62,7 @@ def test_the_audit_names_the_invariant_that_a_loaded_record_breaks(spark, amberl
 
 def test_a_query_takes_its_options_and_writes_its_rows(spark, folder_of, tmp_path):
     output = str(tmp_path / "ranking")
-    options = ["--places", "1", "--input", folder_of("messy"), "--output", output, "--format", "csv"]
+    options = f"--places 1 --input {folder_of('messy')} --output {output} --format csv".split()
     assert cli.main(["query", "worst_tables", *options]) == 0
     assert [row.place for row in spark.read.csv(output, header=True).collect()] == ["1"] * 3
 

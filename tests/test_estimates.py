@@ -11,7 +11,7 @@ from amberline.queries import data_checks, learning, reports
 from amberline.sources.monitored import BANK_TABLES
 from amberline.sources.schemas import RULE_RESULTS
 from tests.support.records import result
-from tests.support.rows import by_key, frame, sorted_rows
+from tests.support.rows import frame, sorted_rows
 
 
 def assert_is_quantile(estimate, values, quantile):
@@ -56,7 +56,8 @@ def test_duration_percentiles(spark, data_dir, duck):
 def test_duration_percentiles_of_a_large_group_merged_from_many_tasks(spark):
     random = Random(1)
     seconds = [random.lognormvariate(0, 2) for _ in range(30_000)]
-    results = frame(spark, RULE_RESULTS, [result("r", execution_duration_seconds=s) for s in seconds])
+    rows = [result("r", execution_duration_seconds=each) for each in seconds]
+    results = frame(spark, RULE_RESULTS, rows)
     [row] = monitor_reports.duration_percentiles(results.repartition(16)).collect()
     assert_describes_durations(row, seconds)
 
@@ -75,7 +76,8 @@ def test_cardinalities_are_within_five_percent(spark, data_dir, duck):
 @pytest.mark.parametrize("where", ["id < 40000", "id % 1000 = 0", "id >= 1960000"])
 def test_a_frequent_value_is_found_in_a_column_of_nulls_and_unique_values(spark, where):
     value = F.when(F.expr(where), "").otherwise(F.col("id").cast("string"))
-    rows = spark.range(0, 2_000_000, 1, 7).select(F.when(F.col("id") % 20 == 0, value).alias("memo"))
+    memo = F.when(F.col("id") % 20 == 0, value).alias("memo")
+    rows = spark.range(0, 2_000_000, 1, 7).select(memo)
     found = profiling.frequent_values(rows, ["memo"], min_share=0.02)
     assert sorted_rows(found) == [("memo", "", 2_000, 100_000)]
 
@@ -100,7 +102,8 @@ def test_sampled_null_shares_are_within_five_standard_errors(spark, data_dir, du
             continue
         [(share,)] = duck.db.sql(f"SELECT avg(({column} IS NULL)::INT) FROM postings").fetchall()
         assert estimate == 100 * (nulls / size)
-        assert abs(estimate - 100 * share) <= 500 * (math.sqrt(share * (1 - share) / size) + 1 / size)
+        standard_error = 100 * math.sqrt(share * (1 - share) / size)
+        assert abs(estimate - 100 * share) <= 5 * standard_error + 500 / size
         assert rag == ("Green", "Amber", "Red")[(estimate >= 5) + (estimate >= 10)]
 
 

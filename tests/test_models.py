@@ -104,7 +104,7 @@ def test_the_seasonal_baseline_beats_a_scaled_weekly_mean_on_held_out_days(spark
         )
     )
     predicted = learning.seasonal_baseline_model(spark, data_dir).collect()
-    assert sorted(row[:3] for row in predicted) == sorted(tuple(row.values())[:3] for row in held_out)
+    assert sorted(row[:3] for row in predicted) == sorted(tuple(r.values())[:3] for r in held_out)
     assert all(np.isfinite(row.predicted) for row in predicted)
     if len(held_out) >= 100:
         ratios = defaultdict(list)
@@ -114,7 +114,10 @@ def test_the_seasonal_baseline_beats_a_scaled_weekly_mean_on_held_out_days(spark
         def error(estimate, actual):
             return abs(estimate - actual) / (abs(actual) + 1)
 
-        plain = fmean(error(r["mean"] * median(ratios[r["kind"]] or [1]), r["actual"]) for r in held_out)
+        plain = fmean(
+            error(row["mean"] * median(ratios[row["kind"]] or [1]), row["actual"])
+            for row in held_out
+        )
         assert fmean(error(row.predicted, row.actual) for row in predicted) < plain
 
 
@@ -134,7 +137,7 @@ def test_predictions_ignore_the_results_of_their_own_and_later_days(spark, folde
     changes = {"result_rag": "Red", "rule_result": 1e6, "numerator_result": 1e6, "red_threshold": 1}
     is_past = F.col("snapshot_date") < day
     tampered = results.withColumns(
-        {column: F.when(is_past, F.col(column)).otherwise(value) for column, value in changes.items()}
+        {name: F.when(is_past, F.col(name)).otherwise(value) for name, value in changes.items()}
     )
     for predict in (
         lambda history: red_risk.backtest(history, TRAINING_CUTOFF).drop("is_red"),
@@ -148,7 +151,8 @@ def test_behaviour_clusters_are_at_least_as_tight_as_a_plain_split(spark, data_d
     clustered = learning.rule_behaviour_clusters(spark, data_dir)
     expected_shares = duck.query(
         "SELECT rule_id, avg((result_rag = 'Amber')::INT) AS amber_share,"
-        " avg((result_rag = 'Red')::INT) AS red_share, count_if(changed) / (count(*) - 1) AS change_share"
+        " avg((result_rag = 'Red')::INT) AS red_share,"
+        " count_if(changed) / (count(*) - 1) AS change_share"
         f" FROM (SELECT *, result_rag <> lag(result_rag) OVER ({IN_ORDER}) AS changed FROM {DAYS})"
         " GROUP BY rule_id HAVING count(*) >= 5"
     )
@@ -202,11 +206,13 @@ def test_planted_faults_get_the_highest_scores_for_the_right_reasons(spark):
         "currency": usual(-3, 4, currency="EUR"),
         "direction": usual(-4, 6, amount=Decimal(20)),
     }
-    postings = frame(spark, POSTINGS, [usual(n, n % 40) for n in range(4_000)] + [*planted.values()])
+    ordinary = [usual(n, n % 40) for n in range(4_000)]
+    postings = frame(spark, POSTINGS, [*ordinary, *planted.values()])
     holders = [
-        {"account_id": n, "product_code": ["CHECKING", "TREASURY"][n % 2], "currency": ["USD", "EUR"][n % 2]}
-        for n in range(40)
+        {"account_id": n, "product_code": product, "currency": currency}
+        for n, (product, currency) in enumerate([("CHECKING", "USD"), ("TREASURY", "EUR")] * 20)
     ]
     scored = anomalies.score(postings, anomalies.fit(postings, frame(spark, ACCOUNTS, holders)))
     top = scored.orderBy(F.desc("anomaly_score")).limit(len(planted))
-    assert by_key(top, "main_reason", "posting_id") == {r: p["posting_id"] for r, p in planted.items()}
+    expected = {reason: fault["posting_id"] for reason, fault in planted.items()}
+    assert by_key(top, "main_reason", "posting_id") == expected

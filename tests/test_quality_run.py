@@ -109,7 +109,8 @@ def test_expiry_goes_by_table_and_spares_namesakes(spark, tmp_path):
         "a1": NEXT_DAY,
         "b1": RUN_DATE,
     }
-    assert by_key(state.unexpired(EXECUTION_STATUS), "rule_id", "snapshot_date", "is_successful") == {
+    statuses = state.unexpired(EXECUTION_STATUS)
+    assert by_key(statuses, "rule_id", "snapshot_date", "is_successful") == {
         "a1": (NEXT_DAY, "Y"),
         "a2": (NEXT_DAY, "N"),
         "b1": (RUN_DATE, "Y"),
@@ -135,7 +136,7 @@ def test_each_run_sees_new_data_and_feeds_the_next_baseline(spark, tmp_path):
 
 @pytest.fixture(scope="module")
 def unbroken(spark, tmp_path_factory):
-    """A store after one run, whose Variance rule would be Green if graded against its own result."""
+    """A store after one run, whose Variance rule would be Green against its own new result."""
     rules = [variance_rule("volume", ROW_COUNT, days=1), rule("load", data_column=None)]
     folder = write_estate(tmp_path_factory.mktemp("in"), rules)
     deliver(folder, RULE_RESULTS, [result("volume", value=2, is_latest_snapshot_flag="Y")])
@@ -147,7 +148,7 @@ def unbroken(spark, tmp_path_factory):
 @pytest.mark.parametrize(
     "failing", [EXECUTION_STATUS, ELEMENT_HEALTH, TABLE_EXECUTIONS], ids=lambda table: table.name
 )
-def test_a_stopped_run_shows_nothing_and_ends_like_an_unbroken_one(spark, tmp_path, unbroken, failing):
+def test_a_stopped_run_stays_hidden_and_ends_as_if_unbroken(spark, tmp_path, unbroken, failing):
     with pytest.raises(WriteFailed):
         run(BrokenStore(spark, unbroken.input_dir, str(tmp_path), failing))
     store = Store(spark, unbroken.input_dir, str(tmp_path))
@@ -157,7 +158,7 @@ def test_a_stopped_run_shows_nothing_and_ends_like_an_unbroken_one(spark, tmp_pa
     assert_same_rows(run(store), unbroken.read(RUN_SUMMARY))
     for history in HISTORIES:
         columns = stable_columns(history)
-        assert_same_rows(store.read(history).select(columns), unbroken.read(history).select(columns))
+        assert_same_rows(*(each.read(history).select(columns) for each in (store, unbroken)))
 
 
 def test_a_run_that_stopped_after_its_rules_does_not_evaluate_them_again(spark, tmp_path, unbroken):
@@ -179,9 +180,8 @@ def test_a_report_that_cannot_be_stored_leaves_the_run_intact(spark, tmp_path, u
 def test_tables_with_only_table_level_rules_can_be_left_out(spark):
     rules = frame(spark, RULES, [rule("load", data_column=None)])
     latest = result("load", rag="Red", rule_level="Table", is_latest_snapshot_flag="Y")
-    roll_up = partial(
-        health.table_health, ELEMENT_HEALTH.empty(spark), frame(spark, RULE_RESULTS, [latest]), rules
-    )
+    results = frame(spark, RULE_RESULTS, [latest])
+    roll_up = partial(health.table_health, ELEMENT_HEALTH.empty(spark), results, rules)
     assert by_key(roll_up(), "data_table", "overall_table_health") == {"a": "Red"}
     assert roll_up(include_load_only=False).isEmpty()
 

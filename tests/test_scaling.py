@@ -67,7 +67,8 @@ def test_results_of_an_id_on_many_tables_are_not_copied_to_each(spark):
     ]
     # Copied to every table, these would be five billion rows.
     start = F.timestamp_micros(F.unix_micros(F.lit(instant(hours=2))) + F.col("id") * 50_000)
-    results = spark.range(1_000_000).withColumns({"rule_id": F.lit("shared"), "execution_start": start})
+    columns = {"rule_id": F.lit("shared"), "execution_start": start}
+    results = spark.range(1_000_000).withColumns(columns)
     waits = monitor_reports.check_latency(frame(spark, REFRESH_EVENTS, notices), rules, results)
     assert by_key(waits, "event_id", "wait_seconds") == {n: 7_200 - n for n in range(5_000)}
 

@@ -111,7 +111,7 @@ def test_superseding_never_rewrites_expired_history(spark, store):
     assert sorted_rows(unexpired) == [("a", days_ago(0)), ("b", days_ago(9))]
     assert len(unexpired.inputFiles()) == 2
     assert state.read(RULE_RESULTS).count() == 55
-    written = spark.read.option("recursiveFileLookup", True).parquet(f"{store.state_dir}/rule_results")
+    written = spark.read.parquet(f"{store.state_dir}/rule_results", recursiveFileLookup=True)
     assert written.count() == 9
 
 

@@ -72,7 +72,7 @@ def test_disorder_batches_and_stops_do_not_change_the_result(spark, tmp_path, mo
 
     for table in streamed:
         deliver(folder, table, tables[table][1::3])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="WriteFailed"):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="WriteFail"):
         patch.setattr(streams, "Store", lambda *where: BrokenStore(*where, written))
         job(spark, folder, state_dir)
 
@@ -86,7 +86,7 @@ def test_a_table_is_checked_once_however_many_notices_come(spark, tmp_path):
     folder, state_dir = write_estate(tmp_path / "in", rules), str(tmp_path / "state")
     deliver(folder, REFRESH_EVENTS, [notice(1, "a"), notice(2, "c", days_ago(1))])
     assert streams.refresh_triggered_run(spark, folder, state_dir).count() == 1
-    deliver(folder, REFRESH_EVENTS, [notice(1, "a"), notice(3, "a"), notice(4, "b"), notice(5, "z")])
+    deliver(folder, REFRESH_EVENTS, map(notice, [1, 3, 4, 5], "aabz"))
     checked = streams.refresh_triggered_run(spark, folder, state_dir)
     assert by_key(checked, "data_table", "successful_rules") == {"a": 1, "b": 1}
     store = Store(spark, folder, state_dir)
@@ -96,7 +96,8 @@ def test_a_table_is_checked_once_however_many_notices_come(spark, tmp_path):
 def test_merged_notices_make_tables_pending_for_their_day_only(spark, tmp_path):
     folder, state_dir = str(tmp_path / "in"), str(tmp_path / "state")
     deliver(folder, REFRESH_METADATA, [])
-    deliver(folder, TABLE_EXECUTIONS, [dict(zip(TABLE_EXECUTIONS.types, ("main", t, "N"))) for t in "ab"])
+    waiting = [dict(zip(TABLE_EXECUTIONS.types, ("main", table, "N"))) for table in "ab"]
+    deliver(folder, TABLE_EXECUTIONS, waiting)
     for event_id, table, day in [(1, "a", days_ago(1)), (2, "b", RUN_DATE)]:
         deliver(folder, REFRESH_EVENTS, [notice(event_id, table, day)])
         streams.stream_refresh_metadata_merge(spark, folder, state_dir, run_date=day)
@@ -147,7 +148,8 @@ def test_a_keyed_table_stays_right_while_its_log_is_folded(spark, tmp_path, monk
     keyed = sinks.KeyedTable(Table("pairs", {"key": "bigint", "value": "bigint"}), ["key"])
     store, expected = Store(spark, str(tmp_path / "in"), str(tmp_path / "state")), {}
     for key, value in [(1, 1), (None, 2), (1, 3), (2, 4), (1, None), (None, 5), (1, 6)]:
-        change = spark.sql("SELECT :k AS key, :v AS value, :v IS NULL AS is_removed", {"k": key, "v": value})
+        row = "SELECT :key AS key, :value AS value, :value IS NULL AS is_removed"
+        change = spark.sql(row, {"key": key, "value": value})
         with store.change() as draft:
             keyed.upsert(draft, change)
         expected[key] = value
