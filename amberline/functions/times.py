@@ -1,5 +1,7 @@
 """Dates and durations that do not depend on the session's time zone."""
 
+from datetime import date, datetime, time, timedelta, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,12 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
+def is_on_utc_date(instant: Column, day: date) -> Column:
+    """`utc_date(instant) == day`, as a range that a Parquet scan can use to skip files."""
+    midnight = datetime.combine(day, time(), timezone.utc)
+    return (instant >= midnight) & (instant < midnight + timedelta(days=1))
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Microseconds from `start` to `end`, negative if `end` comes first."""
     return F.unix_micros(end) - F.unix_micros(start)

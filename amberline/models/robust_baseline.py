@@ -2,8 +2,8 @@
 
 Values farther from the mean than twice the standard deviation are removed, again and again, until
 none is (sigma clipping). What remains is always an interval, so a rule's state is two bounds. A
-short history is clipped within one row; a long one stays spread over the cluster and takes one
-aggregation per step.
+history with few enough distinct values is clipped within one row; any other stays spread over the
+cluster and takes one aggregation per step.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ from amberline.operators.history import distinct_results
 from amberline.operators.relational import lookup, stack
 from amberline.sources.scratch import materialize, materialize_counting
 
-MAX_VALUES_PER_ROW = 10_000
+MAX_VALUES_PER_ROW = 50_000
 
 _DEVIATIONS = 2
 # Keeps values that are equal but for rounding noise from being taken for outliers.
@@ -29,16 +29,16 @@ def robust_baselines(
 ) -> DataFrame:
     """For each of `rules` that has results, how many are kept and the mean of their numerators."""
     own = lookup(results, rules.select("rule_id"), ["rule_id"], "left_semi")
-    distinct = distinct_results(own, "numerator_result")
-    values = materialize(distinct.selectExpr("rule_id", "numerator_result AS value"), "values")
-    is_long = F.col("count") > max_values_per_row
+    values = distinct_results(own.withColumnRenamed("numerator_result", "value"), "value")
+    counted = materialize(values.groupBy("rule_id", "value").count(), "value-counts")
+    sizes = counted.groupBy("rule_id").count()
     long_rules, long_count = materialize_counting(
-        values.groupBy("rule_id").count().where(is_long).select("rule_id"), "long-histories"
+        sizes.where(F.col("count") > max_values_per_row).select("rule_id"), "long-histories"
     )
-    states = [_clip_in_rows(lookup(values, long_rules, ["rule_id"], "left_anti"))]
+    states = [_clip_in_rows(lookup(counted, long_rules, ["rule_id"], "left_anti"))]
     if long_count:
-        long_values = materialize(lookup(values, long_rules, ["rule_id"], "left_semi"), "values")
-        states += _clip_by_aggregation(long_values, long_rules)
+        spread = lookup(values.select("rule_id", "value"), long_rules, ["rule_id"], "left_semi")
+        states += _clip_by_aggregation(materialize(spread, "values"), long_rules)
     figures = [f"state.{name}" for name in ("results", "kept", "rounds", "baseline")]
     return stack(*states).select("rule_id", *figures)
 
@@ -57,16 +57,19 @@ def _next_state(state: Column, kept: Column, mean: Column, deviation: Column) ->
     )
 
 
-def _clip_in_rows(values: DataFrame) -> DataFrame:
+def _clip_in_rows(counted: DataFrame) -> DataFrame:
     no_moments = F.expr("named_struct('n', 0L, 'mean', 0D, 'squares', 0D)")
 
     def step(state: Column, _: Column) -> Column:
-        def add(moments: Column, value: Column) -> Column:
-            n, gap = moments["n"] + 1, value - moments["mean"]
+        def add(moments: Column, entry: Column) -> Column:
+            """Welford's update, which stays accurate when the spread is tiny beside the mean."""
+            value, copies = entry["value"], entry["count"]
+            n, gap = moments["n"] + copies, value - moments["mean"]
+            shift = gap * (copies / n)
             updated = F.struct(
                 n.alias("n"),
-                (moments["mean"] + gap / n).alias("mean"),
-                (moments["squares"] + gap * (gap - gap / n)).alias("squares"),
+                (moments["mean"] + shift).alias("mean"),
+                (moments["squares"] + moments["n"] * gap * shift).alias("squares"),
             )
             return F.when(value.between(state["low"], state["high"]), updated).otherwise(moments)
 
@@ -80,8 +83,8 @@ def _clip_in_rows(values: DataFrame) -> DataFrame:
     # Every step but the first and the last removes a value, so these steps always suffice.
     steps = F.sequence(F.lit(0), F.size("values"))
     return (
-        values.groupBy("rule_id")
-        .agg(F.sort_array(F.collect_list("value")).alias("values"))
+        counted.groupBy("rule_id")
+        .agg(F.sort_array(F.collect_list(F.struct("value", "count"))).alias("values"))
         .select("rule_id", F.aggregate(steps, F.expr(_START), step).alias("state"))
     )
 

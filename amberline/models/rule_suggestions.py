@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StringType, StructField
 
 from amberline.functions.numbers import next_integer, percent
-from amberline.functions.text import ascii_lower
+from amberline.functions.text import ascii_lower, strip
 from amberline.operators import catalog, metrics, profiling
 from amberline.operators.profiling import quoted
 from amberline.operators.relational import lookup, stack
@@ -33,6 +33,7 @@ _MIN_CODE_SHARE = 0.01
 # A range reaches this many times the span of the central 98% of values beyond either end of it.
 _RANGE_MARGIN = 3
 _MAX_FAULTY_PERCENT = 20
+_MIN_PEER_RULES = 3
 _HEADROOM = 1.5
 
 
@@ -107,7 +108,10 @@ def _profile(rows: DataFrame) -> list[_Profile]:
             profiles[name] = profiles[name]._replace(central_range=central_range)
     if coded := [name for name, profile in profiles.items() if profile.is_code]:
         common = profiling.frequent_values(rows, coded, _MIN_CODE_SHARE)
-        lists = common.groupBy("column_name").agg(F.sort_array(F.collect_list("column_value")))
+        # Of the spellings that differ only in case or padding, all but the commonest are faults.
+        spellings = common.groupBy("column_name", ascii_lower(strip("column_value")))
+        usual = spellings.agg(F.max(F.struct("value_rows", "column_value")).alias("top"))
+        lists = usual.groupBy("column_name").agg(F.sort_array(F.collect_list("top.column_value")))
         for name, codes in lists.collect():
             profiles[name] = profiles[name]._replace(codes=codes)
     return list(profiles.values())
@@ -183,7 +187,8 @@ def _with_thresholds(candidates: DataFrame, existing: DataFrame) -> DataFrame:
             F.percentile_approx("red_threshold", 0.5).alias("red"),
         )
         by_keys = percent_rules.groupBy(keys).agg(peers.alias(basis))
-        candidates = lookup(candidates, by_keys, keys, "left")
+        enough = by_keys.where(F.col(f"{basis}.rules") >= _MIN_PEER_RULES)
+        candidates = lookup(candidates, enough, keys, "left")
     lowest_amber = next_integer(F.col("observed_result") * _HEADROOM)
     return candidates.withColumn("peers", F.coalesce(*similarities)).withColumns(
         {

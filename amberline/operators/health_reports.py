@@ -16,7 +16,14 @@ from amberline.functions.grades import (
 )
 from amberline.operators import catalog
 from amberline.operators.history import RESULT_ORDER, by_day, daily_results, latest
-from amberline.sources.schemas import ELEMENT_HEALTH, RULE_RESULTS, TABLE_KEY, TABLE_NAME
+from amberline.sources.schemas import (
+    COLUMN_KEY,
+    ELEMENT_HEALTH,
+    EXECUTION_STATUS,
+    RULE_RESULTS,
+    TABLE_KEY,
+    TABLE_NAME,
+)
 
 
 def hierarchy_rollup(elements: DataFrame) -> DataFrame:
@@ -55,18 +62,47 @@ def dimension_scorecard(results: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def _newest_latest_results(results: DataFrame) -> DataFrame:
+    """Per rule, the struct `result` of its newest result among those flagged as latest."""
+    shown = F.struct("snapshot_date", "rule_result", "result_rag")
+    newest = F.max_by(shown, F.struct(*RESULT_ORDER)).alias("result")
+    return latest(results, RULE_RESULTS).groupBy("rule_id").agg(newest)
+
+
+def latest_outcomes(rules: DataFrame, results: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Each active rule with what it watches, its latest result and its latest failure, if any."""
+    failures = (
+        latest(statuses, EXECUTION_STATUS)
+        .where("is_successful = 'N'")
+        .groupBy("rule_id")
+        .agg(F.max(F.struct("snapshot_date", "error_message")).alias("failure"))
+    )
+    return (
+        catalog.unambiguous(rules)
+        .where(catalog.is_active())
+        .join(_newest_latest_results(results), "rule_id", "left")
+        .join(failures, "rule_id", "left")
+        .selectExpr(
+            "rule_id",
+            *COLUMN_KEY,
+            "rule_description",
+            "result.snapshot_date AS graded_on",
+            "result.rule_result",
+            "result.result_rag",
+            "failure.snapshot_date AS failed_on",
+            "failure.error_message",
+        )
+    )
+
+
 def critical_elements(results: DataFrame, rules: DataFrame) -> DataFrame:
     """The present grades of each critical data element, over all tables that carry it."""
     critical = catalog.unambiguous(rules).where(
         catalog.is_active() & (F.col("cde_flag") == "Y") & F.isnotnull("cde_id")
     )
-    grades = (
-        latest(results, RULE_RESULTS)
-        .groupBy("rule_id")
-        .agg(F.max_by("result_rag", F.struct(*RESULT_ORDER)).alias("rag"))
-    )
     return (
-        critical.join(grades, "rule_id", "left")
+        critical.join(_newest_latest_results(results), "rule_id", "left")
+        .withColumn("rag", F.col("result.result_rag"))
         .groupBy("cde_id")
         .agg(
             F.count_distinct(F.struct(*TABLE_NAME)).alias("table_count"),

@@ -2,10 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from amberline.functions.grades import GREEN, grade_of_severity, severity
+from amberline.functions.grades import GREEN, grade, grade_of_severity, severity
 from amberline.functions.numbers import approx_quantiles
 from amberline.functions.times import SECONDS_PER_DAY, micros_between, utc_date, whole_seconds
 from amberline.operators import catalog
@@ -122,33 +122,39 @@ def redundant_rules(rules: DataFrame) -> DataFrame:
     )
 
 
-def overdue_refreshes(
+def refresh_freshness(
     events: DataFrame, table_health: DataFrame, today: date, min_gaps: int = 2
 ) -> DataFrame:
-    """The tables that have gone longer without a refresh than nine in ten of their earlier gaps.
+    """Grade how long each table has gone without a refresh against its own earlier gaps.
 
-    A table that isn't refreshed isn't checked either, so it keeps showing its last grade.
+    It is Amber beyond the median gap, Red beyond nine in ten, and ungraded with fewer than
+    `min_gaps`. A table that isn't refreshed isn't checked either, so `shown_health` grows stale.
     """
+
+    def gap_quantile(quantile: float) -> Column:
+        return F.expr(f"bigint(percentile_disc({quantile}) WITHIN GROUP (ORDER BY gap))")
+
     in_order = Window.partitionBy(TABLE_NAME).orderBy("day")
-    overdue = (
+    rhythms = (
         with_clean_names(with_catalog_names(events))
         .select(*TABLE_NAME, utc_date("refreshed_at").alias("day"))
         .where(F.col("day") <= today)
         .distinct()
-        .withColumn("gap", F.datediff("day", F.lag("day").over(in_order)).cast("bigint"))
+        .withColumn("gap", F.datediff("day", F.lag("day").over(in_order)))
         .groupBy(TABLE_NAME)
         .agg(
+            F.count("*").alias("refresh_days"),
             F.max("day").alias("last_refresh_date"),
             F.datediff(F.lit(today), F.max("day")).cast("bigint").alias("silent_days"),
-            F.expr("bigint(percentile_disc(0.9) WITHIN GROUP (ORDER BY gap)) AS usual_gap_days"),
-            F.count("gap").alias("gaps"),
+            gap_quantile(0.5).alias("usual_gap_days"),
+            gap_quantile(0.9).alias("long_gap_days"),
         )
-        .where((F.col("gaps") >= min_gaps) & (F.col("silent_days") > F.col("usual_gap_days")))
-        .drop("gaps")
     )
+    freshness = grade(F.col("silent_days"), F.col("usual_gap_days") + 1, F.col("long_gap_days") + 1)
+    graded = rhythms.withColumn("freshness", F.when(F.col("refresh_days") > min_gaps, freshness))
     shown = grade_of_severity(F.max(severity(F.col("overall_table_health")))).alias("shown_health")
-    grades = latest(table_health, TABLE_HEALTH).groupBy(TABLE_NAME).agg(shown)
-    return overdue.join(grades, TABLE_NAME, "left")
+    by_table = latest(table_health, TABLE_HEALTH).groupBy(TABLE_NAME).agg(shown)
+    return graded.join(by_table, TABLE_NAME, "left")
 
 
 def check_latency(events: DataFrame, rules: DataFrame, results: DataFrame) -> DataFrame:

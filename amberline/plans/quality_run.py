@@ -103,29 +103,33 @@ class Stages:
 
 def scheduled_run(store: Store, open_monitored: OpenMonitored, run_date: date) -> DataFrame:
     """Check the tables that were refreshed today and are still waiting; see `check_tables`."""
-    return check_tables(store, open_monitored, run_date, pending_tables(store.snapshot()), "hourly")
+    return check_tables(store, open_monitored, run_date, pending_tables, "hourly")
 
 
 def check_tables(
-    store: Store, open_monitored: OpenMonitored, run_date: date, tables: DataFrame, trigger: str
+    store: Store,
+    open_monitored: OpenMonitored,
+    run_date: date,
+    find_tables: Callable[[Snapshot], DataFrame],
+    trigger: str,
 ) -> DataFrame:
-    """Run all stages for `tables` and return the run's summary, one row per table.
+    """Run all stages for the tables that `find_tables` picks, and return a summary row for each.
 
     With no tables nothing is written. Evaluating the rules is the expensive stage, so it is saved:
     if the run stops later, the next one for this date and `trigger` finishes it instead of
     scanning the monitored tables again.
     """
     name = f"{trigger}-{run_date}"
-    draft = store.resume(name)
-    if draft:
+    if draft := store.resume(name):
         log.info("Resuming run %d after its rules were evaluated", draft.version)
         scope = draft.read(RUN_SCOPE).where(F.col("run_id") == draft.version)
         stages = Stages(draft, draft.read(RULES), scope)
-    elif tables.isEmpty():
-        log.info("No table is waiting to be checked")
-        return RUN_SUMMARY.empty(store.spark)
     else:
         draft = store.begin()
+        tables = find_tables(draft)
+        if tables.isEmpty():
+            log.info("No table is waiting to be checked")
+            return RUN_SUMMARY.empty(store.spark)
         opening = [
             partial(draft.replace, RULES, current_rules(store)),
             partial(draft.append, RUN_SCOPE, _of_run(tables, draft.version, run_date)),

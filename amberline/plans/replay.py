@@ -27,7 +27,7 @@ def replay(store: Store, monitored: SparkSession, first_date: date, last_date: d
 
     Each day's results are variance history for the next, and only the last day's end up flagged as
     latest. Results after `last_date` are dropped too, since they were graded against the days that
-    are replaced. Returns the new results as stored.
+    are replaced. Statuses and health stay as the original runs left them. Returns the new results.
     """
     days = run_dates(first_date, last_date)
     if not days:

@@ -19,6 +19,16 @@ from amberline.sources.schemas import (
 from amberline.sources.store import Store
 
 
+def latest_rule_outcomes(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
+    """Show the rules behind the present health: each one's latest grade, or why it failed."""
+    state = Store(spark, data_dir, state_dir).snapshot()
+    return health_reports.latest_outcomes(
+        current_rules(state.store), state.unexpired(RULE_RESULTS), state.unexpired(EXECUTION_STATUS)
+    )
+
+
 def health_hierarchy_rollup(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
@@ -104,12 +114,12 @@ def redundant_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor_reports.redundant_rules(current_rules(Store(spark, data_dir)))
 
 
-def overdue_refreshes(
+def refresh_freshness(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, *, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Find the tables whose refresh is overdue, and which therefore show an old grade."""
+    """Grade each table's time since its last refresh by its own rhythm, to find overdue ones."""
     state = Store(spark, data_dir, state_dir).snapshot()
-    return monitor_reports.overdue_refreshes(
+    return monitor_reports.refresh_freshness(
         state.read(REFRESH_EVENTS), state.unexpired(TABLE_HEALTH), run_date
     )
 

@@ -12,20 +12,19 @@ T = TypeVar("T")
 # Rule SQL is written for these settings: bad casts must fail, and days are UTC days.
 RULE_SQL_SETTINGS = {"spark.sql.ansi.enabled": "true", "spark.sql.session.timeZone": "UTC"}
 
-_APPLICATION_SETTINGS = {
-    **RULE_SQL_SETTINGS,
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Used wherever the cluster has not chosen otherwise.
+_TUNING = {
+    # Rule SQL is not written with hot keys in mind, so they are split even at a shuffle's cost.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Joins are hashed instead of sorted when every partition of one side is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Streams keep late-arriving days open, so their state belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Unlike the INT96 default, this keeps column statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+}
+
+_APPLICATION_SETTINGS = {
+    **RULE_SQL_SETTINGS,
+    # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One run needs more generated classes than the default keeps, so each would compile anew.
     "spark.sql.codegen.cache.maxEntries": "1000",
@@ -42,7 +41,10 @@ def build_session(
     builder = SparkSession.builder.appName("amberline")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_APPLICATION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_APPLICATION_SETTINGS, **(settings or {})}).getOrCreate()
+    for key in _TUNING.keys() - spark.conf.getAll.keys():
+        spark.conf.set(key, _TUNING[key])
+    return spark
 
 
 def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
@@ -53,7 +55,7 @@ def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
         for key, value in spark.conf.getAll.items()
         if key.startswith("spark.sql.") and spark.conf.isModifiable(key)
     }
-    for key, value in {**inherited, **settings}.items():
+    for key, value in {**_TUNING, **inherited, **settings}.items():
         sibling.conf.set(key, value)
     return sibling
 

@@ -145,6 +145,9 @@ class Snapshot:
         given = self.store.files.absolute(table.path(self.store.input_dir))
         if table.required or self.store.files.exists(given):
             return [Part(given, partitioned=True)]
+        # Otherwise a mistyped folder would look like an empty history, and pass every audit.
+        if not self.store.files.exists(self.store.input_dir):
+            raise FileNotFoundError(f"There is no input folder {self.store.input_dir}")
         return []
 
     def read(self, table: Table) -> DataFrame:

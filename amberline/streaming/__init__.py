@@ -1,6 +1,8 @@
 """Structured Streaming jobs.
 
 Loads arrive days late and a quality monitor must still count them, so no job here sets a
-watermark unless asked to. Each `start_*` function returns a running query that writes into a
-store; started again on the same store, it goes on where it stopped.
+watermark. State that stays small is left to Spark; what grows with the data is kept in tables.
+
+Each `start_*` function returns a running query that writes into a store. Started again on the same
+store, it goes on where it stopped.
 """

@@ -7,14 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from amberline.functions.text import strip, yes_no
-from amberline.functions.times import MICROS_PER_HOUR, micros_between, utc_date
+from amberline.functions.times import MICROS_PER_HOUR, is_on_utc_date, micros_between, utc_date
 from amberline.operators import worklist
-from amberline.operators.relational import stack
+from amberline.operators.relational import lookup, stack
 from amberline.plans import quality_run
-from amberline.sources.schemas import REFRESH_METADATA, RUN_SCOPE, TABLE_EXECUTIONS, TABLE_NAME
+from amberline.sources.schemas import (
+    REFRESH_EVENTS,
+    REFRESH_METADATA,
+    RUN_SCOPE,
+    TABLE_EXECUTIONS,
+    TABLE_NAME,
+)
 from amberline.sources.store import Draft, Snapshot, Store
 from amberline.sources.tables import Table
-from amberline.streaming.sinks import KeyedTable, apply_batches, for_each_batch
+from amberline.streaming.sinks import KeyedTable, apply_batches, for_each_batch, keep_unseen, since
 
 _NAMES = ["dataset_id", "table_name"]
 
@@ -33,6 +39,8 @@ DAILY_REFRESHES = KeyedTable(
     keys=[*_NAMES, "refresh_date"],
 )
 
+_SEEN_NOTICES = Table("seen_notices", {**REFRESH_EVENTS.types, "refresh_date": "date"})
+
 # The refresh metadata, with the columns that merging notices into it adds. `flag_date` is the day
 # that the flag speaks of.
 MERGED_REFRESH_METADATA = Table(
@@ -60,10 +68,13 @@ def start_triggered_runs(
     The stream keeps no state of its own. A run marks its tables as processed in the same step that
     publishes it, so further notices, and batches delivered again, find nothing left to do.
     """
-    notices = worklist.with_catalog_names(events.where(utc_date("refreshed_at") == run_date))
+    is_due = is_on_utc_date(F.col("refreshed_at"), run_date)
+    notices = worklist.with_catalog_names(events.where(is_due))
 
     def check(batch: DataFrame, number: int) -> None:
-        due = worklist.unprocessed(batch, store.read(TABLE_EXECUTIONS))
+        def due(state: Snapshot) -> DataFrame:
+            return worklist.unprocessed(batch, state.read(TABLE_EXECUTIONS))
+
         quality_run.check_tables(store, open_monitored, run_date, due, f"notices-{number}")
 
     return for_each_batch(notices.select(TABLE_NAME), store, f"runs-{run_date}", check, every)
@@ -76,28 +87,29 @@ def checked_tables(state: Snapshot, run_date: date) -> DataFrame:
 
 
 def start_daily_refreshes(
-    events: DataFrame, store: Store, every: str | None = None, max_delay: str | None = None
+    events: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `DAILY_REFRESHES`: each table's refreshes per day, and the notices over an hour late.
+    """Keep `DAILY_REFRESHES`: each table's refreshes per day, and the notices over an hour late."""
+    dated = events.dropna(subset=_NAMES).withColumn("refresh_date", utc_date("refreshed_at"))
+    return apply_batches(dated, store, "daily-refreshes", _recount_days, every)
 
-    Spark remembers every notice, to count none twice. If notices are known to come at most
-    `max_delay` late, such as "7 days", it forgets older ones, and would drop any that came later.
-    """
-    if max_delay:
-        events = events.withWatermark("refreshed_at", max_delay)
+
+def _recount_days(draft: Draft, batch: DataFrame) -> None:
+    keys, day = DAILY_REFRESHES.keys, "refresh_date"
+    earlier = draft.read(_SEEN_NOTICES)
+    new = keep_unseen(draft, _SEEN_NOTICES, batch, day)
+    touched = lookup(since(earlier, day, new, day), new.select(keys).distinct(), keys, "left_semi")
     is_late = micros_between("refreshed_at", "received_at") > MICROS_PER_HOUR
     days = (
-        events.dropna(subset=_NAMES)
-        .dropDuplicates(["event_id", "refreshed_at"])
-        .groupBy(*_NAMES, F.window("refreshed_at", "1 day"))
+        stack(new, touched)
+        .groupBy(keys)
         .agg(
             F.count("*").alias("refreshes"),
             F.min_by("event_id", F.struct("refreshed_at", "event_id")).alias("first_event_id"),
             F.count_if(is_late).alias("late_notices"),
         )
-        .withColumn("refresh_date", utc_date("window.start"))
     )
-    return apply_batches(days, store, "daily-refreshes", DAILY_REFRESHES.upsert, every)
+    DAILY_REFRESHES.upsert(draft, days)
 
 
 def merge_notices(metadata: DataFrame, events: DataFrame, today: date) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from amberline.functions.grades import RED, count_grades, health
 from amberline.operators import catalog
 from amberline.operators.history import RESULT_ORDER
-from amberline.operators.relational import join_nulls_equal, lookup, tally
+from amberline.operators.relational import join_nulls_equal, lookup, stack, tally
 from amberline.sources.schemas import RULE_RESULTS
 from amberline.sources.store import Draft, Store
 from amberline.sources.tables import Table
-from amberline.streaming.sinks import KeyedTable, accumulate, apply_batches, since
+from amberline.streaming.sinks import KeyedTable, accumulate, apply_batches, keep_unseen, since
 
 _BOARD_COUNTS = ["results", "amber_results", "red_results"]
 
@@ -63,15 +63,17 @@ def start_schema_health(
 
     def add(draft: Draft, batch: DataFrame) -> None:
         keys, day = SCHEMA_HEALTH.keys, "snapshot_date"
-        # The results seen so far grow without bound, so they are a table and not stream state.
-        seen = since(draft.read(_SEEN_RESULTS), day, batch, day)
-        unseen = batch.distinct().join(seen, _SEEN_RESULTS.columns, "left_anti")
-        new = accumulate(draft, _SEEN_RESULTS, unseen, lambda rows: rows.hint("rebalance", day))
+        new = keep_unseen(draft, _SEEN_RESULTS, batch, day)
         # Counting per rule first keeps a busy rule from skewing the join with the catalog.
         by_rule = new.groupBy("rule_id", day).agg(
             F.count("*").alias("results"), *count_grades("result_rag", "{}_results")
         )
-        traced = by_rule.join(catalog.links(read_rules(), "data_schema"), "rule_id", "left")
+        # Unlike an outer join, these two can also split an id that floods the catalog.
+        rules = read_rules()
+        traced = stack(
+            by_rule.join(catalog.links(rules, "data_schema"), "rule_id"),
+            by_rule.join(catalog.links(rules), "rule_id", "left_anti"),
+        )
         added = tally(keys, traced.select(*keys, *_BOARD_COUNTS))
         board = since(SCHEMA_HEALTH.read(draft), day, new, day).drop("health")
         updated = tally(keys, added, join_nulls_equal(board, added, keys, "left_semi"))

@@ -86,6 +86,18 @@ def since(stored: DataFrame, column: str, batch: DataFrame, earliest: Column | s
     return stored.where(F.col(column) >= batch.agg(F.min(earliest)).scalar())
 
 
+def keep_unseen(draft: Draft, seen: Table, batch: DataFrame, day: str) -> DataFrame:
+    """The distinct rows of `batch` that the table `seen` lacks, after adding them to it.
+
+    No column may be null, and `day` names one that dates the rows. Without a watermark, a stream's
+    own `dropDuplicates` would hold every row in its state store for ever, and it sends all copies
+    of a row to one task.
+    """
+    earlier = since(draft.read(seen), day, batch, day)
+    unseen = batch.distinct().join(earlier, seen.columns, "left_anti")
+    return accumulate(draft, seen, unseen, lambda rows: rows.hint("rebalance", day))
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, kept as a log of changes: a batch writes only its own rows."""

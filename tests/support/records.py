@@ -6,7 +6,7 @@ from pathlib import Path
 
 from amberline.queries.defaults import RUN_DATE
 from amberline.sources.monitored import BANK_TABLES, POSTINGS
-from amberline.sources.schemas import REFRESH_METADATA, RULES, TABLE_EXECUTIONS
+from amberline.sources.schemas import REFRESH_EVENTS, REFRESH_METADATA, RULES, TABLE_EXECUTIONS
 from tests.support.rows import deliver
 
 _numbers = count()
@@ -82,6 +82,10 @@ def posting(posting_id: int, **changes) -> dict:
     return {"posting_id": posting_id, "posted_at": instant(), "loaded_at": instant(), **changes}
 
 
+def notice(event_id: int, table: str, at: datetime = instant(hours=6)) -> dict:
+    return dict(zip(REFRESH_EVENTS.types, (event_id, "main", table, at, at)))
+
+
 def write_estate(folder: Path, rules: list[dict]) -> str:
     """An input folder with three postings, in which every table of `rules` is pending."""
     tables = {(each["data_schema"], each["data_table"]) for each in rules}

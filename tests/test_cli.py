@@ -5,7 +5,7 @@ from amberline.sources.json_records import RECORD_FORMAT
 from amberline.sources.schemas import REFRESH_EVENTS, RULE_RESULTS
 from amberline.sources.store import Store
 from amberline.sources.tables import Table
-from tests.support.records import days_ago, instant, result, rule, write_estate
+from tests.support.records import days_ago, notice, result, rule, write_estate
 from tests.support.rows import by_key, deliver, frame
 
 
@@ -34,8 +34,7 @@ def test_two_days_of_operation(store, amberline, capsys):
     assert amberline("run --date 2024-01-29 --monitor parcels") == 0
     assert amberline("reconcile --date 2024-01-29") == 0
     assert amberline("close-day --date 2024-01-29") == 0
-    notice = dict(zip(REFRESH_EVENTS.types, (1, "main", "a", instant(), instant())))
-    deliver(store.input_dir, REFRESH_EVENTS, [notice])
+    deliver(store.input_dir, REFRESH_EVENTS, [notice(1, "a")])
     assert amberline("watch --date 2024-01-30 --monitor parcels") == 0
     assert amberline("audit") == 0
     assert grades_by_date(store) == {days_ago(1): "Amber", days_ago(0): "Amber"}

@@ -1,23 +1,47 @@
 """Every query that plain SQL can state returns what that SQL does."""
 
-from importlib import import_module
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
-from inspect import getmembers, isfunction
-from pkgutil import iter_modules
 
 import pytest
 
 from amberline import queries
+from amberline.cli import QUERIES
+from amberline.queries import streams
 from tests.support.rows import assert_same_rows
 
 STATED = {
     name: function
-    for module in iter_modules(queries.__path__, f"{queries.__name__}.")
-    for name, function in getmembers(import_module(module.name), isfunction)
+    for name, function in QUERIES.items()
     if files(queries).joinpath("sql", f"{name}.sql").is_file()
 }
 
 
+@pytest.fixture(scope="module")
+def answers(request, spark, data_dir):
+    """The finished future of each selected query. On tables this small, several can run at once."""
+    selected = {
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module
+    }
+
+    def answer(name):
+        return STATED[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as batch_pool, ThreadPoolExecutor(1) as stream_pool:
+        return {
+            name: (stream_pool if hasattr(streams, name) else batch_pool).submit(answer, name)
+            for name in STATED
+            if name in selected
+        }
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_returns_what_its_sql_does(spark, data_dir, duck, name):
-    assert_same_rows(STATED[name](spark, data_dir).drop("error_message"), duck.expected(name))
+def test_query_returns_what_its_sql_does(answers, duck, name):
+    found = answers[name].result()
+    if name == "log_rule_statuses":
+        has_failed = [flag == "N" for flag in found["is_successful"].to_pylist()]
+        assert list(map(bool, found["error_message"].to_pylist())) == has_failed
+        found = found.drop_columns("error_message")
+    assert_same_rows(found, duck.expected(name))

@@ -9,7 +9,7 @@ from amberline.operators import history, monitor_reports, postings, relational
 from amberline.queries import audits, data_checks, reports
 from amberline.sources.monitored import ACCOUNTS, POSTINGS
 from amberline.sources.schemas import REFRESH_EVENTS, RULE_RESULTS, RULES
-from tests.support.records import instant, rule
+from tests.support.records import instant, notice, rule
 from tests.support.rows import by_key, frame
 
 # Makes small tables behave as large ones do: nothing is broadcast, and a few kilobytes are skew.
@@ -61,10 +61,7 @@ def test_the_first_rows_of_a_hot_key_are_found_across_partitions(spark):
 def test_results_of_an_id_on_many_tables_are_not_copied_to_each(spark):
     tables = [f"t{n}" for n in range(5_000)]
     rules = frame(spark, RULES, [rule("shared", data_table=table) for table in tables])
-    notices = [
-        dict(zip(REFRESH_EVENTS.types, (n, "main", table, instant(seconds=n), instant())))
-        for n, table in enumerate(tables)
-    ]
+    notices = [notice(n, table, instant(seconds=n)) for n, table in enumerate(tables)]
     # Copied to every table, these would be five billion rows.
     start = F.timestamp_micros(F.unix_micros(F.lit(instant(hours=2))) + F.col("id") * 50_000)
     columns = {"rule_id": F.lit("shared"), "execution_start": start}

@@ -36,6 +36,11 @@ def test_a_missing_required_table_is_an_error(store):
         store.read(RULES)
 
 
+def test_a_missing_input_folder_is_not_taken_for_empty_tables(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Store(spark, str(tmp_path / "mistyped")).read(RULE_RESULTS)
+
+
 def test_changes_to_several_tables_appear_together(spark, store):
     before = store.snapshot()
     with store.change() as draft:

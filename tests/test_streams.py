@@ -18,7 +18,7 @@ from amberline.streaming import postings, refreshes, results, sinks
 from tests.support.duck import Duck
 from tests.support.faults import BrokenStore
 from tests.support.messy import messy_rows
-from tests.support.records import days_ago, instant, posting, result, rule, write_estate
+from tests.support.records import days_ago, instant, notice, posting, result, rule, write_estate
 from tests.support.rows import assert_same_rows, by_key, deliver, sorted_rows
 
 # Each job with the tables that it reads as streams, and a table that it writes.
@@ -36,11 +36,6 @@ JOBS = {
 }
 
 
-def notice(event_id, table, day=RUN_DATE):
-    at = instant(day, hours=6)
-    return dict(zip(REFRESH_EVENTS.types, (event_id, "main", table, at, at)))
-
-
 def stop_after_handling(monkeypatch):
     """Make streams stop after storing a batch but before Spark notes that, so it comes again."""
     start = sinks.for_each_batch
@@ -84,7 +79,7 @@ def test_disorder_batches_and_stops_do_not_change_the_result(spark, tmp_path, mo
 def test_a_table_is_checked_once_however_many_notices_come(spark, tmp_path):
     rules = [rule(table, data_table=table) for table in "abc"]
     folder, state_dir = write_estate(tmp_path / "in", rules), str(tmp_path / "state")
-    deliver(folder, REFRESH_EVENTS, [notice(1, "a"), notice(2, "c", days_ago(1))])
+    deliver(folder, REFRESH_EVENTS, [notice(1, "a"), notice(2, "c", instant(microseconds=-1))])
     assert streams.refresh_triggered_run(spark, folder, state_dir).count() == 1
     deliver(folder, REFRESH_EVENTS, map(notice, [1, 3, 4, 5], "aabz"))
     checked = streams.refresh_triggered_run(spark, folder, state_dir)
@@ -99,7 +94,7 @@ def test_merged_notices_make_tables_pending_for_their_day_only(spark, tmp_path):
     waiting = [dict(zip(TABLE_EXECUTIONS.types, ("main", table, "N"))) for table in "ab"]
     deliver(folder, TABLE_EXECUTIONS, waiting)
     for event_id, table, day in [(1, "a", days_ago(1)), (2, "b", RUN_DATE)]:
-        deliver(folder, REFRESH_EVENTS, [notice(event_id, table, day)])
+        deliver(folder, REFRESH_EVENTS, [notice(event_id, table, instant(day))])
         streams.stream_refresh_metadata_merge(spark, folder, state_dir, run_date=day)
         assert sorted_rows(runs.pending_tables(spark, folder, state_dir)) == [("main", table)]
 
@@ -135,18 +130,19 @@ def test_a_posting_is_matched_whichever_side_comes_first(spark, tmp_path):
     assert unmatched_after([1, 2, 3], []) == [3]
 
 
-def test_a_generous_watermark_changes_no_daily_count(spark, folder_of, tmp_path):
+def test_a_backlog_can_be_worked_off_a_file_at_a_time(spark, folder_of, tmp_path):
     store = Store(spark, folder_of("messy"), str(tmp_path))
     events = REFRESH_EVENTS.read_stream(spark, store.input_dir, files_per_batch=1)
-    refreshes.start_daily_refreshes(events, store, max_delay="7 days").awaitTermination()
+    refreshes.start_daily_refreshes(events, store).awaitTermination()
     expected = Duck(store.input_dir).expected("stream_daily_refreshes")
     assert_same_rows(refreshes.DAILY_REFRESHES.read(store.snapshot()), expected)
+    assert store.version() == 2
 
 
 def test_a_keyed_table_stays_right_while_its_log_is_folded(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "FOLDERS_PER_MERGE", 2)
     keyed = sinks.KeyedTable(Table("pairs", {"key": "bigint", "value": "bigint"}), ["key"])
-    store, expected = Store(spark, str(tmp_path / "in"), str(tmp_path / "state")), {}
+    store, expected = Store(spark, str(tmp_path), str(tmp_path / "state")), {}
     for key, value in [(1, 1), (None, 2), (1, 3), (2, 4), (1, None), (None, 5), (1, 6)]:
         row = "SELECT :key AS key, :value AS value, :value IS NULL AS is_removed"
         change = spark.sql(row, {"key": key, "value": value})
