@@ -9,7 +9,7 @@ cluster and takes one aggregation per step.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from amberline.operators.history import distinct_results
+from amberline.operators.history import distinct_results, results_of
 from amberline.operators.relational import lookup, stack
 from amberline.sources.scratch import materialize, materialize_counting
 
@@ -28,7 +28,7 @@ def robust_baselines(
     rules: DataFrame, results: DataFrame, max_values_per_row: int = MAX_VALUES_PER_ROW
 ) -> DataFrame:
     """For each of `rules` that has results, how many are kept and the mean of their numerators."""
-    own = lookup(results, rules.select("rule_id"), ["rule_id"], "left_semi")
+    own = results_of(rules.select("rule_id"), results)
     values = distinct_results(own.withColumnRenamed("numerator_result", "value"), "value")
     counted = materialize(values.groupBy("rule_id", "value").count(), "value-counts")
     sizes = counted.groupBy("rule_id").count()
@@ -95,7 +95,7 @@ def _clip_by_aggregation(values: DataFrame, rules: DataFrame) -> list[DataFrame]
     moving, settled = rules.withColumn("state", F.expr(_START)), []
     while True:
         stepped = (
-            lookup(values, moving, ["rule_id"])
+            lookup(values, moving, ["rule_id"], salted=True)
             .where("value BETWEEN state.low AND state.high")
             .groupBy("rule_id", state)
             .agg(measured.alias("next"))

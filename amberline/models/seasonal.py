@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from amberline.functions.numbers import approx_quantiles
-from amberline.operators.history import by_day, daily_results
+from amberline.operators.history import by_day, daily_results, results_of
 from amberline.operators.relational import lookup
 from amberline.sources.scratch import materialize
 
@@ -22,7 +22,7 @@ _LEVEL_RESULTS = 5
 def examples(rules: DataFrame, results: DataFrame) -> DataFrame:
     """The daily results of `rules` that have enough before them, with those as `earlier`."""
     metrics = rules.select("rule_id", F.xxhash64("numerator_sql").alias("metric"))
-    days = daily_results(lookup(results, metrics, ["rule_id"]), "metric", "numerator_result")
+    days = daily_results(results_of(metrics, results), "metric", "numerator_result")
     point = F.struct(F.col("actual").alias("value"), "weekday")
     return (
         days.withColumnRenamed("numerator_result", "actual")

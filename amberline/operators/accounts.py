@@ -29,6 +29,7 @@ def holder_groups(accounts: DataFrame) -> DataFrame:
         accounts.unpivot("account_id", _HOLDER_IDENTIFIERS, *identifier)
         .withColumn("value", ascii_lower(F.trim("value")))
         .where("value <> ''")
+        .distinct()
     )
     # Linking to a value's smallest account joins the same groups as linking all its pairs would,
     # with one edge per row even for a placeholder that most accounts carry.

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from amberline.functions.numbers import round2
 from amberline.operators.catalog import VARIANCE
-from amberline.operators.history import RESULT_ORDER
-from amberline.operators.relational import first_per_key, lookup
+from amberline.operators.history import RESULT_ORDER, results_of
+from amberline.operators.relational import first_per_key
 
 
 def recent_results(rules: DataFrame, results: DataFrame) -> DataFrame:
@@ -15,10 +15,9 @@ def recent_results(rules: DataFrame, results: DataFrame) -> DataFrame:
     Despite its name, `process_days` counts records, repeated ones too, and not calendar days.
     """
     windows = rules.where((F.col("check_kind") == VARIANCE) & F.isnull("error_code"))
-    history = lookup(
-        results.select("rule_id", *RESULT_ORDER, "numerator_result"),
+    history = results_of(
         windows.select("rule_id", "process_days"),
-        ["rule_id"],
+        results.select("rule_id", *RESULT_ORDER, "numerator_result"),
     )
     newest_first = [F.desc(column) for column in RESULT_ORDER]
     return first_per_key(history, "rule_id", newest_first, F.col("process_days"))

@@ -85,16 +85,14 @@ def table_ids(rules: DataFrame) -> DataFrame:
 
 
 def table_health(
-    elements: DataFrame, results: DataFrame, rules: DataFrame, *, include_load_only: bool = True
+    by_columns: DataFrame, results: DataFrame, rules: DataFrame, *, include_load_only: bool = True
 ) -> DataFrame:
-    """Overall table health: the worse of its columns' health and its load health.
+    """Overall table health: the worse of its `worst_element_health` and its load health.
 
     Without `include_load_only`, a table that has only table-level rules gets no row.
     """
     how = "full" if include_load_only else "left"
-    sides = join_nulls_equal(
-        worst_element_health(elements), load_health(results, rules), TABLE_KEY, how
-    )
+    sides = join_nulls_equal(by_columns, load_health(results, rules), TABLE_KEY, how)
     worst = F.greatest(
         severity(F.col("data_element_table_health")), severity(F.col("table_load_health"))
     )

@@ -25,7 +25,13 @@ def latest(rows: DataFrame, history: History, day: date | None = None) -> DataFr
 def expire(rows: DataFrame, history: History, keys: DataFrame) -> DataFrame:
     """Flag 'N' every row that has one of the distinct `keys`, and leave the others as they are."""
     flag = F.when(F.col("in_run"), "N").otherwise(F.col(history.latest_flag))
-    return mark_matches(rows, keys, "in_run").withColumn(history.latest_flag, flag).drop("in_run")
+    marked = mark_matches(rows, keys, "in_run", salted=True)
+    return marked.withColumn(history.latest_flag, flag).drop("in_run")
+
+
+def results_of(rules: DataFrame, results: DataFrame) -> DataFrame:
+    """The results of `rules`, which has one row per id, each with the other columns of its rule."""
+    return lookup(results, rules, ["rule_id"], salted=True)
 
 
 def distinct_results(results: DataFrame, *columns: str) -> DataFrame:
@@ -68,5 +74,5 @@ def repair_flags(results: DataFrame, statuses: DataFrame, rules: DataFrame) -> D
     new_flag = F.when(F.isnull("table_day"), F.col("is_latest_snapshot_flag")).otherwise(
         yes_no(is_latest)
     )
-    traced = lookup(results, expected, ["rule_id"], "left")
+    traced = lookup(results, expected, ["rule_id"], "left", salted=True)
     return traced.select(*results.columns, new_flag.alias("new_flag"))

@@ -21,7 +21,7 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     counts = rows.groupBy(key).count()
     repeated = materialize(counts.where("count > 1").select(key), "repeated-keys")
     return (
-        lookup(rows, repeated, [key], "left_semi")
+        lookup(rows, repeated, [key], "left_semi", salted=True)
         .groupBy(rows.columns)
         .agg(F.count("*").alias("_copies"))
         .groupBy(F.col(key).alias("key_value"))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from amberline.functions.numbers import percent, percent_change
 from amberline.operators import catalog
-from amberline.operators.relational import aggregate_as_rows, lookup, stack
+from amberline.operators.history import results_of
+from amberline.operators.relational import aggregate_as_rows, stack
 
 RESULT_VIOLATIONS = {
     "rule_green": "result_rag = 'Green' AND rule_result >= least(amber_threshold, red_threshold)",
@@ -86,7 +87,7 @@ def miscalculated_percentages(results: DataFrame, rules: DataFrame) -> DataFrame
     agrees = F.abs(F.col("expected_result") - F.col("rule_result")) <= _PERCENT_TOLERANCE
     behaviors = catalog.unambiguous(rules).select("rule_id", "rule_behavior")
     return (
-        lookup(results.where(d.isNotNull()), behaviors, ["rule_id"])
+        results_of(behaviors, results.where(d.isNotNull()))
         .withColumn("expected_result", expected)
         .where(~agrees.eqNullSafe(True))
         .select("rule_id", "execution_id", "snapshot_date", "rule_result", "expected_result")

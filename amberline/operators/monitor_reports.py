@@ -10,7 +10,7 @@ from amberline.functions.numbers import approx_quantiles
 from amberline.functions.times import SECONDS_PER_DAY, micros_between, utc_date, whole_seconds
 from amberline.operators import catalog
 from amberline.operators.checks import without_unused_sql
-from amberline.operators.history import by_day, distinct_results, latest
+from amberline.operators.history import by_day, distinct_results, latest, results_of
 from amberline.operators.relational import join_nulls_equal, lookup, one, stack
 from amberline.operators.worklist import with_catalog_names, with_clean_names
 from amberline.sources.schemas import COLUMN_KEY, TABLE_HEALTH, TABLE_NAME
@@ -160,13 +160,13 @@ def refresh_freshness(
 def check_latency(events: DataFrame, rules: DataFrame, results: DataFrame) -> DataFrame:
     """For each refresh, the whole seconds until its table's next result on the same UTC day."""
     timelines = _timelines(rules)
-    checks = lookup(
-        results.select("rule_id", "execution_start"),
+    checks = results_of(
         timelines.select("rule_id", "timeline").distinct(),
-        ["rule_id"],
+        results.select("rule_id", "execution_start"),
     )
+    notices = with_catalog_names(events).drop("received_at").distinct()
     refreshes = lookup(
-        with_catalog_names(events).withColumn("second", F.unix_seconds("refreshed_at")),
+        notices.withColumn("second", F.unix_seconds("refreshed_at")),
         timelines.select(*TABLE_NAME, "timeline").distinct(),
         TABLE_NAME,
         "left",

@@ -33,7 +33,7 @@ def with_reasons(postings: DataFrame, accounts: DataFrame) -> DataFrame:
         "bad_currency": F.isnull("currency") | ~F.col("currency").isin(*CURRENCIES),
     }
     reasons = F.concat_ws(",", *(F.when(fails, name) for name, fails in tests.items()))
-    marked = mark_matches(postings, unknown, "is_unknown")
+    marked = mark_matches(postings, unknown, "is_unknown", salted=True)
     return marked.select(*postings.columns, F.nullif(reasons, F.lit("")).alias("reasons"))
 
 

@@ -1,5 +1,6 @@
 """Joins, unions and rankings that hold up when one key carries a large share of the rows."""
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -8,6 +9,13 @@ from pyspark.sql import functions as F
 
 from amberline.functions.numbers import total
 
+# A key is hot from about this many rows on. Keys beyond the hottest thousand hold under 0.1% of
+# the rows each, which is left to adaptive execution.
+_HOT_KEY_ROWS = 20_000
+_MAX_HOT_KEYS = 1_000
+_MAX_SALTS = 4_096
+_PROBE_FRACTION = 0.001
+
 
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all `frames`, matched by column name, with nulls where one lacks a column."""
@@ -35,9 +43,21 @@ def join_nulls_equal(
     right: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
+    *,
     also: Column | None = None,
+    salted: bool = False,
 ) -> DataFrame:
-    """Join on equally named `keys`, with null matching null, and on the condition `also`."""
+    """Join on equally named `keys`, with null matching null, and on the condition `also`.
+
+    `salted` spreads the hot keys of `left` over many tasks, at the cost of one more scan of its
+    keys. Use it for raw rows: adaptive execution goes by bytes, so it overlooks a flood of copies,
+    which compress to almost nothing.
+    """
+    if salted and how in ("right", "full"):
+        raise ValueError(f"A {how} join would return the copies that salting makes")
+    if salted and (hot := _hot_keys(left, keys)):
+        left, right = _add_salt(left, right, keys, hot)
+        return join_nulls_equal(left, right, [*keys, "_salt"], how, also=also).drop("_salt")
     aside = {key: f"_right_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aside.items()))
     if also is not None:
@@ -48,8 +68,32 @@ def join_nulls_equal(
     return joined.drop(*aside.values())
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The hashes of the hot keys with their estimated rows. They steer the plan, not the result."""
+    probe = rows.select(*keys).sample(_PROBE_FRACTION, seed=0).groupBy(F.xxhash64(*keys)).count()
+    hot = probe.where(F.col("count") >= _HOT_KEY_ROWS * _PROBE_FRACTION)
+    hottest = hot.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
+    return {key_hash: seen / _PROBE_FRACTION for key_hash, seen in hottest.collect()}
+
+
+def _add_salt(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], hot: Mapping[int, float]
+) -> tuple[DataFrame, DataFrame]:
+    """Salt hot rows of `left` by their input partition, and copy those of `right` to every salt."""
+    salts = min(_MAX_SALTS, math.ceil(max(hot.values()) / _HOT_KEY_ROWS))
+    is_hot = F.xxhash64(*keys).isin(list(hot))
+    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    return left.withColumn("_salt", own_salt), right.withColumn("_salt", F.explode(every_salt))
+
+
 def lookup(
-    rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    entries: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    salted: bool = False,
 ) -> DataFrame:
     """Join `rows`, which may be skewed, to `entries`, which has few rows per key.
 
@@ -57,16 +101,20 @@ def lookup(
     adaptive execution splits a hot key over many tasks, but only if the join shuffles both sides
     itself, and a plain equi-join would reuse the partitioning of an aggregated `entries`. A
     null-safe join hashes its keys differently, so it keeps that shuffle and with it the splitting.
+    For `salted`, see `join_nulls_equal`.
     """
-    return join_nulls_equal(rows, entries.dropna(subset=list(keys)), keys, how)
+    return join_nulls_equal(rows, entries.dropna(subset=list(keys)), keys, how, salted=salted)
 
 
-def mark_matches(rows: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
+def mark_matches(
+    rows: DataFrame, wanted: DataFrame, name: str, *, salted: bool = False
+) -> DataFrame:
     """`rows` with a boolean column `name` that says whether `wanted` has the row's key.
 
     `wanted` consists of key columns only, and must not repeat a key.
     """
-    marked = lookup(rows, wanted.withColumn(name, F.lit(True)), wanted.columns, "left")
+    entries = wanted.withColumn(name, F.lit(True))
+    marked = lookup(rows, entries, wanted.columns, "left", salted=salted)
     return marked.withColumn(name, F.col(name).isNotNull())
 
 

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from amberline.functions.grades import GREEN, count_grades, grade
 from amberline.functions.numbers import approx_quantiles, next_integer, percent_change, round2
 from amberline.operators import catalog
-from amberline.operators.history import by_day, daily_results, distinct_results
-from amberline.operators.relational import lookup
+from amberline.operators.history import by_day, daily_results, distinct_results, results_of
 
 _THRESHOLDS = ["amber_threshold", "red_threshold"]
 
@@ -22,7 +21,7 @@ def regrade(results: DataFrame, rules: DataFrame) -> DataFrame:
     """Per rule, the past results that the catalog's present thresholds would grade differently."""
     thresholds = catalog.validate(rules).where("error_code IS NULL").select("rule_id", *_THRESHOLDS)
     changed = (
-        lookup(results.drop(*_THRESHOLDS), thresholds, ["rule_id"])
+        results_of(thresholds, results.drop(*_THRESHOLDS))
         .withColumn("new_rag", F.coalesce(_grade_by_thresholds(F.col("rule_result")), F.lit(GREEN)))
         .where("new_rag <> result_rag")
     )
@@ -46,7 +45,7 @@ def backtest_windows(rules: DataFrame, results: DataFrame, sizes: Sequence[int])
         return F.struct(F.lit(size).cast("bigint").alias("window_size"), baseline.alias("baseline"))
 
     thresholds = rules.select("rule_id", *_THRESHOLDS)
-    own_results = lookup(results, thresholds, ["rule_id"], "left_semi")
+    own_results = results_of(rules.select("rule_id"), results)
     days = thresholds.join(daily_results(own_results, "numerator_result"), "rule_id", "left")
     change = percent_change(F.col("numerator_result"), F.col("baseline"))
     return (

@@ -91,8 +91,12 @@ class Stages:
 
     def roll_up_tables(self) -> DataFrame:
         """Store and return the tables' health, from their latest column health and results."""
-        elements = worklist.on_tables(self.draft.unexpired(ELEMENT_HEALTH), self.tables)
-        rows = health.table_health(elements, self.draft.unexpired(RULE_RESULTS), self.table_rules)
+        by_columns = health.worst_element_health(self.draft.unexpired(ELEMENT_HEALTH))
+        rows = health.table_health(
+            worklist.on_tables(by_columns, self.tables),
+            self.draft.unexpired(RULE_RESULTS),
+            self.table_rules,
+        )
         return self.supersede(TABLE_HEALTH, rows)
 
     def mark_processed(self) -> DataFrame:

@@ -1,5 +1,7 @@
 """Checks of postings while they are being loaded."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -81,10 +83,13 @@ def _match(draft: Draft, arrivals: DataFrame) -> None:
     posted = arrivals.where("posted_at IS NOT NULL").select(UNMATCHED_POSTINGS.keys)
     old_spans = since(draft.read(_BOOKED_SPANS), "span_end", posted, F.unix_micros("posted_at"))
     new_spans = accumulate(draft, _BOOKED_SPANS, _merge_spans(bookings), _merge_spans)
-    opened = _join_spans(posted, stack(old_spans, new_spans), "left_anti").distinct()
-    closed = _join_spans(UNMATCHED_POSTINGS.read(draft), new_spans, "left_semi")
+    in_span = F.unix_micros("posted_at").between(F.col("span_start"), F.col("span_end"))
+    join_spans = partial(join_nulls_equal, keys=["posting_id"], also=in_span)
+    opened = join_spans(posted, stack(old_spans, new_spans), how="left_anti", salted=True)
+    closed = join_spans(UNMATCHED_POSTINGS.read(draft), new_spans, how="left_semi")
     changes = stack(
-        opened.withColumn("is_removed", F.lit(False)), closed.withColumn("is_removed", F.lit(True))
+        opened.distinct().withColumn("is_removed", F.lit(False)),
+        closed.withColumn("is_removed", F.lit(True)),
     )
     UNMATCHED_POSTINGS.upsert(draft, changes)
 
@@ -93,8 +98,3 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
     return spans.groupBy("posting_id", "booked_date").agg(
         F.min("span_start").alias("span_start"), F.max("span_end").alias("span_end")
     )
-
-
-def _join_spans(postings: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    covers = F.unix_micros("posted_at").between(F.col("span_start"), F.col("span_end"))
-    return join_nulls_equal(postings, spans, ["posting_id"], how, also=covers)

@@ -119,7 +119,7 @@ def _tails(results: DataFrame) -> DataFrame:
         .agg(F.max(position).alias("last_break"))
     )
     return (
-        lookup(results, breaks, ["rule_id"], "left")
+        lookup(results, breaks, ["rule_id"], "left", salted=True)
         .where(F.isnull("last_break") | (position >= F.col("last_break")))
         .drop("last_break")
         .distinct()

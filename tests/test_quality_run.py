@@ -181,7 +181,8 @@ def test_tables_with_only_table_level_rules_can_be_left_out(spark):
     rules = frame(spark, RULES, [rule("load", data_column=None)])
     latest = result("load", rag="Red", rule_level="Table", is_latest_snapshot_flag="Y")
     results = frame(spark, RULE_RESULTS, [latest])
-    roll_up = partial(health.table_health, ELEMENT_HEALTH.empty(spark), results, rules)
+    no_columns = health.worst_element_health(ELEMENT_HEALTH.empty(spark))
+    roll_up = partial(health.table_health, no_columns, results, rules)
     assert by_key(roll_up(), "data_table", "overall_table_health") == {"a": "Red"}
     assert roll_up(include_load_only=False).isEmpty()
 

@@ -10,7 +10,7 @@ from amberline.queries import audits, data_checks, reports
 from amberline.sources.monitored import ACCOUNTS, POSTINGS
 from amberline.sources.schemas import REFRESH_EVENTS, RULE_RESULTS, RULES
 from tests.support.records import instant, notice, rule
-from tests.support.rows import by_key, frame
+from tests.support.rows import assert_same_rows, by_key, frame
 
 # Makes small tables behave as large ones do: nothing is broadcast, and a few kilobytes are skew.
 AS_IF_LARGE = {
@@ -51,6 +51,29 @@ def test_a_lookup_spreads_a_hot_key_even_if_the_entries_are_aggregated(spark, co
     assert max(shares) < 5_000
 
 
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_salting_spreads_a_flood_of_copies_without_adaptive_execution(spark, configure, hot_key):
+    configure({**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"})
+    key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id")).alias("key")
+    rows = spark.range(0, 900_000, 1, 8).select(key)
+    joined = relational.lookup(rows, spark.range(9).toDF("key"), ["key"], "left", salted=True)
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 900_000
+    assert max(sizes) < 150_000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_result(spark, how):
+    # Four hot keys, of which one is null, one has no entry and one has two, and many cold ones.
+    key = "if(id % 5 < 4, nullif(id % 5, 3), id % 1000)"
+    rows = spark.range(0, 400_000, 1, 8).selectExpr(f"{key} AS key")
+    entries = spark.range(1, 501).selectExpr("if(id = 500, 1, id) AS key", "id AS entry")
+    plain = relational.lookup(rows, entries, ["key"], how)
+    salted = relational.lookup(rows, entries, ["key"], how, salted=True)
+    assert not salted.sameSemantics(plain)
+    assert_same_rows(salted.groupBy(salted.columns).count(), plain.groupBy(plain.columns).count())
+
+
 def test_the_first_rows_of_a_hot_key_are_found_across_partitions(spark):
     rows = skewed(spark).where("key < 3").withColumn("limit", 5 - 5 * F.col("key"))
     first = relational.first_per_key(rows, "key", [F.col("value")], F.col("limit"))
