@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 from functools import partial
 
+from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 
 from amberline.operators.summary import execution_totals
@@ -41,6 +42,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s", stream=sys.stderr)
     logging.getLogger("amberline").setLevel(logging.INFO)
+    # Failing rule SQL is logged in a line; PySpark would repeat each failure with its whole stack.
+    PySparkLogger.getLogger("SQLQueryContextLogger").disabled = True
     return args.command(Store(build_session(), args.input, args.state), args) or 0
 
 
@@ -91,6 +94,11 @@ def _load(store: Store, args: argparse.Namespace) -> None:
     maintenance.load_results(store, read_result_records(store.spark, args.records)).show()
 
 
+def _consolidate(store: Store, args: argparse.Namespace) -> None:
+    """Merge the folders that runs have added into one per day. Meant to run weekly or monthly."""
+    maintenance.consolidate(store)
+
+
 def _query(store: Store, args: argparse.Namespace) -> None:
     """Run any job or report by name, and show or write its rows."""
     options = {option.name: getattr(args, option.name) for option in _options(args.function)}
@@ -141,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     add("audit", _audit, writes=False)
     replay_days = add("replay", _replay)
     add("load", _load).add_argument("records", help="a JSON lines file, or a folder of them")
+    add("consolidate", _consolidate)
     export = add("export", _export, writes=False)
     export.add_argument("table", choices=OWN_TABLES)
     export.add_argument("--where", help="a SQL condition that the rows must meet")

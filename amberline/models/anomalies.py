@@ -31,9 +31,9 @@ class Habits(NamedTuple):
     peers: DataFrame
 
 
-def _size() -> Column:
-    """Amounts span orders of magnitude, so they are compared on a logarithmic scale."""
-    return F.log1p(F.abs(F.col("amount").cast("double")))
+def _with_size(postings: DataFrame) -> DataFrame:
+    """Amounts span orders of magnitude, so they are compared by a logarithmic `size`."""
+    return postings.withColumn("size", F.log1p(F.abs(F.col("amount").cast("double"))))
 
 
 def _is_foreign() -> Column:
@@ -45,11 +45,11 @@ def fit(postings: DataFrame, accounts: DataFrame) -> Habits:
     holders = accounts.groupBy("account_id").agg(
         F.min("product_code").alias("product"), F.min("currency").alias("home_currency")
     )
-    by_currency = postings.groupBy(*_HABIT_KEY, "currency").agg(
+    by_currency = _with_size(postings).groupBy(*_HABIT_KEY, "currency").agg(
         F.count("*").alias("postings"),
         F.count("amount").alias("amounts"),
-        total(_size()).alias("sizes"),
-        total(_size() ** 2).alias("squares"),
+        total("size").alias("sizes"),
+        total(F.col("size") ** 2).alias("squares"),
         F.count_if(F.col("amount") < 0).alias("debits"),
     )
     habits = materialize(
@@ -71,7 +71,7 @@ def fit(postings: DataFrame, accounts: DataFrame) -> Habits:
 def score(postings: DataFrame, habits: Habits) -> DataFrame:
     """Give every one of the `postings` that `habits` were fitted on its surprises and score."""
     described = join_nulls_equal(postings, habits.own, _HABIT_KEY, salted=True)
-    described = join_nulls_equal(described, habits.peers, _PEER_KEY)
+    described = _with_size(join_nulls_equal(described, habits.peers, _PEER_KEY))
     channel_share = _blend(
         F.col("postings") - 1,
         F.col("account_postings") - 1,
@@ -104,13 +104,14 @@ def _blend(own_sum: Column, own_count: Column, peer_mean: Column) -> Column:
 
 def _size_surprise() -> Column:
     """Half the squared standard score of the posting's size among the account's others."""
+    size = F.col("size")
     peer_mean = F.try_divide("peer_sizes", "peer_amounts")
     peer_variance = F.try_divide("peer_squares", "peer_amounts") - peer_mean**2
-    others, other_sizes = F.col("amounts") - 1, F.col("sizes") - _size()
+    others, other_sizes = F.col("amounts") - 1, F.col("sizes") - size
     mean = _blend(other_sizes, others, peer_mean)
-    scatter = F.col("squares") - _size() ** 2 - 2 * mean * other_sizes + others * mean**2
+    scatter = F.col("squares") - size ** 2 - 2 * mean * other_sizes + others * mean**2
     variance = F.greatest(_blend(scatter, others, peer_variance), F.lit(_MIN_VARIANCE))
-    return (_size() - mean) ** 2 / (2 * variance)
+    return (size - mean) ** 2 / (2 * variance)
 
 
 def _trait_surprise(has_trait: Column, having: str, among: str) -> Column:

@@ -41,7 +41,7 @@ _PLAIN_COUNT = re.compile(
 _FURTHER_CLAUSE = re.compile(r"\b(?:select|group|having|order|limit)\b", re.IGNORECASE)
 
 # What Spark's errors say when the cluster, and not the query, may be at fault.
-_LOST_EXECUTOR = re.compile("ExecutorLostFailure|FetchFailed")
+_PASSING_TROUBLE = re.compile("ExecutorLostFailure|FetchFailed|OutOfMemory|Not enough memory")
 _STOPPED = re.compile("SPARK_JOB_CANCELLED|SparkContext (?:was|has been) shut ?down")
 _ATTEMPTS = 3
 
@@ -192,14 +192,14 @@ def _run_queries(session: SparkSession, texts: Sequence[str], run_date: date) ->
 
 
 def _first_row(answer: DataFrame) -> Row | None:
-    """The first row. A job that Spark gave up on for losing executors is tried again."""
+    """The first row. A job that failed for lost executors or scarce memory is tried again."""
     for _ in range(_ATTEMPTS - 1):
         try:
             return answer.first()
         except Exception as error:
-            if not _LOST_EXECUTOR.search(str(error)):
+            if not _PASSING_TROUBLE.search(str(error)):
                 raise
-            log.warning("Running rule SQL again after the loss of executors")
+            log.warning("Running rule SQL again after trouble on the cluster")
     return answer.first()
 
 

@@ -17,10 +17,14 @@ from amberline.sources.schemas import (
     HISTORIES,
     RULE_RESULTS,
     RULES,
+    RUN_SCOPE,
+    RUN_SUMMARY,
+    RUN_TOTALS,
     TABLE_EXECUTIONS,
     TABLE_HEALTH,
 )
-from amberline.sources.store import Snapshot, Store
+from amberline.sources.store import Draft, Snapshot, Store
+from amberline.sources.tables import Table
 
 
 def store_normalized_rules(store: Store) -> DataFrame:
@@ -94,9 +98,7 @@ def compact_results(store: Store) -> DataFrame:
     """Rewrite the result history without copies, a folder per day, and return each day's counts."""
     with store.change() as draft:
         before = draft.read(RULE_RESULTS)
-        # Rebalancing gives a small day one file, and splits a large one over many tasks.
-        by_day = before.distinct().hint("rebalance", "snapshot_date")
-        after = draft.replace(RULE_RESULTS, by_day, partition_by=["snapshot_date"])
+        after = _rewrite_by_day(draft, RULE_RESULTS, before.distinct())
     is_latest = (F.col(RULE_RESULTS.latest_flag) == "Y").cast("int")
     return tally(
         ["snapshot_date"],
@@ -105,6 +107,23 @@ def compact_results(store: Store) -> DataFrame:
     )
 
 
+def consolidate(store: Store) -> None:
+    """Rewrite by day, with every row kept, the tables to which each run adds a folder."""
+    with store.change() as draft:
+        rewrites = [
+            partial(_rewrite_by_day, draft, table, draft.read(table))
+            for table in (*HISTORIES, RUN_SCOPE, RUN_SUMMARY, RUN_TOTALS)
+            if draft.parts(table)
+        ]
+        concurrently(store.spark, rewrites)
+
+
+def _rewrite_by_day(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
+    day = "snapshot_date" if table in HISTORIES else "run_date"
+    # Rebalancing gives a small day one file, and splits a large one over many tasks.
+    return draft.replace(table, rows.hint("rebalance", day), partition_by=[day])
+
+
 def backfill_element_health(store: Store) -> DataFrame:
     """Insert and return the column health of days that have results but lost their health."""
     with store.change() as draft:

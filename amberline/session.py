@@ -16,8 +16,6 @@ RULE_SQL_SETTINGS = {"spark.sql.ansi.enabled": "true", "spark.sql.session.timeZo
 _TUNING = {
     # Rule SQL is not written with hot keys in mind, so they are split even at a shuffle's cost.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Joins are hashed instead of sorted when every partition of one side is measured to be small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike the INT96 default, this keeps column statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

@@ -68,13 +68,12 @@ def start_schema_health(
         by_rule = new.groupBy("rule_id", day).agg(
             F.count("*").alias("results"), *count_grades("result_rag", "{}_results")
         )
-        # Unlike an outer join, these two can also split an id that floods the catalog.
+        # Giving unknown ids a null schema allows an inner join, which, unlike an outer one, can
+        # also be split for an id that floods the catalog.
         rules = read_rules()
-        traced = stack(
-            by_rule.join(catalog.links(rules, "data_schema"), "rule_id"),
-            by_rule.join(catalog.links(rules), "rule_id", "left_anti"),
-        )
-        added = tally(keys, traced.select(*keys, *_BOARD_COUNTS))
+        unknown = catalog.links(new).join(catalog.links(rules), "rule_id", "left_anti")
+        schemas = stack(catalog.links(rules, "data_schema"), unknown)
+        added = tally(keys, by_rule.join(schemas, "rule_id").select(*keys, *_BOARD_COUNTS))
         board = since(SCHEMA_HEALTH.read(draft), day, new, day).drop("health")
         updated = tally(keys, added, join_nulls_equal(board, added, keys, "left_semi"))
         SCHEMA_HEALTH.upsert(draft, updated.withColumn("health", health("{}_results")))

@@ -34,6 +34,7 @@ def test_two_days_of_operation(store, amberline, capsys):
     assert amberline("run --date 2024-01-29 --monitor parcels") == 0
     assert amberline("reconcile --date 2024-01-29") == 0
     assert amberline("close-day --date 2024-01-29") == 0
+    assert amberline("consolidate") == 0
     deliver(store.input_dir, REFRESH_EVENTS, [notice(1, "a")])
     assert amberline("watch --date 2024-01-30 --monitor parcels") == 0
     assert amberline("audit") == 0
