@@ -31,6 +31,15 @@ class Files:
         system, location = self._locate(path)
         return system.getFileStatus(location).isDirectory()
 
+    def create(self, path: str, content: bytes) -> None:
+        """Write a new file."""
+        system, location = self._locate(path)
+        stream = system.create(location, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def read_text(self, folder: str) -> str:
         """The text that `create_text` put into `folder`."""
         system, location = self._locate(f"{folder}/{_TEXT_FILE}")
@@ -48,11 +57,7 @@ class Files:
         """
         system, target = self._locate(folder)
         partial = f"{folder}.{uuid4().hex}.partial"
-        stream = system.create(self._path_class(f"{partial}/{_TEXT_FILE}"), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        self.create(f"{partial}/{_TEXT_FILE}", text.encode())
         if system.exists(target):
             raise FileExistsError(folder)
         system.rename(self._path_class(partial), target)
