@@ -34,7 +34,7 @@ def count_tokens(
     memory and changes no count.
     """
     counter = TokenCounter(Vocabulary(tokenizer_path), max_transitions)
-    n_tokens = array_function(docs.sparkSession, counter.count, "bigint", slice_bytes=8 << 20)
+    n_tokens = array_function(docs.sparkSession, counter.count, "bigint", slice_bytes=6 << 20)
     n_bytes = F.octet_length(text_of()).cast("bigint")
     return docs.withColumns({"n_bytes": n_bytes, "n_tokens": n_tokens(text_of())})
 

@@ -13,6 +13,7 @@ finite but too many to list, so a transition is compiled when a text first takes
 """
 
 import json
+import marshal
 from pathlib import Path
 
 import numpy as np
@@ -32,7 +33,9 @@ _CLOSED, _LETTER, _NUMBER, _SPACE, _OTHER = range(5)
 
 _NO_TOKEN = -1
 _EMPTY_PIECE = ((_NO_TOKEN, b"", 0),)
-_INITIAL = (b"", "", _CLOSED, _EMPTY_PIECE)
+# States are stored as bytes. This version of the format gives equal values equal bytes.
+_MARSHAL_VERSION = 2
+_INITIAL = marshal.dumps((b"", "", _CLOSED, _EMPTY_PIECE), _MARSHAL_VERSION)
 
 
 class Vocabulary:
@@ -117,20 +120,19 @@ class Transducer:
 
     def _clear(self) -> None:
         self._transitions = IntTable(missing=-1, value_type=np.int64)
-        self._states, self._numbers, self._readings = [_INITIAL], {_INITIAL: START}, {}
+        self._states, self._numbers = [_INITIAL], {_INITIAL: START}
 
-    def _number(self, state: tuple) -> int:
+    def _number(self, state: bytes) -> int:
         if (number := self._numbers.get(state)) is None:
-            # States share their readings, which halves their memory.
-            state = (*state[:3], tuple(map(self._readings.setdefault, state[3], state[3])))
             number = self._numbers[state] = len(self._states)
             self._states.append(state)
         return number
 
     def _compile(self, key: int) -> int:
-        move = _Move(self._vocabulary, *self._states[key >> 8])
+        move = _Move(self._vocabulary, *marshal.loads(self._states[key >> 8]))
         move.read_byte(key & 0xFF)
-        return self._number((move.raw, move.held, move.run, move.readings)) << 32 | move.emitted
+        target = marshal.dumps((move.raw, move.held, move.run, move.readings), _MARSHAL_VERSION)
+        return self._number(target) << 32 | move.emitted
 
 
 class _Move:
