@@ -19,7 +19,7 @@ from amberline.sources.scratch import scratch_path
 SLICE_BYTES = 2 << 20
 
 _ARCHIVE = "amberline-library.zip"
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -57,12 +57,19 @@ def array_function(
 
     def apply(*columns: pa.Array) -> pa.Array:
         parts = slices(columns[0], slice_bytes)
-        return pa.concat_arrays([shared.value(*(c[part] for c in columns)) for part in parts])
+        result = pa.concat_arrays([shared.value(*(c[part] for c in columns)) for part in parts])
+        release_memory()
+        return result
 
     apply.__name__ = getattr(function, "func", function).__name__
     return F.arrow_udf(apply, returns)
 
 
+def release_memory() -> None:
+    """Hand Arrow's spare memory back. Workers outlive their tasks, and would keep their peak."""
+    pa.default_memory_pool().release_unused()
+
+
 def slices(values: pa.Array, size: int) -> Iterator[slice]:
     """Cut strings or lists into runs of rows whose lengths add up to `size` and one row at most."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
