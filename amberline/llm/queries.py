@@ -147,7 +147,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir).select(
         "doc_id", "lang", "source", size.alias("size"), F.crc32(text_of()).alias("text_crc32")
     )
-    placed = sharding.assign_shards(docs, F.col("size"), ["lang", "source", "size"], shards=SHARDS)
+    placed = sharding.assign_shards(docs, "size", ["lang", "source", "size"], shards=SHARDS)
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 

@@ -49,7 +49,7 @@ class _Node:
 
 def assign_shards(
     rows: DataFrame,
-    size: Column,
+    size: Column | str,
     dimensions: Sequence[str],
     *,
     target_bytes: int = 1 << 30,
@@ -67,7 +67,7 @@ def assign_shards(
     points = materialize(
         set_aside(
             rows,
-            weight=F.greatest(size.cast("bigint"), F.lit(0)),
+            weight=F.greatest(size, F.lit(0)).cast("bigint"),
             content=F.xxhash64("doc_id", size, *dimensions),
             position=F.xxhash64(F.monotonically_increasing_id()),
             **values,
