@@ -11,7 +11,6 @@ from amberline.sources.scratch import materialize
 
 SHARES = ("amber_share", "red_share", "change_share")
 
-_MAX_STEPS = 20
 # Shares lie from 0 to 1. Centres that move by less than this have settled.
 _TOLERANCE = 0.01
 
@@ -40,20 +39,19 @@ def cluster(shares: DataFrame) -> DataFrame:
 
     It starts from the four-way split by above-average Amber and Red shares. Unlike a random start
     that is repeatable, and since no step makes the fit worse, the groups are at least as tight.
-    Each step is one aggregation that returns four centres.
+    Each step is one aggregation that returns four centres, and steps go on until those settle.
     """
     shares = materialize(shares, "behaviour")
     mean_amber, mean_red = shares.agg(F.avg("amber_share"), F.avg("red_share")).first()
     often_amber, often_red = F.col("amber_share") > mean_amber, F.col("red_share") > mean_red
     assignment = often_amber.cast("bigint") + 2 * often_red.cast("bigint")
     centres: list[Centre] = []
-    for _ in range(_MAX_STEPS):
+    while True:
         means = shares.groupBy(assignment.alias("cluster_id")).avg(*SHARES).collect()
         earlier, centres = centres, [row[1:] for row in sorted(means)]
         if _has_settled(earlier, centres):
-            break
+            return shares.withColumn("cluster_id", assignment)
         assignment = _nearest(centres)
-    return shares.withColumn("cluster_id", assignment)
 
 
 def _nearest(centres: Sequence[Centre]) -> Column:

@@ -1,108 +1,52 @@
 """A baseline that past incidents don't distort: the mean that is left after removing outliers.
 
 Values farther from the mean than twice the standard deviation are removed, again and again, until
-none is (sigma clipping). What remains is always an interval, so a rule's state is two bounds. A
-history with few enough distinct values is clipped within one row; any other stays spread over the
-cluster and takes one aggregation per step.
+none is (sigma clipping). What remains is always an interval, so a rule's state is two bounds. Each
+step is one aggregation over the values of the rules that are still moving, so a history of any
+length stays spread over the cluster.
 """
 
-from pyspark.sql import Column, DataFrame
+from itertools import count
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amberline.operators.history import distinct_results, results_of
 from amberline.operators.relational import lookup, stack
 from amberline.sources.scratch import materialize, materialize_counting
 
-MAX_VALUES_PER_ROW = 50_000
-
 _DEVIATIONS = 2
 # Keeps values that are equal but for rounding noise from being taken for outliers.
 _SLACK = 0.001
 
-_START = """named_struct(
-    'low', double('-inf'), 'high', double('inf'), 'settled', false,
-    'results', bigint(NULL), 'kept', bigint(NULL), 'rounds', 0L, 'baseline', double(NULL))"""
-
-
-def robust_baselines(
-    rules: DataFrame, results: DataFrame, max_values_per_row: int = MAX_VALUES_PER_ROW
-) -> DataFrame:
+_MEASURES = (
+    "count(*) AS kept",
+    "coalesce(max(results), count(*)) AS results",
+    "avg(value) AS baseline",
+    f"{_DEVIATIONS} * stddev_pop(value) + {_SLACK}D AS reach",
+    "min(value) AS lowest",
+    "max(value) AS highest",
+)
+_NEXT_BOUNDS = (
+    "greatest(lowest, nanvl(baseline - reach, lowest)) AS low",
+    "least(highest, baseline + reach) AS high",
+)
+
+
+def robust_baselines(rules: DataFrame, results: DataFrame) -> DataFrame:
     """For each of `rules` that has results, how many are kept and the mean of their numerators."""
     own = results_of(rules.select("rule_id"), results)
     values = distinct_results(own.withColumnRenamed("numerator_result", "value"), "value")
-    counted = materialize(values.groupBy("rule_id", "value").count(), "value-counts")
-    sizes = counted.groupBy("rule_id").count()
-    long_rules, long_count = materialize_counting(
-        sizes.where(F.col("count") > max_values_per_row).select("rule_id"), "long-histories"
-    )
-    states = [_clip_in_rows(lookup(counted, long_rules, ["rule_id"], "left_anti"))]
-    if long_count:
-        spread = lookup(values.select("rule_id", "value"), long_rules, ["rule_id"], "left_semi")
-        states += _clip_by_aggregation(materialize(spread, "values"), long_rules)
-    figures = [f"state.{name}" for name in ("results", "kept", "rounds", "baseline")]
-    return stack(*states).select("rule_id", *figures)
-
-
-def _next_state(state: Column, kept: Column, mean: Column, deviation: Column) -> Column:
-    """The state after measuring the values within the bounds of `state`."""
-    reach = _DEVIATIONS * deviation + _SLACK
-    return F.struct(
-        F.greatest(state["low"], F.nanvl(mean - reach, state["low"])).alias("low"),
-        F.least(state["high"], mean + reach).alias("high"),
-        kept.eqNullSafe(state["kept"]).alias("settled"),
-        F.coalesce(state["results"], kept).alias("results"),
-        kept.alias("kept"),
-        (state["rounds"] + F.when(kept < state["kept"], 1).otherwise(0)).alias("rounds"),
-        mean.alias("baseline"),
-    )
-
-
-def _clip_in_rows(counted: DataFrame) -> DataFrame:
-    no_moments = F.expr("named_struct('n', 0L, 'mean', 0D, 'squares', 0D)")
-
-    def step(state: Column, _: Column) -> Column:
-        def add(moments: Column, entry: Column) -> Column:
-            """Welford's update, which stays accurate when the spread is tiny beside the mean."""
-            value, copies = entry["value"], entry["count"]
-            n, gap = moments["n"] + copies, value - moments["mean"]
-            shift = gap * (copies / n)
-            updated = F.struct(
-                n.alias("n"),
-                (moments["mean"] + shift).alias("mean"),
-                (moments["squares"] + moments["n"] * gap * shift).alias("squares"),
-            )
-            return F.when(value.between(state["low"], state["high"]), updated).otherwise(moments)
-
-        def finish(moments: Column) -> Column:
-            deviation = F.sqrt(moments["squares"] / moments["n"])
-            return _next_state(state, moments["n"], moments["mean"], deviation)
-
-        measured = F.aggregate("values", no_moments, add, finish)
-        return F.when(state["settled"], state).otherwise(measured)
-
-    # Every step but the first and the last removes a value, so these steps always suffice.
-    steps = F.sequence(F.lit(0), F.size("values"))
-    return (
-        counted.groupBy("rule_id")
-        .agg(F.sort_array(F.collect_list(F.struct("value", "count"))).alias("values"))
-        .select("rule_id", F.aggregate(steps, F.expr(_START), step).alias("state"))
-    )
-
-
-def _clip_by_aggregation(values: DataFrame, rules: DataFrame) -> list[DataFrame]:
-    state = F.col("state")
-    measured = _next_state(state, F.count("*"), F.avg("value"), F.stddev_pop("value"))
-    moving, settled = rules.withColumn("state", F.expr(_START)), []
-    while True:
-        stepped = (
-            lookup(values, moving, ["rule_id"], salted=True)
-            .where("value BETWEEN state.low AND state.high")
-            .groupBy("rule_id", state)
-            .agg(measured.alias("next"))
-            .selectExpr("rule_id", "next AS state")
-        )
-        states, unsettled = materialize_counting(stepped, "clipping", ~state["settled"])
-        settled.append(states.where(state["settled"]))
-        if not unsettled:
-            return settled
-        moving = states.where(~state["settled"])
+    values = materialize(values.select("rule_id", "value"), "values")
+    remaining, settled = values.withColumn("results", F.lit(None).cast("bigint")), []
+    has_outliers = F.expr("lowest < highest AND (lowest < low OR highest > high)")
+    for rounds in count():
+        measured = remaining.groupBy("rule_id").agg(*map(F.expr, _MEASURES))
+        bounded = measured.selectExpr("*", *_NEXT_BOUNDS, f"{rounds}L AS rounds")
+        states, n_moving = materialize_counting(bounded, "clipping", has_outliers)
+        settled.append(states.where(~has_outliers))
+        if not n_moving:
+            return stack(*settled).select("rule_id", "results", "kept", "rounds", "baseline")
+        moving = states.where(has_outliers).select("rule_id", "results", "low", "high")
+        joined = lookup(values, moving, ["rule_id"], salted=True)
+        remaining = joined.where("value BETWEEN low AND high")

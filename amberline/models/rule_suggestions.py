@@ -13,7 +13,7 @@ from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StringType, StructField
 
@@ -27,9 +27,10 @@ from amberline.sources.schemas import RULES
 from amberline.sources.scratch import materialize
 
 _MIN_KEY_DISTINCTNESS = 0.9
-_MAX_CODES = 100
 _MIN_ROWS_PER_CODE = 10
 _MIN_CODE_SHARE = 0.01
+# Text holds codes if its common values cover this share of it, however many rare ones there are.
+_MIN_CODE_COVERAGE = 0.5
 # A range reaches this many times the span of the central 98% of values beyond either end of it.
 _RANGE_MARGIN = 3
 _MAX_FAULTY_PERCENT = 20
@@ -51,11 +52,6 @@ class _Profile(NamedTuple):
         is_integer = isinstance(self.field.dataType, IntegralType)
         return is_integer and self.distinct > _MIN_KEY_DISTINCTNESS * self.filled
 
-    @property
-    def is_code(self) -> bool:
-        is_text = isinstance(self.field.dataType, StringType)
-        return is_text and 0 < self.distinct <= min(_MAX_CODES, self.filled / _MIN_ROWS_PER_CODE)
-
 
 class _Candidate(NamedTuple):
     data_table: str
@@ -72,7 +68,8 @@ def suggest_rules(
     """Catalog rows with status 'Proposed' for the named `tables` of the session `monitored`.
 
     Three more columns give the evidence: the `observed_result` today, the number of `peer_rules`
-    that the thresholds were taken from, and in `threshold_basis` how similar those are.
+    that the thresholds were taken from, and in `threshold_basis` how similar those are. Candidates
+    that can't be measured or don't hold are listed as 'Rejected', with a `rejection_reason`.
     """
     profiles = concurrently(monitored, [partial(_profile, monitored.table(t)) for t in tables])
     found = [each._asdict() for each in _candidates(dict(zip(tables, profiles)))]
@@ -82,23 +79,33 @@ def suggest_rules(
     existing = _existing_rules(rules, tables)
     subject = ["data_table", "data_column", "dimension"]
     uncovered = candidates.join(existing.select(subject).distinct(), subject, "left_anti")
-    holding = (
+    measured = (
         metrics.with_metrics(uncovered, metrics.measure(uncovered, monitored, run_date))
         .withColumn("observed_result", percent("numerator.value", "denominator.value"))
-        .where(F.col("observed_result") <= _MAX_FAULTY_PERCENT)
+        .withColumn("rejection_reason", _rejection_reason())
     )
-    proposals = _with_thresholds(holding, existing).withColumns(
+    proposals = _with_thresholds(measured, existing).withColumns(
         {
             "rule_id": F.concat_ws("-", F.lit("proposed"), *subject),
-            "status": F.lit("Proposed"),
+            "status": F.when(F.isnull("rejection_reason"), "Proposed").otherwise("Rejected"),
             "rule_behavior": F.lit(catalog.STANDARD),
             "threshold_type": F.lit(catalog.PERCENT),
         }
     )
-    evidence = ["observed_result", "peer_rules", "threshold_basis"]
+    evidence = ["observed_result", "peer_rules", "threshold_basis", "rejection_reason"]
     return stack(proposals, RULES.empty(rules.sparkSession)).select(*RULES.columns, *evidence)
 
 
+def _rejection_reason() -> Column:
+    failure = F.coalesce("numerator.message", "denominator.message")
+    too_faulty = f"Over {_MAX_FAULTY_PERCENT}% of the rows break it"
+    return (
+        F.when(failure.isNotNull(), F.concat(F.lit("Its SQL failed: "), failure))
+        .when(F.isnull("observed_result"), "There are no rows to measure it on")
+        .when(F.col("observed_result") > _MAX_FAULTY_PERCENT, too_faulty)
+    )
+
+
 def _profile(rows: DataFrame) -> list[_Profile]:
     counts = profiling.cardinality(rows).collect()
     profiles = {name: _Profile(rows.schema[name], *values) for name, *values in counts}
@@ -106,17 +113,27 @@ def _profile(rows: DataFrame) -> list[_Profile]:
         ranges = rows.approxQuantile(list(map(quoted, measures)), [0.01, 0.99], 0.001)
         for name, central_range in zip(measures, ranges):
             profiles[name] = profiles[name]._replace(central_range=central_range)
-    if coded := [name for name, profile in profiles.items() if profile.is_code]:
-        common = profiling.frequent_values(rows, coded, _MIN_CODE_SHARE)
-        # Of the spellings that differ only in case or padding, all but the commonest are faults.
-        spellings = common.groupBy("column_name", ascii_lower(strip("column_value")))
-        usual = spellings.agg(F.max(F.struct("value_rows", "column_value")).alias("top"))
-        lists = usual.groupBy("column_name").agg(F.sort_array(F.collect_list("top.column_value")))
-        for name, codes in lists.collect():
+    if texts := [each.name for each in rows.schema if isinstance(each.dataType, StringType)]:
+        for name, codes in _codes(rows, texts).collect():
             profiles[name] = profiles[name]._replace(codes=codes)
     return list(profiles.values())
 
 
+def _codes(rows: DataFrame, texts: Sequence[str]) -> DataFrame:
+    """Those of the columns `texts` that hold codes, each with its codes."""
+    common = profiling.frequent_values(rows, texts, _MIN_CODE_SHARE)
+    # Of the spellings that differ only in case or padding, all but the commonest are faults.
+    spellings = common.groupBy("column_name", "filled_rows", ascii_lower(strip("column_value")))
+    return (
+        spellings.agg(F.max(F.struct("value_rows", "column_value")).alias("top"))
+        .groupBy("column_name", "filled_rows")
+        .agg(F.collect_list("top.column_value").alias("codes"), F.sum("top.value_rows").alias("n"))
+        .where(F.col("n") >= _MIN_CODE_COVERAGE * F.col("filled_rows"))
+        .where(F.col("n") >= _MIN_ROWS_PER_CODE * F.size("codes"))
+        .select("column_name", F.sort_array("codes"))
+    )
+
+
 def _candidates(tables: Mapping[str, Sequence[_Profile]]) -> Iterator[_Candidate]:
     # A table is taken to own the key in its first column.
     owners = {first.field.name: table for table, (first, *_) in tables.items() if first.is_key}

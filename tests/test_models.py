@@ -47,8 +47,7 @@ def test_robust_baselines(spark, data_dir, duck):
     assert robust_figures(learning.robust_variance_baseline(spark, data_dir)) == expected
 
 
-@pytest.mark.parametrize("max_values_per_row", [0, 12, 1_000])
-def test_long_histories_are_clipped_just_like_short_ones(spark, max_values_per_row):
+def test_histories_of_any_shape_are_clipped_until_none_has_an_outlier(spark):
     random = Random(5)
     histories = {
         "single": [7.0],
@@ -59,7 +58,7 @@ def test_long_histories_are_clipped_just_like_short_ones(spark, max_values_per_r
     }
     rules = frame(spark, RULES, map(variance_rule, [*histories, "no results"]))
     results = frame(spark, RULE_RESULTS, [row for h in histories.items() for row in series(*h) * 2])
-    found = robust_baseline.robust_baselines(rules, results, max_values_per_row)
+    found = robust_baseline.robust_baselines(rules, results)
     assert robust_figures(found) == {name: clipped(values) for name, values in histories.items()}
 
 
@@ -216,3 +215,15 @@ def test_planted_faults_get_the_highest_scores_for_the_right_reasons(spark):
     top = scored.orderBy(F.desc("anomaly_score")).limit(len(planted))
     expected = {reason: fault["posting_id"] for reason, fault in planted.items()}
     assert by_key(top, "main_reason", "posting_id") == expected
+
+
+def test_clustering_goes_on_until_it_has_settled(spark, monkeypatch):
+    monkeypatch.setattr(behaviour, "_TOLERANCE", 1e-9)
+    # On an even line, centres that start bunched at one end take some thirty steps to spread out.
+    line = spark.range(0, 400, 1, 1).selectExpr(
+        "if(id < 10 AND id % 10 > 2, 1e-3, 0) AS amber_share",
+        "if(id < 6, 1e-3, 0) AS red_share",
+        "id / 400 AS change_share",
+    )
+    sizes = behaviour.cluster(line).groupBy("cluster_id").count()
+    assert [size for _, size in sizes.collect()] == pytest.approx([100] * 4, abs=3)
