@@ -16,6 +16,7 @@ from amberline.functions.grades import (
 )
 from amberline.operators import catalog
 from amberline.operators.history import RESULT_ORDER, by_day, daily_results, latest
+from amberline.operators.relational import join_nulls_equal
 from amberline.sources.schemas import (
     COLUMN_KEY,
     ELEMENT_HEALTH,
@@ -70,28 +71,28 @@ def _newest_latest_results(results: DataFrame) -> DataFrame:
 
 
 def latest_outcomes(rules: DataFrame, results: DataFrame, statuses: DataFrame) -> DataFrame:
-    """Each active rule with what it watches, its latest result and its latest failure, if any."""
+    """Each active rule id with what it watches, its latest result and its latest failure, if any.
+
+    `config_error` says why a rule can't run. An id that is on several catalog rows, as null may be,
+    has one row here too, which leaves open what it watches.
+    """
     failures = (
         latest(statuses, EXECUTION_STATUS)
         .where("is_successful = 'N'")
         .groupBy("rule_id")
         .agg(F.max(F.struct("snapshot_date", "error_message")).alias("failure"))
     )
-    return (
-        catalog.unambiguous(rules)
-        .where(catalog.is_active())
-        .join(_newest_latest_results(results), "rule_id", "left")
-        .join(failures, "rule_id", "left")
-        .selectExpr(
-            "rule_id",
-            *COLUMN_KEY,
-            "rule_description",
-            "result.snapshot_date AS graded_on",
-            "result.rule_result",
-            "result.result_rag",
-            "failure.snapshot_date AS failed_on",
-            "failure.error_message",
-        )
+    active = catalog.validate(rules, catalog.is_active())
+    graded = active.join(_newest_latest_results(results), "rule_id", "left")
+    return join_nulls_equal(graded, failures, ["rule_id"], "left").selectExpr(
+        "rule_id",
+        *(f"if(definitions = 1, {c}, NULL) AS {c}" for c in (*COLUMN_KEY, "rule_description")),
+        "result.snapshot_date AS graded_on",
+        "result.rule_result",
+        "result.result_rag",
+        "failure.snapshot_date AS failed_on",
+        "failure.error_message",
+        "error_code AS config_error",
     )
 
 

@@ -2,7 +2,13 @@
 
 from amberline.operators import health_reports, monitor_reports
 from amberline.queries.defaults import RUN_DATE
-from amberline.sources.schemas import REFRESH_EVENTS, RULE_RESULTS, RULES, TABLE_HEALTH
+from amberline.sources.schemas import (
+    EXECUTION_STATUS,
+    REFRESH_EVENTS,
+    RULE_RESULTS,
+    RULES,
+    TABLE_HEALTH,
+)
 from tests.support.records import days_ago, instant, notice, result, rule, variance_rule
 from tests.support.rows import by_key, frame, sorted_rows
 
@@ -63,3 +69,18 @@ def test_an_incident_spans_days_without_results_and_goes_by_each_days_last_run(s
         ("r", days_ago(9), days_ago(6), 2, 15, days_ago(4), 5),
         ("r", days_ago(1), days_ago(1), 1, 11, None, None),
     ]
+
+
+def test_the_latest_outcomes_account_for_every_active_id(spark):
+    rules = [rule("sound"), rule("twice"), rule("twice", status="Retired"), rule(None)]
+    failure = {"is_latest_snapshot_flag": "Y", "is_successful": "N", "error_message": "No id"}
+    outcomes = health_reports.latest_outcomes(
+        frame(spark, RULES, rules),
+        RULE_RESULTS.empty(spark),
+        frame(spark, EXECUTION_STATUS, [failure]),
+    )
+    assert by_key(outcomes, "rule_id", "data_table", "config_error", "error_message") == {
+        "sound": ("a", None, None),
+        "twice": (None, "DUPLICATE_RULE_ID", None),
+        None: ("a", "NULL_RULE_ID", "No id"),
+    }
