@@ -10,6 +10,7 @@ With n the numerator, d the denominator and b the baseline, the graded number is
 All kinds are graded by one projection over the whole set of rules.
 """
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -20,9 +21,10 @@ from amberline.functions.grades import GREEN, grade
 from amberline.functions.numbers import percent, percent_change
 from amberline.functions.text import constant_map, yes_no
 from amberline.functions.times import MICROS_PER_SECOND, micros_between
+from amberline.operators import metrics
 from amberline.operators.baselines import with_baselines
 from amberline.operators.catalog import COUNT, P2P, PERCENT, STANDARD, VARIANCE
-from amberline.operators.metrics import NULL_VALUE, OK, SQL_ERROR, measure, with_metrics
+from amberline.operators.metrics import NULL_VALUE, OK, SQL_ERROR, with_metrics
 from amberline.session import concurrently
 from amberline.sources.schemas import EXECUTION_STATUS, RULE_RESULTS, TABLE_NAME
 from amberline.sources.scratch import materialize
@@ -57,7 +59,11 @@ ERROR_MESSAGES = {
 
 
 def evaluate(
-    rules: DataFrame, monitored: SparkSession, run_date: date, results: DataFrame | None = None
+    rules: DataFrame,
+    monitored: SparkSession,
+    run_date: date,
+    results: DataFrame | None = None,
+    measure: Callable[[DataFrame, SparkSession, date], DataFrame] = metrics.measure,
 ) -> DataFrame:
     """Run the SQL of the validated `rules` and grade them; see `grade_rules`.
 
@@ -87,7 +93,7 @@ def without_unused_sql(rules: DataFrame) -> DataFrame:
     )
 
 
-def grade_rules(rules: DataFrame, metrics: DataFrame) -> DataFrame:
+def grade_rules(rules: DataFrame, measured: DataFrame) -> DataFrame:
     """The outcome of each rule: its row with `CHECK_COLUMNS` and a final `error_code`.
 
     `rules` are validated and have their baselines. A rule with an error has nulls in
@@ -121,7 +127,7 @@ def grade_rules(rules: DataFrame, metrics: DataFrame) -> DataFrame:
         grade(F.col("rule_result"), F.col("amber_threshold"), F.col("red_threshold"))
     )
     return (
-        with_metrics(rules, metrics)
+        with_metrics(rules, measured)
         .withColumn("error_code", error_code)
         .withColumns({name: F.when(succeeded, value) for name, value in numbers.items()})
         .withColumn("result_rag", rag)

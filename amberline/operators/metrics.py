@@ -9,13 +9,16 @@ import logging
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime, timezone
 from functools import partial
 from itertools import batched, chain
 from typing import NamedTuple
 
 import pyarrow as pa
+from py4j.java_gateway import is_instance_of
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
@@ -42,9 +45,15 @@ _FURTHER_CLAUSE = re.compile(r"\b(?:select|group|having|order|limit)\b", re.IGNO
 
 # What Spark's errors say when the cluster, and not the query, may be at fault.
 _PASSING_TROUBLE = re.compile("ExecutorLostFailure|FetchFailed|OutOfMemory|Not enough memory")
-_STOPPED = re.compile("SPARK_JOB_CANCELLED|SparkContext (?:was|has been) shut ?down")
 _ATTEMPTS = 3
 
+# Functions whose answer can change while the data does not.
+_VOLATILE = re.compile(
+    r"\b(?:current_\w+|curdate|now|localtimestamp|unix_timestamp|rand\w*|uniform|uuid|shuffle"
+    r"|tablesample)\b",
+    re.IGNORECASE,
+)
+
 
 class Metric(NamedTuple):
     """What one SQL text gave for one run date. `value` is set if `outcome` is OK."""
@@ -56,6 +65,7 @@ class Metric(NamedTuple):
     outcome: str
     value: float | None = None
     message: str | None = None
+    input_version: str | None = None
 
 
 _METRIC_SCHEMA = pa.schema(
@@ -67,6 +77,7 @@ _METRIC_SCHEMA = pa.schema(
         "outcome": pa.string(),
         "value": pa.float64(),
         "message": pa.string(),
+        "input_version": pa.string(),
     }
 )
 
@@ -77,10 +88,45 @@ def measure(rules: DataFrame, monitored: SparkSession, *run_dates: date) -> Data
     The texts run in the session `monitored`, with its tables and functions, and with `:run_date`
     bound to the date. A text that does not use the date runs once for all dates.
     """
+    return _as_rows(rules.sparkSession, run_texts(monitored, _distinct_texts(rules), run_dates))
+
+
+def measure_changed(
+    rules: DataFrame,
+    monitored: SparkSession,
+    run_date: date,
+    earlier: DataFrame,
+    versions: Mapping[str, str],
+) -> DataFrame:
+    """The `earlier` metrics that still hold, and `measure` for the texts that they don't cover.
+
+    `versions` identifies the present files of each monitored table. A metric holds on its own run
+    date for as long as the tables that its text names keep their files, unless it was an error or
+    depends on the clock or on chance.
+    """
+
+    def version(text: str) -> str | None:
+        words = set(re.findall(r"\w+", text.lower()))
+        named = [files for table, files in sorted(versions.items()) if table.lower() in words]
+        return " ".join(named) if named and not _VOLATILE.search(text) else None
+
+    usable = earlier.where((F.col("run_date") == run_date) & (F.col("outcome") != SQL_ERROR))
+    known = (Metric(**row) for row in usable.dropna(subset="input_version").toArrow().to_pylist())
+    holding = {each.sql: each for each in known if each.input_version == version(each.sql)}
+    texts = [text for text in _distinct_texts(rules) if text not in holding]
+    fresh = run_texts(monitored, texts, [run_date])
+    fresh = [metric._replace(input_version=version(metric.sql)) for metric in fresh]
+    return _as_rows(rules.sparkSession, [*holding.values(), *fresh])
+
+
+def _distinct_texts(rules: DataFrame) -> list[str]:
     texts = rules.select(F.explode(F.array(*(f"{side}_sql" for side in SIDES))).alias("sql"))
-    distinct_texts = sorted(row.sql for row in texts.dropna().distinct().collect())
-    metrics = [metric._asdict() for metric in run_texts(monitored, distinct_texts, run_dates)]
-    return rules.sparkSession.createDataFrame(pa.Table.from_pylist(metrics, _METRIC_SCHEMA))
+    return sorted(row.sql for row in texts.dropna().distinct().collect())
+
+
+def _as_rows(spark: SparkSession, metrics: Sequence[Metric]) -> DataFrame:
+    records = [metric._asdict() for metric in metrics]
+    return spark.createDataFrame(pa.Table.from_pylist(records, _METRIC_SCHEMA))
 
 
 def with_metrics(rules: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -174,9 +220,9 @@ def _run_queries(session: SparkSession, texts: Sequence[str], run_date: date) ->
     try:
         sql = texts[0] if len(texts) == 1 else shared_scan_sql(texts)
         answer = session.sql(sql, args={"run_date": run_date})
-        row = _first_row(answer)
+        row = _first_row(_leading_cells(answer, len(texts)))
     except Exception as error:
-        if _STOPPED.search(str(error)):
+        if _was_stopped(session, error):
             raise
         if len(texts) == 1:
             return [_failure(texts[0], run_date, start, error)]
@@ -191,6 +237,36 @@ def _run_queries(session: SparkSession, texts: Sequence[str], run_date: date) ->
     ]
 
 
+def _leading_cells(answer: DataFrame, count: int) -> DataFrame:
+    """The first `count` columns. Of one that is no number only its nulls are kept, since Python
+    can't represent every value of Spark's.
+    """
+    named = answer.toDF(*(f"cell{position}" for position in range(len(answer.columns))))
+    cells = [
+        field.name if isinstance(field.dataType, NumericType) else f"nvl2({field.name}, 0, NULL)"
+        for field in named.schema[:count]
+    ]
+    return named.selectExpr(*cells)
+
+
+def _was_stopped(session: SparkSession, error: Exception) -> bool:
+    """Whether the job was cancelled. The error's text can't tell, as it may quote the data."""
+    context = session.sparkContext._jsc
+    is_down = context is None or context.sc().isStopped()
+    return is_down or _condition(session, error) == "SPARK_JOB_CANCELLED"
+
+
+def _condition(session: SparkSession, error: Exception) -> str | None:
+    """The name that Spark has for this kind of error, if any."""
+    if isinstance(error, PySparkException):
+        return error.getCondition()
+    if isinstance(error, Py4JJavaError):
+        cause, gateway = error.java_exception, session.sparkContext._gateway
+        if is_instance_of(gateway, cause, "org.apache.spark.SparkThrowable"):
+            return cause.getCondition()
+    return None
+
+
 def _first_row(answer: DataFrame) -> Row | None:
     """The first row. A job that failed for lost executors or scarce memory is tried again."""
     for _ in range(_ATTEMPTS - 1):

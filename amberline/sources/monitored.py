@@ -1,10 +1,12 @@
 """The monitored tables: the data that rules measure."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from amberline.session import RULE_SQL_SETTINGS, sibling_session
+from amberline.session import RULE_SQL_SETTINGS, concurrently, sibling_session
 from amberline.sources.tables import Table, table_path
 
 POSTINGS = Table(
@@ -82,3 +84,16 @@ def monitored_session(
             rows = session.read.parquet(table_path(folder, name))
         rows.createOrReplaceTempView(name)
     return session
+
+
+def file_versions(
+    spark: SparkSession, folder: str, names: Sequence[str] = tuple(BANK_TABLES)
+) -> dict[str, str]:
+    """For each named table of `folder`, a digest of the names, sizes and times of its files."""
+
+    def digest(name: str) -> str:
+        files = spark.read.load(table_path(folder, name), "binaryFile", recursiveFileLookup=True)
+        stamps = files.select(F.xxhash64("path", "length", "modificationTime").alias("stamp"))
+        return str(stamps.agg(F.bit_xor("stamp")).first()[0])
+
+    return dict(zip(names, concurrently(spark, [partial(digest, name) for name in names])))

@@ -1,3 +1,5 @@
+from concurrent.futures import ThreadPoolExecutor, wait
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +37,9 @@ def test_the_metric_is_the_first_cell_of_any_query(session):
         "/* ; */ SELECT 1.25, 1.25; -- the end": 1.25,
         "(SELECT count(*) FROM postings WHERE business_date < :run_date)": 1,
         "SELECT length(':run_date')": 9,
+        "SELECT count(*), make_ym_interval(1, 2) FROM postings": 3,
+        "SELECT count(*), make_date(12000, 1, 1) FROM postings": 3,
+        "SELECT CAST(NULL AS INTERVAL YEAR)": NULL_VALUE,
         "SELECT posting_id FROM postings WHERE false": EMPTY_RESULT,
         "SELECT max(channel) FROM postings": NULL_VALUE,
     }
@@ -148,10 +153,20 @@ def test_lost_executors_do_not_fail_a_sound_rule(session, monkeypatch):
     assert answers(session, [COUNT]) == {COUNT: 3}
 
 
-def test_a_cancelled_job_stops_the_run_instead_of_failing_rules(session, monkeypatch):
-    fail_first_jobs(monkeypatch, session, ["[SPARK_JOB_CANCELLED] Job 4 cancelled"])
-    with pytest.raises(RuntimeError, match="cancelled"):
-        answers(session, [COUNT])
+def test_a_cancelled_job_stops_the_run_instead_of_failing_rules(session):
+    endless = "SELECT max(xxhash64(id)) FROM range(0, 1000000000000, 1, 1)"
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(answers, session, [endless])
+        while wait([running], timeout=0.3).not_done:
+            session.sparkContext.cancelAllJobs()
+    with pytest.raises(Exception, match="cancelled"):
+        running.result()
+
+
+@pytest.mark.parametrize("value", ["[SPARK_JOB_CANCELLED]", "SparkContext was shut down"])
+def test_an_error_that_only_quotes_a_cancellation_fails_alone(session, value):
+    texts = [f"SELECT CAST('{value}' AS INT) FROM postings", f"SELECT raise_error('{value}')"]
+    assert answers(session, [COUNT, *texts]) == {COUNT: 3, **dict.fromkeys(texts, SQL_ERROR)}
 
 
 def test_a_text_runs_once_however_many_rules_share_it(spark, session):
