@@ -71,7 +71,7 @@ def fit(postings: DataFrame, accounts: DataFrame) -> Habits:
 def score(postings: DataFrame, habits: Habits) -> DataFrame:
     """Give every one of the `postings` that `habits` were fitted on its surprises and score."""
     described = join_nulls_equal(postings, habits.own, _HABIT_KEY, salted=True)
-    described = _with_size(join_nulls_equal(described, habits.peers, _PEER_KEY))
+    described = _with_size(join_nulls_equal(described, habits.peers, _PEER_KEY, salted=True))
     channel_share = _blend(
         F.col("postings") - 1,
         F.col("account_postings") - 1,

@@ -34,11 +34,12 @@ def holder_groups(accounts: DataFrame) -> DataFrame:
     # Linking to a value's smallest account joins the same groups as linking all its pairs would,
     # with one edge per row even for a placeholder that most accounts carry.
     hubs = claims.groupBy(identifier).agg(F.min("account_id").alias("b"), F.count("*").alias("n"))
-    edges = lookup(claims, hubs.where("n > 1"), identifier).selectExpr("account_id AS a", "b")
+    linked = lookup(claims, hubs.where("n > 1"), identifier, salted=True)
+    edges = linked.selectExpr("account_id AS a", "b")
     members = materialize(connected_components(edges), "holder-groups")
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
-    return lookup(members, groups, ["component"]).select(
+    return lookup(members, groups, ["component"], salted=True).select(
         F.col("node").alias("account_id"), "group_id", "group_size"
     )

@@ -1,6 +1,6 @@
 """What a Variance rule compares today's metric with: the mean of its recent results."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from amberline.functions.numbers import round2
@@ -20,7 +20,14 @@ def recent_results(rules: DataFrame, results: DataFrame) -> DataFrame:
         results.select("rule_id", *RESULT_ORDER, "numerator_result"),
     )
     newest_first = [F.desc(column) for column in RESULT_ORDER]
-    return first_per_key(history, "rule_id", newest_first, F.col("process_days"))
+    [longest] = windows.agg(F.max("process_days")).first()
+    return first_per_key(history, "rule_id", newest_first, F.col("process_days"), longest or 0)
+
+
+def baseline_sources(rules: DataFrame, results: DataFrame) -> DataFrame:
+    """`recent_results`, with `warming_up` on those that are still too few to make a baseline."""
+    found = F.count("*").over(Window.partitionBy("rule_id"))
+    return recent_results(rules, results).withColumn("warming_up", found < F.col("process_days"))
 
 
 def with_baselines(rules: DataFrame, results: DataFrame | None) -> DataFrame:

@@ -34,7 +34,7 @@ def walk_to_roots(parents: DataFrame) -> DataFrame:
     finished, open_before = [], None
     while still_open and still_open != open_before:
         ahead = stack(walks, *finished).toDF("reached", "further", "more_steps", "end")
-        extended = lookup(walks.where(is_open), ahead, ["reached"], "left").select(
+        extended = lookup(walks.where(is_open), ahead, ["reached"], "left", salted=True).select(
             "node",
             F.col("further").alias("reached"),
             (F.col("steps") + F.col("more_steps")).alias("steps"),
@@ -86,5 +86,5 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace each node in `column` by its component, where `labels` gives it one."""
-    labelled = lookup(rows, labels.toDF(column, "label"), [column], "left")
+    labelled = lookup(rows, labels.toDF(column, "label"), [column], "left", salted=True)
     return labelled.withColumn(column, F.coalesce("label", column)).drop("label")

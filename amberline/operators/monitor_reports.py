@@ -170,6 +170,7 @@ def check_latency(events: DataFrame, rules: DataFrame, results: DataFrame) -> Da
         timelines.select(*TABLE_NAME, "timeline").distinct(),
         TABLE_NAME,
         "left",
+        salted=True,
     )
     # A row per timeline and second keeps the window below to 86,400 rows, however busy a table is.
     moments = stack(

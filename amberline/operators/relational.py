@@ -2,12 +2,14 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from dataclasses import dataclass, field
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from amberline.functions.numbers import total
+from amberline.functions.text import constant_map
 
 # A key is hot from about this many rows on. Keys beyond the hottest thousand hold under 0.1% of
 # the rows each, which is left to adaptive execution.
@@ -15,6 +17,7 @@ _HOT_KEY_ROWS = 20_000
 _MAX_HOT_KEYS = 1_000
 _MAX_SALTS = 4_096
 _PROBE_FRACTION = 0.001
+_REMEMBERED_PROBES = 16
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -49,13 +52,13 @@ def join_nulls_equal(
 ) -> DataFrame:
     """Join on equally named `keys`, with null matching null, and on the condition `also`.
 
-    `salted` spreads the hot keys of `left` over many tasks, at the cost of one more scan of its
-    keys. Use it for raw rows: adaptive execution goes by bytes, so it overlooks a flood of copies,
-    which compress to almost nothing.
+    `salted` spreads the hot keys of `left` over many tasks. Use it for raw rows: adaptive execution
+    goes by bytes, so it overlooks a flood of copies, which compress to almost nothing. Finding the
+    hot keys takes a scan, which joins of the same rows share, and a broadcast join does without.
     """
     if salted and how in ("right", "full"):
         raise ValueError(f"A {how} join would return the copies that salting makes")
-    if salted and (hot := _hot_keys(left, keys)):
+    if salted and not _will_be_broadcast(right) and (hot := _hot_keys(left, keys)):
         left, right = _add_salt(left, right, keys, hot)
         return join_nulls_equal(left, right, [*keys, "_salt"], how, also=also).drop("_salt")
     aside = {key: f"_right_{key}" for key in keys}
@@ -68,22 +71,43 @@ def join_nulls_equal(
     return joined.drop(*aside.values())
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
-    """The hashes of the hot keys with their estimated rows. They steer the plan, not the result."""
-    probe = rows.select(*keys).sample(_PROBE_FRACTION, seed=0).groupBy(F.xxhash64(*keys)).count()
-    hot = probe.where(F.col("count") >= _HOT_KEY_ROWS * _PROBE_FRACTION)
-    hottest = hot.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
-    return {key_hash: seen / _PROBE_FRACTION for key_hash, seen in hottest.collect()}
+def _will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the size is within the session's limit for broadcasting."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+@dataclass(frozen=True)
+class _Keys:
+    """The key columns of some rows, equal to those of any other frame with the same plan."""
+
+    plan: int
+    rows: DataFrame = field(compare=False)
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hashes of the hot keys with their numbers of salts. They steer only the plan."""
+    rows = rows.select(*keys)
+    return _probe(_Keys(rows.semanticHash(), rows))
+
+
+@lru_cache(_REMEMBERED_PROBES)
+def _probe(keys: _Keys) -> dict[int, int]:
+    seen_if_hot = _HOT_KEY_ROWS * _PROBE_FRACTION
+    sample = keys.rows.sample(_PROBE_FRACTION, seed=0)
+    hot = sample.groupBy(F.xxhash64(*sample.columns)).count().where(F.col("count") >= seen_if_hot)
+    hottest = hot.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect()
+    return {key_hash: min(_MAX_SALTS, math.ceil(seen / seen_if_hot)) for key_hash, seen in hottest}
 
 
 def _add_salt(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], hot: Mapping[int, float]
+    left: DataFrame, right: DataFrame, keys: Sequence[str], hot: Mapping[int, int]
 ) -> tuple[DataFrame, DataFrame]:
     """Salt hot rows of `left` by their input partition, and copy those of `right` to every salt."""
-    salts = min(_MAX_SALTS, math.ceil(max(hot.values()) / _HOT_KEY_ROWS))
-    is_hot = F.xxhash64(*keys).isin(list(hot))
-    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    key_hash = F.xxhash64(*keys)
+    of_hot_key = constant_map(hot, "int")[key_hash.cast("string")]
+    salts = F.when(key_hash.isin(list(hot)), of_hot_key).otherwise(1)
+    own_salt, every_salt = F.spark_partition_id() % salts, F.sequence(F.lit(0), salts - 1)
     return left.withColumn("_salt", own_salt), right.withColumn("_salt", F.explode(every_salt))
 
 
@@ -118,19 +142,25 @@ def mark_matches(
     return marked.withColumn(name, F.col(name).isNotNull())
 
 
-def first_per_key(rows: DataFrame, key: str, order: Sequence[Column], limit: Column) -> DataFrame:
+def first_per_key(
+    rows: DataFrame, key: str, order: Sequence[Column], limit: Column, largest_limit: int
+) -> DataFrame:
     """The first `limit` rows of each key, where `limit` may differ from key to key.
 
-    Spark trims a ranking before the shuffle only for a constant limit. So each key is first ranked
-    within every input partition, and only the winners meet in one task.
+    Spark trims a ranking before the shuffle, but only to a constant, which `largest_limit` gives
+    it, and only if that is small. Otherwise each key is first ranked within every input partition.
+    Either way only the winners meet in one task.
     """
 
     def keep_first(frame: DataFrame, *group: str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-        return frame.withColumn("_place", place).where(F.col("_place") <= limit).drop("_place")
+        is_first = (F.col("_place") <= largest_limit) & (F.col("_place") <= limit)
+        return frame.withColumn("_place", place).where(is_first).drop("_place")
 
-    salted = rows.withColumn("_salt", F.spark_partition_id())
-    return keep_first(keep_first(salted, key, "_salt").drop("_salt"), key)
+    threshold = rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
+    if largest_limit > int(threshold):
+        rows = keep_first(rows.withColumn("_salt", F.spark_partition_id()), key, "_salt")
+    return keep_first(rows.drop("_salt"), key)
 
 
 def aggregate_as_rows(

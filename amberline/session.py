@@ -16,6 +16,9 @@ RULE_SQL_SETTINGS = {"spark.sql.ansi.enabled": "true", "spark.sql.session.timeZo
 _TUNING = {
     # Rule SQL is not written with hot keys in mind, so they are split even at a shuffle's cost.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rows of one key compress well, so by bytes a hot partition stands out far less than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Unlike the INT96 default, this keeps column statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

@@ -5,11 +5,21 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from amberline.operators import history, monitor_reports, postings, relational
+from amberline.operators import (
+    accounts,
+    baselines,
+    catalog,
+    graphs,
+    history,
+    monitor_reports,
+    postings,
+    relational,
+)
 from amberline.queries import audits, data_checks, reports
-from amberline.sources.monitored import ACCOUNTS, POSTINGS
+from amberline.queries.rules import variance_baseline
+from amberline.sources.monitored import ACCOUNTS, POSTINGS, monitored_session
 from amberline.sources.schemas import REFRESH_EVENTS, RULE_RESULTS, RULES
-from tests.support.records import instant, notice, rule
+from tests.support.records import instant, notice, rule, series, variance_rule
 from tests.support.rows import assert_same_rows, by_key, frame
 
 # Makes small tables behave as large ones do: nothing is broadcast, and a few kilobytes are skew.
@@ -63,7 +73,8 @@ def test_salting_spreads_a_flood_of_copies_without_adaptive_execution(spark, con
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salting_changes_no_result(spark, how):
+def test_salting_changes_no_result(spark, configure, how):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     # Four hot keys, of which one is null, one has no entry and one has two, and many cold ones.
     key = "if(id % 5 < 4, nullif(id % 5, 3), id % 1000)"
     rows = spark.range(0, 400_000, 1, 8).selectExpr(f"{key} AS key")
@@ -74,9 +85,10 @@ def test_salting_changes_no_result(spark, how):
     assert_same_rows(salted.groupBy(salted.columns).count(), plain.groupBy(plain.columns).count())
 
 
-def test_the_first_rows_of_a_hot_key_are_found_across_partitions(spark):
+@pytest.mark.parametrize("largest_limit", [5, 10**12])
+def test_the_first_rows_of_a_hot_key_are_found_across_partitions(spark, largest_limit):
     rows = skewed(spark).where("key < 3").withColumn("limit", 5 - 5 * F.col("key"))
-    first = relational.first_per_key(rows, "key", [F.col("value")], F.col("limit"))
+    first = relational.first_per_key(rows, "key", [F.col("value")], F.col("limit"), largest_limit)
     expected = rows.where("key = 0").orderBy("value").limit(5)
     assert sorted(first.collect()) == expected.collect()
 
@@ -139,3 +151,68 @@ def test_the_ranking_is_cut_to_its_places_before_the_shuffle(spark, folder_of, f
 def test_screening_does_not_shuffle_the_postings(spark, folder_of, final_plan):
     tables = [table.read(spark, folder_of("sf0.001")) for table in (POSTINGS, ACCOUNTS)]
     assert "Exchange hashpartitioning" not in final_plan(postings.with_reasons(*tables))
+
+
+def test_variance_history_is_trimmed_before_the_shuffle(spark, folder_of, final_plan):
+    plan = final_plan(variance_baseline(spark, folder_of("sf0.01")))
+    assert re.search(r"WindowGroupLimit.*Partial", plan)
+
+
+def test_a_very_long_variance_window_takes_all_results(spark):
+    rules = frame(spark, RULES, [variance_rule("long", days=2**62), variance_rule("short", days=2)])
+    results = frame(spark, RULE_RESULTS, series("long", [1] * 1_500) + series("short", [1, 2, 4]))
+    recent = baselines.baseline_sources(catalog.validate(rules), results)
+    totals = recent.groupBy("rule_id", "warming_up").sum("numerator_result")
+    assert sorted(totals.collect()) == [("long", True, 1_500), ("short", False, 6)]
+
+
+def test_hot_keys_are_probed_once_and_not_for_a_broadcast_join(spark, configure):
+    rows, entries = skewed(spark).where("value <> 7"), spark.range(9).toDF("key")
+    probes = relational._probe.cache_info().misses
+    relational.lookup(rows, entries, ["key"], salted=True)
+    assert relational._probe.cache_info().misses == probes
+    configure(AS_IF_LARGE)
+    for how in ("inner", "left"):
+        relational.lookup(rows.select("*"), entries, ["key"], how, salted=True)
+    assert relational._probe.cache_info().misses == probes + 1
+
+
+def test_a_hot_account_in_a_join_of_rule_sql_is_split(spark, configure, tmp_path, final_plan):
+    configure(AS_IF_LARGE)
+    folder = str(tmp_path)
+    skewed(spark).toDF("account_id", "posting_id").write.parquet(POSTINGS.path(folder))
+    spark.range(90_000).toDF("account_id").write.parquet(ACCOUNTS.path(folder))
+    # Grouping by the join key would keep Spark from splitting it, unless told to.
+    text = """SELECT max(newest) FROM (
+        SELECT max(posting_id) AS newest FROM postings JOIN accounts USING (account_id)
+        GROUP BY account_id)"""
+    session = monitored_session(spark, folder, ["postings", "accounts"])
+    assert "skew=true" in final_plan(session.sql(text))
+
+
+@pytest.mark.parametrize("check", [accounts.hierarchy_outcomes, accounts.holder_groups])
+def test_no_join_of_the_account_graphs_gathers_a_hub_in_one_task(
+    spark, configure, monkeypatch, check
+):
+    configure({**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"})
+    configure({"spark.sql.shuffle.partitions": "10"})
+    monkeypatch.setattr(relational, "_HOT_KEY_ROWS", 500)
+    monkeypatch.setattr(relational, "_PROBE_FRACTION", 0.1)
+    largest_tasks = []
+
+    def measured_lookup(*arguments, **options):
+        joined = relational.lookup(*arguments, **options)
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count(F.hash("*") % 2).alias("rows"))
+        largest_tasks.append(max((task.rows for task in tasks.collect()), default=0))
+        return joined
+
+    for module in (accounts, graphs):
+        monkeypatch.setattr(module, "lookup", measured_lookup)
+    a_third_at_one_hub = spark.range(0, 18_000, 1, 8).selectExpr(
+        "id AS account_id",
+        "if(id % 3 = 1, 0, NULL) AS parent_account_id",
+        "if(id % 3 = 1, 'none', string(id)) AS holder_email",
+        "string(NULL) AS tax_ref",
+    )
+    assert check(a_third_at_one_hub).count() >= 6_000
+    assert 0 < max(largest_tasks) < 4_500
