@@ -1,14 +1,15 @@
 """Checks and profiles that apply to the columns of any table, each with all columns in one scan."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from amberline.functions.grades import Thresholds
+from amberline.functions.grades import GREEN, Thresholds, grade
 from amberline.functions.numbers import percent
-from amberline.operators.relational import aggregate_as_rows
+from amberline.operators.relational import aggregate_as_rows, lookup
+from amberline.sources.scratch import materialize
 
 # A sketch of 2^14 buckets estimates distinct counts with a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -81,6 +82,45 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -
     )
 
 
+def drift(
+    rows: DataFrame, day: str, classes: Mapping[str, Column], thresholds: Thresholds
+) -> DataFrame:
+    """Grade each `day` by how far its mix of each column's `classes` is from that of earlier days.
+
+    The result is the total variation distance in percent: the share of the day's rows that would
+    have to change class. Only classes that have gained add to it, so those that a day lacks need no
+    row. Null is a class, rows without a day are ignored, and the first day is Green with no result.
+    """
+    cells = [
+        F.struct(F.lit(name).alias("column_name"), value.cast("string").alias("class"))
+        for name, value in classes.items()
+    ]
+    dated = rows.where(F.isnotnull(day)).select(day, F.inline(F.array(*cells)))
+    counts = materialize(dated.groupBy("column_name", day, "class").count(), "class-counts")
+
+    def before(count: str, *group: str) -> Column:
+        return F.sum(count).over(Window.partitionBy(*group).orderBy(day)) - F.col(count)
+
+    totals = counts.groupBy("column_name", day).agg(F.sum("count").alias("row_count"))
+    totals = totals.withColumn("baseline_rows", before("row_count", "column_name"))
+    by_class = counts.withColumn("earlier", before("count", "column_name", "class"))
+    gain = F.col("count") / F.col("row_count") - F.try_divide("earlier", "baseline_rows")
+    # Rounding keeps the order of summing from tipping a result that lies on a threshold.
+    rag = F.coalesce(grade(F.round("rule_result", 10), *thresholds), F.lit(GREEN))
+    return (
+        lookup(by_class, totals, ["column_name", day])
+        .groupBy(totals.columns)
+        .agg((50 * F.sum(gain + F.abs(gain))).alias("rule_result"))
+        .withColumn("result_rag", rag)
+    )
+
+
+def size_class(amount: Column) -> Column:
+    """The number of digits of an amount in whole cents, with its sign; 0 for zero."""
+    cents = F.abs(amount * 100).cast("decimal(38, 0)")
+    return F.signum(amount).cast("int") * F.length(cents.cast("string"))
+
+
 def sample_files(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Keep each row of a Parquet scan independently with probability `fraction`.
 

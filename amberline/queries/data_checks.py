@@ -21,6 +21,7 @@ MISSING_VALUES = Thresholds(amber=5, red=10)
 LATE_ROWS = Thresholds(amber=5, red=10)
 UNMATCHED_ROWS = Thresholds(amber=1, red=5)
 VOLUME_CHANGE = Thresholds(amber=25, red=50)
+DRIFT = Thresholds(amber=5, red=10)
 
 UNIQUE_KEYS = {"postings": "posting_id", "ledger_entries": "posting_id", "accounts": "account_id"}
 
@@ -130,6 +131,16 @@ def daily_volume_variance(
     return postings.volume_variance(rows, first_date, last_date, window_days, VOLUME_CHANGE)
 
 
+def distribution_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade how far each day's mix of channels, currencies and amount sizes has moved."""
+    classes = {
+        "channel": F.col("channel"),
+        "currency": F.col("currency"),
+        "amount": profiling.size_class(F.col("amount")),
+    }
+    return profiling.drift(POSTINGS.read(spark, data_dir), "business_date", classes, DRIFT)
+
+
 def source_target_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the postings with their ledger copy key by key, and list the broken ones."""
     return integrity.row_differences(
