@@ -5,22 +5,25 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date
 from functools import partial
+from typing import get_args
 
 from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 
+from amberline.functions import times
 from amberline.operators.summary import execution_totals
-from amberline.plans import maintenance, quality_run, replay
+from amberline.plans import archive, days, maintenance, quality_run, replay
 from amberline.queries import audits, data_checks, learning, reports, rules, runs, streams, upkeep
 from amberline.session import build_session
 from amberline.sources import schemas
 from amberline.sources.json_records import read_result_records
-from amberline.sources.monitored import BANK_TABLES, monitored_session
+from amberline.sources.monitored import BANK_TABLES, file_versions, monitored_session
 from amberline.sources.store import Store
 from amberline.sources.tables import Table
-from amberline.streaming.refreshes import start_triggered_runs
+from amberline.streaming import refreshes
+from amberline.streaming.postings import BOOKED_SPANS
 
 QUERIES = {
     name: function
@@ -29,7 +32,11 @@ QUERIES = {
     if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
 }
 
-OWN_TABLES = {table.name: table for table in vars(schemas).values() if isinstance(table, Table)}
+OWN_TABLES = {
+    table.name: table
+    for table in (*vars(schemas).values(), *archive.ARCHIVES.values())
+    if isinstance(table, Table)
+}
 
 # The exit code of an audit that ran and found something, as opposed to one that crashed.
 CHECKS_FAILED = 3
@@ -61,14 +68,25 @@ def _run(store: Store, args: argparse.Namespace) -> None:
 
 def _watch(store: Store, args: argparse.Namespace) -> None:
     """Check each table as soon as the notice of its refresh arrives."""
-    events = schemas.REFRESH_EVENTS.read_stream(store.spark, store.input_dir)
-    open_monitored = partial(_open_monitored, store, args)
-    start_triggered_runs(events, store, open_monitored, args.date, args.every).awaitTermination()
+    spark, folder = store.spark, store.input_dir
+    events = schemas.REFRESH_EVENTS.read_stream(spark, folder, streams.FILES_PER_BATCH)
+    versions = partial(file_versions, spark, folder, [] if args.monitor_catalog else args.monitor)
+    job = (events, store, partial(_open_monitored, store, args), args.date, args.every, versions)
+    if args.every:
+        refreshes.keep_watching(*job)
+    else:
+        refreshes.start_triggered_runs(*job).awaitTermination()
+
+
+def _operate(store: Store, args: argparse.Namespace) -> None:
+    """Keep going from day to day: open each, check the tables refreshed on it, and close it."""
+    checks = days.operate(store, partial(_open_monitored, store, args), args.date, args.until)
+    checks.groupBy("snapshot_date").count().orderBy("snapshot_date").show()
 
 
 def _close_day(store: Store, args: argparse.Namespace) -> None:
     """Reset the processed flags for the next day, and enrol tables that have got rules."""
-    maintenance.start_new_day(store, args.date).groupBy("merge_action").count().show()
+    days.start_new_day(store, args.date).groupBy("merge_action").count().show()
 
 
 def _reconcile(store: Store, args: argparse.Namespace) -> int:
@@ -85,7 +103,8 @@ def _audit(store: Store, args: argparse.Namespace) -> int:
 
 def _replay(store: Store, args: argparse.Namespace) -> None:
     """Run all active rules again for past days, replacing the results from the first day on."""
-    results = replay.replay(store, _open_monitored(store, args), args.first_date, args.last_date)
+    monitored, period = _open_monitored(store, args), (args.first_date, args.last_date)
+    results = replay.replay(store, monitored, *period, discard_later=args.discard_later)
     results.groupBy("snapshot_date").count().orderBy("snapshot_date").show()
 
 
@@ -96,7 +115,7 @@ def _load(store: Store, args: argparse.Namespace) -> None:
 
 def _consolidate(store: Store, args: argparse.Namespace) -> None:
     """Merge the folders that runs have added into one per day. Meant to run weekly or monthly."""
-    maintenance.consolidate(store)
+    maintenance.consolidate(store, {BOOKED_SPANS: BOOKED_SPANS.by})
 
 
 def _query(store: Store, args: argparse.Namespace) -> None:
@@ -147,7 +166,7 @@ def _parser() -> argparse.ArgumentParser:
     run, watch, close_day = add("run", _run), add("watch", _watch), add("close-day", _close_day)
     reconcile = add("reconcile", _reconcile, writes=False)
     add("audit", _audit, writes=False)
-    replay_days = add("replay", _replay)
+    operate, replay_days = add("operate", _operate), add("replay", _replay)
     add("load", _load).add_argument("records", help="a JSON lines file, or a folder of them")
     add("consolidate", _consolidate)
     export = add("export", _export, writes=False)
@@ -155,14 +174,18 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--where", help="a SQL condition that the rows must meet")
     _add_output(export)
 
-    today = datetime.now(timezone.utc).date()
-    for subparser in (run, watch, close_day, reconcile):
+    today = times.utc_today()
+    for subparser in (run, watch, operate, close_day, reconcile):
         subparser.add_argument(
             "--date", type=date.fromisoformat, default=today, help="default: today in UTC"
         )
-    for subparser in (run, watch, replay_days):
+    for subparser in (run, watch, operate, replay_days):
         _add_monitored(subparser)
     watch.add_argument("--every", help="keep running, and look for notices this often: '1 minute'")
+    operate.add_argument("--until", type=date.fromisoformat, help="the last day; default: none")
+    replay_days.add_argument(
+        "--discard-later", action="store_true", help="drop the results after the last date"
+    )
     replay_days.add_argument("first_date", type=date.fromisoformat)
     replay_days.add_argument("last_date", type=date.fromisoformat)
     _add_queries(commands.add_parser("query", help=_query.__doc__, description=_query.__doc__))
@@ -208,10 +231,16 @@ def _add_queries(parser: argparse.ArgumentParser) -> None:
         if "state_dir" in inspect.signature(function).parameters:
             _add_state(query, required=False)
         for option in _options(function):
-            query.add_argument(
-                "--" + option.name.replace("_", "-"),
-                type=date.fromisoformat if option.annotation is date else option.annotation,
-                default=option.default,
-                help="default: %(default)s",
-            )
+            _add_option(query, option)
         _add_output(query)
+
+
+def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> None:
+    flag = "--" + option.name.replace("_", "-")
+    kind, *_ = get_args(option.annotation) or [option.annotation]
+    if kind is bool:
+        parser.add_argument(flag, action="store_true")
+        return
+    default = times.utc_today() if option.name in ("run_date", "last_date") else option.default
+    parse = date.fromisoformat if kind is date else kind
+    parser.add_argument(flag, type=parse, default=default, help="default: %(default)s")

@@ -11,6 +11,10 @@ MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
 
 
+def utc_today() -> date:
+    return datetime.now(timezone.utc).date()
+
+
 def utc_date(instant: Column | str) -> Column:
     """The UTC calendar date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from amberline.functions.grades import grade_of_severity, severity
+from amberline.functions.grades import RED, grade_of_severity, severity
 from amberline.functions.numbers import total
 from amberline.operators import catalog
 from amberline.operators.history import latest
@@ -74,3 +74,22 @@ def run_summary(
         F.min("table_processed_today").alias("table_processed_today"),
     )
     return summary.where("in_run > 0").drop("in_run")
+
+
+def checks_by_day(summaries: DataFrame, rules: DataFrame, results: DataFrame) -> DataFrame:
+    """The stored `summaries` of runs, with how many of their results are Red and still latest."""
+    counts = {
+        "red_rules": F.count_if(F.col("result_rag") == RED),
+        "latest_results": F.count_if(F.col("is_latest_snapshot_flag") == "Y"),
+    }
+    key = ["snapshot_date", *TABLE_NAME]
+    by_table = (
+        results.groupBy("rule_id", "snapshot_date")
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .join(catalog.unambiguous(rules).select("rule_id", *TABLE_NAME), "rule_id")
+        .groupBy(key)
+        .agg(*(F.sum(name).alias(name) for name in counts))
+    )
+    checks = summaries.withColumnRenamed("run_date", "snapshot_date")
+    joined = checks.drop("run_id", "table_processed_today").join(by_table, key, "left")
+    return joined.fillna(0, list(counts))

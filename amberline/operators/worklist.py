@@ -5,11 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from amberline.functions.text import strip
+from amberline.functions.text import strip, yes_no
+from amberline.functions.times import utc_date
 from amberline.operators.catalog import is_active
 from amberline.operators.relational import lookup, mark_matches, one, stack, tally
 from amberline.sources.schemas import TABLE_NAME
 
+NOTICE_NAMES = ["dataset_id", "table_name"]
+
 
 def with_catalog_names(refreshes: DataFrame) -> DataFrame:
     """Refresh rows with their schema and table columns named as everywhere else."""
@@ -90,3 +93,36 @@ def next_day_executions(executions: DataFrame, rules: DataFrame, closed_day: dat
         last_date.alias("last_processed_date"),
         action.alias("merge_action"),
     )
+
+
+def merge_notices(metadata: DataFrame, events: DataFrame, today: date) -> DataFrame:
+    """`metadata` with `events` merged in, one row per trimmed table name.
+
+    Every column is a maximum or a minimum, so neither the order of events nor repeats matter. The
+    flags speak of `today`, unless that has been closed and they are at a later day already.
+    """
+    [today] = metadata.agg(F.greatest(F.max("flag_date"), F.lit(today))).first()
+    flag_is_current = F.coalesce("flag_date", F.lit(today)) == today
+    known = metadata.select(
+        *NOTICE_NAMES,
+        (flag_is_current & (F.col("refreshed_today_flag") == "Y")).alias("is_flagged"),
+        F.col("last_refreshed_at").alias("refreshed_at"),
+        F.col("last_event_id").alias("event_id"),
+        F.coalesce("is_new", F.lit(False)).alias("is_new"),
+    )
+    noticed = events.selectExpr(*NOTICE_NAMES, "refreshed_at", "event_id", "true AS is_new")
+    is_fresh = F.col("is_flagged") | (utc_date("refreshed_at") == today)
+    last = F.max(F.struct("refreshed_at", "event_id"))
+    return (
+        stack(known, noticed)
+        .dropna(subset=NOTICE_NAMES)
+        .groupBy([strip(name).alias(name) for name in NOTICE_NAMES])
+        .agg(
+            yes_no(F.bool_or(is_fresh)).alias("refreshed_today_flag"),
+            last["event_id"].alias("last_event_id"),
+            utc_date(last["refreshed_at"]).alias("last_refresh_date"),
+            F.bool_and("is_new").alias("is_new"),
+            last["refreshed_at"].alias("last_refreshed_at"),
+            F.lit(today).alias("flag_date"),
+        )
+    )

@@ -1,13 +1,15 @@
 """Jobs that keep the stored state in order between runs. Each publishes all its changes or none."""
 
-from datetime import date
+from collections import Counter
+from collections.abc import Mapping
 from functools import partial
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amberline.functions.times import micros_between
-from amberline.operators import health, history, worklist
+from amberline.operators import health, history
 from amberline.operators.relational import one, stack, tally
 from amberline.plans.quality_run import Stages, current_rules
 from amberline.session import concurrently
@@ -20,10 +22,9 @@ from amberline.sources.schemas import (
     RUN_SCOPE,
     RUN_SUMMARY,
     RUN_TOTALS,
-    TABLE_EXECUTIONS,
     TABLE_HEALTH,
 )
-from amberline.sources.store import Draft, Snapshot, Store
+from amberline.sources.store import Draft, Snapshot, Store, partition_of
 from amberline.sources.tables import Table
 
 
@@ -57,14 +58,6 @@ def expire_pending_tables(store: Store) -> DataFrame:
     return tally(["history_table", "snapshot_date"], *counts)
 
 
-def start_new_day(store: Store, closed_day: date) -> DataFrame:
-    """Reset the processed flags, enrol new tables, and return the new execution state."""
-    with store.change() as draft:
-        executions = draft.read(TABLE_EXECUTIONS)
-        reset = worklist.next_day_executions(executions, current_rules(store), closed_day)
-        return draft.replace(TABLE_EXECUTIONS, reset)
-
-
 def load_results(store: Store, records: DataFrame) -> DataFrame:
     """Append delivered result records to the history, and return control totals of what was stored.
 
@@ -88,7 +81,8 @@ def repair_latest_flags(store: Store) -> DataFrame:
         checked = history.repair_flags(
             draft.read(RULE_RESULTS), draft.read(EXECUTION_STATUS), current_rules(store)
         )
-        draft.replace(RULE_RESULTS, checked.withColumn(flag, F.col("new_flag")))
+        repaired = checked.withColumn(flag, F.col("new_flag"))
+        draft.replace(RULE_RESULTS, repaired, F.col("snapshot_date"))
     return checked.where(f"NOT {flag} <=> new_flag").select(
         "rule_id", "execution_id", "snapshot_date", F.col(flag).alias("old_flag"), "new_flag"
     )
@@ -98,7 +92,7 @@ def compact_results(store: Store) -> DataFrame:
     """Rewrite the result history without copies, a folder per day, and return each day's counts."""
     with store.change() as draft:
         before = draft.read(RULE_RESULTS)
-        after = _rewrite_by_day(draft, RULE_RESULTS, before.distinct())
+        after = draft.replace(RULE_RESULTS, before.distinct(), F.col("snapshot_date"))
     is_latest = (F.col(RULE_RESULTS.latest_flag) == "Y").cast("int")
     return tally(
         ["snapshot_date"],
@@ -107,21 +101,27 @@ def compact_results(store: Store) -> DataFrame:
     )
 
 
-def consolidate(store: Store) -> None:
-    """Rewrite by day, with every row kept, the tables to which each run adds a folder."""
+def consolidate(store: Store, more: Mapping[Table, str] = MappingProxyType({})) -> None:
+    """Merge the folders that runs have added into one per day, with every row kept.
+
+    Days that already lie in a single folder are not rewritten. `more` names further tables, each
+    with its column of days.
+    """
+    day_columns = (
+        dict.fromkeys(HISTORIES, "snapshot_date")
+        | dict.fromkeys((RUN_SCOPE, RUN_SUMMARY, RUN_TOTALS), "run_date")
+        | dict(more)
+    )
     with store.change() as draft:
-        rewrites = [
-            partial(_rewrite_by_day, draft, table, draft.read(table))
-            for table in (*HISTORIES, RUN_SCOPE, RUN_SUMMARY, RUN_TOTALS)
-            if draft.parts(table)
-        ]
-        concurrently(store.spark, rewrites)
+        concurrently(store.spark, [partial(_merge_days, draft, *e) for e in day_columns.items()])
 
 
-def _rewrite_by_day(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
-    day = "snapshot_date" if table in HISTORIES else "run_date"
-    # Rebalancing gives a small day one file, and splits a large one over many tasks.
-    return draft.replace(table, rows.hint("rebalance", day), partition_by=[day])
+def _merge_days(draft: Draft, table: Table, day: str) -> None:
+    per_day = Counter(map(partition_of, draft.folders(table)))
+    loose = draft.read(table, draft.folders(table, lambda _: False))
+    per_day.update(str(value) for (value,) in loose.select(day).distinct().collect())
+    if folders := draft.folders(table, lambda value: per_day[value] > 1):
+        draft.replace(table, draft.read(table, folders), F.col(day), folders)
 
 
 def backfill_element_health(store: Store) -> DataFrame:

@@ -5,20 +5,21 @@ processed. So a run happens completely or not at all, and its tables stay pendin
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amberline.operators import catalog, checks, health, history, summary, worklist
+from amberline.operators import catalog, checks, health, history, metrics, summary, worklist
 from amberline.operators.relational import mark_matches
 from amberline.session import concurrently
 from amberline.sources.schemas import (
     ELEMENT_HEALTH,
     EXECUTION_STATUS,
-    REFRESH_METADATA,
+    MERGED_REFRESH_METADATA,
+    RULE_METRICS,
     RULE_RESULTS,
     RULES,
     RUN_SCOPE,
@@ -28,6 +29,7 @@ from amberline.sources.schemas import (
     TABLE_HEALTH,
     TABLE_NAME,
 )
+from amberline.sources.scratch import materialize
 from amberline.sources.store import Draft, Snapshot, Store
 from amberline.sources.tables import History
 
@@ -37,10 +39,19 @@ log = logging.getLogger(__name__)
 # the files which the monitored tables have by then.
 OpenMonitored = Callable[[], SparkSession]
 
+# Tells for each monitored table which files it has at present; see `monitored.file_versions`.
+FileVersions = Callable[[], Mapping[str, str]]
 
-def pending_tables(state: Snapshot) -> DataFrame:
-    """The tables that the next scheduled run would check."""
-    return worklist.pending_tables(state.read(REFRESH_METADATA), state.read(TABLE_EXECUTIONS))
+
+def pending_tables(state: Snapshot, run_date: date | None = None) -> DataFrame:
+    """The tables that the next scheduled run would check.
+
+    With a `run_date`, refresh flags that were merged from the notices of another day don't count.
+    """
+    metadata = state.read(MERGED_REFRESH_METADATA)
+    if run_date:
+        metadata = metadata.where(F.isnull("flag_date") | (F.col("flag_date") == run_date))
+    return worklist.pending_tables(metadata, state.read(TABLE_EXECUTIONS))
 
 
 def current_rules(store: Store) -> DataFrame:
@@ -59,7 +70,10 @@ class Stages:
 
     @classmethod
     def for_pending_tables(cls, draft: Draft) -> "Stages":
-        return cls(draft, current_rules(draft.store), pending_tables(draft))
+        """Every write uses the catalog and the pending tables, so both are computed once."""
+        inputs = {"rules": current_rules(draft.store), "pending": pending_tables(draft)}
+        steps = [partial(materialize, rows, name) for name, rows in inputs.items()]
+        return cls(draft, *concurrently(draft.spark, steps))
 
     def supersede(self, stored: History, new: DataFrame | None = None) -> DataFrame:
         """Expire the tables' rows in a history, append `new` and return that as stored.
@@ -71,12 +85,24 @@ class Stages:
         earlier = history.expire(self.draft.unexpired(stored), stored, keys)
         return self.draft.supersede(stored, earlier, new)
 
-    def evaluate_rules(self, monitored: SparkSession, run_date: date) -> list[DataFrame]:
-        """Evaluate the tables' active rules. Returns the new results and the new statuses."""
+    def evaluate_rules(
+        self, monitored: SparkSession, run_date: date, versions: Mapping[str, str] | None = None
+    ) -> list[DataFrame]:
+        """Evaluate the tables' active rules. Returns the new results and the new statuses.
+
+        Given the `versions` of the monitored files, the day's metrics are stored, and a text runs
+        again only if its files have changed.
+        """
+
+        def measure_changed(*what: object) -> DataFrame:
+            measured = metrics.measure_changed(*what, self.draft.read(RULE_METRICS), versions)
+            return self.draft.replace(RULE_METRICS, measured.coalesce(1))
+
         scoped = mark_matches(self.rules, self.tables, "in_run")
         due = catalog.validate(scoped, catalog.is_active() & F.col("in_run"))
+        measure = measure_changed if versions else metrics.measure
         # This run expires all earlier results of its rules, so all of them are variance history.
-        outcomes = checks.evaluate(due, monitored, run_date, self.draft.read(RULE_RESULTS))
+        outcomes = checks.evaluate(due, monitored, run_date, self.draft.read(RULE_RESULTS), measure)
         records = checks.stamp(outcomes, run_date, self.draft.version)
         writes = [
             partial(self.supersede, RULE_RESULTS, checks.result_records(records)),
@@ -107,7 +133,8 @@ class Stages:
 
 def scheduled_run(store: Store, open_monitored: OpenMonitored, run_date: date) -> DataFrame:
     """Check the tables that were refreshed today and are still waiting; see `check_tables`."""
-    return check_tables(store, open_monitored, run_date, pending_tables, "hourly")
+    find_tables = partial(pending_tables, run_date=run_date)
+    return check_tables(store, open_monitored, run_date, find_tables, "hourly")
 
 
 def check_tables(
@@ -116,6 +143,7 @@ def check_tables(
     run_date: date,
     find_tables: Callable[[Snapshot], DataFrame],
     trigger: str,
+    file_versions: FileVersions = dict,
 ) -> DataFrame:
     """Run all stages for the tables that `find_tables` picks, and return a summary row for each.
 
@@ -134,6 +162,8 @@ def check_tables(
         if tables.isEmpty():
             log.info("No table is waiting to be checked")
             return RUN_SUMMARY.empty(store.spark)
+        # Taken before the tables are opened, so that a file arriving in between counts as new.
+        versions = file_versions()
         opening = [
             partial(draft.replace, RULES, current_rules(store)),
             partial(draft.append, RUN_SCOPE, _of_run(tables, draft.version, run_date)),
@@ -141,7 +171,7 @@ def check_tables(
         ]
         rules, scope, monitored = concurrently(store.spark, opening)
         stages = Stages(draft, rules, scope)
-        stages.evaluate_rules(monitored, run_date)
+        stages.evaluate_rules(monitored, run_date, versions)
         draft.save(name)
     stages.roll_up_elements()
     stages.roll_up_tables()
@@ -163,6 +193,16 @@ def summarize(state: Snapshot, tables: DataFrame) -> DataFrame:
     )
 
 
+def complete_reports(store: Store, run_date: date) -> None:
+    """Store the reports that runs of the open day left out by stopping right after publishing."""
+    state = store.snapshot()
+    scope = state.read(RUN_SCOPE).where(F.col("run_date") == run_date)
+    unreported = scope.select("run_id").subtract(state.read(RUN_SUMMARY).select("run_id"))
+    for (run_id,) in unreported.collect():
+        tables = scope.where(F.col("run_id") == run_id)
+        _report(store, summarize(state, tables), run_id, run_date)
+
+
 def _of_run(rows: DataFrame, run_id: int, run_date: date) -> DataFrame:
     return rows.withColumns({"run_id": F.lit(run_id), "run_date": F.lit(run_date)})
 

@@ -22,28 +22,42 @@ def run_dates(first_date: date, last_date: date) -> list[date]:
     return [day for day in days if day.weekday() != SUNDAY]
 
 
-def replay(store: Store, monitored: SparkSession, first_date: date, last_date: date) -> DataFrame:
+def replay(
+    store: Store,
+    monitored: SparkSession,
+    first_date: date,
+    last_date: date,
+    *,
+    discard_later: bool = False,
+) -> DataFrame:
     """Replace the results from `first_date` on by evaluating all active rules day by day.
 
     Each day's results are variance history for the next, and only the last day's end up flagged as
-    latest. Results after `last_date` are dropped too, since they were graded against the days that
-    are replaced. Statuses and health stay as the original runs left them. Returns the new results.
+    latest. Results after `last_date` were graded against the days that are replaced, so the replay
+    is refused if there are any, unless it may `discard_later` ones. Statuses and health stay as the
+    original runs left them. Returns the new results.
     """
     days = run_dates(first_date, last_date)
     if not days:
         raise ValueError(f"There is no run date from {first_date} to {last_date}")
+    later = store.read(RULE_RESULTS).where(F.col("snapshot_date") > last_date)
+    if not discard_later and not later.isEmpty():
+        raise ValueError(f"There are results after {last_date}; replay through the newest day")
     active = catalog.validate(current_rules(store), catalog.is_active()).where("error_code IS NULL")
     rules = materialize(checks.without_unused_sql(active), "replay-rules")
     with store.change() as draft:
-        draft.retain(RULE_RESULTS, f"snapshot_date < DATE '{first_date}'")
+        is_kept = ~(F.col("snapshot_date") >= first_date).eqNullSafe(True)
+        affected = draft.folders(RULE_RESULTS, lambda day: day >= str(first_date))
+        kept = draft.read(RULE_RESULTS, affected).where(is_kept)
         # No baseline of the replay reaches further back than the first day's, so the history is
         # scanned once however many days follow.
-        recent = baselines.recent_results(rules, draft.read(RULE_RESULTS))
-        measured, earlier = concurrently(
+        recent = baselines.recent_results(rules, draft.read(RULE_RESULTS).where(is_kept))
+        measured, earlier, _ = concurrently(
             store.spark,
             [
                 lambda: metrics.measure(rules, monitored, *days),
                 lambda: materialize(recent, "replay-history"),
+                lambda: draft.replace(RULE_RESULTS, kept, folders=affected),
             ],
         )
         replayed = []

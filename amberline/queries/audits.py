@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from amberline.operators import history, invariants, reconcile
 from amberline.plans.quality_run import current_rules
-from amberline.queries.defaults import RUN_DATE
+from amberline.queries.defaults import day_of
 from amberline.sources.schemas import (
     ELEMENT_HEALTH,
     EXECUTION_STATUS,
@@ -33,9 +33,14 @@ def _all_current(state: Snapshot, day: date) -> reconcile.Histories:
 
 
 def daily_reconciliation(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None, *, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    *,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Run the six reconciliations of a day, from refreshes through to health."""
+    run_date = day_of(run_date, state_dir)
     state = Store(spark, data_dir, state_dir).snapshot()
     return reconcile.daily_verdicts(
         state.read(REFRESH_METADATA),
@@ -57,9 +62,14 @@ def refresh_mismatch_listing(
 
 
 def element_coverage_listing(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None, *, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    *,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Name the columns on which a day's column health and its executed rules disagree."""
+    run_date = day_of(run_date, state_dir)
     state = Store(spark, data_dir, state_dir).snapshot()
     columns = reconcile.element_coverage(
         current_rules(state.store),
@@ -70,9 +80,14 @@ def element_coverage_listing(
 
 
 def table_coverage_listing(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None, *, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    *,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Name the tables on which a day's table health and its executed rules disagree."""
+    run_date = day_of(run_date, state_dir)
     state = Store(spark, data_dir, state_dir).snapshot()
     tables = reconcile.table_coverage(
         current_rules(state.store),
@@ -83,9 +98,14 @@ def table_coverage_listing(
 
 
 def reconciliation_by_table(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None, *, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    *,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Locate a day's count mismatch by following each processed table through all stages."""
+    run_date = day_of(run_date, state_dir)
     state = Store(spark, data_dir, state_dir).snapshot()
     return reconcile.by_table(
         state.read(TABLE_EXECUTIONS), current_rules(state.store), _all_current(state, run_date)

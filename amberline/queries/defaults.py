@@ -1,8 +1,27 @@
-"""The dates that queries use unless told otherwise: those of the example bank's tables."""
+"""The dates that queries use unless told otherwise.
+
+A job on a state folder is real, and goes by the clock. Without one a query is a dry run that leaves
+nothing behind, and goes by the dates of the example bank's tables.
+"""
 
 from datetime import date
 
+from amberline.functions import times
+
 RUN_DATE = date(2024, 1, 30)
 FIRST_BUSINESS_DATE = date(2023, 11, 1)
 FIRST_REPLAY_DATE = date(2024, 1, 27)
 TRAINING_CUTOFF = date(2024, 1, 16)
+ARCHIVE_CUTOFF = date(2024, 1, 1)
+
+
+def day_of(given: date | None, state_dir: str | None) -> date:
+    """The `given` run date, or else today in UTC for a job on a state folder."""
+    return given or (times.utc_today() if state_dir else RUN_DATE)
+
+
+def required(name: str, given: date | None, state_dir: str | None, example: date) -> date:
+    """The `given` date, which a job on a state folder can't guess."""
+    if state_dir and not given:
+        raise ValueError(f"A job on a state folder needs its {name}")
+    return given or example

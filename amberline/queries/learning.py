@@ -15,7 +15,7 @@ from amberline.models import (
 )
 from amberline.operators import catalog, tuning
 from amberline.plans.quality_run import current_rules
-from amberline.queries.defaults import RUN_DATE, TRAINING_CUTOFF
+from amberline.queries.defaults import RUN_DATE, TRAINING_CUTOFF, day_of
 from amberline.sources.monitored import ACCOUNTS, BANK_TABLES, POSTINGS, monitored_session
 from amberline.sources.schemas import RULE_RESULTS
 from amberline.sources.store import Store
@@ -84,10 +84,11 @@ def threshold_breach_forecast(
     data_dir: str,
     state_dir: str | None = None,
     *,
-    run_date: date = RUN_DATE,
+    run_date: date | None = None,
     days_ahead: int = 14,
 ) -> DataFrame:
     """Fit a trend to each rule's results and forecast its grade, to catch slow decay early."""
+    run_date = day_of(run_date, state_dir)
     results = Store(spark, data_dir, state_dir).read(RULE_RESULTS)
     return forecast.forecast_grades(results, run_date + timedelta(days_ahead))
 

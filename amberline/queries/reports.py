@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from amberline.operators import health_reports, monitor_reports
 from amberline.plans.quality_run import current_rules
-from amberline.queries.defaults import RUN_DATE
+from amberline.queries.defaults import RUN_DATE, day_of
 from amberline.sources.schemas import (
     ELEMENT_HEALTH,
     EXECUTION_STATUS,
@@ -115,9 +115,14 @@ def redundant_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_freshness(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None, *, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    *,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Grade each table's time since its last refresh by its own rhythm, to find overdue ones."""
+    run_date = day_of(run_date, state_dir)
     state = Store(spark, data_dir, state_dir).snapshot()
     return monitor_reports.refresh_freshness(
         state.read(REFRESH_EVENTS), state.unexpired(TABLE_HEALTH), run_date

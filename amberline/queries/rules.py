@@ -8,7 +8,7 @@ from amberline.operators import baselines, catalog, checks, health, metrics, wor
 from amberline.operators.catalog import COUNT, P2P, PERCENT, STANDARD, VARIANCE
 from amberline.plans import maintenance, order_book, quality_run
 from amberline.plans.quality_run import current_rules
-from amberline.queries.defaults import RUN_DATE
+from amberline.queries.defaults import RUN_DATE, day_of
 from amberline.sources.monitored import monitored_session
 from amberline.sources.schemas import RULE_RESULTS, TABLE_NAME
 from amberline.sources.store import Store
@@ -76,9 +76,14 @@ def p2p_percent_check(
 
 
 def variance_check(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None, *, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    *,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Grade each Variance rule by how far its metric lies from the mean of its recent results."""
+    run_date = day_of(run_date, state_dir)
     return _check(Store(spark, data_dir, state_dir), run_date, VARIANCE)
 
 
@@ -92,16 +97,21 @@ def variance_baseline(
 
 
 def recent_history(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """List the results that each Variance rule's next baseline will be the mean of."""
+    """List the results that each Variance rule's next baseline is the mean of, once warmed up."""
     store = Store(spark, data_dir, state_dir)
     rules = catalog.runnable(current_rules(store), VARIANCE)
-    return baselines.recent_results(rules, store.read(RULE_RESULTS))
+    return baselines.baseline_sources(rules, store.read(RULE_RESULTS))
 
 
 def preview_table_health(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None, *, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    *,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Tell which tables are unhealthy now, by evaluating all active rules and storing nothing."""
+    run_date = day_of(run_date, state_dir)
     store = Store(spark, data_dir, state_dir)
     rules = current_rules(store)
     outcomes = checks.evaluate(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from amberline.operators import checks, summary, worklist
 from amberline.plans import quality_run, replay
 from amberline.plans.quality_run import Stages, current_rules
-from amberline.queries.defaults import FIRST_REPLAY_DATE, RUN_DATE
+from amberline.queries.defaults import FIRST_REPLAY_DATE, day_of, required
 from amberline.sources.monitored import monitored_session
 from amberline.sources.schemas import EXECUTION_STATUS, TABLE_EXECUTIONS, TABLE_NAME
 from amberline.sources.store import Store
@@ -20,9 +20,14 @@ def pending_tables(spark: SparkSession, data_dir: str, state_dir: str | None = N
 
 
 def scheduled_quality_run(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None, *, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    *,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Do the whole hourly run over the pending tables and return its summary."""
+    run_date = day_of(run_date, state_dir)
     store = Store(spark, data_dir, state_dir)
     report = quality_run.scheduled_run(store, partial(monitored_session, spark, data_dir), run_date)
     return report.drop("run_id", "run_date")
@@ -35,17 +40,27 @@ def _evaluate_pending(store: Store, run_date: date) -> list[DataFrame]:
 
 
 def run_rules(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None, *, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    *,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Evaluate the rules of the pending tables, store results and statuses, return the results."""
+    run_date = day_of(run_date, state_dir)
     results, _ = _evaluate_pending(Store(spark, data_dir, state_dir), run_date)
     return results.drop(*(column for column in results.columns if column.startswith("execution_")))
 
 
 def log_rule_statuses(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None, *, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    *,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Do as `run_rules`, but return whether each rule could be executed, and if not why."""
+    run_date = day_of(run_date, state_dir)
     _, statuses = _evaluate_pending(Store(spark, data_dir, state_dir), run_date)
     return statuses.drop("execution_id")
 
@@ -96,10 +111,16 @@ def replay_recent_days(
     data_dir: str,
     state_dir: str | None = None,
     *,
-    first_date: date = FIRST_REPLAY_DATE,
-    last_date: date = RUN_DATE,
+    first_date: date | None = None,
+    last_date: date | None = None,
+    discard_later: bool = False,
 ) -> DataFrame:
     """Run all active rules again for past days in order, replacing their stored results."""
-    store = Store(spark, data_dir, state_dir)
-    results = replay.replay(store, monitored_session(spark, data_dir), first_date, last_date)
+    results = replay.replay(
+        Store(spark, data_dir, state_dir),
+        monitored_session(spark, data_dir),
+        required("first_date", first_date, state_dir, FIRST_REPLAY_DATE),
+        day_of(last_date, state_dir),
+        discard_later=discard_later or not state_dir,
+    )
     return results.select("rule_id", "snapshot_date", *checks.CHECK_COLUMNS)

@@ -10,21 +10,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from amberline.plans.quality_run import current_rules
 from amberline.queries.data_checks import MISSING_VALUES
-from amberline.queries.defaults import RUN_DATE
-from amberline.sources.monitored import LEDGER_ENTRIES, POSTINGS, monitored_session
-from amberline.sources.schemas import REFRESH_EVENTS, RULE_RESULTS
+from amberline.queries.defaults import day_of
+from amberline.sources.monitored import LEDGER_ENTRIES, POSTINGS, file_versions, monitored_session
+from amberline.sources.schemas import MERGED_REFRESH_METADATA, REFRESH_EVENTS, RULE_RESULTS
 from amberline.sources.store import Store
 from amberline.streaming import postings, refreshes, results
 
+# A backlog is worked off in steps of this many files, so that a stop does not undo all of it.
+FILES_PER_BATCH = 1_000
+
 
 def refresh_triggered_run(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None, *, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    *,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Check each table once as its refresh notice arrives, and summarise the checked tables."""
+    run_date = day_of(run_date, state_dir)
     store = Store(spark, data_dir, state_dir)
-    events = REFRESH_EVENTS.read_stream(spark, data_dir)
+    events = REFRESH_EVENTS.read_stream(spark, data_dir, FILES_PER_BATCH)
     open_monitored = partial(monitored_session, spark, data_dir)
-    refreshes.start_triggered_runs(events, store, open_monitored, run_date).awaitTermination()
+    versions = partial(file_versions, spark, data_dir)
+    query = refreshes.start_triggered_runs(events, store, open_monitored, run_date, None, versions)
+    query.awaitTermination()
     return refreshes.checked_tables(store.snapshot(), run_date)
 
 
@@ -33,19 +43,24 @@ def stream_daily_refreshes(
 ) -> DataFrame:
     """Reduce the refresh notices to one record per table and day, counting the repeats."""
     store = Store(spark, data_dir, state_dir)
-    events = REFRESH_EVENTS.read_stream(spark, data_dir)
+    events = REFRESH_EVENTS.read_stream(spark, data_dir, FILES_PER_BATCH)
     refreshes.start_daily_refreshes(events, store).awaitTermination()
-    return refreshes.DAILY_REFRESHES.read(store.snapshot())
+    return store.read(refreshes.DAILY_REFRESHES)
 
 
 def stream_refresh_metadata_merge(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None, *, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    *,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Merge the refresh notices into the stored refresh metadata, and return it."""
+    run_date = day_of(run_date, state_dir)
     store = Store(spark, data_dir, state_dir)
-    events = REFRESH_EVENTS.read_stream(spark, data_dir)
+    events = REFRESH_EVENTS.read_stream(spark, data_dir, FILES_PER_BATCH)
     refreshes.start_metadata_merge(events, store, run_date).awaitTermination()
-    return store.read(refreshes.MERGED_REFRESH_METADATA).drop("last_refreshed_at", "flag_date")
+    return store.read(MERGED_REFRESH_METADATA).drop("last_refreshed_at", "flag_date")
 
 
 def stream_posting_checks(
@@ -53,9 +68,9 @@ def stream_posting_checks(
 ) -> DataFrame:
     """Grade the completeness of postings per day and channel while they are being loaded."""
     store = Store(spark, data_dir, state_dir)
-    rows = POSTINGS.read_stream(spark, data_dir)
+    rows = POSTINGS.read_stream(spark, data_dir, FILES_PER_BATCH)
     postings.start_posting_grades(rows, store, MISSING_VALUES).awaitTermination()
-    return postings.POSTING_GRADES.read(store.snapshot())
+    return store.read(postings.POSTING_GRADES)
 
 
 def stream_source_target_match(
@@ -63,9 +78,10 @@ def stream_source_target_match(
 ) -> DataFrame:
     """Match the streams of postings and ledger entries; list postings not booked within a day."""
     store = Store(spark, data_dir, state_dir)
-    sides = [table.read_stream(spark, data_dir) for table in (POSTINGS, LEDGER_ENTRIES)]
+    tables = (POSTINGS, LEDGER_ENTRIES)
+    sides = [table.read_stream(spark, data_dir, FILES_PER_BATCH) for table in tables]
     postings.start_ledger_match(*sides, store).awaitTermination()
-    return postings.UNMATCHED_POSTINGS.read(store.snapshot())
+    return store.read(postings.UNMATCHED_POSTINGS).drop("posted_date")
 
 
 def stream_schema_health(
@@ -73,9 +89,9 @@ def stream_schema_health(
 ) -> DataFrame:
     """Keep a daily health board per schema from the stream of rule results."""
     store = Store(spark, data_dir, state_dir)
-    rows = RULE_RESULTS.read_stream(spark, data_dir)
+    rows = RULE_RESULTS.read_stream(spark, data_dir, FILES_PER_BATCH)
     results.start_schema_health(rows, store, partial(current_rules, store)).awaitTermination()
-    return results.SCHEMA_HEALTH.read(store.snapshot())
+    return store.read(results.SCHEMA_HEALTH)
 
 
 def stream_red_alerts(
@@ -83,5 +99,6 @@ def stream_red_alerts(
 ) -> DataFrame:
     """Keep the open alerts from the stream of rule results: what is Red now, and since when."""
     store = Store(spark, data_dir, state_dir)
-    results.start_red_alerts(RULE_RESULTS.read_stream(spark, data_dir), store).awaitTermination()
-    return results.RED_ALERTS.read(store.snapshot())
+    rows = RULE_RESULTS.read_stream(spark, data_dir, FILES_PER_BATCH)
+    results.start_red_alerts(rows, store).awaitTermination()
+    return store.read(results.RED_ALERTS)

@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from amberline.plans import maintenance
-from amberline.queries.defaults import RUN_DATE
+from amberline.plans import archive, days, maintenance
+from amberline.queries.defaults import ARCHIVE_CUTOFF, day_of, required
 from amberline.sources.schemas import TABLE_KEY
 from amberline.sources.store import Store
 
@@ -16,10 +16,15 @@ def expire_snapshots(spark: SparkSession, data_dir: str, state_dir: str | None =
 
 
 def start_new_day(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None, *, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    *,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Close a day: reset the processed flags, and enrol tables that have rules but no state."""
-    return maintenance.start_new_day(Store(spark, data_dir, state_dir), run_date)
+    run_date = day_of(run_date, state_dir)
+    return days.start_new_day(Store(spark, data_dir, state_dir), run_date)
 
 
 def repair_latest_flags(
@@ -36,6 +41,21 @@ def compact_result_history(
     return maintenance.compact_results(Store(spark, data_dir, state_dir))
 
 
+def archive_old_history(
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    *,
+    cutoff: date | None = None,
+    archive_dir: str | None = None,
+) -> DataFrame:
+    """Move old expired rows of the histories to their archives, and count the rows of each day."""
+    store = Store(spark, data_dir, state_dir)
+    cutoff = required("cutoff", cutoff, state_dir, ARCHIVE_CUTOFF)
+    archive.archive_before(store, cutoff, archive_dir)
+    return archive.census(store.snapshot())
+
+
 def backfill_element_health(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:

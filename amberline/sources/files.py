@@ -31,6 +31,11 @@ class Files:
         system, location = self._locate(path)
         return system.getFileStatus(location).isDirectory()
 
+    def subfolders(self, path: str) -> list[str]:
+        system, location = self._locate(path)
+        folders = (entry for entry in system.listStatus(location) if entry.isDirectory())
+        return sorted(f"{path}/{folder.getPath().getName()}" for folder in folders)
+
     def create(self, path: str, content: bytes) -> None:
         """Write a new file."""
         system, location = self._locate(path)

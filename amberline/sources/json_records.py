@@ -1,6 +1,6 @@
 """Rule results delivered as JSON lines, one object per result, keyed by column name."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amberline.sources.schemas import RULE_RESULTS
@@ -13,27 +13,42 @@ RECORD_FORMAT = {
 }
 
 _OPTIONAL_FIELDS = ("cde_flag", "denominator_result", "rule_result", "threshold_type")
-_STRICT = {"mode": "FAILFAST", "allowNonNumericNumbers": "false"}
+
+# How Spark names the JSON values that a numeric column accepts. All other columns take strings.
+_NUMBER_TYPES = {"bigint": "^BIGINT", "double": "^(BIGINT|DECIMAL|DOUBLE)"}
 
 
 def read_result_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records under `path`, in the declared result schema.
+    """The records under `path`, in the declared result schema. Each line is parsed once.
 
-    An unknown field fails at once. A line that is no JSON object, holds a value of the wrong type
-    or lacks a required field fails when it is read.
+    Reading fails at a line that is no JSON object, has an unknown field, lacks a required one or
+    holds a value of the wrong type. Spark's own JSON reader would skip a misspelt field, take any
+    value for text, and take a number for a time.
     """
-    _reject_unknown_fields(spark.read.text(path))
-    records = spark.read.schema(RULE_RESULTS.ddl).options(**RECORD_FORMAT, **_STRICT).json(path)
-    required = [column for column in RULE_RESULTS.columns if column not in _OPTIONAL_FIELDS]
-    is_complete = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in required))
-    complaint = F.concat(F.lit("Result record with missing fields: "), F.to_json(F.struct("*")))
-    return records.where(F.assert_true(is_complete, complaint).isNull())
-
-
-def _reject_unknown_fields(lines: DataFrame) -> None:
-    """Spark's reader skips fields outside its schema, so a misspelt one would load as nulls."""
-    fields = lines.select(F.explode(F.json_object_keys("value")).alias("field"))
-    unknown = fields.where(~F.col("field").isin(RULE_RESULTS.columns))
-    [example] = unknown.agg(F.min("field")).first()
-    if example is not None:
-        raise ValueError(f"Result record with unknown fields, such as {example!r}")
+    lines = spark.read.text(path).where(F.col("value").rlike(r"\S"))
+    parsed = F.try_parse_json("value").try_cast("map<string, variant>")
+    # Generators keep Spark from copying the work before them into each of its uses.
+    records = lines.select("value", F.explode(F.array(parsed)).alias("fields"))
+    typed = F.struct(*(_field(name, kind).alias(name) for name, kind in RULE_RESULTS.types.items()))
+    records = records.select("*", F.inline(F.array(typed)))
+
+    fits = F.size(F.array_except(F.map_keys("fields"), F.lit(RULE_RESULTS.columns))) == 0
+    for name in RULE_RESULTS.columns:
+        given = F.col("fields")[name]
+        may_be_null = given.isNull() | F.is_variant_null(given)
+        fits &= F.isnotnull(name) | (may_be_null & F.lit(name in _OPTIONAL_FIELDS))
+    complaint = F.concat(F.lit("A result record does not fit the schema: "), "value")
+    return records.where(F.assert_true(fits, complaint).isNull()).select(RULE_RESULTS.columns)
+
+
+def _field(name: str, kind: str) -> Column:
+    """The value of a field, or null if it has none that is valid for the column."""
+    given = F.col("fields")[name]
+    value = given.try_cast(kind if kind in _NUMBER_TYPES else "string")
+    if kind == "double":
+        value = F.when(F.abs(value) < float("inf"), value)
+    elif kind == "date":
+        value = F.when(value.rlike(r"^\d{4}-\d\d-\d\d\z"), value.try_cast(kind))
+    elif kind == "timestamp":
+        value = F.when(value.rlike(r"^[\d-]{10} [\d:]{8}\.\d{1,6} UTC\z"), value.try_cast(kind))
+    return F.when(F.schema_of_variant(given).rlike(_NUMBER_TYPES.get(kind, "^STRING")), value)

@@ -32,6 +32,21 @@ REFRESH_METADATA = Table(
     "refresh_metadata", _strings("dataset_id", "table_name", "refreshed_today_flag"), required=True
 )
 
+# The refresh metadata, with the columns that merging notices into it adds. `flag_date` is the day
+# that the flag speaks of.
+MERGED_REFRESH_METADATA = Table(
+    REFRESH_METADATA.name,
+    {
+        **REFRESH_METADATA.types,
+        "last_event_id": "bigint",
+        "last_refresh_date": "date",
+        "is_new": "boolean",
+        "last_refreshed_at": "timestamp",
+        "flag_date": "date",
+    },
+    required=True,
+)
+
 REFRESH_EVENTS = Table(
     "refresh_events",
     {
@@ -52,6 +67,23 @@ TABLE_EXECUTIONS = Table(
     },
 )
 
+# One row: the day after the last one that was closed.
+OPEN_DAY = Table("open_day", {"day": "date"})
+
+# What the SQL texts of rules gave in the runs of one day, and for which files of their tables.
+RULE_METRICS = Table(
+    "rule_metrics",
+    {
+        "sql": "string",
+        "run_date": "date",
+        "start": "timestamp",
+        "end": "timestamp",
+        "outcome": "string",
+        "value": "double",
+        **_strings("message", "input_version"),
+    },
+)
+
 RULE_RESULTS = History(
     "rule_results",
     {

@@ -2,7 +2,11 @@
 
 A run changes several tables, and no reader may see a row expired without its replacement. Parquet
 has neither updates nor transactions, so a job writes new folders and then publishes one numbered
-manifest that lists the folders of each table. Until then readers see the earlier version.
+manifest, which does nothing but list the folders of each table. Until then readers see the earlier
+version.
+
+A history is listed as two tables: the folders from which its expired rows are read, and those from
+which the others are. A row's own flag decides which of the two it belongs to.
 
 A table that no job has changed is read from the input folder, which is never written to. Nothing
 is overwritten or deleted.
@@ -10,53 +14,25 @@ is overwritten or deleted.
 
 import json
 from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager, suppress
 from functools import reduce
-from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amberline.sources.files import Files
 from amberline.sources.scratch import scratch_path
 from amberline.sources.tables import History, Table
 
+Manifest = dict[str, list[str]]
 
-class ConcurrentChange(RuntimeError):
-    """Another job changed the same table first. Nothing of this job is visible; run it again."""
-
-
-class Part(NamedTuple):
-    """A folder of a table's rows, of which those count that meet all the SQL `conditions`."""
-
-    path: str
-    conditions: tuple[str, ...] = ()
-    partitioned: bool = False
-    all_latest: bool = False
-    merges: int = 0
-
-
-class Manifest(NamedTuple):
-    """The folders of every changed table, and the last batch that each stream has stored."""
+_PARTITION = "part"
 
-    tables: dict[str, list[Part]]
-    stream_positions: dict[str, int]
 
-    @classmethod
-    def parse(cls, text: str) -> "Manifest":
-        def part(fields: dict) -> Part:
-            return Part(**fields)._replace(conditions=tuple(fields["conditions"]))
-
-        stored = json.loads(text)
-        tables = {name: list(map(part, parts)) for name, parts in stored["tables"].items()}
-        return cls(tables, stored["stream_positions"])
-
-    def text(self) -> str:
-        tables = {name: [part._asdict() for part in parts] for name, parts in self.tables.items()}
-        return json.dumps(self._replace(tables=tables)._asdict(), indent=1)
+class ConcurrentChange(RuntimeError):
+    """Another job changed the same table first. Nothing of this job is visible; run it again."""
 
 
 class Store:
@@ -99,8 +75,8 @@ class Store:
         """All tables at the newest version; later changes don't show in it."""
         if version := self.version():
             text = self.files.read_text(self.manifest_path(version))
-            return Snapshot(self, version, Manifest.parse(text))
-        return Snapshot(self, 0, Manifest({}, {}))
+            return Snapshot(self, version, json.loads(text))
+        return Snapshot(self, 0, {})
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
@@ -116,7 +92,7 @@ class Store:
         path = self.manifest_path(base.version + 1, name)
         if not self.files.exists(path):
             return None
-        return Draft(base, Manifest.parse(self.files.read_text(path)))
+        return Draft(base, json.loads(self.files.read_text(path)))
 
     @contextmanager
     def change(self) -> Iterator["Draft"]:
@@ -139,34 +115,43 @@ class Snapshot:
         self.version = version
         self.manifest = manifest
 
-    def parts(self, table: Table) -> list[Part]:
-        if table.name in self.manifest.tables:
-            return self.manifest.tables[table.name]
+    def folders(self, table: Table, wanted: Callable[[str], bool] = bool) -> list[str]:
+        """The folders of `table`, but for those of the partitions that are not `wanted`."""
+        listed = (folder for name in _lists(table) for folder in self._listed(table, name))
+        return [f for f in dict.fromkeys(listed) if not partition_of(f) or wanted(partition_of(f))]
+
+    def read(self, table: Table, folders: Collection[str] | None = None) -> DataFrame:
+        """The rows of `table`, or only those that lie in `folders`."""
+        lists = [self._listed(table, name) for name in _lists(table)]
+        if folders is not None:
+            lists = [sorted(set(listed).intersection(folders)) for listed in lists]
+        if lists[0] == lists[-1]:
+            return self._scan(table, lists[0])
+        unexpired, expired = (self._scan(table, listed) for listed in lists)
+        return unexpired.where(f"NOT ({table.is_expired})").union(expired.where(table.is_expired))
+
+    def unexpired(self, history: History) -> DataFrame:
+        """The rows not flagged 'N', found without listing the folders that hold only such rows."""
+        rows = self._scan(history, self._listed(history, history.name))
+        return rows.where(f"NOT ({history.is_expired})")
+
+    def _listed(self, table: Table, name: str) -> list[str]:
+        if name in self.manifest:
+            return self.manifest[name]
         given = self.store.files.absolute(table.path(self.store.input_dir))
         if table.required or self.store.files.exists(given):
-            return [Part(given, partitioned=True)]
+            return [given]
         # Otherwise a mistyped folder would look like an empty history, and pass every audit.
         if not self.store.files.exists(self.store.input_dir):
             raise FileNotFoundError(f"There is no input folder {self.store.input_dir}")
         return []
 
-    def read(self, table: Table) -> DataFrame:
-        return self._scan(table, self.parts(table))
-
-    def unexpired(self, history: History) -> DataFrame:
-        """The rows not flagged 'N', found without listing the folders that hold only such rows."""
-        parts = [part for part in self.parts(history) if history.is_expired not in part.conditions]
-        return self._scan(history, parts).where(f"NOT ({history.is_expired})")
-
-    def _scan(self, table: Table, parts: Sequence[Part]) -> DataFrame:
-        # Folders with equal conditions share a scan, but Spark reads one partition tree at a time.
-        groups = defaultdict(list)
-        for part in parts:
-            groups[part.conditions, part.partitioned and part.path].append(part.path)
-        scans = []
-        for (conditions, _), paths in groups.items():
-            rows = self.spark.read.schema(table.ddl).parquet(*paths).selectExpr(*table.columns)
-            scans.append(rows.where(f"({') AND ('.join(conditions)})") if conditions else rows)
+    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        # A given table may be a tree of partitions, which Spark can read only on its own.
+        given = [folder for folder in folders if folder.endswith(table.path(""))]
+        groups = [*([each] for each in given), [each for each in folders if each not in given]]
+        reader = self.spark.read.schema(table.ddl)
+        scans = [reader.parquet(*paths).selectExpr(*table.columns) for paths in groups if paths]
         return reduce(lambda a, b: a.union(b), scans) if scans else table.empty(self.spark)
 
 
@@ -174,39 +159,35 @@ class Draft(Snapshot):
     """A change of `base` while it is being written. Its reads include its own writes.
 
     Different tables may be changed from different threads. The methods that add rows return a scan
-    of them as they were stored. Of the drafts that change a table, later ones have higher versions.
+    of them as they were stored. With a `partition`, each of its values gets a folder of its own.
     """
 
     def __init__(self, base: Snapshot, manifest: Manifest) -> None:
-        super().__init__(base.store, base.version + 1, Manifest(*map(dict, manifest)))
+        super().__init__(base.store, base.version + 1, dict(manifest))
         self._base = base.manifest
-        self._state_dir = self.store.files.absolute(self.store.state_dir)
-
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        part = Part(self._write(table, table.conform(rows)))
-        self.manifest.tables[table.name] = [*self.parts(table), part]
-        return self._scan(table, [part])
-
-    def replace(self, table: Table, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        path = self._write(table, table.conform(rows), partition_by)
-        self.manifest.tables[table.name] = [Part(path, partitioned=bool(partition_by))]
-        return self.read(table)
-
-    def retain(self, table: Table, condition: str) -> None:
-        """Keep only the rows that meet a SQL condition. No data is rewritten."""
-        self.manifest.tables[table.name] = [
-            part._replace(conditions=tuple(sorted({*part.conditions, condition})))
-            for part in self.parts(table)
-        ]
-
-    def merge_newest(
-        self, table: Table, count: int, fold: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Replace the newest `count` folders by one that holds the `fold` of their rows."""
-        parts = self.parts(table)
-        path = self._write(table, table.conform(fold(self._scan(table, parts[-count:]))))
-        merged = Part(path, merges=parts[-1].merges + 1)
-        self.manifest.tables[table.name] = [*parts[:-count], merged]
+        self._state_dir = self.store.state_dir
+
+    def append(
+        self,
+        table: Table,
+        rows: DataFrame,
+        partition: Column | None = None,
+        location: str | None = None,
+    ) -> DataFrame:
+        """Add `rows`, and keep them in `location` if they don't belong in the state folder."""
+        written = self._write(table, _arranged(table, rows, partition), location)
+        return self._swap(table, [], written)
+
+    def replace(
+        self,
+        table: Table,
+        rows: DataFrame,
+        partition: Column | None = None,
+        folders: Collection[str] | None = None,
+    ) -> DataFrame:
+        """Put `rows` in the place of the whole table, or of the rows in `folders`."""
+        written = self._write(table, _arranged(table, rows, partition))
+        return self._swap(table, self.folders(table) if folders is None else folders, written)
 
     def supersede(
         self, history: History, earlier: DataFrame, new: DataFrame | None = None
@@ -216,49 +197,69 @@ class Draft(Snapshot):
         Rows that were expired before stay where they are, so the cost follows the size of the
         latest snapshot and not the length of the history.
         """
-        kind = F.when(F.expr(history.is_expired), "expired").otherwise("carried")
-        rows = history.conform(earlier).withColumn("kind", kind)
+
+        def routed(rows: DataFrame, age: str) -> DataFrame:
+            kind = F.when(F.expr(history.is_expired), f"{age}-expired").otherwise(f"{age}-latest")
+            return history.conform(rows).withColumn("kind", kind)
+
+        rows = routed(earlier, "earlier")
         if new is not None:
-            rows = rows.union(history.conform(new).withColumn("kind", F.lit("new")))
-        path = self._write(history, rows, ["kind"])
-        added = Part(f"{path}/kind=new", all_latest=True)
-        possible = [
-            Part(f"{path}/kind=expired", (history.is_expired,)),
-            Part(f"{path}/kind=carried", all_latest=True),
-            added,
-        ]
-        written = [part for part in possible if self.store.files.exists(part.path)]
-        self.retain(history, history.is_expired)
-        settled = [part for part in self.parts(history) if not part.all_latest]
-        self.manifest.tables[history.name] = settled + written
-        return self._scan(history, [added] if added in written else [])
+            rows = rows.union(routed(new, "new"))
+        written = self._write(history, rows)
+        latest_list, expired_list = _lists(history)
+        expired = [folder for folder in written if folder.endswith("-expired")]
+        self.manifest[expired_list] = self._listed(history, expired_list) + expired
+        self.manifest[latest_list] = [folder for folder in written if folder not in expired]
+        return self._scan(history, [folder for folder in written if "/kind=new-" in folder])
 
     def save(self, name: str) -> None:
         """Keep the work so far for `Store.resume`, still hidden from readers."""
         path = self.store.manifest_path(self.version, name)
-        self.store.files.create_text(path, self.manifest.text())
+        self.store.files.create_text(path, json.dumps(self.manifest, indent=1))
 
     def publish(self) -> None:
         """Show all changes at once, on top of what other jobs have done to other tables."""
-        base = self._base
-        tables = _changes(base.tables, self.manifest.tables)
-        positions = _changes(base.stream_positions, self.manifest.stream_positions)
+        changed = _changes(self._base, self.manifest)
         while True:
             newest = self.store.snapshot()
-            theirs = newest.manifest
-            if contested := sorted(tables.keys() & _changes(base.tables, theirs.tables)):
+            if contested := sorted(changed.keys() & _changes(self._base, newest.manifest)):
                 raise ConcurrentChange(f"Another job has changed {', '.join(contested)}")
-            merged = Manifest(theirs.tables | tables, theirs.stream_positions | positions)
             path = self.store.manifest_path(newest.version + 1)
             with suppress(FileExistsError):
-                self.store.files.create_text(path, merged.text())
+                self.store.files.create_text(path, json.dumps(newest.manifest | changed, indent=1))
                 return
 
-    def _write(self, table: Table, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        path = f"{self._state_dir}/{table.name}/{self.version:010d}-{uuid4().hex}"
-        self.store.write(table, rows, path, partition_by)
-        return path
+    def _write(self, table: Table, rows: DataFrame, location: str | None = None) -> list[str]:
+        """The folders into which `rows` went, split by any column that `table` does not have."""
+        root = self.store.files.absolute(location or self._state_dir)
+        path = f"{root}/{table.name}/{self.version:010d}-{uuid4().hex}"
+        split_by = rows.columns[len(table.columns) :]
+        self.store.write(table, rows, path, split_by)
+        return self.store.files.subfolders(path) if split_by else [path]
+
+    def _swap(self, table: Table, old: Collection[str], new: list[str]) -> DataFrame:
+        old = set(old)
+        for name in _lists(table):
+            self.manifest[name] = [f for f in self._listed(table, name) if f not in old] + new
+        return self._scan(table, new)
+
+
+def partition_of(folder: str) -> str | None:
+    """The value that all rows of a folder were partitioned by, as text, if they were."""
+    name, _, value = folder.rpartition("/")[2].partition("=")
+    return value if name == _PARTITION else None
+
+
+def _arranged(table: Table, rows: DataFrame, partition: Column | None) -> DataFrame:
+    if partition is None:
+        return table.conform(rows)
+    # Rebalancing gives a small partition one file, and splits a large one over many tasks.
+    return table.conform(rows).withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
+
+
+def _lists(table: Table) -> list[str]:
+    return [table.name, f"{table.name}/expired"] if isinstance(table, History) else [table.name]
 
 
-def _changes(before: dict, after: dict) -> dict:
-    return {name: value for name, value in after.items() if before.get(name) != value}
+def _changes(before: Manifest, after: Manifest) -> Manifest:
+    return {name: folders for name, folders in after.items() if before.get(name) != folders}

@@ -1,6 +1,6 @@
 """Checks of postings while they are being loaded."""
 
-from functools import partial
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,38 +9,39 @@ from pyspark.sql.streaming import StreamingQuery
 from amberline.functions.grades import Thresholds
 from amberline.functions.numbers import percent
 from amberline.functions.times import MICROS_PER_DAY, utc_date
-from amberline.operators.relational import join_nulls_equal, stack
+from amberline.operators.relational import join_nulls_equal, lookup
+from amberline.session import concurrently
+from amberline.sources.scratch import materialize
 from amberline.sources.store import Draft, Store
 from amberline.sources.tables import Table
-from amberline.streaming.sinks import KeyedTable, accumulate, apply_batches, since
+from amberline.streaming.sinks import Partitioned, apply_batches
 
 _MANDATORY = ("account_id", "business_date", "amount", "currency")
 
-POSTING_GRADES = KeyedTable(
-    Table(
-        "posting_grades",
-        {
-            "posted_date": "date",
-            "channel": "string",
-            "row_count": "bigint",
-            "incomplete_rows": "bigint",
-            "rule_result": "double",
-            "result_rag": "string",
-        },
-    ),
-    keys=["posted_date", "channel"],
+POSTING_GRADES = Table(
+    "posting_grades",
+    {
+        "posted_date": "date",
+        "channel": "string",
+        "row_count": "bigint",
+        "incomplete_rows": "bigint",
+        "rule_result": "double",
+        "result_rag": "string",
+    },
 )
 
-UNMATCHED_POSTINGS = KeyedTable(
-    Table("unmatched_postings", {"posting_id": "bigint", "posted_at": "timestamp"}),
-    keys=["posting_id", "posted_at"],
+UNMATCHED_POSTINGS = Partitioned(
+    "unmatched_postings",
+    {"posting_id": "bigint", "posted_at": "timestamp", "posted_date": "date"},
+    by="posted_date",
 )
 
 # The posting times, in microseconds, for which an id's entries of one day came in time. Entries of
 # a day lie less than 24 hours apart, so the 24 hours before each add up to one span without gaps.
-_BOOKED_SPANS = Table(
+BOOKED_SPANS = Partitioned(
     "booked_spans",
     {"posting_id": "bigint", "booked_date": "date", "span_start": "bigint", "span_end": "bigint"},
+    by="booked_date",
 )
 
 
@@ -54,7 +55,11 @@ def start_posting_grades(
         .agg(F.count("*").alias("row_count"), F.count_if(is_incomplete).alias("incomplete_rows"))
         .withColumns(thresholds.verdict(percent("incomplete_rows", "row_count")))
     )
-    return apply_batches(grades, store, "posting-grades", POSTING_GRADES.upsert, every)
+
+    def show(draft: Draft, board: DataFrame) -> None:
+        draft.replace(POSTING_GRADES, board)
+
+    return apply_batches(grades, store, "posting-grades", show, every, mode="complete")
 
 
 def start_ledger_match(
@@ -63,38 +68,33 @@ def start_ledger_match(
     """Keep `UNMATCHED_POSTINGS`: those without a ledger entry booked within the next 24 hours.
 
     An outer join of two streams would need a watermark, and so drop late rows. Instead a posting
-    is listed as soon as it arrives unmatched, and taken off the list whenever its entry does.
+    is listed as soon as it arrives unmatched, and taken off the list whenever its entry does. A
+    batch reads only the days that its rows can match, however late some of them are.
     """
-    arrivals = stack(
-        postings.select("posting_id", "posted_at"),
-        entries.where("posting_id IS NOT NULL").select("posting_id", "booked_at"),
-    )
+    posted = postings.selectExpr("posting_id", "posted_at AS at", "false AS is_entry")
+    booked = entries.where("posting_id IS NOT NULL").selectExpr("posting_id", "booked_at", "true")
+    arrivals = posted.union(booked).withColumn("day", utc_date("at"))
     return apply_batches(arrivals, store, "ledger-match", _match, every)
 
 
 def _match(draft: Draft, arrivals: DataFrame) -> None:
-    booked = F.unix_micros("booked_at")
-    bookings = arrivals.where("booked_at IS NOT NULL").select(
-        "posting_id",
-        utc_date("booked_at").alias("booked_date"),
-        (booked - MICROS_PER_DAY).alias("span_start"),
-        booked.alias("span_end"),
-    )
-    posted = arrivals.where("posted_at IS NOT NULL").select(UNMATCHED_POSTINGS.keys)
-    old_spans = since(draft.read(_BOOKED_SPANS), "span_end", posted, F.unix_micros("posted_at"))
-    new_spans = accumulate(draft, _BOOKED_SPANS, _merge_spans(bookings), _merge_spans)
-    in_span = F.unix_micros("posted_at").between(F.col("span_start"), F.col("span_end"))
-    join_spans = partial(join_nulls_equal, keys=["posting_id"], also=in_span)
-    opened = join_spans(posted, stack(old_spans, new_spans), how="left_anti", salted=True)
-    closed = join_spans(UNMATCHED_POSTINGS.read(draft), new_spans, how="left_semi")
-    changes = stack(
-        opened.distinct().withColumn("is_removed", F.lit(False)),
-        closed.withColumn("is_removed", F.lit(True)),
+    at, one_day = F.unix_micros("at"), timedelta(1)
+    new_spans = (
+        arrivals.where("is_entry")
+        .groupBy("posting_id", F.col("day").alias("booked_date"))
+        .agg((F.min(at) - MICROS_PER_DAY).alias("span_start"), F.max(at).alias("span_end"))
     )
-    UNMATCHED_POSTINGS.upsert(draft, changes)
-
-
-def _merge_spans(spans: DataFrame) -> DataFrame:
-    return spans.groupBy("posting_id", "booked_date").agg(
-        F.min("span_start").alias("span_start"), F.max("span_end").alias("span_end")
+    dated = arrivals.select("day", "is_entry").distinct().collect()
+    days = {day for day, _ in dated} | {day - one_day for day, is_entry in dated if is_entry}
+    new_postings = arrivals.where("NOT is_entry").select("posting_id", "at", "day")
+    waiting = UNMATCHED_POSTINGS.rows_in(draft, days).union(new_postings).distinct()
+    waiting, _ = concurrently(
+        draft.spark,
+        [lambda: materialize(waiting, "waiting"), lambda: BOOKED_SPANS.append(draft, new_spans)],
     )
+    spans = BOOKED_SPANS.rows_in(draft, days | {day + one_day for day in days})
+    # For a small batch Spark broadcasts the waiting ids, so the days' spans are not shuffled.
+    spans = lookup(spans, waiting.select("posting_id"), ["posting_id"], "left_semi")
+    in_span = F.unix_micros("posted_at").between(F.col("span_start"), F.col("span_end"))
+    late = join_nulls_equal(waiting, spans, ["posting_id"], "left_anti", also=in_span, salted=True)
+    UNMATCHED_POSTINGS.overwrite(draft, days, late)

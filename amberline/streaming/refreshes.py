@@ -1,58 +1,50 @@
 """Jobs on the stream of refresh notices."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from amberline.functions.text import strip, yes_no
-from amberline.functions.times import MICROS_PER_HOUR, is_on_utc_date, micros_between, utc_date
+from amberline.functions import times
+from amberline.functions.times import MICROS_PER_HOUR, micros_between, utc_date
 from amberline.operators import worklist
-from amberline.operators.relational import lookup, stack
-from amberline.plans import quality_run
+from amberline.operators.worklist import NOTICE_NAMES
+from amberline.plans import days, quality_run
 from amberline.sources.schemas import (
+    MERGED_REFRESH_METADATA,
     REFRESH_EVENTS,
-    REFRESH_METADATA,
     RUN_SCOPE,
     TABLE_EXECUTIONS,
     TABLE_NAME,
 )
 from amberline.sources.store import Draft, Snapshot, Store
-from amberline.sources.tables import Table
-from amberline.streaming.sinks import KeyedTable, apply_batches, for_each_batch, keep_unseen, since
-
-_NAMES = ["dataset_id", "table_name"]
-
-DAILY_REFRESHES = KeyedTable(
-    Table(
-        "daily_refreshes",
-        {
-            "dataset_id": "string",
-            "table_name": "string",
-            "refresh_date": "date",
-            "refreshes": "bigint",
-            "first_event_id": "bigint",
-            "late_notices": "bigint",
-        },
-    ),
-    keys=[*_NAMES, "refresh_date"],
-)
+from amberline.streaming.sinks import Partitioned, apply_batches, for_each_batch
 
-_SEEN_NOTICES = Table("seen_notices", {**REFRESH_EVENTS.types, "refresh_date": "date"})
+_CLOCK_POLL_SECONDS = 1
 
-# The refresh metadata, with the columns that merging notices into it adds. `flag_date` is the day
-# that the flag speaks of.
-MERGED_REFRESH_METADATA = Table(
-    REFRESH_METADATA.name,
+DAILY_REFRESHES = Partitioned(
+    "daily_refreshes",
     {
-        **REFRESH_METADATA.types,
-        "last_event_id": "bigint",
-        "last_refresh_date": "date",
-        "is_new": "boolean",
-        "last_refreshed_at": "timestamp",
-        "flag_date": "date",
+        "dataset_id": "string",
+        "table_name": "string",
+        "refresh_date": "date",
+        "refreshes": "bigint",
+        "first_event_id": "bigint",
+        "late_notices": "bigint",
     },
+    by="refresh_date",
+)
+
+_SEEN_NOTICES = Partitioned(
+    "seen_notices", {**REFRESH_EVENTS.types, "refresh_date": "date"}, by="refresh_date"
+)
+
+# Notices that were read before the runs had got to their day.
+_EARLY_NOTICES = Partitioned(
+    "early_notices",
+    {**dict.fromkeys(TABLE_NAME, "string"), "refresh_date": "date"},
+    by="refresh_date",
 )
 
 
@@ -62,22 +54,56 @@ def start_triggered_runs(
     open_monitored: quality_run.OpenMonitored,
     run_date: date,
     every: str | None = None,
+    file_versions: quality_run.FileVersions = dict,
 ) -> StreamingQuery:
     """Check each enrolled table once, as soon as a notice says that it was refreshed on `run_date`.
 
-    The stream keeps no state of its own. A run marks its tables as processed in the same step that
-    publishes it, so further notices, and batches delivered again, find nothing left to do.
+    A run marks its tables as processed in the same step that publishes it, so further notices, and
+    batches delivered again, find nothing left to do. All days share one checkpoint, so each file of
+    notices is read once. With `file_versions`, batches reuse the metrics of unchanged tables.
     """
-    is_due = is_on_utc_date(F.col("refreshed_at"), run_date)
-    notices = worklist.with_catalog_names(events.where(is_due))
 
-    def check(batch: DataFrame, number: int) -> None:
+    def check(batch: DataFrame, trigger: str) -> None:
         def due(state: Snapshot) -> DataFrame:
-            return worklist.unprocessed(batch, state.read(TABLE_EXECUTIONS))
+            todays = batch.where(F.col("refresh_date") == run_date)
+            return worklist.unprocessed(todays, state.read(TABLE_EXECUTIONS))
+
+        quality_run.check_tables(store, open_monitored, run_date, due, trigger, file_versions)
 
-        quality_run.check_tables(store, open_monitored, run_date, due, f"notices-{number}")
+    def handle(batch: DataFrame, number: int) -> None:
+        check(batch, f"notices-{number}")
+        early = batch.where(F.col("refresh_date") > run_date)
+        if later_days := _EARLY_NOTICES.partitions_of(early):
+            with store.change() as draft:
+                _EARLY_NOTICES.merge(draft, later_days, early)
 
-    return for_each_batch(notices.select(TABLE_NAME), store, f"runs-{run_date}", check, every)
+    if (state := store.snapshot()).folders(_EARLY_NOTICES):
+        check(_EARLY_NOTICES.rows_in(state, [run_date]), "early-notices")
+    dated = worklist.with_catalog_names(events).withColumn("refresh_date", utc_date("refreshed_at"))
+    return for_each_batch(dated.select(_EARLY_NOTICES.columns), store, "runs", handle, every)
+
+
+def keep_watching(
+    events: DataFrame,
+    store: Store,
+    open_monitored: quality_run.OpenMonitored,
+    first_day: date,
+    every: str,
+    file_versions: quality_run.FileVersions = dict,
+) -> None:
+    """Keep `start_triggered_runs` going until it is stopped, and close each day when it is over."""
+    day = first_day
+    while True:
+        query = start_triggered_runs(events, store, open_monitored, day, every, file_versions)
+        try:
+            while times.utc_today() <= day:
+                if query.awaitTermination(_CLOCK_POLL_SECONDS):
+                    return
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        days.start_new_day(store, day)
+        day += timedelta(1)
 
 
 def checked_tables(state: Snapshot, run_date: date) -> DataFrame:
@@ -90,66 +116,38 @@ def start_daily_refreshes(
     events: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Keep `DAILY_REFRESHES`: each table's refreshes per day, and the notices over an hour late."""
-    dated = events.dropna(subset=_NAMES).withColumn("refresh_date", utc_date("refreshed_at"))
+    dated = events.dropna(subset=NOTICE_NAMES).withColumn("refresh_date", utc_date("refreshed_at"))
     return apply_batches(dated, store, "daily-refreshes", _recount_days, every)
 
 
 def _recount_days(draft: Draft, batch: DataFrame) -> None:
-    keys, day = DAILY_REFRESHES.keys, "refresh_date"
-    earlier = draft.read(_SEEN_NOTICES)
-    new = keep_unseen(draft, _SEEN_NOTICES, batch, day)
-    touched = lookup(since(earlier, day, new, day), new.select(keys).distinct(), keys, "left_semi")
+    touched = _SEEN_NOTICES.partitions_of(batch)
     is_late = micros_between("refreshed_at", "received_at") > MICROS_PER_HOUR
-    days = (
-        stack(new, touched)
-        .groupBy(keys)
+    counts = (
+        _SEEN_NOTICES.merge(draft, touched, batch)
+        .groupBy(*NOTICE_NAMES, "refresh_date")
         .agg(
             F.count("*").alias("refreshes"),
             F.min_by("event_id", F.struct("refreshed_at", "event_id")).alias("first_event_id"),
             F.count_if(is_late).alias("late_notices"),
         )
     )
-    DAILY_REFRESHES.upsert(draft, days)
-
-
-def merge_notices(metadata: DataFrame, events: DataFrame, today: date) -> DataFrame:
-    """`metadata` with `events` merged in, one row per trimmed table name.
-
-    Every column is a maximum or a minimum, so neither the order of events nor repeats matter.
-    """
-    flag_is_current = F.coalesce("flag_date", F.lit(today)) == today
-    known = metadata.select(
-        *_NAMES,
-        (flag_is_current & (F.col("refreshed_today_flag") == "Y")).alias("is_flagged"),
-        F.col("last_refreshed_at").alias("refreshed_at"),
-        F.col("last_event_id").alias("event_id"),
-        F.coalesce("is_new", F.lit(False)).alias("is_new"),
-    )
-    noticed = events.select(*_NAMES, "refreshed_at", "event_id", F.lit(True).alias("is_new"))
-    is_fresh = F.col("is_flagged") | (utc_date("refreshed_at") == today)
-    last = F.max(F.struct("refreshed_at", "event_id"))
-    return (
-        stack(known, noticed)
-        .dropna(subset=_NAMES)
-        .groupBy([strip(name).alias(name) for name in _NAMES])
-        .agg(
-            yes_no(F.bool_or(is_fresh)).alias("refreshed_today_flag"),
-            last["event_id"].alias("last_event_id"),
-            utc_date(last["refreshed_at"]).alias("last_refresh_date"),
-            F.bool_and("is_new").alias("is_new"),
-            last["refreshed_at"].alias("last_refreshed_at"),
-            F.lit(today).alias("flag_date"),
-        )
-    )
+    DAILY_REFRESHES.overwrite(draft, touched, counts)
 
 
 def start_metadata_merge(
     events: DataFrame, store: Store, today: date, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the stored refresh metadata, which scheduled runs go by, current with the notices."""
+    """Keep the stored refresh metadata, which scheduled runs go by, current with the notices.
+
+    Flags of an earlier day are cleared at the start, without waiting for a notice.
+    """
 
     def merge(draft: Draft, batch: DataFrame) -> None:
-        merged = merge_notices(draft.read(MERGED_REFRESH_METADATA), batch, today)
+        merged = worklist.merge_notices(draft.read(MERGED_REFRESH_METADATA), batch, today)
         draft.replace(MERGED_REFRESH_METADATA, merged)
 
+    if not store.read(MERGED_REFRESH_METADATA).where(F.col("flag_date") < today).isEmpty():
+        with store.change() as draft:
+            merge(draft, REFRESH_EVENTS.empty(store.spark))
     return apply_batches(events, store, "refresh-metadata", merge, every)

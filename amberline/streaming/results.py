@@ -9,47 +9,48 @@ from pyspark.sql.streaming import StreamingQuery
 from amberline.functions.grades import RED, count_grades, health
 from amberline.operators import catalog
 from amberline.operators.history import RESULT_ORDER
-from amberline.operators.relational import join_nulls_equal, lookup, stack, tally
+from amberline.operators.relational import lookup, stack, tally
 from amberline.sources.schemas import RULE_RESULTS
 from amberline.sources.store import Draft, Store
-from amberline.sources.tables import Table
-from amberline.streaming.sinks import KeyedTable, accumulate, apply_batches, keep_unseen, since
+from amberline.streaming.sinks import Partitioned, apply_batches
 
+_BOARD_KEY = ["data_schema", "snapshot_date"]
 _BOARD_COUNTS = ["results", "amber_results", "red_results"]
-
-SCHEMA_HEALTH = KeyedTable(
-    Table(
-        "schema_health",
-        {
-            "data_schema": "string",
-            "snapshot_date": "date",
-            **dict.fromkeys(_BOARD_COUNTS, "bigint"),
-            "health": "string",
-        },
-    ),
-    keys=["data_schema", "snapshot_date"],
+_RULE_BUCKET = "pmod(xxhash64(rule_id), 32)"
+
+SCHEMA_HEALTH = Partitioned(
+    "schema_health",
+    {
+        "data_schema": "string",
+        "snapshot_date": "date",
+        **dict.fromkeys(_BOARD_COUNTS, "bigint"),
+        "health": "string",
+    },
+    by="snapshot_date",
 )
 
-RED_ALERTS = KeyedTable(
-    Table(
-        "red_alerts",
-        {
-            "rule_id": "string",
-            "red_since": "date",
-            "last_date": "date",
-            "red_results": "bigint",
-            "last_result": "double",
-        },
-    ),
-    keys=["rule_id"],
+RED_ALERTS = Partitioned(
+    "red_alerts",
+    {
+        "rule_id": "string",
+        "red_since": "date",
+        "last_date": "date",
+        "red_results": "bigint",
+        "last_result": "double",
+    },
+    by=_RULE_BUCKET,
 )
 
-_SEEN_RESULTS = Table(
-    "seen_results", {c: RULE_RESULTS.types[c] for c in ("rule_id", *RESULT_ORDER, "result_rag")}
+_SEEN_RESULTS = Partitioned(
+    "seen_results",
+    {column: RULE_RESULTS.types[column] for column in ("rule_id", *RESULT_ORDER, "result_rag")},
+    by="snapshot_date",
 )
 
 # The results that can still matter to an alert; see `_tails`.
-_RESULT_TAILS = Table("result_tails", {**_SEEN_RESULTS.types, "rule_result": "double"})
+_RESULT_TAILS = Partitioned(
+    "result_tails", {**_SEEN_RESULTS.types, "rule_result": "double"}, by=_RULE_BUCKET
+)
 
 
 def start_schema_health(
@@ -57,28 +58,28 @@ def start_schema_health(
 ) -> StreamingQuery:
     """Keep `SCHEMA_HEALTH`: per schema and day, the grades of the distinct results so far.
 
-    A result counts for the schemas that the catalog gives its rule when it arrives, or else under
-    a null schema.
+    A batch recounts the days that it has results for. They count for the schemas that the catalog
+    then gives their rules, or else under a null schema.
     """
 
-    def add(draft: Draft, batch: DataFrame) -> None:
-        keys, day = SCHEMA_HEALTH.keys, "snapshot_date"
-        new = keep_unseen(draft, _SEEN_RESULTS, batch, day)
+    def recount(draft: Draft, batch: DataFrame) -> None:
+        days = _SEEN_RESULTS.partitions_of(batch)
+        seen = _SEEN_RESULTS.merge(draft, days, batch)
         # Counting per rule first keeps a busy rule from skewing the join with the catalog.
-        by_rule = new.groupBy("rule_id", day).agg(
+        by_rule = seen.groupBy("rule_id", "snapshot_date").agg(
             F.count("*").alias("results"), *count_grades("result_rag", "{}_results")
         )
         # Giving unknown ids a null schema allows an inner join, which, unlike an outer one, can
         # also be split for an id that floods the catalog.
         rules = read_rules()
-        unknown = catalog.links(new).join(catalog.links(rules), "rule_id", "left_anti")
+        unknown = catalog.links(seen).join(catalog.links(rules), "rule_id", "left_anti")
         schemas = stack(catalog.links(rules, "data_schema"), unknown)
-        added = tally(keys, by_rule.join(schemas, "rule_id").select(*keys, *_BOARD_COUNTS))
-        board = since(SCHEMA_HEALTH.read(draft), day, new, day).drop("health")
-        updated = tally(keys, added, join_nulls_equal(board, added, keys, "left_semi"))
-        SCHEMA_HEALTH.upsert(draft, updated.withColumn("health", health("{}_results")))
+        matches = by_rule.join(schemas, "rule_id").select(*_BOARD_KEY, *_BOARD_COUNTS)
+        board = tally(_BOARD_KEY, matches).withColumn("health", health("{}_results"))
+        SCHEMA_HEALTH.overwrite(draft, days, board)
 
-    return apply_batches(results.select(_SEEN_RESULTS.columns), store, "schema-health", add, every)
+    columns = results.select(_SEEN_RESULTS.columns)
+    return apply_batches(columns, store, "schema-health", recount, every)
 
 
 def start_red_alerts(results: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -91,11 +92,9 @@ def start_red_alerts(results: DataFrame, store: Store, every: str | None = None)
 
 
 def _update_alerts(draft: Draft, batch: DataFrame) -> None:
-    is_first_batch = not draft.parts(_RESULT_TAILS)
-    tails = accumulate(draft, _RESULT_TAILS, _tails(batch), _tails)
-    if not is_first_batch:
-        touched = catalog.links(tails)
-        tails = _tails(lookup(draft.read(_RESULT_TAILS), touched, ["rule_id"], "left_semi"))
+    buckets = _RESULT_TAILS.partitions_of(batch)
+    known = _RESULT_TAILS.rows_in(draft, buckets).union(batch)
+    tails = _RESULT_TAILS.overwrite(draft, buckets, _tails(known))
     is_red = F.col("result_rag") == RED
     alerts = tails.groupBy("rule_id").agg(
         F.min(F.when(is_red, F.col("snapshot_date"))).alias("red_since"),
@@ -103,7 +102,7 @@ def _update_alerts(draft: Draft, batch: DataFrame) -> None:
         F.count_if(is_red).alias("red_results"),
         F.max_by("rule_result", F.struct(*RESULT_ORDER)).alias("last_result"),
     )
-    RED_ALERTS.upsert(draft, alerts.withColumn("is_removed", F.col("red_results") == 0))
+    RED_ALERTS.overwrite(draft, buckets, alerts.where("red_results > 0"))
 
 
 def _tails(results: DataFrame) -> DataFrame:

@@ -1,17 +1,15 @@
-"""Writing micro-batches into the store exactly once, at a cost that follows the batch."""
+"""Applying micro-batches to stored tables, at a cost that follows the batch."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from amberline.sources.store import Draft, Snapshot, Store
 from amberline.sources.tables import Table
 
-FOLDERS_PER_MERGE = 16
-
 
 def for_each_batch(
     stream: DataFrame,
@@ -19,15 +17,16 @@ def for_each_batch(
     name: str,
     handle: Callable[[DataFrame, int], None],
     every: str | None = None,
+    mode: str = "append",
 ) -> StreamingQuery:
-    """Pass the new and changed rows of each batch to `handle`, with the checkpoint in the store.
+    """Pass the rows of each batch to `handle`, with the checkpoint in the store.
 
     With `every`, such as "1 minute", the query keeps running. Otherwise it stops once it has
     handled all that has arrived so far.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.outputMode("update")
+        stream.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{store.state_dir}/_streams/{name}")
         .trigger(**trigger)
         .foreachBatch(handle)
@@ -39,94 +38,46 @@ def apply_batches(
     stream: DataFrame,
     store: Store,
     name: str,
-    apply: Callable[[Draft, DataFrame], None],
+    apply: Callable[[Draft, DataFrame], object],
     every: str | None = None,
+    mode: str = "append",
 ) -> StreamingQuery:
-    """`for_each_batch`, with each batch applied to the store exactly once.
+    """`for_each_batch`, with all changes of a batch published together.
 
-    The batch's number is published together with its changes, so a batch that Spark delivers again
-    after a stop is recognised and skipped.
+    After a stop Spark delivers the last batch again, so applying it twice must change nothing.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
-        draft = store.begin()
-        positions = draft.manifest.stream_positions
-        if number <= positions.get(name, -1):
-            # Stateful operators only save their state if the batch is consumed.
-            batch.write.format("noop").mode("append").save()
-            return
-        apply(draft, batch)
-        positions[name] = number
-        draft.publish()
-
-    return for_each_batch(stream, store, name, handle, every)
-
-
-def accumulate(
-    draft: Draft, table: Table, rows: DataFrame, fold: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Append `rows` and return them as stored, keeping the table's folders few.
-
-    Only folders of like size are merged, so a row is rewritten a logarithmic number of times. A
-    merge passes their rows through `fold`, which may drop what no reader of the table needs.
-    """
-    stored = draft.append(table, rows)
-    while len(parts := draft.parts(table)) >= FOLDERS_PER_MERGE:
-        if parts[-FOLDERS_PER_MERGE].merges != parts[-1].merges:
-            break
-        draft.merge_newest(table, FOLDERS_PER_MERGE, fold)
-    return stored
+        with store.change() as draft:
+            apply(draft, batch)
 
+    return for_each_batch(stream, store, name, handle, every, mode)
 
-def since(stored: DataFrame, column: str, batch: DataFrame, earliest: Column | str) -> DataFrame:
-    """The `stored` rows whose `column` is at least the batch's smallest `earliest`.
 
-    The bound reaches the Parquet scan, so a batch of recent rows skips the older files.
-    """
-    return stored.where(F.col(column) >= batch.agg(F.min(earliest)).scalar())
+@dataclass(frozen=True, eq=False, kw_only=True)
+class Partitioned(Table):
+    """A table with a folder for each value of the SQL expression `by`, such as a day."""
 
+    by: str
 
-def keep_unseen(draft: Draft, seen: Table, batch: DataFrame, day: str) -> DataFrame:
-    """The distinct rows of `batch` that the table `seen` lacks, after adding them to it.
+    def partitions_of(self, rows: DataFrame) -> list:
+        """The partitions that `rows` fall into."""
+        return [value for (value,) in rows.selectExpr(self.by).distinct().collect()]
 
-    No column may be null, and `day` names one that dates the rows. Without a watermark, a stream's
-    own `dropDuplicates` would hold every row in its state store for ever, and it sends all copies
-    of a row to one task.
-    """
-    earlier = since(draft.read(seen), day, batch, day)
-    unseen = batch.distinct().join(earlier, seen.columns, "left_anti")
-    return accumulate(draft, seen, unseen, lambda rows: rows.hint("rebalance", day))
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row per key, kept as a log of changes: a batch writes only its own rows."""
-
-    table: Table
-    keys: Sequence[str]
-
-    @property
-    def _log(self) -> Table:
-        return Table(
-            self.table.name, {**self.table.types, "version": "bigint", "is_removed": "boolean"}
-        )
-
-    def upsert(self, draft: Draft, changes: DataFrame) -> None:
-        """Insert or replace rows, one per key. A row whose `is_removed` is true deletes its key."""
-        if "is_removed" not in changes.columns:
-            changes = changes.withColumn("is_removed", F.lit(False))
-        entries = changes.withColumn("version", F.lit(draft.version))
-        accumulate(draft, self._log, entries, self._newest)
-
-    def read(self, state: Snapshot) -> DataFrame:
-        """The present row of each key."""
-        entries = state.read(self._log)
-        # No folder holds a key twice.
-        if len(state.parts(self._log)) > 1:
-            entries = self._newest(entries)
-        return entries.where("NOT is_removed").select(self.table.columns)
-
-    def _newest(self, entries: DataFrame) -> DataFrame:
-        values = F.struct([column for column in entries.columns if column not in self.keys])
-        newest = entries.groupBy(*self.keys).agg(F.max_by(values, "version").alias("entry"))
-        return newest.select(*self.keys, "entry.*")
+    def rows_in(self, state: Snapshot, partitions: Collection) -> DataFrame:
+        return state.read(self, self._folders(state, partitions))
+
+    def append(self, draft: Draft, rows: DataFrame) -> DataFrame:
+        return draft.append(self, rows, F.expr(self.by))
+
+    def overwrite(self, draft: Draft, partitions: Collection, rows: DataFrame) -> DataFrame:
+        """Make `rows` the content of `partitions`, and return them as stored."""
+        return draft.replace(self, rows, F.expr(self.by), self._folders(draft, partitions))
+
+    def merge(self, draft: Draft, partitions: Collection, rows: DataFrame) -> DataFrame:
+        """Add `rows` to `partitions`, without copies, and return all that those then hold."""
+        combined = self.rows_in(draft, partitions).union(self.conform(rows))
+        return self.overwrite(draft, partitions, combined.distinct())
+
+    def _folders(self, state: Snapshot, partitions: Collection) -> list[str]:
+        return state.folders(self, set(map(str, partitions)).__contains__)

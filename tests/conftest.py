@@ -7,6 +7,8 @@ import pytest
 from pyspark.logger import PySparkLogger
 from pyspark.sql import SparkSession
 
+from amberline.functions import times
+from amberline.queries.defaults import RUN_DATE
 from amberline.session import build_session
 from tests.support.duck import Duck
 from tests.support.messy import write_empty_tables, write_messy_tables
@@ -27,6 +29,12 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def todays_date(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Sets the clock to the last day of the example tables."""
+    monkeypatch.setattr(times, "utc_today", lambda: RUN_DATE)
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """A function that changes settings of the session until the test ends."""
@@ -50,6 +58,8 @@ def folder_of(tmp_path_factory: pytest.TempPathFactory) -> Callable[[str], str]:
     @cache
     def find(name: str) -> str:
         if name not in writers:
+            if "TEST_DATA_DIR" not in os.environ:
+                pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
             return str(Path(os.environ["TEST_DATA_DIR"]) / name)
         path = tmp_path_factory.mktemp(name)
         writers[name](path)

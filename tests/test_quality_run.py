@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from amberline.operators import health
-from amberline.plans import maintenance, quality_run, replay
+from amberline.plans import days, quality_run, replay
 from amberline.queries import audits, runs
 from amberline.queries.defaults import FIRST_REPLAY_DATE, RUN_DATE
 from amberline.queries.plain_sql import plain_sql
@@ -99,7 +99,7 @@ def test_expiry_goes_by_table_and_spares_namesakes(spark, tmp_path):
     first_rules = [rule("a1"), rule("a2"), rule("a3"), rule("b1", data_schema="other")]
     first = Store(spark, write_estate(tmp_path / "monday", first_rules), state_dir)
     run(first)
-    maintenance.start_new_day(first, RUN_DATE)
+    days.start_new_day(first, RUN_DATE)
     edited = [rule("a1"), rule("a2", "SELECT nonsense"), rule("a3", status="Retired")]
     second = Store(spark, write_estate(tmp_path / "tuesday", edited), state_dir)
     run(second, NEXT_DAY)
@@ -125,7 +125,7 @@ def test_each_run_sees_new_data_and_feeds_the_next_baseline(spark, tmp_path):
     folder = write_estate(tmp_path / "in", [variance_rule("volume", ROW_COUNT, days=1)])
     store = Store(spark, folder, str(tmp_path / "state"))
     run(store)
-    maintenance.start_new_day(store, RUN_DATE)
+    days.start_new_day(store, RUN_DATE)
     deliver(folder, POSTINGS, map(posting, range(3, 6)))
     run(store, NEXT_DAY)
     assert by_key(store.read(RULE_RESULTS), "snapshot_date", "rule_result", "result_rag") == {
@@ -188,7 +188,8 @@ def test_tables_with_only_table_level_rules_can_be_left_out(spark):
 
 
 def test_a_replay_equals_running_each_day_in_turn(spark, data_dir, tmp_path):
-    replayed = runs.replay_recent_days(spark, data_dir, str(tmp_path))
+    period = {"first_date": FIRST_REPLAY_DATE, "discard_later": True}
+    replayed = runs.replay_recent_days(spark, data_dir, str(tmp_path), **period)
 
     duck = Duck(data_dir)
     duck.replace("rule_results", f"FROM rule_results WHERE snapshot_date < '{FIRST_REPLAY_DATE}'")
@@ -212,9 +213,10 @@ def test_replaying_again_changes_nothing(spark, tmp_path):
     folder = write_estate(tmp_path / "in", [variance_rule("day", "SELECT day(:run_date)", days=2)])
     deliver(folder, RULE_RESULTS, series("day", [10, 20, 30, 40, 50]))
     state_dir = str(tmp_path / "state")
-    first = runs.replay_recent_days(spark, folder, state_dir)
+    again = partial(runs.replay_recent_days, spark, folder, state_dir, first_date=FIRST_REPLAY_DATE)
+    first = again()
     assert [row[3] for row in sorted_rows(first)] == [15, 23.5, 28]
-    assert_same_rows(runs.replay_recent_days(spark, folder, state_dir), first)
+    assert_same_rows(again(), first)
     assert Store(spark, folder, state_dir).read(RULE_RESULTS).count() == 5
 
 
@@ -222,3 +224,9 @@ def test_a_replay_needs_a_day_other_than_sunday(spark, tmp_path):
     sunday = RUN_DATE - timedelta(2)
     with pytest.raises(ValueError, match="no run date"):
         replay.replay(Store(spark, str(tmp_path)), spark, sunday, sunday)
+
+
+def test_a_replay_that_would_drop_later_results_is_refused(spark, unbroken):
+    yesterday = RUN_DATE - timedelta(1)
+    with pytest.raises(ValueError, match="results after"):
+        replay.replay(unbroken, spark, yesterday, yesterday)

@@ -94,12 +94,23 @@ def test_the_newest_version_is_found_whatever_its_number(store):
         assert store.version() == expected
 
 
-def test_retaining_rows_does_not_restrict_later_ones(spark, store):
+def test_some_partitions_can_be_replaced_while_the_others_stay(spark, store):
     with store.change() as draft:
-        draft.append(NUMBERS, spark.range(3))
-        draft.retain(NUMBERS, "id < 2")
-        draft.append(NUMBERS, spark.range(5, 6))
-    assert ids(store.read(NUMBERS)) == [0, 1, 5]
+        draft.append(OTHERS, spark.range(6), F.col("id") % 3)
+        chosen = draft.folders(OTHERS, lambda remainder: remainder != "0")
+        assert ids(draft.read(OTHERS, chosen)) == [1, 2, 4, 5]
+        draft.replace(OTHERS, spark.range(7, 8), F.col("id") % 3, chosen)
+    assert ids(store.read(OTHERS)) == [0, 3, 7]
+
+
+def test_rows_that_are_added_as_expired_outlast_later_expiries(spark, store):
+    rows = [result("a", days_ago(1)), result("a", **{FLAG: "Y"}), result("b", **{FLAG: None})]
+    with store.change() as draft:
+        new = frame(spark, RULE_RESULTS, rows)
+        assert draft.supersede(RULE_RESULTS, RULE_RESULTS.empty(spark), new).count() == 3
+        draft.append(RULE_RESULTS, new)
+        draft.supersede(RULE_RESULTS, draft.unexpired(RULE_RESULTS))
+    assert sorted_rows(store.read(RULE_RESULTS)) == sorted_rows(new.union(new))
 
 
 def test_superseding_never_rewrites_expired_history(spark, store):

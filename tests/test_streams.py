@@ -1,6 +1,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from amberline.operators import metrics
 from amberline.queries import runs, streams
 from amberline.queries.defaults import RUN_DATE
 from amberline.sources.monitored import LEDGER_ENTRIES, POSTINGS
@@ -8,12 +9,12 @@ from amberline.sources.schemas import (
     REFRESH_EVENTS,
     REFRESH_METADATA,
     RULE_RESULTS,
+    RULES,
     RUN_SCOPE,
     TABLE_EXECUTIONS,
     TABLE_HEALTH,
 )
 from amberline.sources.store import Store
-from amberline.sources.tables import Table
 from amberline.streaming import postings, refreshes, results, sinks
 from tests.support.duck import Duck
 from tests.support.faults import BrokenStore
@@ -24,15 +25,12 @@ from tests.support.rows import assert_same_rows, by_key, deliver, sorted_rows
 # Each job with the tables that it reads as streams, and a table that it writes.
 JOBS = {
     streams.refresh_triggered_run: ([REFRESH_EVENTS], TABLE_HEALTH),
-    streams.stream_daily_refreshes: ([REFRESH_EVENTS], refreshes.DAILY_REFRESHES.table),
+    streams.stream_daily_refreshes: ([REFRESH_EVENTS], refreshes.DAILY_REFRESHES),
     streams.stream_refresh_metadata_merge: ([REFRESH_EVENTS], REFRESH_METADATA),
-    streams.stream_posting_checks: ([POSTINGS], postings.POSTING_GRADES.table),
-    streams.stream_source_target_match: (
-        [POSTINGS, LEDGER_ENTRIES],
-        postings.UNMATCHED_POSTINGS.table,
-    ),
-    streams.stream_schema_health: ([RULE_RESULTS], results.SCHEMA_HEALTH.table),
-    streams.stream_red_alerts: ([RULE_RESULTS], results.RED_ALERTS.table),
+    streams.stream_posting_checks: ([POSTINGS], postings.POSTING_GRADES),
+    streams.stream_source_target_match: ([POSTINGS, LEDGER_ENTRIES], postings.UNMATCHED_POSTINGS),
+    streams.stream_schema_health: ([RULE_RESULTS], results.SCHEMA_HEALTH),
+    streams.stream_red_alerts: ([RULE_RESULTS], results.RED_ALERTS),
 }
 
 
@@ -40,12 +38,12 @@ def stop_after_handling(monkeypatch):
     """Make streams stop after storing a batch but before Spark notes that, so it comes again."""
     start = sinks.for_each_batch
 
-    def start_doomed(stream, store, name, handle, every=None):
+    def start_doomed(stream, store, name, handle, *options):
         def handle_then_stop(batch, number):
             handle(batch, number)
             raise OSError("stop made up for the test")
 
-        return start(stream, store, name, handle_then_stop, every)
+        return start(stream, store, name, handle_then_stop, *options)
 
     for module in (sinks, refreshes):
         monkeypatch.setattr(module, "for_each_batch", start_doomed)
@@ -58,7 +56,6 @@ def test_disorder_batches_and_stops_do_not_change_the_result(spark, tmp_path, mo
     tables = messy_rows(seed=2)
     for table, rows in tables.items():
         deliver(folder, table, rows[0::3] if table in streamed else rows)
-    monkeypatch.setattr(sinks, "FOLDERS_PER_MERGE", 2)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
         stop_after_handling(patch)
@@ -135,23 +132,64 @@ def test_a_backlog_can_be_worked_off_a_file_at_a_time(spark, folder_of, tmp_path
     events = REFRESH_EVENTS.read_stream(spark, store.input_dir, files_per_batch=1)
     refreshes.start_daily_refreshes(events, store).awaitTermination()
     expected = Duck(store.input_dir).expected("stream_daily_refreshes")
-    assert_same_rows(refreshes.DAILY_REFRESHES.read(store.snapshot()), expected)
+    assert_same_rows(store.read(refreshes.DAILY_REFRESHES), expected)
     assert store.version() == 2
 
 
-def test_a_keyed_table_stays_right_while_its_log_is_folded(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sinks, "FOLDERS_PER_MERGE", 2)
-    keyed = sinks.KeyedTable(Table("pairs", {"key": "bigint", "value": "bigint"}), ["key"])
-    store, expected = Store(spark, str(tmp_path), str(tmp_path / "state")), {}
-    for key, value in [(1, 1), (None, 2), (1, 3), (2, 4), (1, None), (None, 5), (1, 6)]:
-        row = "SELECT :key AS key, :value AS value, :value IS NULL AS is_removed"
-        change = spark.sql(row, {"key": key, "value": value})
-        with store.change() as draft:
-            keyed.upsert(draft, change)
-        expected[key] = value
-        present = {k: v for k, v in expected.items() if v is not None}
-        assert by_key(keyed.read(store.snapshot()), "key", "value") == present
-        assert len(store.snapshot().parts(keyed.table)) <= 3
+def arrivals(number, day):
+    entry = {"entry_id": number, "posting_id": -number, "booked_at": instant(day)}
+    return {
+        REFRESH_EVENTS: notice(number, "a", instant(day)),
+        RULE_RESULTS: result(f"rule {number}", day, 10, "Red"),
+        POSTINGS: posting(number, posted_at=instant(day)),
+        LEDGER_ENTRIES: entry,
+    }
+
+
+@pytest.mark.parametrize(
+    "job", [job for job, (_, table) in JOBS.items() if isinstance(table, sinks.Partitioned)]
+)
+def test_a_small_batch_reads_only_its_own_partitions(spark, tmp_path, job):
+    folder, state_dir = str(tmp_path / "in"), tmp_path / "state"
+    deliver(folder, RULES, [])
+    for table, row in arrivals(1, days_ago(5)).items():
+        deliver(folder, table, [row])
+    job(spark, folder, str(state_dir))
+
+    # Deliberately corrupted for the test: a batch that read any of these files would fail.
+    stored = {path: path.read_bytes() for path in state_dir.rglob("*.parquet")}
+    for path, content in stored.items():
+        path.write_bytes(bytes(len(content)))
+    late, current = arrivals(2, days_ago(9)), arrivals(3, RUN_DATE)
+    for table in late:
+        deliver(folder, table, [late[table], current[table]])
+    rows = job(spark, folder, str(state_dir))
+    for path, content in stored.items():
+        path.write_bytes(content)
+    assert rows.count() == 3
+
+
+def test_batches_reuse_a_metric_until_its_table_gets_a_new_file(spark, tmp_path, monkeypatch):
+    of_postings, of_accounts = (f"SELECT count(*) FROM {name}" for name in ("postings", "accounts"))
+    by_the_clock = f"{of_accounts} WHERE opened_on > now()"
+    texts = [of_accounts, by_the_clock, of_postings]
+    rules = [rule(f"{t}{n}", text, data_table=t) for t in "abc" for n, text in enumerate(texts)]
+    folder, state_dir = write_estate(tmp_path / "in", rules), str(tmp_path / "state")
+    run_texts, ran = metrics.run_texts, []
+
+    def run_noting(session, wanted, run_dates):
+        ran.append(wanted)
+        return run_texts(session, wanted, run_dates)
+
+    monkeypatch.setattr(metrics, "run_texts", run_noting)
+    for number, table in enumerate("abc"):
+        if table == "c":
+            deliver(folder, POSTINGS, [posting(4)])
+        deliver(folder, REFRESH_EVENTS, [notice(number, table)])
+        streams.refresh_triggered_run(spark, folder, state_dir)
+    assert ran == [texts, [by_the_clock], [by_the_clock, of_postings]]
+    values = by_key(Store(spark, folder, state_dir).read(RULE_RESULTS), "rule_id", "rule_result")
+    assert [values[f"{table}2"] for table in "abc"] == [3, 3, 4]
 
 
 def test_a_running_stream_keeps_the_stored_grades_current(spark, tmp_path):
@@ -164,7 +202,7 @@ def test_a_running_stream_keeps_the_stored_grades_current(spark, tmp_path):
         for so_far in (1, 2):
             deliver(folder, POSTINGS, [posting(so_far, channel="WEB")])
             query.processAllAvailable()
-            grades = postings.POSTING_GRADES.read(store.snapshot())
+            grades = store.read(postings.POSTING_GRADES)
             assert by_key(grades, "channel", "row_count", "result_rag") == {"WEB": (so_far, "Red")}
     finally:
         query.stop()
