@@ -3,7 +3,7 @@
 import io
 from collections.abc import Callable, Iterator
 from pathlib import Path
-from typing import Any
+from threading import Lock
 from zipfile import ZipFile
 
 import numpy as np
@@ -19,6 +19,7 @@ from amberline.sources.scratch import scratch_path
 SLICE_BYTES = 2 << 20
 
 _ARCHIVE = "amberline-library.zip"
+_SHIPPING = Lock()
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
@@ -27,10 +28,14 @@ def prepare_workers(spark: SparkSession) -> None:
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     package = Path(amberline.__file__).parent
-    is_shipped = any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles)
-    # A package that is no folder came in an archive, which Spark has handed out already.
-    if is_shipped or not package.is_dir():
-        return
+    with _SHIPPING:
+        is_shipped = any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles)
+        # A package that is no folder came in an archive, which Spark has handed out already.
+        if package.is_dir() and not is_shipped:
+            _ship(spark, package)
+
+
+def _ship(spark: SparkSession, package: Path) -> None:
     content = io.BytesIO()
     with ZipFile(content, "w", strict_timestamps=False) as archive:
         for source in package.rglob("*.py"):
@@ -78,6 +83,6 @@ def slices(values: pa.Array, size: int) -> Iterator[slice]:
     return map(slice, [0, *cuts], [*cuts, len(values)])
 
 
-def record_array(**fields: Any) -> pa.StructArray:
+def record_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Equally long arrays as one array of records."""
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
