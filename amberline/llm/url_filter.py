@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from amberline.functions.text import ascii_lower
 from amberline.llm.columns import restore, set_aside
 from amberline.operators.relational import lookup, stack
 from amberline.sources.scratch import materialize
@@ -19,7 +20,6 @@ ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = "://([^/?#]*+)([^?#]*+)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*+=\s*+["']?(?:https?:)?//([^/?#"'\s<>]++)"""
-_UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 class Rule(NamedTuple):
@@ -54,7 +54,7 @@ def filter_urls(
     `html` has no links.
     """
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, n) for n in (1, 2))
-    rows = set_aside(pages, host=_lower_ascii(host), path=path, html=F.col("html"))
+    rows = set_aside(pages, host=ascii_lower(host), path=path, html=F.col("html"))
     rows = rows.withColumn("rule", _longest_rule(rules))
 
     hosted = rows.where(F.col("host") != "")
@@ -84,7 +84,7 @@ def host_links(pages: DataFrame) -> DataFrame:
     """Each `source` host with each other host, `target`, that the `html` of its pages links to."""
     targets = F.array_distinct(F.regexp_extract_all("html", F.lit(_LINKED_HOST), 1))
     links = pages.select(F.col("host").alias("source"), F.explode(targets).alias("target"))
-    return links.withColumn("target", _lower_ascii("target")).where("source <> target").distinct()
+    return links.withColumn("target", ascii_lower("target")).where("source <> target").distinct()
 
 
 def propagate(
@@ -111,8 +111,8 @@ def propagate(
     waves, moving = [wave], initial
     while any(mass > tolerance * whole for mass, whole in zip(moving, initial)):
         shares = wave.join(degrees, keys).withColumn("mass", F.expr("mass / count") * damping)
-        handed = lookup(steps, shares, keys).select("is_trust", F.col("next").alias("host"), "mass")
-        wave, moving = _store_wave(handed)
+        handed = lookup(steps, shares, keys, salted=True)
+        wave, moving = _store_wave(handed.selectExpr("is_trust", "next AS host", "mass"))
         waves.append(wave)
     return stack(*waves).groupBy("host").agg(*_totals())
 
@@ -142,7 +142,3 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
         for rule in sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK))
     ]
     return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
-
-
-def _lower_ascii(text: Column | str) -> Column:
-    return F.translate(text, _UPPER_CASE, _UPPER_CASE.lower())
