@@ -5,11 +5,14 @@ the last return some of the rows of `docs`, unchanged; what the operators promis
 repeated rows, empty tables and extra columns holds for the stages too.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amberline.llm import decontamination, exact_dedup, quality, queries, simhash
 from amberline.llm.columns import restore, set_aside
+from amberline.session import build_session
 from amberline.sources.scratch import materialize
 
 
@@ -56,3 +59,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean a corpus and encode it for training.")
+    parser.add_argument("input", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.input).write.parquet(args.output)
