@@ -22,7 +22,7 @@ _STATUS_KEY = ["execution_id", "rule_id", "snapshot_date"]
 
 
 def archive_before(store: Store, cutoff: date, archive_dir: str | None = None) -> None:
-    """Move the expired rows dated before `cutoff` to the `ARCHIVES`, a folder per day.
+    """Move the expired rows dated before `cutoff` to the `ARCHIVES`, a folder per month.
 
     The results that the next variance baselines need stay, and so does the status of every result
     that stays. The archives lie in `archive_dir`, or else in the state folder. All eight tables are
@@ -54,12 +54,12 @@ def _moves(
     draft: Draft, history: History, needed: DataFrame | None, cutoff: date, archive_dir: str | None
 ) -> list[partial]:
     """The two writes for one history. The folders of later days are neither read nor written."""
-    day = F.col("snapshot_date")
+    day, month = F.col("snapshot_date"), F.trunc("snapshot_date", "month")
     folders = draft.folders(history, lambda stored_day: stored_day < str(cutoff))
     rows, moves = draft.read(history, folders), (day < cutoff) & F.expr(history.is_expired)
     if needed is not None:
         rows, moves = mark_matches(rows, needed, "needed", salted=True), moves & ~F.col("needed")
     return [
-        partial(draft.append, ARCHIVES[history], rows.where(moves), day, archive_dir),
-        partial(draft.replace, history, rows.where(~moves.eqNullSafe(True)), day, folders),
+        partial(draft.append, ARCHIVES[history], rows.where(moves), month, archive_dir),
+        partial(draft.replace, history, rows.where(~moves.eqNullSafe(True)), folders=folders),
     ]

@@ -76,7 +76,8 @@ def operate(
     while day <= last_day:
         is_over = day < times.utc_today()
         if day.weekday() != SUNDAY:
-            quality_run.check_tables(store, open_monitored, day, partial(_noticed, day), "daily")
+            quality_run.check_tables(store, open_monitored, day, partial(_due, day), "daily")
+            _flag_refreshes(store, day)
         if is_over:
             start_new_day(store, day)
             day += _ONE_DAY
@@ -94,8 +95,20 @@ def daily_checks(state: Snapshot, first_day: date, last_day: date) -> DataFrame:
     )
 
 
-def _noticed(day: date, state: Snapshot) -> DataFrame:
-    """The unchecked tables whose refresh was made, and became known, on `day`."""
+def _notices(day: date, state: Snapshot) -> DataFrame:
+    """The notices of the refreshes that were made, and became known, on `day`."""
     made, known = (times.is_on_utc_date(F.col(c), day) for c in ("refreshed_at", "received_at"))
-    notices = worklist.with_catalog_names(state.read(REFRESH_EVENTS).where(made & known))
-    return worklist.unprocessed(notices, state.read(TABLE_EXECUTIONS))
+    return state.read(REFRESH_EVENTS).where(made & known)
+
+
+def _due(day: date, state: Snapshot) -> DataFrame:
+    refreshed = worklist.with_catalog_names(_notices(day, state))
+    return worklist.unprocessed(refreshed, state.read(TABLE_EXECUTIONS))
+
+
+def _flag_refreshes(store: Store, day: date) -> None:
+    """Keep refresh metadata of the monitor's own, since that of the input has undated flags."""
+    with store.change() as draft:
+        table = MERGED_REFRESH_METADATA
+        known = draft.read(table) if table.name in draft.manifest else table.empty(store.spark)
+        draft.replace(table, worklist.merge_notices(known, _notices(day, draft), day))
