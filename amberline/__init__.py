@@ -5,4 +5,4 @@ that were refreshed, evaluates their rules, grades each result Red, Amber or Gre
 grades up to columns and tables, keeping all history.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
