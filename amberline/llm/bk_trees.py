@@ -4,12 +4,12 @@ A node's children are keyed by their Hamming distance to it. By the triangle ine
 distance d from the node can have matches only below the keys from d - radius to d + radius.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from amberline.llm.arrays import offsets_of, ranges
+from amberline.llm.arrays import offsets_of, owners, ranges
 
 _VISITS_AT_ONCE = 1 << 15
 # Item k has the bits of the child keys 1 to k.
@@ -43,17 +43,35 @@ class Trees(NamedTuple):
         order = np.concatenate([waiting, *levels])
         return cls(buckets[order], fingerprints[order], child_keys[:placed])
 
+    @property
+    def n_roots(self) -> int:
+        return len(self.buckets) - int(np.bitwise_count(self.child_keys).sum())
+
+    def parents(self) -> np.ndarray:
+        """The parent of each node. A root is its own."""
+        below_roots = owners(offsets_of(np.bitwise_count(self.child_keys)))
+        return np.append(np.arange(self.n_roots), below_roots)
+
     def search(
-        self, buckets: np.ndarray, fingerprints: np.ndarray, radius: int
+        self,
+        buckets: np.ndarray,
+        fingerprints: np.ndarray,
+        radius: int,
+        is_of_use: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Each query with each node of its bucket within `radius`, a bounded number at a time."""
-        children = offsets_of(np.bitwise_count(self.child_keys))
-        n_roots = len(self.buckets) - children[-1]
-        first_child = n_roots + children[:-1]
-        queries = np.flatnonzero(np.isin(buckets, self.buckets[:n_roots]))
-        pending = [(queries, np.searchsorted(self.buckets[:n_roots], buckets[queries]))]
+        """Each query with each node of its bucket within `radius`, a bounded number at a time.
+
+        A query skips the subtree of a node unless `is_of_use` for the two.
+        """
+        roots = self.buckets[: self.n_roots]
+        first_child = len(roots) + offsets_of(np.bitwise_count(self.child_keys))
+        queries = np.flatnonzero(np.isin(buckets, roots))
+        pending = [(queries, np.searchsorted(roots, buckets[queries]))]
         while pending:
             queries, nodes = pending.pop()
+            if is_of_use:
+                wanted = is_of_use(queries, nodes)
+                queries, nodes = queries[wanted], nodes[wanted]
             distances = np.bitwise_count(fingerprints[queries] ^ self.fingerprints[nodes])
             yield queries[distances <= radius], nodes[distances <= radius]
             keys, distances = self.child_keys[nodes], distances.astype(np.int64)
@@ -70,16 +88,42 @@ class Trees(NamedTuple):
 def spanning_links(
     trees: Trees, buckets: np.ndarray, fingerprints: np.ndarray, radius: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of fingerprints that connect just what the matches do, at most one pair for each."""
+    """Pairs of fingerprints that connect just what the matches do, at most one pair for each.
+
+    A query skips any subtree that is wholly connected to it already. That spares a large group of
+    near copies, in which most pairs match, from having them all compared.
+    """
     members, numbers = np.unique(np.append(fingerprints, trees.fingerprints), return_inverse=True)
-    leaders = np.arange(len(members))
-    for queries, nodes in trees.search(buckets, fingerprints, radius):
-        a, b = leaders[numbers[queries]], leaders[numbers[len(fingerprints) + nodes]]
-        while (apart := a != b).any():
-            a, b = a[apart], b[apart]
-            np.minimum.at(leaders, np.maximum(a, b), np.minimum(a, b))
-            while ((further := leaders[leaders]) != leaders).any():
-                leaders = further
-            a, b = leaders[a], leaders[b]
+    of_query, of_node = np.split(numbers, [len(fingerprints)])
+    leaders, parents = np.arange(len(members)), trees.parents()
+    is_mixed = _mixed_subtrees(parents, of_node)
+
+    def is_of_use(queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        return is_mixed[nodes] | (leaders[of_query[queries]] != leaders[of_node[nodes]])
+
+    for queries, nodes in trees.search(buckets, fingerprints, radius, is_of_use):
+        if _unite(leaders, of_query[queries], of_node[nodes]):
+            is_mixed = _mixed_subtrees(parents, leaders[of_node])
     follows = leaders != np.arange(len(members))
     return members[leaders[follows]], members[follows]
+
+
+def _unite(leaders: np.ndarray, a: np.ndarray, b: np.ndarray) -> bool:
+    """Give the groups of each `a` and `b` their lowest member as leader, and tell if any merged."""
+    merged = False
+    while (apart := leaders[a] != leaders[b]).any():
+        a, b, merged = leaders[a[apart]], leaders[b[apart]], True
+        np.minimum.at(leaders, np.maximum(a, b), np.minimum(a, b))
+        while ((further := leaders[leaders]) != leaders).any():
+            leaders[:] = further
+    return merged
+
+
+def _mixed_subtrees(parents: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Whether the subtree of each node holds more than one label."""
+    is_mixed = np.zeros(len(parents), bool)
+    nodes = parents[labels != labels[parents]]
+    while len(nodes := nodes[~is_mixed[nodes]]):
+        is_mixed[nodes] = True
+        nodes = parents[nodes]
+    return is_mixed

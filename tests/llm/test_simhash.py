@@ -8,7 +8,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from amberline.llm import queries, simhash
-from amberline.llm.bk_trees import Trees
+from amberline.llm.bk_trees import Trees, spanning_links
 from tests.llm.corpus import ODD_TEXTS, column_by_id, documents, prose, stored_texts
 from tests.support.rows import sorted_rows
 
@@ -65,6 +65,22 @@ def test_trees_find_just_the_nodes_within_the_radius(radius):
     assert (found == are_near(fingerprints, radius) & same_tree).all()
 
 
+def test_a_dense_group_is_connected_without_comparing_all_its_pairs(monkeypatch):
+    fingerprints = np.random.default_rng(0).permutation(1 << 14).astype(np.uint64)
+    buckets, search, matches = np.zeros_like(fingerprints), Trees.search, []
+
+    def counting_search(*arguments):
+        for found in search(*arguments):
+            matches.append(len(found[0]))
+            yield found
+
+    monkeypatch.setattr(Trees, "search", counting_search)
+    leaders, others = spanning_links(Trees.build(buckets, fingerprints), buckets, fingerprints, 4)
+    assert (set(leaders), len(set(others))) == ({0}, len(fingerprints) - 1)
+    # Each of these fingerprints has 1,470 others within the radius.
+    assert sum(matches) < 50 * len(fingerprints)
+
+
 @pytest.mark.parametrize("n_nodes", [10, 10**8, 10**10, 10**15])
 def test_near_fingerprints_share_a_bucket_at_any_corpus_size(n_nodes):
     random, masks = Random(8), simhash._bucket_masks(n_nodes, 4)
