@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from amberline.llm.arrays import IntTable, flat_bytes, offsets_of
+from amberline.llm.arrays import IntTable, flat_bytes, offsets_of, ranges
 from amberline.llm.columns import text_of
 from amberline.llm.transducer import END_OF_TEXT, START, Transducer, Vocabulary
 from amberline.llm.workers import array_function
@@ -66,7 +66,8 @@ class TokenCounter:
     def _state_maps(self, chunks: np.ndarray, first_state: int) -> _StateMaps:
         """Map each chunk from its likely entry state, and from every exit of the chunk before."""
         likely, _ = self._run(chunks[:-1, -_LEAD_IN_BYTES:], np.full(len(chunks) - 1, START))
-        wanted = np.arange(len(chunks)) << 32 | np.append(first_state, likely)
+        likely = np.append(first_state, likely)
+        wanted = np.arange(len(chunks)) << 32 | likely
         items, found = IntTable(missing=-1), []
         while len(wanted):
             items.add(wanted, len(items) + np.arange(len(wanted)))
@@ -74,7 +75,9 @@ class TokenCounter:
             exits, emitted = self._run(chunks[chunk], wanted & 0xFFFFFFFF)
             onward = (chunk + 1) << 32 | exits
             found.append((exits, emitted, onward))
-            wanted = np.unique(onward[(items.get(onward) < 0) & (chunk + 1 < len(chunks))])
+            unmapped = onward[(items.get(onward) < 0) & (chunk + 1 < len(chunks))]
+            wanted = _for_all_alike(unmapped, likely)
+            wanted = wanted[items.get(wanted) < 0]
         exits, emitted, onward = map(np.concatenate, zip(*found))
         return _StateMaps(exits, emitted, items.get(onward))
 
@@ -98,6 +101,19 @@ def _cut_into_chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return chunks.reshape(-1, _CHUNK_BYTES), offsets_of((lengths + filling) // _CHUNK_BYTES)
 
 
+def _for_all_alike(entries: np.ndarray, likely: np.ndarray) -> np.ndarray:
+    """Extend pairs of chunk and entry state to all chunks that have the same likely state.
+
+    In a periodic text the lead-in can't tell the phase, so a guess that is wrong for one chunk is
+    wrong for all. Found out one by one, they would take a pass each.
+    """
+    corrections = np.unique(likely[entries >> 32] << 32 | entries & 0xFFFFFFFF)
+    guesses, states = np.divmod(corrections, 1 << 32)
+    by_guess = np.argsort(likely)
+    low, high = np.searchsorted(likely[by_guess], [guesses, guesses + 1])
+    return by_guess[ranges(low, high - low)] << 32 | states.repeat(high - low)
+
+
 def _prefix_scan(maps: _StateMaps, n_chunks: int) -> tuple[np.ndarray, int]:
     """The tokens emitted up to the end of each chunk, starting from item 0, and the last state.
 
