@@ -151,8 +151,9 @@ class TokenSequences(Sequence):
         per_batch = self._index["batch_sequences"][entry].as_py()
         batch_number, row = divmod(number - int(self._firsts[entry]), per_batch)
         source, schema = _open_with_schema(f"{self._folder}/{self._index['file'][entry]}")
-        source.seek(self._index["batch_positions"][entry][batch_number].as_py())
-        batch = pa.ipc.read_record_batch(pa.ipc.read_message(source), schema)
+        position = self._index["batch_positions"][entry][batch_number].as_py()
+        message = pa.ipc.read_message(source.get_stream(position, source.size() - position))
+        batch = pa.ipc.read_record_batch(message, schema)
         return batch["input_ids"][row].values, batch["attention_mask"][row].values
 
 
