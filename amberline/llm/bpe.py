@@ -42,7 +42,11 @@ _NO_MERGE = np.iinfo(np.int32).max
 
 
 def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """Add `token_ids`, which is empty for a null or empty text. There are no special tokens."""
+    """Add `token_ids` of the whole text, however long. There are no special tokens.
+
+    A null or empty text has no ids, and of pairs that tie in rank the leftmost merges. Every row is
+    returned, repeated ones too, with its other columns; one named `token_ids` is replaced.
+    """
     encoder = Encoder(read_ranks(ranks_path), pattern)
     token_ids = array_function(docs.sparkSession, encoder.encode, "array<int>")
     return docs.withColumn("token_ids", token_ids(text_of()))

@@ -41,7 +41,9 @@ def find_contamination(
     the words of a shorter one. `spans` are the runs of hit words, with `start` and exclusive `end`
     in code points of the original text. `item_ids` are the distinct ids of the items that occur, as
     sorted strings. Null and empty texts have no words and match nothing, on either side. An item
-    with a null id hits words but is not listed.
+    with a null id hits words but is not listed, and repeated items count once. Every document is
+    scanned whole and returned, repeated ones too, with its other columns; any that has an added
+    name is replaced.
 
     An automaton takes up to `automaton_bytes` of items, and about sixty times that in memory. A
     larger benchmark is cut into parts that take a pass over the corpus each, with the same result.

@@ -28,7 +28,9 @@ def mark_duplicates(docs: DataFrame, *, max_filter_words: int = 1 << 22) -> Data
 
     Texts are equal if they are without their ASCII white space, so null, empty and blank texts form
     one group. Exactly one row of a group is kept, even of identical rows: the one with the most
-    code points, then the smallest `doc_id`, where null is the largest. Its id is `keep_id`.
+    code points, then the smallest `doc_id`, where null is the largest. Its id is `keep_id`. Texts
+    are compared whole. Every row is returned with its other columns; any that has an added name is
+    replaced.
 
     The filter is folded into at most `max_filter_words` words before it is broadcast. From about
     ten repeated texts per word on, more and more unique rows are shuffled too; results stay exact.

@@ -89,6 +89,9 @@ def sanitise(
     entity. It reveals the entity if that is so in `min_texts` different texts, which rules out mere
     copies, and PMI / IC exceeds `max_disclosure`. A document where they occur together loses the
     term throughout. One without entities, a null or empty one too, has no spans and stays as it is.
+
+    Texts are searched whole. Every row is returned, repeated ones too, with its other columns; any
+    that has an added name is replaced.
     """
     rows = set_aside(docs, text=text_of())
     text, entities = F.col("text"), F.col("entities")

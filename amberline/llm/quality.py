@@ -76,7 +76,11 @@ def train_quality_model(
 
 
 def score_quality(docs: DataFrame, model: Forest) -> DataFrame:
-    """Add `score`, the probability of the label 1. Null and empty texts get one like any other."""
+    """Add `score`, the probability of the label 1, from the whole text, however long.
+
+    Equal texts get equal scores, and a null one that of the empty text. Every row is returned,
+    repeated ones too, with its other columns; one named `score` is replaced.
+    """
     score = array_function(docs.sparkSession, partial(_scores, model), "double")
     return docs.withColumn("score", score(text_of()))
 

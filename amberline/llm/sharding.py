@@ -61,7 +61,8 @@ def assign_shards(
     mean by the `size` of one row at most, so with very few or huge rows some stay empty. A null or
     negative size counts as 0. Numbers, dates and times are ordered by value and other `dimensions`
     by a hash; null, NaN and infinite values come first. Rows that tie, even identical ones, are
-    split like any others. The result does not depend on how `rows` is partitioned.
+    split like any others. Every row is returned with its other columns; any that has an added name
+    is replaced. The result does not depend on how `rows`, which need a `doc_id`, are partitioned.
     """
     values = {f"value{n}": _as_number(rows, name) for n, name in enumerate(dimensions)}
     points = materialize(

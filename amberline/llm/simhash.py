@@ -47,7 +47,8 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     """Add `fingerprint`, whose 64 bits are those set in over half of the shingles' XXH64 hashes.
 
     Words are separated by ASCII white space, with A to Z in lower case. A text of fewer than
-    `shingle_words` is one shingle, and a null, empty or blank one has the fingerprint 0.
+    `shingle_words` is one shingle, and a null, empty or blank one has the fingerprint 0. All
+    shingles of a text count, however long it is, and a bit on which they tie is 0.
     """
     fingerprint = array_function(docs.sparkSession, partial(_simhash, shingle_words), "bigint")
     return docs.withColumn("fingerprint", fingerprint(text_of()))
@@ -64,7 +65,8 @@ def group_near_duplicates(
 
     Rows are linked if their fingerprints differ in at most `radius` bits; a null one counts as 0.
     `component_id` is the smallest id that links lead to, where null is the largest, and exactly one
-    row with that id is kept. `rows` is stored once, so leave out wide columns that aren't needed.
+    row with that id is kept, even of identical rows. Every row is returned with its other columns;
+    any that has an added name is replaced. They are stored once, so leave out needless wide ones.
 
     A task holds trees of about `piece_size` nodes at most. They are broadcast to the searches if
     they take up to `max_broadcast_bytes` together, and else shuffled to them.

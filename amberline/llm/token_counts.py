@@ -30,8 +30,11 @@ def count_tokens(
     """Add `n_bytes` and `n_tokens` as a byte-level BPE file of the `tokenizers` library gives them.
 
     A special token's string counts as one token, and none are added. A null or empty text has no
-    tokens. A worker that has compiled more than `max_transitions` starts afresh, which bounds its
-    memory and changes no count.
+    tokens, and a long one is counted whole. Every row is returned, repeated ones too, with its
+    other columns; any that has an added name is replaced.
+
+    A worker that has compiled more than `max_transitions` starts afresh, which bounds its memory
+    and changes no count.
     """
     counter = TokenCounter(Vocabulary(tokenizer_path), max_transitions)
     n_tokens = array_function(docs.sparkSession, counter.count, "bigint", slice_bytes=6 << 20)

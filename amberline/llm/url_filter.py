@@ -51,7 +51,9 @@ def filter_urls(
     `seeds`, which is the place for host lists of any size.
 
     A url that is null or lacks "://" has an empty host and path, no scores, and is allowed. A null
-    `html` has no links.
+    `html` has no links, and a long one is read whole. Every row is returned, with its other
+    columns; any that has an added name is replaced. Repeated pages count again in their host's
+    shares, and repeated links count once.
     """
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, n) for n in (1, 2))
     rows = set_aside(pages, host=ascii_lower(host), path=path, html=F.col("html"))

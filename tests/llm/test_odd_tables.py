@@ -1,4 +1,4 @@
-"""What every operator promises for empty tables, nulls, repeated rows and clashing columns."""
+"""What all operators do with empty tables, nulls, long texts, repeats and clashing columns."""
 
 import re
 
@@ -49,9 +49,10 @@ OPERATORS = NATIVE | {
 @pytest.fixture(scope="module")
 def rows(spark):
     # The address is made up, and the last text is deliberately no valid UTF-8.
-    docs = documents(spark, ["mail a@b.c", "mail a@b.c", None, "", "other"], [1, 1, None, 2, 2])
+    texts = ["mail a@b.c", "mail a@b.c", None, "", "<a long " * 150_000]
+    docs = documents(spark, texts, [1, 1, None, 2, 2])
     docs = docs.union(spark.sql("SELECT 3L, CAST(X'61FF62' AS string)"))
-    return docs.selectExpr("*", "'http://a.org/' || doc_id AS url", "string(doc_id) AS html")
+    return docs.selectExpr("*", "'http://a.org/' || doc_id AS url", "make_valid_utf8(text) AS html")
 
 
 @pytest.mark.parametrize("name", OPERATORS)

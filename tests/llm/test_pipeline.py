@@ -11,7 +11,7 @@ from tests.llm.corpus import prose, tokenizer_file
 from tests.support.rows import by_key
 
 QUESTION = "Which of the following made up words comes first in a made up alphabet?"
-CLEAN = {n: prose(200 + 90 * n, n) for n in range(30)}
+CLEAN = {n: prose(200 + 90 * n, n) for n in range(30)} | {30: prose(60_000, 30)}
 # Each stage must remove just the documents listed for it.
 REMOVED = {
     "quality_classifier": {n: f"BUY$$$ {n} NOW!!! " * n for n in range(100, 130)},
