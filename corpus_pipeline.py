@@ -1,8 +1,9 @@
 """From raw documents to token ids for training. Part of `amberline.llm`.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables. All but
-the last return some of the rows of `docs`, unchanged; what the operators promise about nulls,
-repeated rows, empty tables and extra columns holds for the stages too.
+the last return some of the rows of `docs`, unchanged and with all their columns, whatever those are
+called. Every stage reads whole texts, takes a null text for an empty one, and gives no rows for
+none.
 """
 
 import argparse
@@ -17,30 +18,33 @@ from amberline.sources.scratch import materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the labelled input documents rejects."""
+    """Drop the documents that a model of the labelled input rejects. Only the text decides."""
     model = queries.quality_model(spark, sf_dir)
     scored = quality.score_quality(set_aside(docs, text=F.col("text")), model)
     return restore(scored.where(F.col("score") >= queries.MIN_QUALITY), docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space, keep the longest, and then the smallest id."""
+    """Of texts that differ only in white space keep one row: the longest, then the smallest id.
+
+    A null id is the largest, and of identical rows one stays.
+    """
     return exact_dedup.drop_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of linked SimHash fingerprints, keep the document with the smallest id."""
+    """Of each group of linked SimHash fingerprints keep one row, with the smallest non-null id."""
     return simhash.drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark. Those without words stay."""
     benchmark = queries.read_table(spark, sf_dir, "benchmark")
     return decontamination.drop_contaminated(docs, benchmark, window=queries.BENCHMARK_WINDOW)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, with digests of them and of what they decode to."""
+    """Each row's `doc_id` and token ids, with digests of those and of what they decode to."""
     return queries.encode_and_decode(docs)
 
 
