@@ -21,6 +21,9 @@ ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = "://([^/?#]*+)([^?#]*+)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*+=\s*+["']?(?:https?:)?//([^/?#"'\s<>]++)"""
 
+_SENDER = ["is_trust", "host"]
+_LINKS_PER_SALT = 10_000
+
 
 class Rule(NamedTuple):
     """A verdict on `host` and its subdomains, for the paths that start with `path`."""
@@ -101,26 +104,40 @@ def propagate(
     """
     if not 0 < damping < 1:
         raise ValueError("The damping must lie between 0 and 1")
-    both_ways = links.selectExpr(
-        "stack(2, true, source, target, false, target, source) AS (is_trust, host, next)"
-    )
-    keys = ["is_trust", "host"]
-    steps = materialize(both_ways, "host-links")
-    degrees = materialize(steps.groupBy(*keys).count(), "host-degrees")
-
+    steps, degrees = _steps(links)
     start = seeds.selectExpr("host", "stack(2, true, trust, false, distrust) AS (is_trust, mass)")
     wave, initial = _store_wave(start.where("mass > 0"))
     waves, moving = [wave], initial
-    while any(mass > tolerance * whole for mass, whole in zip(moving, initial)):
-        shares = wave.join(degrees, keys).withColumn("mass", F.expr("mass / count") * damping)
-        handed = lookup(steps, shares, keys, salted=True)
-        wave, moving = _store_wave(handed.selectExpr("is_trust", "next AS host", "mass"))
-        waves.append(wave)
+    # The links stay partitioned from pass to pass. Lost blocks are rebuilt from the stored ones.
+    steps = steps.repartition(*_SENDER, "salt").sortWithinPartitions(*_SENDER, "salt").persist()
+    try:
+        while any(mass > tolerance * whole for mass, whole in zip(moving, initial)):
+            shares = wave.join(degrees, _SENDER).select(
+                *_SENDER,
+                F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"),
+                (damping * F.col("mass") / F.col("count")).alias("mass"),
+            )
+            handed = steps.join(shares, [*_SENDER, "salt"])
+            wave, moving = _store_wave(handed.selectExpr("is_trust", "next AS host", "mass"))
+            waves.append(wave)
+    finally:
+        steps.unpersist()
     return stack(*waves).groupBy("host").agg(*_totals())
 
 
+def _steps(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links in both directions, salted so that a hub's are split, and each host's counts."""
+    directed = "stack(2, true, source, target, false, target, source) AS (is_trust, host, next)"
+    steps = materialize(links, "host-links").selectExpr(directed)
+    salts = F.ceil(F.col("count") / _LINKS_PER_SALT)
+    degrees = materialize(steps.groupBy(_SENDER).count().withColumn("salts", salts), "host-degrees")
+    with_hubs = lookup(steps, degrees.where("salts > 1"), _SENDER, "left", salted=True)
+    salt = F.pmod(F.xxhash64("next"), F.coalesce("salts", F.lit(1))).alias("salt")
+    return with_hubs.select(*_SENDER, salt, "next"), degrees
+
+
 def _store_wave(received: DataFrame) -> tuple[DataFrame, list[float]]:
-    wave = received.groupBy("is_trust", "host").agg(F.sum("mass").cast("double").alias("mass"))
+    wave = received.groupBy(_SENDER).agg(F.sum("mass").cast("double").alias("mass"))
     observation = Observation()
     stored = materialize(wave.observe(observation, *_totals()), "host-wave")
     return stored, list(observation.get.values())

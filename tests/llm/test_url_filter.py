@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from amberline.llm import queries
+from amberline.llm import queries, url_filter
 from amberline.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, host_links, propagate
 from tests.support.rows import by_key, sorted_rows
 
@@ -74,7 +74,8 @@ def test_distrust_flows_against_links_and_trust_along_them(spark):
     assert blocked == {"bad", "farm", "feeder", "fan", "reseller"}
 
 
-def test_scores_solve_the_pagerank_equations(spark):
+def test_scores_solve_the_pagerank_equations_with_a_hub_split(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "_LINKS_PER_SALT", 8)
     random, size, damping = Random(2), 40, 0.5
     edges = {tuple(random.sample(range(size), 2)) for _ in range(70)}
     edges |= {(host, 0) for host in range(1, size - 5)}
