@@ -102,7 +102,7 @@ def measure_changed(
 
     `versions` identifies the present files of each monitored table. A metric holds on its own run
     date for as long as the tables that its text names keep their files, unless it was an error or
-    depends on the clock or on chance.
+    depends on the clock or on chance. It is then stamped as measured now, in no time.
     """
 
     def version(text: str) -> str | None:
@@ -116,7 +116,9 @@ def measure_changed(
     texts = [text for text in _distinct_texts(rules) if text not in holding]
     fresh = run_texts(monitored, texts, [run_date])
     fresh = [metric._replace(input_version=version(metric.sql)) for metric in fresh]
-    return _as_rows(rules.sparkSession, [*holding.values(), *fresh])
+    now = _now()
+    reused = [metric._replace(start=now, end=now) for metric in holding.values()]
+    return _as_rows(rules.sparkSession, reused + fresh)
 
 
 def _distinct_texts(rules: DataFrame) -> list[str]:

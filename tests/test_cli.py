@@ -5,7 +5,7 @@ from amberline.sources.json_records import RECORD_FORMAT
 from amberline.sources.schemas import REFRESH_EVENTS, RULE_RESULTS
 from amberline.sources.store import Store
 from amberline.sources.tables import Table
-from tests.support.records import days_ago, notice, result, rule, write_estate
+from tests.support.records import days_ago, instant, notice, result, rule, write_estate
 from tests.support.rows import by_key, deliver, frame
 
 
@@ -45,6 +45,15 @@ def test_two_days_of_operation(store, amberline, capsys):
     assert "2024-01-30" in shown and "2024-01-29" not in shown
 
 
+def test_a_past_day_can_be_caught_up_and_archived(store, amberline, tmp_path):
+    deliver(store.input_dir, RULE_RESULTS, [result("r", days_ago(9), is_latest_snapshot_flag="Y")])
+    deliver(store.input_dir, REFRESH_EVENTS, [notice(1, "a", instant(days_ago(1)))])
+    assert amberline("operate --date 2024-01-29 --until 2024-01-29 --monitor parcels") == 0
+    options = f"--cutoff 2024-01-29 --archive-dir {tmp_path / 'cold'}"
+    assert amberline(f"query archive_old_history {options}") == 0
+    assert grades_by_date(store) == {days_ago(1): "Amber"}
+
+
 def test_rules_can_read_the_tables_of_sparks_catalog(spark, store, amberline):
     spark.range(12).createOrReplaceTempView("parcels")
     assert amberline("replay 2024-01-29 2024-01-30 --monitor-catalog") == 0

@@ -188,8 +188,11 @@ def test_batches_reuse_a_metric_until_its_table_gets_a_new_file(spark, tmp_path,
         deliver(folder, REFRESH_EVENTS, [notice(number, table)])
         streams.refresh_triggered_run(spark, folder, state_dir)
     assert ran == [texts, [by_the_clock], [by_the_clock, of_postings]]
-    values = by_key(Store(spark, folder, state_dir).read(RULE_RESULTS), "rule_id", "rule_result")
-    assert [values[f"{table}2"] for table in "abc"] == [3, 3, 4]
+    stored = Store(spark, folder, state_dir).read(RULE_RESULTS)
+    found = by_key(stored, "rule_id", "rule_result", "execution_start")
+    values, starts = zip(*(found[f"{table}2"] for table in "abc"))
+    assert values == (3, 3, 4)
+    assert starts[0] < starts[1] < starts[2]
 
 
 def test_a_running_stream_keeps_the_stored_grades_current(spark, tmp_path):
