@@ -32,13 +32,13 @@ from tokenizers import Tokenizer
 
 from amberline.llm.arrays import flat_items, list_array, offsets_of, owners, regroup
 from amberline.llm.columns import text_of
-from amberline.llm.workers import prepare_workers, slices
+from amberline.llm.workers import prepare_workers, release_memory, slices
 from amberline.sources.files import Files
 
 _BATCH_TOKENS = 1 << 19
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 6 << 20
 _TEXTS_PER_CALL = 256
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 400_000
 _OPEN_FILES = 64
 
 _FILE_ENTRY = pa.schema(
@@ -87,6 +87,8 @@ def write_token_files(
     shared = spark.sparkContext.broadcast(encoder)
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Otherwise every task would start a thread, with its own cache, for each core there is.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoded = (
             (batch["doc_id"][rows], shared.value.encode(batch["text"][rows]))
             for batch in batches
@@ -95,6 +97,7 @@ def write_token_files(
         for number, first in enumerate(encoded):
             writer = _FileWriter(layout, TaskContext.get().partitionId(), number)
             yield pa.RecordBatch.from_pylist([writer.fill(chain([first], encoded))], _FILE_ENTRY)
+        release_memory()
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_of().alias("text"))
     ordered = (
@@ -123,6 +126,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with _open(f"{root}/{entry['file']}") as source:
                 yield from _unpack(pa.ipc.open_stream(source), entry["first_token"])
+        release_memory()
 
     index = spark.read.parquet(f"{folder}/index").select("file", "first_token")
     one_per_task = index.repartition(max(1, index.count()))
