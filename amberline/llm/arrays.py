@@ -49,6 +49,12 @@ def list_array(items: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArra
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), items)
 
 
+def packed(lists: pa.ListArray) -> pa.BinaryArray:
+    """Each list as the bytes of little-endian unsigned 32-bit integers."""
+    items, offsets = flat_items(lists)
+    return binary_array(items.astype("<u4"), 4 * offsets).cast(pa.binary())
+
+
 def regroup(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
     """Concatenate the lists that belong to each row."""
     items, inner = flat_items(lists)

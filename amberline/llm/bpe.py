@@ -9,7 +9,7 @@ import base64
 import heapq
 import sys
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, partial
 from itertools import chain
 from pathlib import Path
 
@@ -27,11 +27,12 @@ from amberline.llm.arrays import (
     flat_items,
     list_array,
     offsets_of,
+    packed,
     ranges,
     regroup,
 )
-from amberline.llm.columns import text_of
-from amberline.llm.workers import array_function
+from amberline.llm.columns import restore, set_aside, text_of
+from amberline.llm.workers import array_function, record_array
 
 # The split pattern of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -58,6 +59,22 @@ def decode(rows: DataFrame, ranks_path: str) -> DataFrame:
     return rows.withColumn("decoded", decoded(F.coalesce("token_ids", F.array())))
 
 
+def round_trip(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """`encode` and `decode` in one Python worker per task instead of two.
+
+    It also adds `packed_ids`, the ids as little-endian unsigned 32-bit integers.
+    """
+    ranks = read_ranks(ranks_path)
+    both_ways = array_function(
+        docs.sparkSession,
+        partial(_round_trip, Encoder(ranks, pattern), Decoder(ranks)),
+        "token_ids array<int>, packed_ids binary, decoded binary",
+    )
+    rows = set_aside(docs, coded=both_ways(text_of()))
+    outputs = {name: F.col("coded")[name] for name in ("token_ids", "packed_ids", "decoded")}
+    return restore(rows, docs, **outputs)
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """The rank of each token, which is also its id."""
     lines = map(bytes.split, filter(None, Path(path).read_bytes().splitlines()))
@@ -181,6 +198,11 @@ class Encoder:
         return [self._ranks[piece[start:end]] for start, end in end_of.items()]
 
 
+def _round_trip(encoder: Encoder, decoder: Decoder, texts: pa.Array) -> pa.StructArray:
+    ids = encoder.encode(texts)
+    return record_array(token_ids=ids, packed_ids=packed(ids), decoded=decoder.decode(ids))
+
+
 def _tokens_by_id(ranks: dict[bytes, int]) -> pa.LargeBinaryArray:
     tokens = {rank: token for token, rank in ranks.items()}
     return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())

@@ -3,24 +3,17 @@
 Each reads whole tables and returns one row per input row, with digests in place of long outputs.
 """
 
-import hashlib
 import os
-import zlib
-from collections.abc import Iterator
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amberline.llm import bpe, exact_dedup, pii, quality, sharding, simhash, token_files
-from amberline.llm.arrays import flat_items
 from amberline.llm.boosting import Forest
 from amberline.llm.columns import text_of
 from amberline.llm.decontamination import find_contamination
 from amberline.llm.token_counts import count_tokens
 from amberline.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
-from amberline.llm.workers import array_function
 from amberline.sources.scratch import scratch_path
 from amberline.sources.tables import table_path
 
@@ -56,7 +49,7 @@ def packed_token_files(
         "doc_id",
         "start",
         _length("token_ids").alias("n_tokens"),
-        array_function(spark, _crc32_of_ids, "bigint")("token_ids").alias("ids_crc32"),
+        F.crc32("packed_ids").alias("ids_crc32"),
     )
 
 
@@ -90,11 +83,10 @@ def bpe_round_trip(
 def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's `token_ids` in the multilingual vocabulary, with digests to check them by."""
     ranks = _tokenizer_file(tokenizer_dir, "byte_bpe_multi_50k.tiktoken")
-    ids_sha256 = array_function(docs.sparkSession, _sha256_of_ids, "string")
-    return bpe.decode(bpe.encode(docs, ranks), ranks).select(
+    return bpe.round_trip(docs, ranks).select(
         "doc_id",
         _length("token_ids").alias("n_tokens"),
-        ids_sha256("token_ids").alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )
@@ -176,17 +168,3 @@ def _is_held_out() -> Column:
 
 def _length(items: Column | str) -> Column:
     return F.size(items).cast("bigint")
-
-
-def _id_bytes(token_ids: pa.ListArray) -> Iterator[memoryview]:
-    ids, offsets = flat_items(token_ids)
-    packed = ids.astype("<u4").data
-    return (packed[start:end] for start, end in pairwise(offsets.tolist()))
-
-
-def _crc32_of_ids(token_ids: pa.ListArray) -> pa.Array:
-    return pa.array([zlib.crc32(ids) for ids in _id_bytes(token_ids)], pa.int64())
-
-
-def _sha256_of_ids(token_ids: pa.ListArray) -> pa.Array:
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in _id_bytes(token_ids)], pa.string())

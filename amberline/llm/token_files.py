@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from amberline.llm.arrays import flat_items, list_array, offsets_of, owners, regroup
+from amberline.llm.arrays import flat_items, list_array, offsets_of, owners, packed, regroup
 from amberline.llm.columns import text_of
 from amberline.llm.workers import prepare_workers, release_memory, slices
 from amberline.sources.files import Files
@@ -118,7 +118,10 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document of `folder`: `doc_id`, `token_ids` and `start`, the count of ids before it."""
+    """Each document of `folder`: `doc_id`, `token_ids` and `start`, the count of ids before it.
+
+    `packed_ids` holds the ids again, as little-endian unsigned 32-bit integers.
+    """
     prepare_workers(spark)
     root = Files(spark).absolute(folder)
 
@@ -130,7 +133,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     index = spark.read.parquet(f"{folder}/index").select("file", "first_token")
     one_per_task = index.repartition(max(1, index.count()))
-    return one_per_task.mapInArrow(read_part, "doc_id bigint, start bigint, token_ids array<int>")
+    columns = "doc_id bigint, start bigint, token_ids array<int>, packed_ids binary"
+    return one_per_task.mapInArrow(read_part, columns)
 
 
 class TokenSequences(Sequence):
@@ -297,11 +301,13 @@ def _unpack(batches: Iterator[pa.RecordBatch], start: int) -> Iterator[pa.Record
         ends, per_sequence = flat_items(batch["doc_ends"])
         ends = len(unfinished) + owners(per_sequence) * batch["input_ids"].type.list_size + ends
         ids, offsets = np.concatenate([unfinished, arrived]), np.append(0, ends)
+        token_ids = list_array(ids[: offsets[-1]], offsets)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_ids"].flatten(),
                 "start": start + offsets[:-1],
-                "token_ids": list_array(ids[: offsets[-1]], offsets),
+                "token_ids": token_ids,
+                "packed_ids": packed(token_ids),
             }
         )
         unfinished, start = ids[offsets[-1] :], start + offsets[-1]

@@ -71,8 +71,9 @@ def array_function(
 
 
 def release_memory() -> None:
-    """Hand Arrow's spare memory back. Workers outlive their tasks, and would keep their peak."""
-    pa.default_memory_pool().release_unused()
+    """Hand spare memory back. Workers outlive their tasks, and would keep their peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def slices(values: pa.Array, size: int) -> Iterator[slice]:

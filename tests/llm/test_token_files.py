@@ -38,7 +38,7 @@ def test_documents_come_back_in_order_with_the_librarys_ids(spark, written):
     # What a lost attempt of a task would leave behind.
     Path(folder, "tokens-000000-0000-lost.arrows").write_bytes(b"cut off")
     starts = accumulate(map(len, expected), initial=0)
-    found = sorted_rows(read_token_files(spark, folder))
+    found = sorted_rows(read_token_files(spark, folder).drop("packed_ids"))
     assert found == list(zip(range(len(expected)), starts, expected))
 
 
