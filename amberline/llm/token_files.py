@@ -37,8 +37,8 @@ from amberline.sources.files import Files
 
 _BATCH_TOKENS = 1 << 19
 _SLICE_BYTES = 6 << 20
-_TEXTS_PER_CALL = 256
-_REMEMBERED_WORDS = 400_000
+_WORDS_PER_CALL = 128
+_REMEMBERED_WORDS = 800_000
 _OPEN_FILES = 64
 
 _FILE_ENTRY = pa.schema(
@@ -171,30 +171,38 @@ class _Encoder:
     def __init__(self, tokenizer: Tokenizer, by_word: bool) -> None:
         tokenizer.no_padding()
         tokenizer.no_truncation()
-        self._tokenizer, self._by_word = tokenizer, by_word
+        self._tokenizer, self._space_id = tokenizer, None
         self.largest_id = max(tokenizer.get_vocab().values())
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
-        probe = pa.array([" It's a  probe,\tof 12 34\r\nwords. "])
-        if self.encode(probe) != self._encode_each(probe):
-            raise ValueError("This tokenizer encodes white space, so it can't work word by word")
+        if by_word:
+            probe = pa.array([" It's a  probe,\tof 12 34\r\nwords. "])
+            expected = self.encode(probe)
+            # With an id for the space, one call can encode many words and still tell them apart.
+            tokenizer.add_special_tokens([" "])
+            self._space_id = tokenizer.token_to_id(" ")
+            if self.encode(probe) != expected:
+                raise ValueError("This tokenizer encodes white space, so it can't work by word")
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        if not self._by_word:
-            return self._encode_each(texts)
+        if self._space_id is None:
+            return pa.array(map(self._encode_text, texts.to_pylist()), self._ids.type)
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, self._encode_each(coded.dictionary[known:])])
+        ids = pa.concat_arrays([self._ids, self._encode_words(coded.dictionary[known:])])
         self._words, self._ids = coded.dictionary[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
         return regroup(ids.take(coded.indices[known:]), words.offsets.to_numpy())
 
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        parts = [self._ids[:0]]
-        for first in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[first : first + _TEXTS_PER_CALL].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
-        return pa.concat_arrays(parts)
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        cuts = np.append(np.arange(0, len(words), _WORDS_PER_CALL), len(words))
+        lines = pc.binary_join(list_array(words, cuts), " ").to_pylist()
+        ids = np.concatenate([self._encode_text(""), *(self._encode_text(f"{x} ") for x in lines)])
+        spaces = np.flatnonzero(ids == self._space_id)
+        return list_array(np.delete(ids, spaces), np.append(0, spaces - np.arange(len(words))))
+
+    def _encode_text(self, text: str) -> np.ndarray:
+        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, np.int32)
 
 
 @dataclass(frozen=True)
