@@ -9,6 +9,7 @@ removed if those still do.
 """
 
 import operator
+import string
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -32,8 +33,8 @@ class Detector(NamedTuple):
     pattern: str
     is_valid: Callable[[Column], Column] = F.isnotnull
     identity: Callable[[Column], Column] = F.lower
-    # A cheaper pattern that every text with a match has.
-    clue: str = ""
+    # The inside of a character class of which every match has a member. Other texts are skipped.
+    clue: str = r"\s\S"
 
 
 def _digits(match: Column) -> Column:
@@ -66,9 +67,9 @@ DETECTORS = (
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         clue="@",
     ),
-    Detector("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_ip, clue="[0-9]"),
-    Detector("card", r"[0-9](?:[\x20-]?[0-9]){12,}+", _is_card, _digits, clue="[0-9]"),
-    Detector("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone, _digits, clue="[0-9]"),
+    Detector("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_ip, clue=string.digits),
+    Detector("card", r"[0-9](?:[\x20-]?[0-9]){12,}+", _is_card, _digits, clue=string.digits),
+    Detector("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone, _digits, clue="+"),
 )
 
 
@@ -95,7 +96,7 @@ def sanitise(
     """
     rows = set_aside(docs, text=text_of())
     text, entities = F.col("text"), F.col("entities")
-    has_clue = text.rlike("|".join(dict.fromkeys(detector.clue for detector in detectors)))
+    has_clue = text.rlike(f"[{''.join(detector.clue for detector in detectors)}]")
     found = _entities(text, detectors)
     is_private = F.when(has_clue, F.size(found) > 0).otherwise(False)
     private = materialize(
@@ -188,7 +189,8 @@ def _entities(text: Column, detectors: Sequence[Detector]) -> Column:
             return _span(detector.kind, match, mask).withField("entity", entity)
 
         matches = _matches(text, detector.pattern, F.lit(0))
-        return F.transform(F.filter(matches, lambda match: detector.is_valid(match["text"])), span)
+        spans = F.transform(F.filter(matches, lambda match: detector.is_valid(match["text"])), span)
+        return F.when(text.rlike(f"[{detector.clue}]"), spans).otherwise(F.array())
 
     return F.concat(*map(of_kind, detectors))
 
