@@ -7,16 +7,13 @@ rank and closes the gap, the two new pairs are looked up in a hash table, and fi
 
 import base64
 import heapq
-import sys
 from collections.abc import Iterator
-from functools import cache, partial
-from itertools import chain
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,11 +29,9 @@ from amberline.llm.arrays import (
     regroup,
 )
 from amberline.llm.columns import restore, set_aside, text_of
+from amberline.llm.pieces import SPLIT_PATTERN, split_pieces
 from amberline.llm.workers import array_function, record_array
 
-# The split pattern of the public 50k byte-level vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # A row costs the square of its width, so wider pieces make the same merges from a heap.
 _BUCKET_WIDTHS = np.array([4, 8, 12, 16, 24, 32, 64, 128, 256, 512])
 _NO_MERGE = np.iinfo(np.int32).max
@@ -97,9 +92,7 @@ class Decoder:
 class Encoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         self._ranks = ranks
-        self._pattern = regex.compile(pattern)
-        self._stand_ins = _stand_ins()
-        self._too_new = frozenset(map(chr, self._stand_ins))
+        self._pattern = pattern
         self._tokens = _tokens_by_id(ranks)
         self._padding = len(self._tokens)
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
@@ -114,16 +107,9 @@ class Encoder:
         self._pairs.add(left << 32 | right, merged)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        split = [self._split(text) for text in texts.to_pylist()]
-        pieces = pa.array(list(chain.from_iterable(split)), pa.string()).dictionary_encode()
-        ids = self._encode_pieces(pieces.dictionary.cast(pa.large_binary()))
-        return regroup(ids.take(pieces.indices), offsets_of([len(each) for each in split]))
-
-    def _split(self, text: str) -> list[str]:
-        if not self._pattern.groups and (text.isascii() or self._too_new.isdisjoint(text)):
-            return self._pattern.findall(text, concurrent=False)
-        matches = self._pattern.finditer(text.translate(self._stand_ins))
-        return [text[match.start() : match.end()] for match in matches]
+        pieces = split_pieces(texts, self._pattern)
+        coded = pieces.values.dictionary_encode()
+        return regroup(self._encode_pieces(coded.dictionary).take(coded.indices), pieces.offsets)
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         content, offsets = flat_bytes(pieces)
@@ -206,16 +192,3 @@ def _round_trip(encoder: Encoder, decoder: Decoder, texts: pa.Array) -> pa.Struc
 def _tokens_by_id(ranks: dict[bytes, int]) -> pa.LargeBinaryArray:
     tokens = {rank: token for token, rank in ranks.items()}
     return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())
-
-
-@cache
-def _stand_ins() -> dict[int, str]:
-    """A neutral symbol for each letter or digit that only the `regex` module knows of.
-
-    Its Unicode tables are newer than tiktoken's, which agree with Arrow's, so it would split texts
-    with such characters differently.
-    """
-    everything = "".join(map(chr, range(sys.maxunicode + 1)))
-    known = pa.array(list("".join(regex.findall(r"[\p{L}\p{N}]+", everything))))
-    too_new = known.filter(pc.invert(pc.utf8_is_alnum(known)))
-    return dict.fromkeys(map(ord, too_new.to_pylist()), "\N{REPLACEMENT CHARACTER}")

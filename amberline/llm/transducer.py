@@ -17,20 +17,17 @@ import marshal
 from pathlib import Path
 
 import numpy as np
-import pyarrow.compute as pc
+import pyarrow as pa
 
 from amberline.llm.arrays import IntTable
+from amberline.llm.pieces import CONTRACTIONS, SPACE, kinds_of
 
 START = 0
 # Valid UTF-8 never holds this byte. It emits all that is pending, and leads back to START.
 END_OF_TEXT = 0xFF
 
-# The contractions of the byte-level split pattern.
-_CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
-# Python takes these separators for white space, but Unicode does not.
-_SEPARATORS = "\x1c\x1d\x1e\x1f"
-_CLOSED, _LETTER, _NUMBER, _SPACE, _OTHER = range(5)
-
+# The kind of a piece that no character can join.
+_CLOSED = 0
 _NO_TOKEN = -1
 _EMPTY_PIECE = ((_NO_TOKEN, b"", 0),)
 # States are stored as bytes. This version of the format gives equal values equal bytes.
@@ -46,7 +43,7 @@ class Vocabulary:
         _require_plain_byte_level_bpe(spec)
         self.specials = {token["content"].encode() for token in spec["added_tokens"]}
         self.special_prefixes = {s[:end] for s in self.specials for end in range(1, len(s))}
-        self._kinds = dict.fromkeys(_SEPARATORS, _OTHER)
+        self._kinds: dict[str, int] = {}
         self._merged: dict[tuple[int, int], int] = {}
         self._parts = [(byte, byte) for byte in range(256)]
         tokens = {bytes([byte]): byte for byte in range(256)}
@@ -79,15 +76,9 @@ class Vocabulary:
         return False
 
     def kind(self, character: str) -> int:
-        """The class of a character. Arrow has the Unicode version of the `tokenizers` library."""
+        """The class of a character in the split pattern."""
         if (kind := self._kinds.get(character)) is None:
-            if character.isspace():
-                kind = _SPACE
-            elif pc.utf8_is_alpha(character).as_py():
-                kind = _LETTER
-            else:
-                kind = _NUMBER if pc.utf8_is_numeric(character).as_py() else _OTHER
-            self._kinds[character] = kind
+            kind = self._kinds[character] = kinds_of(pa.array([character])).item()
         return kind
 
 
@@ -173,19 +164,19 @@ class _Move:
         held, kind_of = self.held, self.vocabulary.kind
         taken = held[0]
         kind = kind_of(taken)
-        if kind == _SPACE:
-            if self.run != _SPACE:
-                self._begin_piece(_SPACE)
+        if kind == SPACE:
+            if self.run != SPACE:
+                self._begin_piece(SPACE)
             if len(held) == 1 and not is_end:
                 return False
             # The last of a run stands alone, or leads the next piece if it is a plain space.
-            if len(held) > 1 and (following := kind_of(held[1])) != _SPACE:
+            if len(held) > 1 and (following := kind_of(held[1])) != SPACE:
                 self._begin_piece(following if taken == " " else _CLOSED)
         elif kind != self.run:
             self._begin_piece(_CLOSED)
-            if held.startswith(_CONTRACTIONS):
-                taken = next(filter(held.startswith, _CONTRACTIONS))
-            elif not is_end and any(each.startswith(held) for each in _CONTRACTIONS):
+            if held.startswith(CONTRACTIONS):
+                taken = next(filter(held.startswith, CONTRACTIONS))
+            elif not is_end and any(each.startswith(held) for each in CONTRACTIONS):
                 return False
             else:
                 self.run = kind

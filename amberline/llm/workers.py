@@ -16,7 +16,7 @@ import amberline
 from amberline.sources.files import Files
 from amberline.sources.scratch import scratch_path
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _ARCHIVE = "amberline-library.zip"
 _SHIPPING = Lock()

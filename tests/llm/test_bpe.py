@@ -7,6 +7,7 @@ import tiktoken
 from hypothesis import given, settings, strategies
 
 from amberline.llm import bpe, queries
+from amberline.llm.pieces import SPLIT_PATTERN
 from tests.llm.corpus import (
     ODD_TEXTS,
     awkward_texts,
@@ -21,10 +22,8 @@ from tests.support.rows import sorted_rows
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
-def library_for(ranks):
-    return tiktoken.Encoding(
-        "test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-    )
+def library_for(ranks, pattern=SPLIT_PATTERN):
+    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +55,20 @@ def test_pieces_of_every_length_and_with_tied_pairs(encoder, library):
     assert encoder.encode(pa.array(texts)).to_pylist() == list(map(library.encode_ordinary, texts))
 
 
+def test_every_character_is_classed_as_the_library_does(encoder, library):
+    characters = [chr(point) for point in range(0x34000) if not 0xD800 <= point < 0xE000]
+    lines = [f"a{character}'s 1{character}  {character}" for character in characters]
+    texts = ["\n".join(lines[first : first + 4096]) for first in range(0, len(lines), 4096)]
+    assert encoder.encode(pa.array(texts)).to_pylist() == list(map(library.encode_ordinary, texts))
+
+
+def test_another_pattern_can_be_given(ranks):
+    pattern = r"(\p{N}{1,3})|\p{L}+|\s"
+    texts = ["", "...", "In 1234567 it's größer.\n", prose(200, 3)]
+    found = bpe.Encoder(ranks, pattern).encode(pa.array(texts)).to_pylist()
+    assert found == list(map(library_for(ranks, pattern).encode_ordinary, texts))
+
+
 def test_ranks_need_not_follow_the_order_of_merging():
     made_up = [b"abab", b"xyz", b"aba", b"ba", b"ab"]
     ranks = {token: n for n, token in enumerate([*made_up, *(bytes([b]) for b in range(256))])}
