@@ -133,14 +133,15 @@ def _simhash(shingle_words: int, texts: pa.Array) -> pa.Array:
     n_shingles = (n_words - widths + 1) * (n_words > 0)
     first = ranges(words.offsets[:-1], n_shingles)
     starts, ends = word_starts[first], word_starts[first + widths.repeat(n_shingles)] - 1
-    hashes = [xxh64_intdigest(spaced[a:b], _SEED) for a, b in zip(starts.tolist(), ends.tolist())]
+    digests = (xxh64_intdigest(spaced[a:b], _SEED) for a, b in zip(starts.data, ends.data))
+    hashes = np.fromiter(digests, "<u8", len(starts))
 
     # Counting each byte's values first makes eight passes over the hashes instead of sixty-four.
     cells = owners(offsets_of(n_shingles)) * 256
     bits_of_value = np.arange(256)[:, None] >> np.arange(8) & 1
     votes = [
         np.bincount(cells + values, minlength=len(texts) * 256).reshape(-1, 256) @ bits_of_value
-        for values in np.array(hashes, "<u8").view(np.uint8).reshape(-1, 8).T
+        for values in hashes.view(np.uint8).reshape(-1, 8).T
     ]
     majority = 2 * np.hstack(votes) > n_shingles[:, None]
     return pa.array(np.packbits(majority, bitorder="little").view("<i8"))
