@@ -78,7 +78,6 @@ def sanitise(
     detectors: Sequence[Detector] = DETECTORS,
     *,
     max_disclosure: float = 0.9,
-    window: int = 10,
     min_texts: int = 2,
 ) -> DataFrame:
     """Add `spans`, records of kind, start, end and replacement, and the `sanitised_text`.
@@ -86,8 +85,8 @@ def sanitise(
     Offsets count code points, and ends are exclusive. Spans are listed by detector, followed by
     those of the kind "term", and then by start. Those of different detectors may overlap.
 
-    A term occurs with an entity if it is among the `window` words on either side, short of the next
-    entity. It reveals the entity if that is so in `min_texts` different texts, which rules out mere
+    A term occurs with an entity if a document holds both, however far apart they stand in it.
+    It reveals the entity if that is so in `min_texts` different texts, which rules out mere
     copies, and PMI / IC exceeds `max_disclosure`. A document where they occur together loses the
     term throughout. One without entities, a null or empty one too, has no spans and stays as it is.
 
@@ -106,13 +105,7 @@ def sanitise(
         "private-documents",
     )
 
-    contexts = materialize(_contexts(private, window), "entity-contexts")
-    risky = _disclosures(rows, private, contexts, min_texts).where(F.col("share") > max_disclosure)
-    revealing = (
-        lookup(contexts, risky, ["entity", "term"], "left_semi", salted=True)
-        .groupBy("row")
-        .agg(F.sort_array(F.collect_set("term")).alias("terms"))
-    )
+    revealing = _revealing_terms(rows, private, max_disclosure, min_texts)
     masks = F.transform(entities, lambda entity: entity.dropFields("entity"))
     term_spans = F.when(F.isnotnull("terms"), _term_spans(text, entities, F.col("terms")))
     spans = F.concat(masks, F.coalesce(term_spans, F.array()))
@@ -122,46 +115,65 @@ def sanitise(
     return cleaned.union(untouched)
 
 
-def _disclosures(
-    corpus: DataFrame, private: DataFrame, contexts: DataFrame, min_texts: int
+def _revealing_terms(
+    corpus: DataFrame, private: DataFrame, max_disclosure: float, min_texts: int
 ) -> DataFrame:
-    """The `share` PMI / IC of each `entity` that a `term` discloses, given enough evidence."""
-    pairs = (
-        contexts.groupBy("entity", "term")
+    """The sorted `terms` of each `row` that disclose too much of one of its entities."""
+    information = F.log(F.lit(corpus.count()) / F.col("with_entity"))
+
+    def discloses(together: Column) -> Column:
+        certainty = together / F.col("with_term")
+        return F.try_divide(F.log(certainty) + information, information) > max_disclosure
+
+    # A pair is in no more documents than its rarer half. If even that many would not disclose, it
+    # needs no count, which spares the pairs with common words and changes no result.
+    could_disclose = discloses(F.least("with_entity", "with_term"))
+    pairs = _uses(corpus, private).join(_mentions(private), "row").where(could_disclose)
+    pairs = materialize(pairs, "entity-term-pairs")
+    risky = (
+        pairs.groupBy("entity", "term", "with_entity", "with_term")
         .agg(F.count("*").alias("together"), F.count_distinct("text_hash").alias("texts"))
-        .where(F.col("texts") >= min_texts)
+        .where(discloses(F.col("together")) & (F.col("texts") >= min_texts))
+        .select("entity", "term")
+    )
+    return (
+        lookup(pairs, risky, ["entity", "term"], "left_semi", salted=True)
+        .groupBy("row")
+        .agg(F.sort_array(F.collect_set("term")).alias("terms"))
     )
-    mentioned = private.select(F.explode(F.array_distinct("entities.entity")).alias("entity"))
-    with_entity = mentioned.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    used = corpus.select(F.explode_outer(_terms(_words(F.col("text")))).alias("term"))
-    with_term = used.groupBy("term").agg(F.count("*").alias("with_term"))
-
-    counts = lookup(lookup(pairs, with_entity, ["entity"]), with_term, ["term"], "left")
-    information = F.log(F.lit(corpus.count()) / F.col("with_entity"))
-    # A word that is glued to an entity is not counted as a word of the corpus.
-    certainty = F.col("together") / F.greatest("with_term", "together")
-    share = F.try_divide(F.log(certainty) + information, information)
-    return counts.select("entity", "term", share.alias("share"))
 
 
-def _contexts(private: DataFrame, window: int) -> DataFrame:
-    """Each `term` that occurs with an `entity`, once per `row`."""
+def _mentions(private: DataFrame) -> DataFrame:
+    """Each `entity` of each `row`, and the number of documents `with_entity`.
 
-    def pairs_of(entities: Column) -> Column:
-        def around(stretches: Column) -> Column:
-            def pairs(entity: Column, at: Column) -> Column:
-                before = F.slice(F.reverse(stretches[at]), 1, window)
-                terms = _terms(F.concat(before, F.slice(stretches[at + 1], 1, window)))
-                return F.transform(terms, lambda term: _record(entity=entity["entity"], term=term))
+    Entities that are in the very same documents are disclosed by the same terms, so one stands for
+    them all. Otherwise a directory would pair each of its addresses with each of its names.
+    """
+    entity = F.explode(F.array_distinct("entities.entity")).alias("entity")
+    mentions = private.select("row", F.xxhash64("text").alias("text_hash"), entity)
+    its_rows = _record(first=F.min("row"), digest=F.bit_xor(F.xxhash64("row")))
+    representatives = (
+        mentions.groupBy("entity")
+        .agg(F.count("*").alias("with_entity"), its_rows.alias("rows"))
+        .groupBy("with_entity", "rows")
+        .agg(F.min("entity").alias("entity"))
+    )
+    return lookup(mentions, representatives.drop("rows"), ["entity"], salted=True)
 
-            return F.flatten(F.transform(entities, pairs))
 
-        gaps = _gaps(F.col("text"), entities)
-        return let(F.transform(gaps, lambda gap: _words(gap["text"])), around)
+def _uses(corpus: DataFrame, private: DataFrame) -> DataFrame:
+    """Each `term` of each `row` of `private`, and the number of all documents `with_term`."""
+    text = F.col("text")
+    terms = _terms(_words(text))
+    # A word that is glued to an entity only shows once the entity is cut out.
+    gaps = _gaps(text, _by_start(F.col("entities")))
+    only_in_gaps = F.array_except(_terms(_words(F.array_join(gaps["text"], " "))), terms)
+    glued = materialize(private.select("row", F.explode(only_in_gaps).alias("term")), "glued-terms")
 
-    pairs = F.inline_outer(let(_by_start(F.col("entities")), pairs_of))
-    hashed = private.withColumn("text_hash", F.xxhash64("text"))
-    return hashed.select("row", "text_hash", pairs).distinct()
+    term = F.explode_outer(terms).alias("term")
+    used = corpus.select(term).union(glued.select("term"))
+    with_term = used.groupBy("term").agg(F.count("*").alias("with_term"))
+    return lookup(private.select("row", term).union(glued), with_term, ["term"], salted=True)
 
 
 def _words(text: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import re
 from hashlib import sha256
+from itertools import product
 from random import Random
 
 from amberline.llm import pii, queries
@@ -79,6 +80,34 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     assert column_by_id(sanitised, "sanitised_text") == wanted
 
 
+def test_a_term_occurs_with_every_entity_of_its_document(spark):
+    far = "and so on " * 10
+    expected = {
+        f"Marlowix {far}m@example.com": f"mar* {far}[EMAIL]",
+        f"m@example.com {far}Marlowix": f"[EMAIL] {far}mar*",
+        "Marnubel, desk@example.com, +1 555 010 0199": "mar*, [EMAIL], [PHONE]",
+        "Marnubel: desk@example.com, +1 555 010 0199": "mar*: [EMAIL], [PHONE]",
+        "Marzipol marzipol@example.com": "mar* [EMAIL]",
+    }
+    expected |= {f"{n} marzipol@example.com": f"{n} [EMAIL]" for n in range(4)}
+    for common in (f"{n} market {far}" for n in range(99)):
+        expected |= {common: common, f"{common}desk@example.com": f"{common}[EMAIL]"}
+    sanitised = pii.sanitise(documents(spark, expected))
+    assert column_by_id(sanitised, "sanitised_text") == list(expected.values())
+
+
+def test_a_directory_loses_all_its_names_without_a_pair_for_each_address(spark, monkeypatch):
+    stored, materialize = {}, pii.materialize
+    monkeypatch.setattr(
+        pii, "materialize", lambda rows, name: stored.setdefault(name, materialize(rows, name))
+    )
+    names = ["".join(letters) for letters in product("bcdfghjklm", repeat=3)]
+    listing = " ".join(f"{name} {at}@example.com" for at, name in enumerate(names))
+    found = found_spans(spark, [listing, f"{listing} !", *["nothing"] * 200])
+    assert [sum(span[0] == "term" for span in spans) for spans in found[:3]] == [1_000, 1_000, 0]
+    assert stored["entity-term-pairs"].count() < 3 * len(names)
+
+
 def test_the_threshold_is_a_share_of_the_entitys_information(spark):
     # Of 64 documents 2 have the address, which makes 5 bits. Half of those with the term have it.
     texts = ["Hint a@b.c", "a@b.c Hint", "Hint alone", "Hint again"]
