@@ -78,17 +78,17 @@ def sanitise(
     detectors: Sequence[Detector] = DETECTORS,
     *,
     max_disclosure: float = 0.9,
-    min_texts: int = 2,
 ) -> DataFrame:
     """Add `spans`, records of kind, start, end and replacement, and the `sanitised_text`.
 
     Offsets count code points, and ends are exclusive. Spans are listed by detector, followed by
     those of the kind "term", and then by start. Those of different detectors may overlap.
 
-    A term occurs with an entity if a document holds both, however far apart they stand in it.
-    It reveals the entity if that is so in `min_texts` different texts, which rules out mere
-    copies, and PMI / IC exceeds `max_disclosure`. A document where they occur together loses the
-    term throughout. One without entities, a null or empty one too, has no spans and stays as it is.
+    A term occurs with an entity if a document holds both, however far apart they stand in it. It
+    reveals the entity if PMI / IC exceeds `max_disclosure`. Every such pair is scored, one seen
+    only once too. For thin evidence, p(c | t) is smoothed by half a document with the entity and
+    half a document without (Jeffreys' prior). A document where they occur together loses the term
+    throughout. One without entities, a null or empty one too, has no spans and stays as it is.
 
     Texts are searched whole. Every row is returned, repeated ones too, with its other columns; any
     that has an added name is replaced.
@@ -105,7 +105,7 @@ def sanitise(
         "private-documents",
     )
 
-    revealing = _revealing_terms(rows, private, max_disclosure, min_texts)
+    revealing = _revealing_terms(rows, private, max_disclosure)
     masks = F.transform(entities, lambda entity: entity.dropFields("entity"))
     term_spans = F.when(F.isnotnull("terms"), _term_spans(text, entities, F.col("terms")))
     spans = F.concat(masks, F.coalesce(term_spans, F.array()))
@@ -115,14 +115,12 @@ def sanitise(
     return cleaned.union(untouched)
 
 
-def _revealing_terms(
-    corpus: DataFrame, private: DataFrame, max_disclosure: float, min_texts: int
-) -> DataFrame:
+def _revealing_terms(corpus: DataFrame, private: DataFrame, max_disclosure: float) -> DataFrame:
     """The sorted `terms` of each `row` that disclose too much of one of its entities."""
     information = F.log(F.lit(corpus.count()) / F.col("with_entity"))
 
     def discloses(together: Column) -> Column:
-        certainty = together / F.col("with_term")
+        certainty = (together + 0.5) / (F.col("with_term") + 1)
         return F.try_divide(F.log(certainty) + information, information) > max_disclosure
 
     # A pair is in no more documents than its rarer half. If even that many would not disclose, it
@@ -132,8 +130,8 @@ def _revealing_terms(
     pairs = materialize(pairs, "entity-term-pairs")
     risky = (
         pairs.groupBy("entity", "term", "with_entity", "with_term")
-        .agg(F.count("*").alias("together"), F.count_distinct("text_hash").alias("texts"))
-        .where(discloses(F.col("together")) & (F.col("texts") >= min_texts))
+        .agg(F.count("*").alias("together"))
+        .where(discloses(F.col("together")))
         .select("entity", "term")
     )
     return (
@@ -150,7 +148,7 @@ def _mentions(private: DataFrame) -> DataFrame:
     them all. Otherwise a directory would pair each of its addresses with each of its names.
     """
     entity = F.explode(F.array_distinct("entities.entity")).alias("entity")
-    mentions = private.select("row", F.xxhash64("text").alias("text_hash"), entity)
+    mentions = private.select("row", entity)
     its_rows = _record(first=F.min("row"), digest=F.bit_xor(F.xxhash64("row")))
     representatives = (
         mentions.groupBy("entity")

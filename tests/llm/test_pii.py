@@ -3,6 +3,7 @@
 import re
 from hashlib import sha256
 from itertools import product
+from math import log
 from random import Random
 
 from amberline.llm import pii, queries
@@ -69,17 +70,51 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
             f"Ask mar* or [REMOVED] at [EMAIL], {far}mar*."
         ),
         "😀 M@example.com is Marlowix, of Zyxxor": "😀 [EMAIL] is mar*, of [REMOVED]",
-        f"Write to m@example.com {far}": f"Write to [EMAIL] {far}",
-        "Once only: Quibble 10.0.0.1": "Once only: Quibble [IP]",
-        "\ufeffBoth +4222222222222\ufeff": "\ufeffBoth [PHONE][CARD]\ufeff",
+        f"Write to m@example.com {far}": f"[REMOVED] t* [EMAIL] {far}",
+        "Once only: Quibble 10.0.0.1": "[REMOVED] [REMOVED]: [REMOVED] [IP]",
+        "\ufeffBoth +4222222222222\ufeff": "\ufeff[REMOVED] [PHONE][CARD]\ufeff",
     }
     expected |= dict.fromkeys(f"Ask at the market and so on, or it is of {n}" for n in range(200))
     copies = ["Copied Wendeline 10.0.0.2"] * 5
     sanitised = pii.sanitise(documents(spark, [*expected, *copies]))
-    wanted = [after or before for before, after in expected.items()] + ["Copied Wendeline [IP]"] * 5
+    wanted = [after or before for before, after in expected.items()]
+    wanted += ["[REMOVED] [REMOVED] [IP]"] * 5
     assert column_by_id(sanitised, "sanitised_text") == wanted
 
 
+def test_a_name_in_a_single_text_is_generalised_however_often_that_is_copied(spark):
+    texts = ["Ask Marlowix m@example.com", *["Ask Marnubel 10.0.0.1"] * 3, *["Ask market"] * 60]
+    found = column_by_id(pii.sanitise(documents(spark, texts)), "sanitised_text")
+    assert found == ["Ask mar* [EMAIL]", *["Ask mar* [IP]"] * 3, *texts[4:]]
+
+
+def test_terms_are_those_that_scoring_every_pair_finds(spark):
+    random = Random(3)
+    words = ["".join(letters) for letters in product("bcdfgh", repeat=3)]
+    addresses = [f"10.0.0.{n}" for n in range(60)]
+
+    def draw(items, most):
+        weights = [1 / rank for rank in range(1, len(items) + 1)]
+        return set(random.choices(items, weights, k=random.randint(0, most)))
+
+    docs = [(draw(words, 15), draw(addresses, 3)) for _ in range(200)]
+    docs += docs[:20]
+
+    def share(word, address):
+        with_word = [address in held for used, held in docs if word in used]
+        information = log(len(docs) / sum(address in held for _, held in docs))
+        return 1 + log((sum(with_word) + 0.5) / (len(with_word) + 1)) / information
+
+    texts = [" , ".join(sorted(used | held)) for used, held in docs]
+    found = [
+        {text[start:end] for kind, start, end in spans if kind == "term"}
+        for text, spans in zip(texts, found_spans(spark, texts))
+    ]
+    expected = [{w for w in used if any(share(w, a) > 0.9 for a in held)} for used, held in docs]
+    assert any(expected)
+    assert found == expected
+
+
 def test_a_term_occurs_with_every_entity_of_its_document(spark):
     far = "and so on " * 10
     expected = {
