@@ -100,18 +100,19 @@ def propagate(
     In every pass a host hands on `damping` of what it has just received, split evenly over its
     links, and its score is all that it ever receives. That is personalised PageRank in units of one
     seed, so thresholds don't depend on the size of the graph. Both directions share their passes,
-    which end when at most `tolerance` of either's seed weight is still under way.
+    which end when all further ones together could add at most `tolerance` to either's scores. That
+    too is in units of one seed, however many there are, and should lie well below any threshold.
     """
     if not 0 < damping < 1:
         raise ValueError("The damping must lie between 0 and 1")
     steps, degrees = _steps(links)
     start = seeds.selectExpr("host", "stack(2, true, trust, false, distrust) AS (is_trust, mass)")
-    wave, initial = _store_wave(start.where("mass > 0"))
-    waves, moving = [wave], initial
+    wave, moving = _store_wave(start.where("mass > 0"))
+    waves = [wave]
     # The links stay partitioned from pass to pass. Lost blocks are rebuilt from the stored ones.
     steps = steps.repartition(*_SENDER, "salt").sortWithinPartitions(*_SENDER, "salt").persist()
     try:
-        while any(mass > tolerance * whole for mass, whole in zip(moving, initial)):
+        while max(moving) * damping / (1 - damping) > tolerance:
             shares = wave.join(degrees, _SENDER).select(
                 *_SENDER,
                 F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"),

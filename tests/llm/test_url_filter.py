@@ -74,6 +74,18 @@ def test_distrust_flows_against_links_and_trust_along_them(spark):
     assert blocked == {"bad", "farm", "feeder", "fan", "reseller"}
 
 
+def test_thousands_of_unrelated_seeds_change_no_verdict(spark):
+    links = {"feeder": ["farm"], "farm": ["bad"], "bad": []}
+    site = pages(spark, {f"http://{host}/": linking(*to) for host, to in links.items()})
+    unrelated = spark.range(5_000).selectExpr("'other' || id AS host", "0 trust", "1 distrust")
+    alone, among_many = (
+        by_key(filter_urls(site, [Rule(BLOCK, "bad")], seeds=seeds), "host", "verdict", "distrust")
+        for seeds in (None, unrelated)
+    )
+    assert among_many == alone
+    assert among_many["feeder"] == (BLOCK, pytest.approx(0.85**2))
+
+
 def test_scores_solve_the_pagerank_equations_with_a_hub_split(spark, monkeypatch):
     monkeypatch.setattr(url_filter, "_LINKS_PER_SALT", 8)
     random, size, damping = Random(2), 40, 0.5
@@ -90,7 +102,7 @@ def test_scores_solve_the_pagerank_equations_with_a_hub_split(spark, monkeypatch
         steps = matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
         exact = np.linalg.solve(np.eye(size) - damping * steps.T, start[:, side])
         errors = [abs(found.get(host, (0, 0))[side] - exact[host]) for host in range(size)]
-        assert sum(errors) == pytest.approx(0, abs=0.002 * start[:, side].sum())
+        assert sum(errors) == pytest.approx(0, abs=0.002)
 
 
 def test_the_query_judges_every_page(spark, folder_of):
