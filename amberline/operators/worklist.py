@@ -13,6 +13,8 @@ from amberline.sources.schemas import TABLE_NAME
 
 NOTICE_NAMES = ["dataset_id", "table_name"]
 
+_FLAG, _LAST_DATE = "table_processed_today", "last_processed_date"
+
 
 def with_catalog_names(refreshes: DataFrame) -> DataFrame:
     """Refresh rows with their schema and table columns named as everywhere else."""
@@ -38,6 +40,16 @@ def refreshed_tables(refresh_metadata: DataFrame) -> DataFrame:
     return with_clean_names(_refreshed(refresh_metadata)).select(TABLE_NAME).distinct()
 
 
+def as_of(executions: DataFrame, day: date) -> DataFrame:
+    """`executions` with the flags that hold on `day`, whether or not earlier days were closed.
+
+    A table counts as processed if its last check was for that day or a later one. A row without a
+    date, as another system may have left it, keeps its flag.
+    """
+    by_date = yes_no(F.col(_LAST_DATE) >= day)
+    return executions.withColumn(_FLAG, F.nvl2(F.col(_LAST_DATE), by_date, F.col(_FLAG)))
+
+
 def processed_tables(executions: DataFrame) -> DataFrame:
     """The distinct trimmed names of the tables checked today."""
     processed = executions.where("table_processed_today = 'Y'")
@@ -63,38 +75,47 @@ def pending_tables(refresh_metadata: DataFrame, executions: DataFrame) -> DataFr
     return unprocessed(_refreshed(refresh_metadata), executions)
 
 
-def mark_processed(executions: DataFrame, tables: DataFrame) -> DataFrame:
-    """`executions` with every row of `tables` flagged as processed."""
-    flag = F.when(F.col("in_run"), "Y").otherwise(F.col("table_processed_today"))
-    marked = mark_matches(executions, tables, "in_run")
-    return marked.withColumn("table_processed_today", flag).drop("in_run")
+def mark_processed(executions: DataFrame, tables: DataFrame, run_date: date) -> DataFrame:
+    """`executions` with every row of `tables` processed on `run_date`.
+
+    The run has taken undated 'Y' flags for that day's, so they get its date too and end with it.
+    """
+    marked = mark_matches(_dated(executions, run_date), tables, "in_run")
+    last_date = F.greatest(_LAST_DATE, F.when(F.col("in_run"), F.lit(run_date)))
+    return as_of(marked.withColumn(_LAST_DATE, last_date), run_date).drop("in_run")
 
 
 def next_day_executions(executions: DataFrame, rules: DataFrame, closed_day: date) -> DataFrame:
-    """The execution state after `closed_day`: one unprocessed row per table.
+    """The execution state after `closed_day`: one row per table.
 
-    Tables that have active rules but no state are enrolled, since no run would ever pick them.
+    All are unprocessed, unless they have been checked for a later day already. Tables that have
+    active rules but no state are enrolled, since no run would ever pick them.
     """
     known = stack(
-        with_clean_names(executions).withColumn("is_enrolled", F.lit(True)),
+        with_clean_names(_dated(executions, closed_day)).withColumn("is_enrolled", F.lit(True)),
         rules.where(is_active()).select(TABLE_NAME).dropna(),
     )
     tables = known.groupBy(TABLE_NAME).agg(
         F.bool_or("is_enrolled").alias("is_enrolled"),
-        F.bool_or(F.col("table_processed_today") == "Y").alias("was_processed"),
-        F.max("last_processed_date").alias("earlier_date"),
+        F.bool_or(F.col(_FLAG) == "Y").alias("was_flagged"),
+        F.max(_LAST_DATE).alias(_LAST_DATE),
+    )
+    is_ahead = F.col(_LAST_DATE) > closed_day
+    action = (
+        F.when(F.col("was_flagged") & ~is_ahead, "reset")
+        .when(F.col("is_enrolled"), "kept")
+        .otherwise("inserted")
     )
-    was_processed = F.col("was_processed")
-    last_date = F.when(was_processed, F.lit(closed_day)).otherwise(F.col("earlier_date"))
-    action = F.when(was_processed, "reset").when(F.col("is_enrolled"), "kept").otherwise("inserted")
     return tables.select(
-        *TABLE_NAME,
-        F.lit("N").alias("table_processed_today"),
-        last_date.alias("last_processed_date"),
-        action.alias("merge_action"),
+        *TABLE_NAME, yes_no(is_ahead).alias(_FLAG), _LAST_DATE, action.alias("merge_action")
     )
 
 
+def _dated(executions: DataFrame, day: date) -> DataFrame:
+    flagged_on = F.when(F.col(_FLAG) == "Y", F.lit(day))
+    return executions.withColumn(_LAST_DATE, F.coalesce(_LAST_DATE, flagged_on))
+
+
 def merge_notices(metadata: DataFrame, events: DataFrame, today: date) -> DataFrame:
     """`metadata` with `events` merged in, one row per trimmed table name.
 

@@ -1,9 +1,9 @@
 """Operating the monitor from one day to the next."""
 
-import time
 from calendar import SUNDAY
 from datetime import date, timedelta
 from functools import partial
+from time import sleep
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,25 +27,23 @@ _ONE_DAY = timedelta(1)
 
 
 def open_day(state: Snapshot) -> date:
-    """The day that the stored flags speak of; `date.min` until a first day has been closed."""
+    """The day after the last one that was closed; `date.min` until there is one."""
     return state.read(OPEN_DAY).first().day if state.folders(OPEN_DAY) else date.min
 
 
 def start_new_day(store: Store, closed_day: date) -> DataFrame:
     """Reset the processed flags, enrol new tables, and return the new execution state.
 
-    Refresh flags that were merged from notices end with their day too. A day that has been closed
-    is not closed again, since that would have the next day's tables checked twice.
+    Refresh flags that were merged from notices end with their day too. Every check keeps its date,
+    so closing a day early, late or twice has no table skipped and none checked again.
     """
     spark, draft, next_day = store.spark, store.begin(), closed_day + _ONE_DAY
-    if open_day(draft) >= next_day:
-        return draft.read(TABLE_EXECUTIONS)
     rules = quality_run.current_rules(store)
     changes = {
         TABLE_EXECUTIONS: worklist.next_day_executions(
             draft.read(TABLE_EXECUTIONS), rules, closed_day
         ),
-        OPEN_DAY: spark.sql("SELECT :day AS day", args={"day": next_day}),
+        OPEN_DAY: spark.sql("SELECT :day AS day", args={"day": max(next_day, open_day(draft))}),
     }
     if MERGED_REFRESH_METADATA.name in draft.manifest:
         changes[MERGED_REFRESH_METADATA] = worklist.merge_notices(
@@ -56,6 +54,12 @@ def start_new_day(store: Store, closed_day: date) -> DataFrame:
     return executions
 
 
+def begin_day(store: Store, day: date) -> None:
+    """Close the day before `day`, unless that has been done."""
+    if open_day(store.snapshot()) < day:
+        start_new_day(store, day - _ONE_DAY)
+
+
 def operate(
     store: Store,
     open_monitored: quality_run.OpenMonitored,
@@ -70,8 +74,9 @@ def operate(
     Sundays have no run. Started again after a stop, it goes on with the day that was open.
     """
     first_day, last_day = first_day or times.utc_today(), last_day or date.max
-    start_new_day(store, first_day - _ONE_DAY)
-    day = open_day(store.snapshot())
+    begin_day(store, first_day)
+    # A day that was closed before it was over can still get notices.
+    day = max(first_day, min(open_day(store.snapshot()), times.utc_today()))
     quality_run.complete_reports(store, day)
     while day <= last_day:
         is_over = day < times.utc_today()
@@ -82,7 +87,7 @@ def operate(
             start_new_day(store, day)
             day += _ONE_DAY
         else:
-            time.sleep(pause_seconds)
+            sleep(pause_seconds)
     return daily_checks(store.snapshot(), first_day, last_day)
 
 
@@ -103,7 +108,7 @@ def _notices(day: date, state: Snapshot) -> DataFrame:
 
 def _due(day: date, state: Snapshot) -> DataFrame:
     refreshed = worklist.with_catalog_names(_notices(day, state))
-    return worklist.unprocessed(refreshed, state.read(TABLE_EXECUTIONS))
+    return worklist.unprocessed(refreshed, quality_run.executions_on(state, day))
 
 
 def _flag_refreshes(store: Store, day: date) -> None:

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Mapping
+from datetime import date
 from functools import partial
 from types import MappingProxyType
 
@@ -34,14 +35,14 @@ def store_normalized_rules(store: Store) -> DataFrame:
         return draft.replace(RULES, current_rules(store))
 
 
-def expire_pending_tables(store: Store) -> DataFrame:
+def expire_pending_tables(store: Store, run_date: date | None = None) -> DataFrame:
     """Retire the latest rows of the pending tables in all four histories.
 
     Returns per history and date how many rows there are, were expired and are still latest.
     """
     before = store.snapshot()
     with store.change() as draft:
-        stages = Stages.for_pending_tables(draft)
+        stages = Stages.for_pending_tables(draft, run_date)
         concurrently(store.spark, [partial(stages.supersede, each) for each in HISTORIES])
     counts = []
     for each in HISTORIES:

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from amberline.functions import times
 from amberline.operators import catalog, checks, health, history, metrics, summary, worklist
 from amberline.operators.relational import mark_matches
 from amberline.session import concurrently
@@ -43,15 +44,20 @@ OpenMonitored = Callable[[], SparkSession]
 FileVersions = Callable[[], Mapping[str, str]]
 
 
+def executions_on(state: Snapshot, day: date) -> DataFrame:
+    """The execution state, with the processed flags that hold on `day`."""
+    return worklist.as_of(state.read(TABLE_EXECUTIONS), day)
+
+
 def pending_tables(state: Snapshot, run_date: date | None = None) -> DataFrame:
-    """The tables that the next scheduled run would check.
+    """The tables that a scheduled run would check for `run_date`, which is today by default.
 
-    With a `run_date`, refresh flags that were merged from the notices of another day don't count.
+    Refresh flags that were merged from the notices of another day don't count.
     """
-    metadata = state.read(MERGED_REFRESH_METADATA)
-    if run_date:
-        metadata = metadata.where(F.isnull("flag_date") | (F.col("flag_date") == run_date))
-    return worklist.pending_tables(metadata, state.read(TABLE_EXECUTIONS))
+    run_date = run_date or times.utc_today()
+    is_current = F.isnull("flag_date") | (F.col("flag_date") == run_date)
+    metadata = state.read(MERGED_REFRESH_METADATA).where(is_current)
+    return worklist.pending_tables(metadata, executions_on(state, run_date))
 
 
 def current_rules(store: Store) -> DataFrame:
@@ -69,9 +75,9 @@ class Stages:
         self.table_rules = worklist.on_tables(rules, tables)
 
     @classmethod
-    def for_pending_tables(cls, draft: Draft) -> "Stages":
+    def for_pending_tables(cls, draft: Draft, run_date: date | None) -> "Stages":
         """Every write uses the catalog and the pending tables, so both are computed once."""
-        inputs = {"rules": current_rules(draft.store), "pending": pending_tables(draft)}
+        inputs = {"rules": current_rules(draft.store), "pending": pending_tables(draft, run_date)}
         steps = [partial(materialize, rows, name) for name, rows in inputs.items()]
         return cls(draft, *concurrently(draft.spark, steps))
 
@@ -125,10 +131,10 @@ class Stages:
         )
         return self.supersede(TABLE_HEALTH, rows)
 
-    def mark_processed(self) -> DataFrame:
-        """Keep the tables from being picked again today. Returns the whole execution state."""
-        executions = worklist.mark_processed(self.draft.read(TABLE_EXECUTIONS), self.tables)
-        return self.draft.replace(TABLE_EXECUTIONS, executions)
+    def mark_processed(self, run_date: date) -> DataFrame:
+        """Keep the tables from being picked again that day. Returns the whole execution state."""
+        marked = worklist.mark_processed(self.draft.read(TABLE_EXECUTIONS), self.tables, run_date)
+        return self.draft.replace(TABLE_EXECUTIONS, marked)
 
 
 def scheduled_run(store: Store, open_monitored: OpenMonitored, run_date: date) -> DataFrame:
@@ -175,13 +181,13 @@ def check_tables(
         draft.save(name)
     stages.roll_up_elements()
     stages.roll_up_tables()
-    stages.mark_processed()
+    stages.mark_processed(run_date)
     draft.publish()
     log.info("Published run %d in %s", draft.version, store.state_dir)
-    return _report(store, summarize(draft, stages.tables), draft.version, run_date)
+    return _report(store, summarize(draft, stages.tables, run_date), draft.version, run_date)
 
 
-def summarize(state: Snapshot, tables: DataFrame) -> DataFrame:
+def summarize(state: Snapshot, tables: DataFrame, run_date: date) -> DataFrame:
     """What the last run of each of `tables` stored; see `summary.run_summary`."""
     return summary.run_summary(
         tables,
@@ -189,7 +195,7 @@ def summarize(state: Snapshot, tables: DataFrame) -> DataFrame:
         state.unexpired(EXECUTION_STATUS),
         state.unexpired(ELEMENT_HEALTH),
         state.unexpired(TABLE_HEALTH),
-        state.read(TABLE_EXECUTIONS),
+        executions_on(state, run_date),
     )
 
 
@@ -200,7 +206,7 @@ def complete_reports(store: Store, run_date: date) -> None:
     unreported = scope.select("run_id").subtract(state.read(RUN_SUMMARY).select("run_id"))
     for (run_id,) in unreported.collect():
         tables = scope.where(F.col("run_id") == run_id)
-        _report(store, summarize(state, tables), run_id, run_date)
+        _report(store, summarize(state, tables, run_date), run_id, run_date)
 
 
 def _of_run(rows: DataFrame, run_id: int, run_date: date) -> DataFrame:

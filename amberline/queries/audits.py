@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from amberline.operators import history, invariants, reconcile
-from amberline.plans.quality_run import current_rules
+from amberline.plans.quality_run import current_rules, executions_on
 from amberline.queries.defaults import day_of
 from amberline.sources.schemas import (
     ELEMENT_HEALTH,
@@ -13,7 +13,6 @@ from amberline.sources.schemas import (
     HISTORIES,
     REFRESH_METADATA,
     RULE_RESULTS,
-    TABLE_EXECUTIONS,
     TABLE_HEALTH,
     TABLE_KEY,
     TABLE_NAME,
@@ -44,18 +43,24 @@ def daily_reconciliation(
     state = Store(spark, data_dir, state_dir).snapshot()
     return reconcile.daily_verdicts(
         state.read(REFRESH_METADATA),
-        state.read(TABLE_EXECUTIONS),
+        executions_on(state, run_date),
         current_rules(state.store),
         _all_current(state, run_date),
     )
 
 
 def refresh_mismatch_listing(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    *,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Name the tables that were refreshed but not processed, or processed without a refresh."""
+    run_date = day_of(run_date, state_dir)
     state = Store(spark, data_dir, state_dir).snapshot()
-    tables = reconcile.refresh_coverage(state.read(REFRESH_METADATA), state.read(TABLE_EXECUTIONS))
+    executions = executions_on(state, run_date)
+    tables = reconcile.refresh_coverage(state.read(REFRESH_METADATA), executions)
     return reconcile.disagreements(tables).selectExpr(
         *TABLE_NAME, "found_rows > 0 AS is_refreshed", "is_expected AS is_processed"
     )
@@ -108,7 +113,7 @@ def reconciliation_by_table(
     run_date = day_of(run_date, state_dir)
     state = Store(spark, data_dir, state_dir).snapshot()
     return reconcile.by_table(
-        state.read(TABLE_EXECUTIONS), current_rules(state.store), _all_current(state, run_date)
+        executions_on(state, run_date), current_rules(state.store), _all_current(state, run_date)
     )
 
 

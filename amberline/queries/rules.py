@@ -25,11 +25,18 @@ def validate_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.validate(rules).select("rule_id", "definitions", "error_code")
 
 
-def due_rules(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def due_rules(
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    *,
+    run_date: date | None = None,
+) -> DataFrame:
     """List the work of the next run: the active rules of the pending tables."""
+    run_date = day_of(run_date, state_dir)
     store = Store(spark, data_dir, state_dir)
     active = current_rules(store).where(catalog.is_active())
-    due = worklist.on_tables(active, quality_run.pending_tables(store.snapshot()))
+    due = worklist.on_tables(active, quality_run.pending_tables(store.snapshot(), run_date))
     return catalog.classify(due).select(
         "rule_id", *TABLE_NAME, "data_column", "rule_level", "check_kind", "check_mode"
     )

@@ -10,13 +10,20 @@ from amberline.plans import quality_run, replay
 from amberline.plans.quality_run import Stages, current_rules
 from amberline.queries.defaults import FIRST_REPLAY_DATE, day_of, required
 from amberline.sources.monitored import monitored_session
-from amberline.sources.schemas import EXECUTION_STATUS, TABLE_EXECUTIONS, TABLE_NAME
+from amberline.sources.schemas import EXECUTION_STATUS, TABLE_NAME
 from amberline.sources.store import Store
 
 
-def pending_tables(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def pending_tables(
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    *,
+    run_date: date | None = None,
+) -> DataFrame:
     """Find the tables that were refreshed today and have not been checked yet."""
-    return quality_run.pending_tables(Store(spark, data_dir, state_dir).snapshot())
+    run_date = day_of(run_date, state_dir)
+    return quality_run.pending_tables(Store(spark, data_dir, state_dir).snapshot(), run_date)
 
 
 def scheduled_quality_run(
@@ -36,7 +43,7 @@ def scheduled_quality_run(
 def _evaluate_pending(store: Store, run_date: date) -> list[DataFrame]:
     monitored = monitored_session(store.spark, store.input_dir)
     with store.change() as draft:
-        return Stages.for_pending_tables(draft).evaluate_rules(monitored, run_date)
+        return Stages.for_pending_tables(draft, run_date).evaluate_rules(monitored, run_date)
 
 
 def run_rules(
@@ -66,44 +73,71 @@ def log_rule_statuses(
 
 
 def element_health_rollup(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    *,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Roll the pending tables' latest results up to their columns, as their new snapshot."""
+    run_date = day_of(run_date, state_dir)
     with Store(spark, data_dir, state_dir).change() as draft:
-        return Stages.for_pending_tables(draft).roll_up_elements()
+        return Stages.for_pending_tables(draft, run_date).roll_up_elements()
 
 
 def table_health_rollup(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    *,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Combine the pending tables' column health and table-level results, as their new snapshot."""
+    run_date = day_of(run_date, state_dir)
     with Store(spark, data_dir, state_dir).change() as draft:
-        return Stages.for_pending_tables(draft).roll_up_tables()
+        return Stages.for_pending_tables(draft, run_date).roll_up_tables()
 
 
 def mark_tables_processed(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    *,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Mark the pending tables as processed and return the stored execution state."""
+    run_date = day_of(run_date, state_dir)
     with Store(spark, data_dir, state_dir).change() as draft:
-        executions = Stages.for_pending_tables(draft).mark_processed()
+        executions = Stages.for_pending_tables(draft, run_date).mark_processed(run_date)
     return executions.select(*TABLE_NAME, "table_processed_today")
 
 
 def execution_summary(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    *,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Report for each processed table how many rules were attempted, succeeded and failed."""
+    run_date = day_of(run_date, state_dir)
     store = Store(spark, data_dir, state_dir)
     state = store.snapshot()
-    tables = worklist.processed_tables(state.read(TABLE_EXECUTIONS))
+    tables = worklist.processed_tables(quality_run.executions_on(state, run_date))
     statuses = state.unexpired(EXECUTION_STATUS)
     return summary.execution_summary(tables, current_rules(store), statuses)
 
 
-def execution_totals(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def execution_totals(
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    *,
+    run_date: date | None = None,
+) -> DataFrame:
     """Sum `execution_summary` up: tables processed, and rules executed, passed and failed."""
-    return summary.execution_totals(execution_summary(spark, data_dir, state_dir))
+    by_table = execution_summary(spark, data_dir, state_dir, run_date=run_date)
+    return summary.execution_totals(by_table)
 
 
 def replay_recent_days(

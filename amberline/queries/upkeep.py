@@ -10,9 +10,16 @@ from amberline.sources.schemas import TABLE_KEY
 from amberline.sources.store import Store
 
 
-def expire_snapshots(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def expire_snapshots(
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    *,
+    run_date: date | None = None,
+) -> DataFrame:
     """Retire the pending tables' latest rows in all four histories, and count what changed."""
-    return maintenance.expire_pending_tables(Store(spark, data_dir, state_dir))
+    run_date = day_of(run_date, state_dir)
+    return maintenance.expire_pending_tables(Store(spark, data_dir, state_dir), run_date)
 
 
 def start_new_day(

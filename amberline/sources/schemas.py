@@ -58,6 +58,7 @@ REFRESH_EVENTS = Table(
     required=True,
 )
 
+# The flag is as of the last job that wrote it. Jobs go by the date; see `worklist.as_of`.
 TABLE_EXECUTIONS = Table(
     "table_executions",
     {

@@ -15,7 +15,6 @@ from amberline.sources.schemas import (
     MERGED_REFRESH_METADATA,
     REFRESH_EVENTS,
     RUN_SCOPE,
-    TABLE_EXECUTIONS,
     TABLE_NAME,
 )
 from amberline.sources.store import Draft, Snapshot, Store
@@ -66,7 +65,7 @@ def start_triggered_runs(
     def check(batch: DataFrame, trigger: str) -> None:
         def due(state: Snapshot) -> DataFrame:
             todays = batch.where(F.col("refresh_date") == run_date)
-            return worklist.unprocessed(todays, state.read(TABLE_EXECUTIONS))
+            return worklist.unprocessed(todays, quality_run.executions_on(state, run_date))
 
         quality_run.check_tables(store, open_monitored, run_date, due, trigger, file_versions)
 
@@ -109,7 +108,7 @@ def keep_watching(
 def checked_tables(state: Snapshot, run_date: date) -> DataFrame:
     """The summary of every table that any run checked for `run_date`."""
     scope = state.read(RUN_SCOPE).where(F.col("run_date") == run_date)
-    return quality_run.summarize(state, scope.select(TABLE_NAME).distinct())
+    return quality_run.summarize(state, scope.select(TABLE_NAME).distinct(), run_date)
 
 
 def start_daily_refreshes(

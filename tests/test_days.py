@@ -6,6 +6,7 @@ from functools import partial
 import pytest
 
 from amberline.functions import times
+from amberline.operators import worklist
 from amberline.plans import days
 from amberline.queries import runs, streams, upkeep
 from amberline.queries.defaults import RUN_DATE
@@ -16,11 +17,12 @@ from amberline.sources.schemas import (
     RUN_SCOPE,
     RUN_SUMMARY,
     TABLE_EXECUTIONS,
+    TABLE_NAME,
 )
 from amberline.sources.store import Store
 from amberline.streaming import refreshes
 from tests.support.records import days_ago, instant, notice, rule, variance_rule, write_estate
-from tests.support.rows import by_key, deliver, sorted_rows
+from tests.support.rows import by_key, deliver, frame, sorted_rows
 
 SATURDAY, SUNDAY, MONDAY = map(days_ago, (3, 2, 1))
 NEXT_DAY = RUN_DATE + timedelta(1)
@@ -53,18 +55,83 @@ def monitored(store):
     return partial(monitored_session, store.spark, store.input_dir)
 
 
+def checks(store):
+    return sorted_rows(store.read(RUN_SCOPE).select("run_date", "data_table"))
+
+
+def test_marking_dates_the_flags_and_each_ends_with_its_day(spark):
+    stored = {
+        "in run": ("N", None),
+        "undated": ("Y", None),
+        "unknown": (None, None),
+        "yesterday": ("Y", MONDAY),
+        "ahead": ("Y", NEXT_DAY),
+    }
+    rows = [dict(zip(TABLE_EXECUTIONS.types, ("main", name, *stored[name]))) for name in stored]
+    executions = frame(spark, TABLE_EXECUTIONS, rows)
+    tables = executions.where("data_table IN ('in run', 'ahead')").select(TABLE_NAME)
+    marked = worklist.mark_processed(executions, tables, RUN_DATE)
+    assert by_key(marked, "data_table", "table_processed_today", "last_processed_date") == {
+        "in run": ("Y", RUN_DATE),
+        "undated": ("Y", RUN_DATE),
+        "unknown": (None, None),
+        "yesterday": ("N", MONDAY),
+        "ahead": ("Y", NEXT_DAY),
+    }
+    processed = worklist.processed_tables(worklist.as_of(marked, NEXT_DAY))
+    assert sorted_rows(processed) == [("main", "ahead")]
+
+
+def test_runs_need_no_closing_of_the_day(store, folders):
+    for day in (MONDAY, RUN_DATE, RUN_DATE, MONDAY):
+        runs.scheduled_quality_run(*folders, run_date=day)
+    assert checks(store) == [(day, table) for day in (MONDAY, RUN_DATE) for table in "ab"]
+    assert runs.execution_summary(*folders, run_date=RUN_DATE).count() == 2
+    assert runs.execution_summary(*folders, run_date=NEXT_DAY).isEmpty()
+
+
+def test_closing_the_day_before_the_first_run_skips_no_day(store, folders):
+    upkeep.start_new_day(*folders)
+    runs.scheduled_quality_run(*folders)
+    closed = upkeep.start_new_day(*folders)
+    assert sorted_rows(closed) == [("main", table, "N", RUN_DATE, "reset") for table in "ab"]
+    assert runs.pending_tables(*folders).isEmpty()
+    assert runs.pending_tables(*folders, run_date=NEXT_DAY).count() == 2
+
+
+def test_operating_after_a_run_of_the_same_day_checks_no_table_twice(store, folders, monitored):
+    deliver(store.input_dir, REFRESH_EVENTS, [notice(1, "a", instant(MONDAY))])
+    runs.scheduled_quality_run(*folders, run_date=MONDAY)
+    assert days.operate(store, monitored, MONDAY, MONDAY).count() == 2
+    assert checks(store) == [(MONDAY, "a"), (MONDAY, "b")]
+
+
+def test_a_day_that_was_closed_early_is_still_operated(store, folders, monitored, monkeypatch):
+    def stop(seconds):
+        raise Stop
+
+    deliver(store.input_dir, REFRESH_EVENTS, [notice(1, "a")])
+    upkeep.start_new_day(*folders)
+    monkeypatch.setattr(days, "sleep", stop)
+    with pytest.raises(Stop):
+        days.operate(store, monitored)
+    assert checks(store) == [(RUN_DATE, "a")]
+
+
 def test_nothing_is_pending_on_a_new_day_before_its_first_notice(store, folders):
     deliver(store.input_dir, REFRESH_EVENTS, [notice(1, "a")])
     streams.stream_refresh_metadata_merge(*folders)
     assert runs.scheduled_quality_run(*folders, run_date=NEXT_DAY).isEmpty()
     upkeep.start_new_day(*folders)
-    assert runs.pending_tables(*folders).isEmpty()
+    for day in (RUN_DATE, NEXT_DAY):
+        assert runs.pending_tables(*folders, run_date=day).isEmpty()
     # A stream that still takes the closed day for today can't turn the flags back.
     deliver(store.input_dir, REFRESH_EVENTS, [notice(2, "a"), notice(3, "b", instant(NEXT_DAY))])
     streams.stream_refresh_metadata_merge(*folders)
-    assert sorted_rows(runs.pending_tables(*folders)) == [("main", "b")]
+    assert sorted_rows(runs.pending_tables(*folders, run_date=NEXT_DAY)) == [("main", "b")]
     streams.stream_refresh_metadata_merge(*folders, run_date=NEXT_DAY + timedelta(1))
-    assert runs.pending_tables(*folders).isEmpty()
+    for day in (NEXT_DAY, NEXT_DAY + timedelta(1)):
+        assert runs.pending_tables(*folders, run_date=day).isEmpty()
 
 
 def test_jobs_on_a_state_folder_go_by_the_clock_and_close_a_day_once(store, folders, monkeypatch):
