@@ -13,17 +13,22 @@ from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 
 from amberline.functions import times
+from amberline.operators import catalog
 from amberline.operators.summary import execution_totals
-from amberline.plans import archive, days, maintenance, quality_run, replay
+from amberline.plans import archive, days, maintenance, named_run, quality_run, replay, reruns
+from amberline.plans.quality_run import RunOptions
+from amberline.plans.reconciliation import daily_verdicts, invariant_verdicts
 from amberline.queries import audits, data_checks, learning, reports, rules, runs, streams, upkeep
 from amberline.session import build_session
 from amberline.sources import schemas
 from amberline.sources.json_records import read_result_records
-from amberline.sources.monitored import BANK_TABLES, file_versions, monitored_session
+from amberline.sources.monitored import BANK_TABLES, monitored_session, named_session, table_folders
+from amberline.sources.named import NamedStore
 from amberline.sources.store import Store
 from amberline.sources.tables import Table
 from amberline.streaming import refreshes
-from amberline.streaming.postings import BOOKED_SPANS
+from amberline.streaming.postings import UNMATCHED_POSTINGS
+from amberline.streaming.results import RED_ALERTS, SCHEMA_HEALTH
 
 QUERIES = {
     name: function
@@ -46,41 +51,77 @@ Command = Callable[[Store, argparse.Namespace], int | None]
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit code."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if not (args.input or args.database):
+        parser.error("give --input, --database or both")
+    if args.database and not args.state:
+        parser.error("--database needs --state")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s", stream=sys.stderr)
     logging.getLogger("amberline").setLevel(logging.INFO)
     # Failing rule SQL is logged in a line; PySpark would repeat each failure with its whole stack.
     PySparkLogger.getLogger("SQLQueryContextLogger").disabled = True
-    return args.command(Store(build_session(), args.input, args.state), args) or 0
+    return args.command(_open_store(args), args) or 0
+
+
+def _open_store(args: argparse.Namespace) -> Store:
+    if not args.database:
+        return Store(build_session(), args.input, args.state)
+    histories = [history.name for history in schemas.HISTORIES]
+    tables = histories if args.input else [*named_run.OWN_TABLES, schemas.REFRESH_EVENTS.name]
+    names = named_run.in_database(args.database, tables)
+    return NamedStore(build_session(), names, args.state, args.input).open()
 
 
 def _open_monitored(store: Store, args: argparse.Namespace) -> SparkSession:
     if args.monitor_catalog:
         return store.spark
+    if not args.input:
+        return named_session(store.spark, named_run.in_database(args.database, args.monitor))
     return monitored_session(store.spark, store.input_dir, args.monitor)
 
 
+def _run_options(args: argparse.Namespace) -> RunOptions:
+    has_files = args.input and not args.monitor_catalog
+    return RunOptions(table_folders(args.input, args.monitor) if has_files else {}, args.time_limit)
+
+
+def _start(job: Callable[..., DataFrame], store: Store, args: argparse.Namespace) -> DataFrame:
+    return job(store, partial(_open_monitored, store, args), args.date, _run_options(args))
+
+
 def _run(store: Store, args: argparse.Namespace) -> None:
     """Check the tables that were refreshed today and are still waiting. Meant to run hourly."""
-    summary = quality_run.scheduled_run(store, partial(_open_monitored, store, args), args.date)
-    execution_totals(summary).show()
+    if not args.input:
+        store.rewrite(schemas.RULES, catalog.normalize)
+    execution_totals(_start(quality_run.scheduled_run, store, args)).show()
+
+
+def _run_all(store: Store, args: argparse.Namespace) -> None:
+    """Check all active rules, pending or not. Meant to run after each load of growing tables."""
+    _start(reruns.check_all_rules, store, args).groupBy("result_rag", "error_code").count().show()
+
+
+def _retry(store: Store, args: argparse.Namespace) -> None:
+    """Rerun the rules that failed today on processed tables, and renew those tables' health."""
+    _start(reruns.retry_failed, store, args).groupBy("result_rag", "error_code").count().show()
 
 
 def _watch(store: Store, args: argparse.Namespace) -> None:
     """Check each table as soon as the notice of its refresh arrives."""
-    spark, folder = store.spark, store.input_dir
-    events = schemas.REFRESH_EVENTS.read_stream(spark, folder, streams.FILES_PER_BATCH)
-    versions = partial(file_versions, spark, folder, [] if args.monitor_catalog else args.monitor)
-    job = (events, store, partial(_open_monitored, store, args), args.date, args.every, versions)
+    events = schemas.REFRESH_EVENTS.read_stream(store.spark, args.input, streams.FILES_PER_BATCH)
+    monitored = partial(_open_monitored, store, args)
+    job = (events, store, monitored, args.date, args.every, _run_options(args))
     if args.every:
         refreshes.keep_watching(*job)
     else:
-        refreshes.start_triggered_runs(*job).awaitTermination()
+        refreshes.watch_day(*job).awaitTermination()
 
 
 def _operate(store: Store, args: argparse.Namespace) -> None:
     """Keep going from day to day: open each, check the tables refreshed on it, and close it."""
-    checks = days.operate(store, partial(_open_monitored, store, args), args.date, args.until)
+    monitored = partial(_open_monitored, store, args)
+    checks = days.operate(store, monitored, args.date, args.until, options=_run_options(args))
     checks.groupBy("snapshot_date").count().orderBy("snapshot_date").show()
 
 
@@ -91,20 +132,19 @@ def _close_day(store: Store, args: argparse.Namespace) -> None:
 
 def _reconcile(store: Store, args: argparse.Namespace) -> int:
     """Run the six reconciliations of a day."""
-    verdicts = audits.daily_reconciliation(store.spark, args.input, args.state, run_date=args.date)
+    verdicts = daily_verdicts(store.snapshot(), args.date)
     return _print_verdicts(verdicts, "is_match", "{left_count} against {right_count}")
 
 
 def _audit(store: Store, args: argparse.Namespace) -> int:
     """Test all stored history against the fourteen grade invariants."""
-    verdicts = audits.grade_invariant_audit(store.spark, args.input, args.state)
+    verdicts = invariant_verdicts(store.snapshot())
     return _print_verdicts(verdicts, "passed", "{violations} violations")
 
 
 def _replay(store: Store, args: argparse.Namespace) -> None:
-    """Run all active rules again for past days, replacing the results from the first day on."""
-    monitored, period = _open_monitored(store, args), (args.first_date, args.last_date)
-    results = replay.replay(store, monitored, *period, discard_later=args.discard_later)
+    """Run all active rules again for past days, replacing the results of that period."""
+    results = replay.replay(store, _open_monitored(store, args), args.first_date, args.last_date)
     results.groupBy("snapshot_date").count().orderBy("snapshot_date").show()
 
 
@@ -114,8 +154,11 @@ def _load(store: Store, args: argparse.Namespace) -> None:
 
 
 def _consolidate(store: Store, args: argparse.Namespace) -> None:
-    """Merge the folders that runs have added into one per day. Meant to run weekly or monthly."""
-    maintenance.consolidate(store, {BOOKED_SPANS: BOOKED_SPANS.by})
+    """Merge the folders that runs and streams have added. Meant to run weekly or monthly."""
+    maintenance.consolidate(store)
+    with store.change() as draft:
+        for updates in (refreshes.DAILY_REFRESHES, UNMATCHED_POSTINGS, SCHEMA_HEALTH, RED_ALERTS):
+            updates.compact(draft)
 
 
 def _query(store: Store, args: argparse.Namespace) -> None:
@@ -123,7 +166,9 @@ def _query(store: Store, args: argparse.Namespace) -> None:
     options = {option.name: getattr(args, option.name) for option in _options(args.function)}
     if args.state:
         options["state_dir"] = args.state
-    _deliver(args.function(store.spark, args.input, **options), args)
+    rows = args.function(store.spark, args.input, **options)
+    store.published()
+    _deliver(rows, args)
 
 
 def _export(store: Store, args: argparse.Namespace) -> None:
@@ -159,7 +204,7 @@ def _parser() -> argparse.ArgumentParser:
     def add(name: str, command: Command, *, writes: bool = True) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
-        _add_input(subparser)
+        _add_input(subparser, required=command is _watch)
         _add_state(subparser, required=writes)
         return subparser
 
@@ -167,6 +212,7 @@ def _parser() -> argparse.ArgumentParser:
     reconcile = add("reconcile", _reconcile, writes=False)
     add("audit", _audit, writes=False)
     operate, replay_days = add("operate", _operate), add("replay", _replay)
+    run_all, retry = add("run-all", _run_all), add("retry", _retry)
     add("load", _load).add_argument("records", help="a JSON lines file, or a folder of them")
     add("consolidate", _consolidate)
     export = add("export", _export, writes=False)
@@ -175,25 +221,33 @@ def _parser() -> argparse.ArgumentParser:
     _add_output(export)
 
     today = times.utc_today()
-    for subparser in (run, watch, operate, close_day, reconcile):
+    for subparser in (run, run_all, retry, watch, operate, close_day, reconcile):
         subparser.add_argument(
             "--date", type=date.fromisoformat, default=today, help="default: today in UTC"
         )
-    for subparser in (run, watch, operate, replay_days):
+    for subparser in (run, run_all, retry, watch, operate):
         _add_monitored(subparser)
+        subparser.add_argument(
+            "--time-limit",
+            type=float,
+            metavar="SECONDS",
+            help="for rules without their own; 'inf' stops none, but times each on its own",
+        )
+    _add_monitored(replay_days)
     watch.add_argument("--every", help="keep running, and look for notices this often: '1 minute'")
     operate.add_argument("--until", type=date.fromisoformat, help="the last day; default: none")
-    replay_days.add_argument(
-        "--discard-later", action="store_true", help="drop the results after the last date"
-    )
     replay_days.add_argument("first_date", type=date.fromisoformat)
     replay_days.add_argument("last_date", type=date.fromisoformat)
     _add_queries(commands.add_parser("query", help=_query.__doc__, description=_query.__doc__))
     return parser
 
 
-def _add_input(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--input", required=True, help="the folder of input tables; only read")
+def _add_input(parser: argparse.ArgumentParser, *, required: bool = True) -> None:
+    parser.add_argument("--input", required=required, help="the folder of input tables; only read")
+    parser.add_argument(
+        "--database",
+        help="the database in which SQL finds the histories; without --input, all tables are there",
+    )
 
 
 def _add_state(parser: argparse.ArgumentParser, *, required: bool) -> None:

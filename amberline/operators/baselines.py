@@ -9,18 +9,21 @@ from amberline.operators.history import RESULT_ORDER, results_of
 from amberline.operators.relational import first_per_key
 
 
+def windows(rules: DataFrame) -> DataFrame:
+    """The `rule_id` and `process_days` of each sound Variance rule among the validated `rules`."""
+    is_sound = (F.col("check_kind") == VARIANCE) & F.isnull("error_code")
+    return rules.where(is_sound).select("rule_id", "process_days")
+
+
 def recent_results(rules: DataFrame, results: DataFrame) -> DataFrame:
     """The `process_days` newest results of each Variance rule among the validated `rules`.
 
     Despite its name, `process_days` counts records, repeated ones too, and not calendar days.
     """
-    windows = rules.where((F.col("check_kind") == VARIANCE) & F.isnull("error_code"))
-    history = results_of(
-        windows.select("rule_id", "process_days"),
-        results.select("rule_id", *RESULT_ORDER, "numerator_result"),
-    )
+    wanted = windows(rules)
+    history = results_of(wanted, results.select("rule_id", *RESULT_ORDER, "numerator_result"))
     newest_first = [F.desc(column) for column in RESULT_ORDER]
-    [longest] = windows.agg(F.max("process_days")).first()
+    [longest] = wanted.agg(F.max("process_days")).first()
     return first_per_key(history, "rule_id", newest_first, F.col("process_days"), longest or 0)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from amberline.functions.numbers import whole_number
 from amberline.functions.text import ascii_lower, strip
+from amberline.operators.aggregates import as_query
 from amberline.sources.schemas import RULES
 
 STANDARD, VARIANCE, P2P = "Standard", "Variance", "P2P"
@@ -23,6 +24,17 @@ def normalize(rules: DataFrame) -> DataFrame:
     return rules.withColumns({column: strip(column) for column in padded})
 
 
+def with_stated_queries(rules: DataFrame) -> DataFrame:
+    """Fill missing SQL from `numerator_expr` and `denominator_expr`.
+
+    Each is an aggregate expression over the rule's own table. Where a query is given too, it wins.
+    """
+    sides = ("numerator", "denominator")
+    return rules.withColumns(
+        {f"{s}_sql": F.coalesce(f"{s}_sql", as_query(F.col(f"{s}_expr"))) for s in sides}
+    )
+
+
 def is_active() -> Column:
     """Whether a catalog row is switched on."""
     return F.col("status") == "Active"

@@ -21,10 +21,20 @@ from amberline.functions.grades import GREEN, grade
 from amberline.functions.numbers import percent, percent_change
 from amberline.functions.text import constant_map, yes_no
 from amberline.functions.times import MICROS_PER_SECOND, micros_between
-from amberline.operators import metrics
+from amberline.operators import catalog
 from amberline.operators.baselines import with_baselines
 from amberline.operators.catalog import COUNT, P2P, PERCENT, STANDARD, VARIANCE
-from amberline.operators.metrics import NULL_VALUE, OK, SQL_ERROR, with_metrics
+from amberline.operators.metrics import (
+    NULL_VALUE,
+    OK,
+    SIDES,
+    SQL_ERROR,
+    TIMEOUT,
+    Measurement,
+    RunTexts,
+    with_metrics,
+)
+from amberline.operators.time_limits import TIME_LIMIT, limit_of
 from amberline.session import concurrently
 from amberline.sources.schemas import EXECUTION_STATUS, RULE_RESULTS, TABLE_NAME
 from amberline.sources.scratch import materialize
@@ -47,6 +57,7 @@ ERROR_MESSAGES = {
     "NULL_PROCESS_DAYS": "A Variance rule needs process_days",
     "NULL_DENOMINATOR_SQL": "This kind of rule needs denominator SQL",
     "NULL_THRESHOLD_TYPE": "The threshold type is missing",
+    "TIMEOUT": "The SQL did not finish within the rule's time limit",
     "SQL_ERROR": "The SQL is missing or could not be run",
     "EMPTY_RESULT": "The SQL gave no row",
     "NULL_NUMERATOR": "The numerator is null",
@@ -62,23 +73,37 @@ def evaluate(
     rules: DataFrame,
     monitored: SparkSession,
     run_date: date,
-    results: DataFrame | None = None,
-    measure: Callable[[DataFrame, SparkSession, date], DataFrame] = metrics.measure,
+    results: DataFrame | Callable[[], DataFrame] | None = None,
+    run: RunTexts | None = None,
 ) -> DataFrame:
     """Run the SQL of the validated `rules` and grade them; see `grade_rules`.
 
-    `results` is the history for variance baselines, which are computed while the SQL runs. Without
-    it every Variance rule warms up. Using the outcomes never scans a large table again.
+    `results` is the history for variance baselines, or a function that finds it. Baselines are
+    computed while the SQL runs, and without a history every Variance rule warms up. `run` takes the
+    place of `metrics.run_texts`. Using the outcomes never scans a large table again.
     """
     spark, rules = rules.sparkSession, without_unused_sql(rules)
 
     def add_baselines() -> DataFrame:
         if results is None:
             return with_baselines(rules, None)
-        return materialize(with_baselines(rules.select(_SETTINGS), results), "baselines")
+        settings = rules.select(*_SETTINGS, limit_of(rules).alias(TIME_LIMIT))
+        history = results() if callable(results) else results
+        return materialize(with_baselines(settings, history), "baselines")
 
-    steps = [add_baselines, partial(measure, rules, monitored, run_date)]
-    return grade_rules(*concurrently(spark, steps))
+    measurement = Measurement(rules, monitored, run_date)
+    based, _ = concurrently(spark, [add_baselines, partial(measurement.run_untimed, run)])
+    return grade_rules(based, measurement.finish())
+
+
+def check_catalog(rules: DataFrame, monitored: SparkSession, run_date: date) -> DataFrame:
+    """Evaluate the active rules of a catalog as it was written, with queries or with expressions.
+
+    Nothing is stored and there is no history, which suits trying rules out.
+    """
+    ready = catalog.with_stated_queries(catalog.normalize(rules))
+    outcomes = evaluate(catalog.validate(ready, catalog.is_active()), monitored, run_date)
+    return outcomes.select("rule_id", *CHECK_COLUMNS, "error_code")
 
 
 def without_unused_sql(rules: DataFrame) -> DataFrame:
@@ -104,6 +129,7 @@ def grade_rules(rules: DataFrame, measured: DataFrame) -> DataFrame:
     needs_baseline = (kind == VARIANCE) & ~F.col("warming_up")
     error_code = F.coalesce(
         "error_code",
+        F.when(_own_micros() > limit_of(rules) * MICROS_PER_SECOND, TIMEOUT),
         _metric_error("numerator"),
         F.when((kind == P2P) & is_percent & (n == 0), "ZERO_NUMERATOR"),
         F.when(is_percent, _metric_error("denominator")),
@@ -140,26 +166,40 @@ def _metric_error(side: str) -> Column:
     return F.when(outcome == NULL_VALUE, f"NULL_{side.upper()}").when(outcome != OK, outcome)
 
 
+def _own_micros() -> Column:
+    """For how long either of a rule's texts was running, without the time between them."""
+    one, other = (F.zeroifnull(micros_between(f"{s}.start", f"{s}.end")) for s in SIDES)
+    start = F.least("numerator.start", "denominator.start")
+    end = F.greatest("numerator.end", "denominator.end")
+    return F.least(one + other, micros_between(start, end))
+
+
+def execution_id(run_date: date, run_id: int) -> Column:
+    """The id of a rule's execution in a run. It is derived, so a retried task gives the same."""
+    identity = F.concat_ws("/", F.lit(f"{run_date}/{run_id}"), "rule_id")
+    return F.substring(F.sha2(identity, 256), 1, 16)
+
+
 def stamp(outcomes: DataFrame, run_date: date, run_id: int) -> DataFrame:
     """Outcomes as records with all columns of both the result and the status history.
 
-    The execution id is derived from the run and the rule, so a retried task gives the same one.
-    The times are those of the rule's SQL, which it may have shared with other rules.
+    The times are those of the rule's SQL, which it may have shared with other rules unless it has
+    a time limit. The end is the start plus the duration.
     """
-    identity = F.concat_ws("/", F.lit(f"{run_date}/{run_id}"), "rule_id")
-    start = F.least("numerator.start", "denominator.start")
-    end = F.greatest("numerator.end", "denominator.end")
+    start, micros = F.least("numerator.start", "denominator.start"), _own_micros()
     messages = constant_map(ERROR_MESSAGES, "string")
     code = F.col("error_code")
     detail = F.when(code == SQL_ERROR, F.coalesce("numerator.message", "denominator.message"))
+    limit = F.regexp_replace(limit_of(outcomes).cast("string"), r"\.0$", "")
+    detail = detail.when(code == TIMEOUT, F.concat(limit, F.lit(" seconds")))
     records = outcomes.withColumns(
         {
-            "execution_id": F.substring(F.sha2(identity, 256), 1, 16),
+            "execution_id": execution_id(run_date, run_id),
             "snapshot_date": F.lit(run_date),
             "is_latest_snapshot_flag": F.lit("Y"),
             "execution_start": start,
-            "execution_end": end,
-            "execution_duration_seconds": micros_between(start, end) / MICROS_PER_SECOND,
+            "execution_end": F.timestamp_micros(F.unix_micros(start) + micros),
+            "execution_duration_seconds": micros / MICROS_PER_SECOND,
             "is_successful": yes_no(code.isNull()),
             "error_message": F.when(code.isNotNull(), F.concat_ws(": ", messages[code], detail)),
         }
@@ -175,3 +215,9 @@ def result_records(records: DataFrame) -> DataFrame:
 def status_records(records: DataFrame) -> DataFrame:
     """The rows for the status history: one per attempted rule. A Red result is a success."""
     return records.select(EXECUTION_STATUS.columns)
+
+
+def attempts(results: DataFrame, statuses: DataFrame) -> DataFrame:
+    """The `statuses` of one run, each with the other columns of its result, or with nulls."""
+    own = [column for column in RULE_RESULTS.columns if column not in EXECUTION_STATUS.types]
+    return statuses.join(results.select("execution_id", *own), "execution_id", "left")

@@ -1,0 +1,102 @@
+"""Plain row counts kept file by file, so that a growing table is read only where it is new.
+
+A count over a table is the sum of its counts over the table's files. A stored count holds for as
+long as its file keeps its path, size and time. So a delivery counts once however often it is met,
+one that was replaced is counted anew, and one that was withdrawn drops out of the sum.
+"""
+
+import re
+from collections.abc import Sequence
+from functools import partial
+from itertools import batched, chain
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from amberline.operators import metrics
+from amberline.operators.aggregates import PER_SCAN, aggregate_of, is_dated
+from amberline.operators.relational import stack
+from amberline.session import concurrently
+from amberline.sources.monitored import FILE_COLUMN, by_file_view
+from amberline.sources.scratch import materialize
+
+# Functions whose answer can change while the data does not.
+_VOLATILE = re.compile(
+    r"\b(?:current_\w+|curdate|now|localtimestamp|unix_timestamp|rand\w*|uniform|uuid|shuffle"
+    r"|tablesample|monotonically_increasing_id|spark_partition_id)\b",
+    re.IGNORECASE,
+)
+# The ways to read another table without the word SELECT.
+_SUBQUERY = re.compile(r"\(\s*(?:table|from|with)\b", re.IGNORECASE)
+
+
+def is_volatile(text: str) -> bool:
+    """Whether the answer to `text` may depend on the clock or on chance."""
+    return bool(_VOLATILE.search(text))
+
+
+def counted_table(text: str) -> str | None:
+    """The table of a plain count in which nothing but the row itself decides whether it counts."""
+    aggregate = aggregate_of(text)
+    if aggregate is None or aggregate.expression is not None:
+        return None
+    varies = is_dated(text) or is_volatile(text) or _SUBQUERY.search(text)
+    return None if varies else aggregate.table
+
+
+def count_new_files(
+    monitored: SparkSession, table: str, texts: Sequence[str], files: DataFrame, known: DataFrame
+) -> tuple[DataFrame, set[str]]:
+    """Bring the `known` counts of `table` up to date with its `files`, for the valid `texts`.
+
+    Counts are rows of `sql`, `file_version` and `count`. Returns those that hold now, of other
+    texts too, and the texts that failed while running, whose counts are incomplete.
+    """
+    spark = files.sparkSession
+    holding = known.join(files, "file_version", "left_semi").select("sql", "file_version", "count")
+    wanted = spark.createDataFrame(pa.table({"sql": pa.array(texts, pa.string())}))
+    useful = holding.join(wanted, "sql", "left_semi")
+    begun = sorted(text for (text,) in useful.select("sql").distinct().collect())
+    unseen = sorted(set(texts) - set(begun))
+    scans = [(group, "true") for group in batched(unseen, PER_SCAN)]
+    if begun and (new_files := _uncounted(files, useful, len(begun))):
+        is_new = f"{FILE_COLUMN} IN ({', '.join(f'{file}L' for file in new_files)})"
+        scans += [(group, is_new) for group in batched(begun, PER_SCAN)]
+    jobs = [partial(_count, monitored, table, *scan) for scan in scans]
+    counted = dict(chain.from_iterable(concurrently(spark, jobs)))
+    fresh = [
+        files.join(counts, FILE_COLUMN).select(holding.columns)
+        for counts in counted.values()
+        if counts is not None
+    ]
+    failed = {text for group, counts in counted.items() if counts is None for text in group}
+    return stack(holding, *fresh).dropDuplicates(["sql", "file_version"]), failed
+
+
+def _uncounted(files: DataFrame, counts: DataFrame, n_texts: int) -> list[int]:
+    """The files that some text has not counted: a number for each, of those the scan will list."""
+    complete = counts.groupBy("file_version").count().where(F.col("count") == n_texts)
+    lacking = files.join(complete, "file_version", "left_anti")
+    return lacking.select(FILE_COLUMN).toArrow()[FILE_COLUMN].to_pylist()
+
+
+def _count(
+    monitored: SparkSession, table: str, texts: Sequence[str], of_files: str
+) -> list[tuple[Sequence[str], DataFrame | None]]:
+    """Count in one scan, halving `texts` on failure. Spark opens only the files `of_files`."""
+    columns = ", ".join(aggregate_of(text).column for text in texts)
+    try:
+        by_file = monitored.sql(
+            f"SELECT {FILE_COLUMN}, array({columns}) AS counts"
+            f" FROM {by_file_view(table)} AS {table} WHERE {of_files} GROUP BY {FILE_COLUMN}"
+        )
+        entries = F.explode(F.map_from_arrays(F.lit(list(texts)), "counts")).alias("sql", "count")
+        return [(texts, materialize(by_file.select(FILE_COLUMN, entries), "file-counts"))]
+    except Exception as error:
+        if metrics.was_stopped(monitored, error):
+            raise
+    if len(texts) == 1:
+        return [(texts, None)]
+    parts = (_count(monitored, table, half, of_files) for half in metrics.halves(texts))
+    return list(chain.from_iterable(parts))

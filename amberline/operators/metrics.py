@@ -1,15 +1,17 @@
 """Running the SQL that rules carry. A metric is the first cell of its query's first row.
 
 The work follows the number of distinct texts and not the number of rules: each text runs once,
-plain row counts of one table share a single scan, and all queries are submitted together. Only the
+aggregates over one table share a single scan, and all queries are submitted together. Only the
 texts and their one-number answers leave the executors.
+
+The texts of rules with a time limit are the exception. They run afterwards, one at a time, so that
+the time of each is its own.
 """
 
 import logging
 import math
 import re
-from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 from functools import partial
 from itertools import batched, chain
@@ -23,37 +25,28 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
+from amberline.operators.aggregates import (
+    is_dated,
+    locate,
+    shared_scan_sql,
+    shared_scans,
+    trial_sql,
+)
 from amberline.operators.relational import lookup
+from amberline.operators.time_limits import Allowances, Demand, cancelled_after, limit_of
 from amberline.session import concurrently
 
 log = logging.getLogger(__name__)
 
 OK, NO_SQL, SQL_ERROR = "OK", "NO_SQL", "SQL_ERROR"
-EMPTY_RESULT, NULL_VALUE = "EMPTY_RESULT", "NULL_VALUE"
+EMPTY_RESULT, NULL_VALUE, TIMEOUT = "EMPTY_RESULT", "NULL_VALUE", "TIMEOUT"
 
 SIDES = ("numerator", "denominator")
 
-# Below the width at which Spark stops generating code for a whole stage.
-_COUNTS_PER_SCAN = 64
-
-_PLAIN_COUNT = re.compile(
-    r"(?:--[^\r\n\\]*+[\r\n]\s*+)*+"
-    r"select\s+count\(\*\)\s+from\s+(?P<table>[\w.]+)(?:\s+where\s(?P<condition>.+))?",
-    re.IGNORECASE | re.DOTALL | re.ASCII,
-)
-_FURTHER_CLAUSE = re.compile(r"\b(?:select|group|having|order|limit)\b", re.IGNORECASE)
-
 # What Spark's errors say when the cluster, and not the query, may be at fault.
 _PASSING_TROUBLE = re.compile("ExecutorLostFailure|FetchFailed|OutOfMemory|Not enough memory")
 _ATTEMPTS = 3
 
-# Functions whose answer can change while the data does not.
-_VOLATILE = re.compile(
-    r"\b(?:current_\w+|curdate|now|localtimestamp|unix_timestamp|rand\w*|uniform|uuid|shuffle"
-    r"|tablesample)\b",
-    re.IGNORECASE,
-)
-
 
 class Metric(NamedTuple):
     """What one SQL text gave for one run date. `value` is set if `outcome` is OK."""
@@ -82,51 +75,55 @@ _METRIC_SCHEMA = pa.schema(
 )
 
 
-def measure(rules: DataFrame, monitored: SparkSession, *run_dates: date) -> DataFrame:
-    """One `Metric` row for each distinct SQL text of `rules` and each run date.
+# Gives the metrics of distinct texts for some run dates, as `run_texts` does.
+RunTexts = Callable[[SparkSession, Sequence[str], Sequence[date]], list[Metric]]
 
-    The texts run in the session `monitored`, with its tables and functions, and with `:run_date`
-    bound to the date. A text that does not use the date runs once for all dates.
-    """
-    return _as_rows(rules.sparkSession, run_texts(monitored, _distinct_texts(rules), run_dates))
 
+class Measurement:
+    """`measure` in its two steps, for callers that have other jobs to run beside the first."""
 
-def measure_changed(
-    rules: DataFrame,
-    monitored: SparkSession,
-    run_date: date,
-    earlier: DataFrame,
-    versions: Mapping[str, str],
-) -> DataFrame:
-    """The `earlier` metrics that still hold, and `measure` for the texts that they don't cover.
+    def __init__(self, rules: DataFrame, monitored: SparkSession, *run_dates: date) -> None:
+        self._rules, self._monitored, self._run_dates = rules, monitored, run_dates
+        self._demands: list[Demand] = []
+        self._timed: set[str] = set()
+        self._metrics: list[Metric] = []
 
-    `versions` identifies the present files of each monitored table. A metric holds on its own run
-    date for as long as the tables that its text names keep their files, unless it was an error or
-    depends on the clock or on chance. It is then stamped as measured now, in no time.
-    """
+    def run_untimed(self, run: RunTexts | None = None) -> None:
+        """Run the texts that no rule with a time limit needs."""
+        wanted = self._rules.select(limit_of(self._rules), *(f"{side}_sql" for side in SIDES))
+        for limit, *texts in wanted.distinct().collect():
+            demand = Demand(frozenset(texts) - {None}, math.inf if limit is None else limit)
+            self._demands.append(demand)
+            if limit is not None:
+                self._timed |= demand.texts
+        untimed = {text for demand in self._demands for text in demand.texts} - self._timed
+        self._metrics += (run or run_texts)(self._monitored, sorted(untimed), self._run_dates)
 
-    def version(text: str) -> str | None:
-        words = set(re.findall(r"\w+", text.lower()))
-        named = [files for table, files in sorted(versions.items()) if table.lower() in words]
-        return " ".join(named) if named and not _VOLATILE.search(text) else None
+    def finish(self) -> DataFrame:
+        """Run the other texts, those with the least time last, and return all metrics."""
+        located = locate(self._monitored, sorted(self._timed))
+        for run_date in self._run_dates:
+            allowances = Allowances(self._demands)
+            for text in sorted(located, key=allowances.left_for, reverse=True):
+                seconds = allowances.left_for(text)
+                metric = _run_timed(self._monitored, located[text], run_date, seconds)
+                allowances.charge(text, (metric.end - metric.start).total_seconds())
+                self._metrics.append(metric._replace(sql=text))
+        return as_rows(self._rules.sparkSession, self._metrics)
 
-    usable = earlier.where((F.col("run_date") == run_date) & (F.col("outcome") != SQL_ERROR))
-    known = (Metric(**row) for row in usable.dropna(subset="input_version").toArrow().to_pylist())
-    holding = {each.sql: each for each in known if each.input_version == version(each.sql)}
-    texts = [text for text in _distinct_texts(rules) if text not in holding]
-    fresh = run_texts(monitored, texts, [run_date])
-    fresh = [metric._replace(input_version=version(metric.sql)) for metric in fresh]
-    now = _now()
-    reused = [metric._replace(start=now, end=now) for metric in holding.values()]
-    return _as_rows(rules.sparkSession, reused + fresh)
 
+def measure(rules: DataFrame, monitored: SparkSession, *run_dates: date) -> DataFrame:
+    """One `Metric` row for each distinct SQL text of `rules` and each run date.
 
-def _distinct_texts(rules: DataFrame) -> list[str]:
-    texts = rules.select(F.explode(F.array(*(f"{side}_sql" for side in SIDES))).alias("sql"))
-    return sorted(row.sql for row in texts.dropna().distinct().collect())
+    The texts run in the session `monitored`, with its tables and functions, and with `:run_date`
+    bound to the date. A text without the date and without a time limit runs once for all dates.
+    """
+    measurement = Measurement(rules, monitored, *run_dates)
+    measurement.run_untimed()
+    return measurement.finish()
 
 
-def _as_rows(spark: SparkSession, metrics: Sequence[Metric]) -> DataFrame:
+def as_rows(spark: SparkSession, metrics: Sequence[Metric]) -> DataFrame:
     records = [metric._asdict() for metric in metrics]
     return spark.createDataFrame(pa.Table.from_pylist(records, _METRIC_SCHEMA))
 
@@ -156,87 +153,81 @@ def run_texts(
     session: SparkSession, texts: Sequence[str], run_dates: Sequence[date]
 ) -> list[Metric]:
     """Run distinct SQL texts for each date. A text that fails affects no other."""
-    first_date, *later_dates = run_dates
+    located = locate(session, texts)
     jobs = [
         partial(_run_group, session, group, run_date)
-        for group in shared_scans(texts)
-        for run_date in (run_dates if _is_dated(group[0]) else [first_date])
+        for group in shared_scans(dict.fromkeys(located.values()), several_dates=len(run_dates) > 1)
+        for run_date in (run_dates if is_dated(group[0]) else run_dates[:1])
+    ]
+    found = {(m.sql, m.run_date): m for m in chain.from_iterable(concurrently(session, jobs))}
+    return [
+        found[sql, day if is_dated(sql) else run_dates[0]]._replace(sql=text, run_date=day)
+        for text, sql in located.items()
+        for day in run_dates
     ]
-    metrics = list(chain.from_iterable(concurrently(session, jobs)))
-    timeless = [metric for metric in metrics if not _is_dated(metric.sql)]
-    return metrics + [metric._replace(run_date=day) for day in later_dates for metric in timeless]
-
-
-def shared_scans(texts: Iterable[str]) -> list[Sequence[str]]:
-    """Group texts of the form `SELECT count(*) FROM t [WHERE ...]` by table; others stand alone.
-
-    Counts that use the run date are kept apart from the rest, so that their scan can still skip
-    the files of other days.
-    """
-    counts, others = defaultdict(list), []
-    for text in texts:
-        if count := _plain_count(text):
-            counts[count["table"], _is_dated(text)].append(text)
-        else:
-            others.append([text])
-    shared = (batched(group, _COUNTS_PER_SCAN) for group in counts.values())
-    return [*chain.from_iterable(shared), *others]
-
-
-def shared_scan_sql(texts: Sequence[str]) -> str:
-    """One query whose columns are the answers to the plain counts `texts` of one table."""
-    counts = [_plain_count(text) for text in texts]
-    # The line break ends a comment that may follow the condition.
-    conditions = [f"({count['condition'] or 'true'}\n)" for count in counts]
-    columns = ", ".join(f"count(*) FILTER (WHERE {condition})" for condition in conditions)
-    return f"SELECT {columns} FROM {counts[0]['table']} WHERE {' OR '.join(conditions)}"
-
-
-def _plain_count(text: str) -> re.Match | None:
-    count = _PLAIN_COUNT.fullmatch(text.strip().rstrip("; \t\r\n"))
-    return count if count and not _FURTHER_CLAUSE.search(count["condition"] or "") else None
 
 
-def _is_dated(text: str) -> bool:
-    return "run_date" in text
+def rejection(session: SparkSession, text: str, run_date: date) -> Metric | None:
+    """The failure of a text that is not a valid query. Nothing is run to find that out."""
+    start = now()
+    try:
+        # `sql` would carry out a command at once. Describing accepts nothing but one query.
+        session.sql(f"DESCRIBE QUERY\n{trial_sql(text)}", args={"run_date": run_date})
+    except Exception as error:
+        return _failure(text, run_date, start, error)
+    return None
 
 
 def _run_group(session: SparkSession, texts: Sequence[str], run_date: date) -> list[Metric]:
     """Reject the texts that are not valid queries, and run the others as one."""
-    queries, rejected = [], []
-    for text in texts:
-        start = _now()
-        try:
-            # `sql` would carry out a command at once. Describing accepts nothing but one query,
-            # and resolves it without running it.
-            session.sql(f"DESCRIBE QUERY\n{text}", args={"run_date": run_date})
-            queries.append(text)
-        except Exception as error:
-            rejected.append(_failure(text, run_date, start, error))
-    return rejected + (_run_queries(session, queries, run_date) if queries else [])
+    rejections = {text: rejection(session, text, run_date) for text in texts}
+    queries = [text for text in texts if not rejections[text]]
+    answers = _run_queries(session, queries, run_date) if queries else []
+    return [*filter(None, rejections.values()), *answers]
+
+
+def _run_timed(session: SparkSession, text: str, run_date: date, seconds: float) -> Metric:
+    if rejected := rejection(session, text, run_date):
+        return rejected
+    start = now()
+    if seconds > 0:
+        with cancelled_after(session, seconds) as expired:
+            try:
+                [metric] = _run_queries(session, [text], run_date)
+            except Exception:
+                if not expired.is_set():
+                    raise
+            if not expired.is_set():
+                return metric
+    log.info("Rule SQL %r ran out of time", text)
+    return Metric(text, run_date, start, now(), TIMEOUT)
 
 
 def _run_queries(session: SparkSession, texts: Sequence[str], run_date: date) -> list[Metric]:
-    """Run texts in one scan. If that fails, halve them until the failing one stands alone."""
-    start = _now()
+    """Run texts in one scan. If that gives no row, halve them until the cause stands alone."""
+    start = now()
     try:
-        sql = texts[0] if len(texts) == 1 else shared_scan_sql(texts)
-        answer = session.sql(sql, args={"run_date": run_date})
+        answer = session.sql(shared_scan_sql(texts), args={"run_date": run_date})
         row = _first_row(_leading_cells(answer, len(texts)))
     except Exception as error:
-        if _was_stopped(session, error):
+        if was_stopped(session, error):
             raise
         if len(texts) == 1:
             return [_failure(texts[0], run_date, start, error)]
-        halves = batched(texts, math.ceil(len(texts) / 2))
-        return [metric for half in halves for metric in _run_queries(session, half, run_date)]
-    end = _now()
-    if row is None:
-        return [Metric(text, run_date, start, end, EMPTY_RESULT) for text in texts]
-    return [
-        Metric(text, run_date, start, end, *_read_cell(cell, field.dataType))
-        for text, cell, field in zip(texts, row, answer.schema)
-    ]
+        row = None
+    end = now()
+    if row is not None:
+        return [
+            Metric(text, run_date, start, end, *_read_cell(cell, field.dataType))
+            for text, cell, field in zip(texts, row, answer.schema)
+        ]
+    if len(texts) == 1:
+        return [Metric(texts[0], run_date, start, end, EMPTY_RESULT)]
+    return [metric for half in halves(texts) for metric in _run_queries(session, half, run_date)]
+
+
+def halves(texts: Sequence[str]) -> list[Sequence[str]]:
+    return list(batched(texts, math.ceil(len(texts) / 2)))
 
 
 def _leading_cells(answer: DataFrame, count: int) -> DataFrame:
@@ -251,7 +242,7 @@ def _leading_cells(answer: DataFrame, count: int) -> DataFrame:
     return named.selectExpr(*cells)
 
 
-def _was_stopped(session: SparkSession, error: Exception) -> bool:
+def was_stopped(session: SparkSession, error: Exception) -> bool:
     """Whether the job was cancelled. The error's text can't tell, as it may quote the data."""
     context = session.sparkContext._jsc
     is_down = context is None or context.sc().isStopped()
@@ -297,8 +288,8 @@ def _failure(text: str, run_date: date, start: datetime, error: Exception) -> Me
     explanation = re.split(r" SQLSTATE: |\n\s+at ", str(error), maxsplit=1)[0]
     message = " ".join(explanation.split()) or type(error).__name__
     log.info("Rule SQL %r failed: %s", text, message)
-    return Metric(text, run_date, start, _now(), SQL_ERROR, message=message)
+    return Metric(text, run_date, start, now(), SQL_ERROR, message=message)
 
 
-def _now() -> datetime:
+def now() -> datetime:
     return datetime.now(timezone.utc)

@@ -14,15 +14,15 @@ from amberline.session import concurrently
 from amberline.sources.schemas import EXECUTION_STATUS, HISTORIES, RULE_RESULTS
 from amberline.sources.scratch import materialize
 from amberline.sources.store import Draft, Snapshot, Store
-from amberline.sources.tables import History, Table
+from amberline.sources.tables import History
 
-ARCHIVES = {history: Table(f"{history.name}_archive", history.types) for history in HISTORIES}
+ARCHIVES = {history: history.archive for history in HISTORIES}
 
 _STATUS_KEY = ["execution_id", "rule_id", "snapshot_date"]
 
 
 def archive_before(store: Store, cutoff: date, archive_dir: str | None = None) -> None:
-    """Move the expired rows dated before `cutoff` to the `ARCHIVES`, a folder per month.
+    """Move the expired rows dated before `cutoff` to the `ARCHIVES`, partitioned by day.
 
     The results that the next variance baselines need stay, and so does the status of every result
     that stays. The archives lie in `archive_dir`, or else in the state folder. All eight tables are
@@ -36,8 +36,8 @@ def archive_before(store: Store, cutoff: date, archive_dir: str | None = None) -
         unexpired = draft.unexpired(RULE_RESULTS).where(is_old)
         statuses = results.select(_STATUS_KEY).union(unexpired.select(_STATUS_KEY)).distinct()
         needed = {RULE_RESULTS: results, EXECUTION_STATUS: materialize(statuses, "needed-statuses")}
-        writes = [_moves(draft, h, needed.get(h), cutoff, archive_dir) for h in HISTORIES]
-        concurrently(store.spark, [write for pair in writes for write in pair])
+        moves = [partial(_move, draft, h, needed.get(h), cutoff, archive_dir) for h in HISTORIES]
+        concurrently(store.spark, moves)
 
 
 def census(state: Snapshot) -> DataFrame:
@@ -50,16 +50,13 @@ def census(state: Snapshot) -> DataFrame:
     return tally(["history_table", "snapshot_date"], *sides)
 
 
-def _moves(
+def _move(
     draft: Draft, history: History, needed: DataFrame | None, cutoff: date, archive_dir: str | None
-) -> list[partial]:
-    """The two writes for one history. The folders of later days are neither read nor written."""
-    day, month = F.col("snapshot_date"), F.trunc("snapshot_date", "month")
-    folders = draft.folders(history, lambda stored_day: stored_day < str(cutoff))
-    rows, moves = draft.read(history, folders), (day < cutoff) & F.expr(history.is_expired)
+) -> None:
+    rows = draft.read(history)
+    moves = (F.col("snapshot_date") < cutoff) & F.expr(history.is_expired)
     if needed is not None:
         rows, moves = mark_matches(rows, needed, "needed", salted=True), moves & ~F.col("needed")
-    return [
-        partial(draft.append, ARCHIVES[history], rows.where(moves), month, archive_dir),
-        partial(draft.replace, history, rows.where(~moves.eqNullSafe(True)), folders=folders),
-    ]
+    moved = draft.append(history.archive, rows.where(moves), "snapshot_date", archive_dir)
+    if not moved.isEmpty():
+        draft.replace(history, rows.where(~moves.eqNullSafe(True)), by="snapshot_date")

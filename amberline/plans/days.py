@@ -28,7 +28,7 @@ _ONE_DAY = timedelta(1)
 
 def open_day(state: Snapshot) -> date:
     """The day after the last one that was closed; `date.min` until there is one."""
-    return state.read(OPEN_DAY).first().day if state.folders(OPEN_DAY) else date.min
+    return state.read(OPEN_DAY).first().day if state.has(OPEN_DAY) else date.min
 
 
 def start_new_day(store: Store, closed_day: date) -> DataFrame:
@@ -45,7 +45,7 @@ def start_new_day(store: Store, closed_day: date) -> DataFrame:
         ),
         OPEN_DAY: spark.sql("SELECT :day AS day", args={"day": max(next_day, open_day(draft))}),
     }
-    if MERGED_REFRESH_METADATA.name in draft.manifest:
+    if draft.has(MERGED_REFRESH_METADATA):
         changes[MERGED_REFRESH_METADATA] = worklist.merge_notices(
             draft.read(MERGED_REFRESH_METADATA), REFRESH_EVENTS.empty(spark), next_day
         )
@@ -66,6 +66,7 @@ def operate(
     first_day: date | None = None,
     last_day: date | None = None,
     pause_seconds: float = 600,
+    options: quality_run.RunOptions = quality_run.RunOptions(),
 ) -> DataFrame:
     """Open each day, check the tables refreshed on it, and close it. Returns `daily_checks`.
 
@@ -81,7 +82,8 @@ def operate(
     while day <= last_day:
         is_over = day < times.utc_today()
         if day.weekday() != SUNDAY:
-            quality_run.check_tables(store, open_monitored, day, partial(_due, day), "daily")
+            due = partial(_due, day)
+            quality_run.check_tables(store, open_monitored, day, due, "daily", options)
             _flag_refreshes(store, day)
         if is_over:
             start_new_day(store, day)
@@ -115,5 +117,5 @@ def _flag_refreshes(store: Store, day: date) -> None:
     """Keep refresh metadata of the monitor's own, since that of the input has undated flags."""
     with store.change() as draft:
         table = MERGED_REFRESH_METADATA
-        known = draft.read(table) if table.name in draft.manifest else table.empty(store.spark)
+        known = draft.read(table) if draft.has(table) else table.empty(store.spark)
         draft.replace(table, worklist.merge_notices(known, _notices(day, draft), day))

@@ -1,17 +1,16 @@
 """Jobs that keep the stored state in order between runs. Each publishes all its changes or none."""
 
-from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Callable
 from datetime import date
 from functools import partial
-from types import MappingProxyType
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amberline.functions.times import micros_between
-from amberline.operators import health, history
+from amberline.operators import catalog, health, history
 from amberline.operators.relational import one, stack, tally
+from amberline.plans import carried_results
 from amberline.plans.quality_run import Stages, current_rules
 from amberline.session import concurrently
 from amberline.sources.schemas import (
@@ -20,19 +19,21 @@ from amberline.sources.schemas import (
     HISTORIES,
     RULE_RESULTS,
     RULES,
+    RULES_WITH_OPTIONS,
     RUN_SCOPE,
     RUN_SUMMARY,
     RUN_TOTALS,
     TABLE_HEALTH,
 )
-from amberline.sources.store import Draft, Snapshot, Store, partition_of
-from amberline.sources.tables import Table
+from amberline.sources.store import Snapshot, Store
+from amberline.sources.tables import History, Table
 
 
 def store_normalized_rules(store: Store) -> DataFrame:
-    """Replace the stored catalog with the trimmed one, and return it."""
+    """Replace the stored catalog with the trimmed one, and return it without its options."""
     with store.change() as draft:
-        return draft.replace(RULES, current_rules(store))
+        trimmed = catalog.normalize(store.read_input(RULES_WITH_OPTIONS))
+        return draft.replace(RULES_WITH_OPTIONS, trimmed).select(RULES.columns)
 
 
 def expire_pending_tables(store: Store, run_date: date | None = None) -> DataFrame:
@@ -65,7 +66,7 @@ def load_results(store: Store, records: DataFrame) -> DataFrame:
     If reading any record fails, nothing is appended.
     """
     with store.change() as draft:
-        loaded = draft.append(RULE_RESULTS, records)
+        loaded = carried_results.extend(draft, partial(draft.append, RULE_RESULTS, records))
     return loaded.groupBy("snapshot_date", "rule_level").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("execution_id").alias("execution_ids"),
@@ -83,7 +84,7 @@ def repair_latest_flags(store: Store) -> DataFrame:
             draft.read(RULE_RESULTS), draft.read(EXECUTION_STATUS), current_rules(store)
         )
         repaired = checked.withColumn(flag, F.col("new_flag"))
-        draft.replace(RULE_RESULTS, repaired, F.col("snapshot_date"))
+        draft.replace(RULE_RESULTS, repaired, by="snapshot_date")
     return checked.where(f"NOT {flag} <=> new_flag").select(
         "rule_id", "execution_id", "snapshot_date", F.col(flag).alias("old_flag"), "new_flag"
     )
@@ -93,7 +94,7 @@ def compact_results(store: Store) -> DataFrame:
     """Rewrite the result history without copies, a folder per day, and return each day's counts."""
     with store.change() as draft:
         before = draft.read(RULE_RESULTS)
-        after = draft.replace(RULE_RESULTS, before.distinct(), F.col("snapshot_date"))
+        after = draft.replace(RULE_RESULTS, before.distinct(), by="snapshot_date")
     is_latest = (F.col(RULE_RESULTS.latest_flag) == "Y").cast("int")
     return tally(
         ["snapshot_date"],
@@ -102,45 +103,40 @@ def compact_results(store: Store) -> DataFrame:
     )
 
 
-def consolidate(store: Store, more: Mapping[Table, str] = MappingProxyType({})) -> None:
-    """Merge the folders that runs have added into one per day, with every row kept.
+def consolidate(store: Store) -> None:
+    """Merge the folders that runs have added to a table into one, partitioned by day.
 
-    Days that already lie in a single folder are not rewritten. `more` names further tables, each
-    with its column of days.
+    Every row is kept. It costs as much as the live tables, which archiving keeps short.
     """
-    day_columns = (
-        dict.fromkeys(HISTORIES, "snapshot_date")
-        | dict.fromkeys((RUN_SCOPE, RUN_SUMMARY, RUN_TOTALS), "run_date")
-        | dict(more)
-    )
+    days = dict.fromkeys(HISTORIES, "snapshot_date")
+    days |= dict.fromkeys((RUN_SCOPE, RUN_SUMMARY, RUN_TOTALS), "run_date")
     with store.change() as draft:
-        concurrently(store.spark, [partial(_merge_days, draft, *e) for e in day_columns.items()])
+        tables = [table for table in days if _is_scattered(draft, table)]
+        merges = [partial(draft.replace, each, draft.read(each), days[each]) for each in tables]
+        concurrently(store.spark, merges)
 
 
-def _merge_days(draft: Draft, table: Table, day: str) -> None:
-    per_day = Counter(map(partition_of, draft.folders(table)))
-    loose = draft.read(table, draft.folders(table, lambda _: False))
-    per_day.update(str(value) for (value,) in loose.select(day).distinct().collect())
-    if folders := draft.folders(table, lambda value: per_day[value] > 1):
-        draft.replace(table, draft.read(table, folders), F.col(day), folders)
+def _is_scattered(state: Snapshot, table: Table) -> bool:
+    """Whether `table` lies in several folders, or still in the input folder."""
+    n_folders = len(set().union(*state.folders(table).values()))
+    return n_folders > 1 or (n_folders == 1 and state.reads_input(table))
 
 
 def backfill_element_health(store: Store) -> DataFrame:
     """Insert and return the column health of days that have results but lost their health."""
-    with store.change() as draft:
-        rebuilt = health.missing_element_health(
-            draft.read(RULE_RESULTS), current_rules(store), draft.read(ELEMENT_HEALTH)
-        )
-        return draft.append(ELEMENT_HEALTH, rebuilt)
+    return _backfill(store, ELEMENT_HEALTH, health.missing_element_health)
 
 
 def backfill_table_health(store: Store) -> DataFrame:
     """Insert and return the table health of days that have results but lost their health."""
+    return _backfill(store, TABLE_HEALTH, health.missing_table_health)
+
+
+def _backfill(store: Store, stored: History, find_missing: Callable[..., DataFrame]) -> DataFrame:
+    """Archived health was not lost, and a day is graded by all its results, archived or not."""
     with store.change() as draft:
-        rebuilt = health.missing_table_health(
-            draft.read(RULE_RESULTS), current_rules(store), draft.read(TABLE_HEALTH)
-        )
-        return draft.append(TABLE_HEALTH, rebuilt)
+        results, known = draft.with_archive(RULE_RESULTS), draft.with_archive(stored)
+        return draft.append(stored, find_missing(results, current_rules(store), known))
 
 
 def history_census(state: Snapshot) -> DataFrame:

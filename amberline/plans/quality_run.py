@@ -6,6 +6,7 @@ processed. So a run happens completely or not at all, and its tables stay pendin
 
 import logging
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 
@@ -13,16 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amberline.functions import times
-from amberline.operators import catalog, checks, health, history, metrics, summary, worklist
+from amberline.operators import catalog, checks, health, history, summary, worklist
 from amberline.operators.relational import mark_matches
+from amberline.operators.time_limits import with_default_limit
+from amberline.plans import carried_results
+from amberline.plans.carried_metrics import CarriedMetrics
 from amberline.session import concurrently
 from amberline.sources.schemas import (
     ELEMENT_HEALTH,
     EXECUTION_STATUS,
     MERGED_REFRESH_METADATA,
-    RULE_METRICS,
     RULE_RESULTS,
     RULES,
+    RULES_WITH_OPTIONS,
     RUN_SCOPE,
     RUN_SUMMARY,
     RUN_TOTALS,
@@ -40,8 +44,19 @@ log = logging.getLogger(__name__)
 # the files which the monitored tables have by then.
 OpenMonitored = Callable[[], SparkSession]
 
-# Tells for each monitored table which files it has at present; see `monitored.file_versions`.
-FileVersions = Callable[[], Mapping[str, str]]
+
+@dataclass(frozen=True)
+class RunOptions:
+    """How a run measures.
+
+    With the `folders` of a `monitored_session`'s tables, metrics are carried from run to run and
+    only changed files are read. `time_limit` gives seconds to the rules that have no limit of their
+    own. A rule with a limit, even an infinite one, is run afresh and on its own, and so gets its
+    own duration.
+    """
+
+    folders: Mapping[str, str] = field(default_factory=dict)
+    time_limit: float | None = None
 
 
 def executions_on(state: Snapshot, day: date) -> DataFrame:
@@ -61,8 +76,48 @@ def pending_tables(state: Snapshot, run_date: date | None = None) -> DataFrame:
 
 
 def current_rules(store: Store) -> DataFrame:
-    """The normalized catalog. Stewards edit it in the input folder, so it is always read there."""
-    return catalog.normalize(RULES.read(store.spark, store.input_dir))
+    """The catalog, ready for use. Stewards edit it where it is given, so it is read there."""
+    return catalog.with_stated_queries(catalog.normalize(store.read_input(RULES_WITH_OPTIONS)))
+
+
+def supersede(
+    draft: Draft, stored: History, keys: DataFrame, new: DataFrame | None = None
+) -> DataFrame:
+    """Expire a history's rows that have one of `keys`, append `new` and return that as stored."""
+    return draft.supersede(stored, history.expire(draft.unexpired(stored), stored, keys), new)
+
+
+def evaluate_rules(
+    draft: Draft,
+    rules: DataFrame,
+    scope: DataFrame | None,
+    open_monitored: OpenMonitored,
+    run_date: date,
+    options: RunOptions = RunOptions(),
+) -> list[DataFrame]:
+    """Evaluate the active rules in `scope`, and return the new results and the new statuses.
+
+    `scope` has distinct values of some columns of the catalog `rules`, such as table names; None is
+    all of it. The earlier rows of all rules in scope expire, and are all variance history. A rule
+    that now fails, or was switched off, loses its latest result without getting another.
+    """
+    if scope is None:
+        scoped = rules.withColumn("in_run", F.lit(True))
+    else:
+        scoped = mark_matches(rules, scope, "in_run")
+    run = CarriedMetrics(draft, options.folders).run if options.folders else None
+    limited = with_default_limit(scoped, options.time_limit)
+    due = catalog.validate(limited, catalog.is_active() & F.col("in_run"))
+    recent = partial(carried_results.refresh, draft, rules)
+    outcomes = checks.evaluate(due, open_monitored(), run_date, recent, run)
+    records = checks.stamp(outcomes, run_date, draft.version)
+    ids = catalog.links(scoped.where("in_run"))
+    store_results = partial(supersede, draft, RULE_RESULTS, ids, checks.result_records(records))
+    writes = [
+        partial(carried_results.extend, draft, store_results),
+        partial(supersede, draft, EXECUTION_STATUS, ids, checks.status_records(records)),
+    ]
+    return concurrently(draft.spark, writes)
 
 
 class Stages:
@@ -82,39 +137,17 @@ class Stages:
         return cls(draft, *concurrently(draft.spark, steps))
 
     def supersede(self, stored: History, new: DataFrame | None = None) -> DataFrame:
-        """Expire the tables' rows in a history, append `new` and return that as stored.
-
-        Expiry goes by table and not by rule: a rule that now fails, or was switched off, loses its
-        latest result without getting another.
-        """
+        """Expire the tables' rows in a history, append `new` and return that as stored."""
         keys = catalog.links(self.table_rules) if "rule_id" in stored.types else self.tables
-        earlier = history.expire(self.draft.unexpired(stored), stored, keys)
-        return self.draft.supersede(stored, earlier, new)
+        return supersede(self.draft, stored, keys, new)
 
     def evaluate_rules(
-        self, monitored: SparkSession, run_date: date, versions: Mapping[str, str] | None = None
+        self, open_monitored: OpenMonitored, run_date: date, options: RunOptions = RunOptions()
     ) -> list[DataFrame]:
-        """Evaluate the tables' active rules. Returns the new results and the new statuses.
-
-        Given the `versions` of the monitored files, the day's metrics are stored, and a text runs
-        again only if its files have changed.
-        """
-
-        def measure_changed(*what: object) -> DataFrame:
-            measured = metrics.measure_changed(*what, self.draft.read(RULE_METRICS), versions)
-            return self.draft.replace(RULE_METRICS, measured.coalesce(1))
-
-        scoped = mark_matches(self.rules, self.tables, "in_run")
-        due = catalog.validate(scoped, catalog.is_active() & F.col("in_run"))
-        measure = measure_changed if versions else metrics.measure
-        # This run expires all earlier results of its rules, so all of them are variance history.
-        outcomes = checks.evaluate(due, monitored, run_date, self.draft.read(RULE_RESULTS), measure)
-        records = checks.stamp(outcomes, run_date, self.draft.version)
-        writes = [
-            partial(self.supersede, RULE_RESULTS, checks.result_records(records)),
-            partial(self.supersede, EXECUTION_STATUS, checks.status_records(records)),
-        ]
-        return concurrently(self.draft.spark, writes)
+        """Evaluate the tables' active rules. Returns the new results and the new statuses."""
+        return evaluate_rules(
+            self.draft, self.rules, self.tables, open_monitored, run_date, options
+        )
 
     def roll_up_elements(self) -> DataFrame:
         """Store and return the tables' column health, from their latest results."""
@@ -137,10 +170,12 @@ class Stages:
         return self.draft.replace(TABLE_EXECUTIONS, marked)
 
 
-def scheduled_run(store: Store, open_monitored: OpenMonitored, run_date: date) -> DataFrame:
+def scheduled_run(
+    store: Store, open_monitored: OpenMonitored, run_date: date, options: RunOptions = RunOptions()
+) -> DataFrame:
     """Check the tables that were refreshed today and are still waiting; see `check_tables`."""
     find_tables = partial(pending_tables, run_date=run_date)
-    return check_tables(store, open_monitored, run_date, find_tables, "hourly")
+    return check_tables(store, open_monitored, run_date, find_tables, "hourly", options)
 
 
 def check_tables(
@@ -149,7 +184,7 @@ def check_tables(
     run_date: date,
     find_tables: Callable[[Snapshot], DataFrame],
     trigger: str,
-    file_versions: FileVersions = dict,
+    options: RunOptions = RunOptions(),
 ) -> DataFrame:
     """Run all stages for the tables that `find_tables` picks, and return a summary row for each.
 
@@ -168,16 +203,12 @@ def check_tables(
         if tables.isEmpty():
             log.info("No table is waiting to be checked")
             return RUN_SUMMARY.empty(store.spark)
-        # Taken before the tables are opened, so that a file arriving in between counts as new.
-        versions = file_versions()
         opening = [
-            partial(draft.replace, RULES, current_rules(store)),
+            partial(draft.replace, RULES_WITH_OPTIONS, current_rules(store)),
             partial(draft.append, RUN_SCOPE, _of_run(tables, draft.version, run_date)),
-            open_monitored,
         ]
-        rules, scope, monitored = concurrently(store.spark, opening)
-        stages = Stages(draft, rules, scope)
-        stages.evaluate_rules(monitored, run_date, versions)
+        stages = Stages(draft, *concurrently(store.spark, opening))
+        stages.evaluate_rules(open_monitored, run_date, options)
         draft.save(name)
     stages.roll_up_elements()
     stages.roll_up_tables()
@@ -199,6 +230,14 @@ def summarize(state: Snapshot, tables: DataFrame, run_date: date) -> DataFrame:
     )
 
 
+def attempts_of(state: Snapshot, report: DataFrame) -> DataFrame:
+    """The `checks.attempts` of the run that has just returned `report`."""
+    run = report.first()
+    own_id = checks.execution_id(run.run_date, run.run_id) if run else F.lit(None)
+    statuses = state.unexpired(EXECUTION_STATUS).where(F.col("execution_id") == own_id)
+    return checks.attempts(state.unexpired(RULE_RESULTS), statuses)
+
+
 def complete_reports(store: Store, run_date: date) -> None:
     """Store the reports that runs of the open day left out by stopping right after publishing."""
     state = store.snapshot()

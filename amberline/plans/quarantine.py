@@ -22,4 +22,4 @@ def screen_postings(store: Store) -> DataFrame:
         screened = with_reasons(draft.read(POSTINGS), draft.read(ACCOUNTS))
         verdict = F.when(F.isnull("reasons"), "valid").otherwise("quarantined")
         judged = screened.withColumn("verdict", verdict)
-        return draft.replace(SCREENED_POSTINGS, judged, F.col("verdict"))
+        return draft.replace(SCREENED_POSTINGS, judged, by="verdict")

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from amberline.functions.text import yes_no
 from amberline.operators import baselines, catalog, checks, metrics
-from amberline.operators.relational import stack
+from amberline.operators.relational import join_nulls_equal, mark_matches, stack
 from amberline.plans.quality_run import current_rules
 from amberline.session import concurrently
-from amberline.sources.schemas import RULE_RESULTS
+from amberline.sources.schemas import RULE_RESULTS, TABLE_NAME
 from amberline.sources.scratch import materialize
 from amberline.sources.store import Store
 
@@ -22,53 +22,54 @@ def run_dates(first_date: date, last_date: date) -> list[date]:
     return [day for day in days if day.weekday() != SUNDAY]
 
 
-def replay(
-    store: Store,
-    monitored: SparkSession,
-    first_date: date,
-    last_date: date,
-    *,
-    discard_later: bool = False,
-) -> DataFrame:
-    """Replace the results from `first_date` on by evaluating all active rules day by day.
+def replay(store: Store, monitored: SparkSession, first_date: date, last_date: date) -> DataFrame:
+    """Replace the results of a period by evaluating all active rules day by day. Returns them.
 
-    Each day's results are variance history for the next, and only the last day's end up flagged as
-    latest. Results after `last_date` were graded against the days that are replaced, so the replay
-    is refused if there are any, unless it may `discard_later` ones. Statuses and health stay as the
-    original runs left them. Returns the new results.
+    Each day's results are variance history for the next. Later results stay as they are and serve
+    no baseline. Up to the last day only its own results end up flagged as latest, and only on
+    tables without later ones. Statuses and health stay as the original runs left them. A period
+    that reaches into the archive is refused.
     """
     days = run_dates(first_date, last_date)
     if not days:
         raise ValueError(f"There is no run date from {first_date} to {last_date}")
-    later = store.read(RULE_RESULTS).where(F.col("snapshot_date") > last_date)
-    if not discard_later and not later.isEmpty():
-        raise ValueError(f"There are results after {last_date}; replay through the newest day")
-    active = catalog.validate(current_rules(store), catalog.is_active()).where("error_code IS NULL")
+    draft, day, flag = store.begin(), F.col("snapshot_date"), RULE_RESULTS.latest_flag
+    in_period = day.between(first_date, last_date)
+    if not draft.read(RULE_RESULTS.archive).where(in_period).isEmpty():
+        raise ValueError(f"Results from {first_date} to {last_date} have been archived")
+    all_rules, stored = current_rules(store), draft.read(RULE_RESULTS)
+    active = catalog.validate(all_rules, catalog.is_active()).where("error_code IS NULL")
     rules = materialize(checks.without_unused_sql(active), "replay-rules")
-    with store.change() as draft:
-        is_kept = ~(F.col("snapshot_date") >= first_date).eqNullSafe(True)
-        affected = draft.folders(RULE_RESULTS, lambda day: day >= str(first_date))
-        kept = draft.read(RULE_RESULTS, affected).where(is_kept)
-        # No baseline of the replay reaches further back than the first day's, so the history is
-        # scanned once however many days follow.
-        recent = baselines.recent_results(rules, draft.read(RULE_RESULTS).where(is_kept))
-        measured, earlier, _ = concurrently(
-            store.spark,
-            [
-                lambda: metrics.measure(rules, monitored, *days),
-                lambda: materialize(recent, "replay-history"),
-                lambda: draft.replace(RULE_RESULTS, kept, folders=affected),
-            ],
-        )
-        replayed = []
-        for day in days:
-            based = baselines.with_baselines(rules, stack(earlier, *replayed))
-            outcomes = checks.grade_rules(based, measured.where(F.col("run_date") == day))
-            results = checks.result_records(checks.stamp(outcomes, day, draft.version))
-            replayed.append(materialize(results, "replay-day"))
-        flag = RULE_RESULTS.latest_flag
-        return draft.supersede(
-            RULE_RESULTS,
-            draft.unexpired(RULE_RESULTS).withColumn(flag, F.lit("N")),
-            stack(*replayed).withColumn(flag, yes_no(F.col("snapshot_date") == days[-1])),
-        )
+    kept = stored.where(~in_period.eqNullSafe(True))
+    kept = kept.withColumn(flag, F.when(day > last_date, F.col(flag)).otherwise("N"))
+    # No baseline of the replay reaches further back than the first day's, so the history is
+    # searched once however many days follow.
+    before = draft.with_archive(RULE_RESULTS).where(day < first_date)
+    measurement = metrics.Measurement(rules, monitored, *days)
+    earlier, *_ = concurrently(
+        store.spark,
+        [
+            lambda: materialize(baselines.recent_results(rules, before), "replay-history"),
+            lambda: draft.replace(RULE_RESULTS, kept, by="snapshot_date"),
+            measurement.run_untimed,
+        ],
+    )
+    measured, replayed = measurement.finish(), []
+    for run_date in days:
+        based = baselines.with_baselines(rules, stack(earlier, *replayed))
+        outcomes = checks.grade_rules(based, measured.where(F.col("run_date") == run_date))
+        results = checks.result_records(checks.stamp(outcomes, run_date, draft.version))
+        replayed.append(materialize(results, "replay-day"))
+    overtaken = _on_tables_of(all_rules, stored.where(day > last_date))
+    new = mark_matches(stack(*replayed), overtaken, "is_overtaken")
+    is_latest = (day == days[-1]) & ~F.col("is_overtaken")
+    new = draft.append(RULE_RESULTS, new.withColumn(flag, yes_no(is_latest)))
+    draft.publish()
+    return new
+
+
+def _on_tables_of(rules: DataFrame, results: DataFrame) -> DataFrame:
+    """The ids of all rules of the tables that have any of `results`."""
+    links = catalog.links(rules, *TABLE_NAME)
+    tables = links.join(catalog.links(results), "rule_id").select(TABLE_NAME).distinct()
+    return catalog.links(join_nulls_equal(links, tables, TABLE_NAME, "left_semi"))

@@ -4,8 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from amberline.operators import history, invariants, reconcile
+from amberline.operators import invariants, reconcile
 from amberline.plans.quality_run import current_rules, executions_on
+from amberline.plans.reconciliation import all_current, current, daily_verdicts, invariant_verdicts
 from amberline.queries.defaults import day_of
 from amberline.sources.schemas import (
     ELEMENT_HEALTH,
@@ -17,20 +18,11 @@ from amberline.sources.schemas import (
     TABLE_KEY,
     TABLE_NAME,
 )
-from amberline.sources.store import Snapshot, Store
-from amberline.sources.tables import History
+from amberline.sources.store import Store
 
 _COVERAGE_NAMES = {"found_rows": "health_rows", "is_expected": "is_executed"}
 
 
-def _current(state: Snapshot, stored: History, day: date) -> DataFrame:
-    return history.latest(state.unexpired(stored), stored, day)
-
-
-def _all_current(state: Snapshot, day: date) -> reconcile.Histories:
-    return reconcile.Histories(*(_current(state, each, day) for each in HISTORIES))
-
-
 def daily_reconciliation(
     spark: SparkSession,
     data_dir: str,
@@ -40,13 +32,7 @@ def daily_reconciliation(
 ) -> DataFrame:
     """Run the six reconciliations of a day, from refreshes through to health."""
     run_date = day_of(run_date, state_dir)
-    state = Store(spark, data_dir, state_dir).snapshot()
-    return reconcile.daily_verdicts(
-        state.read(REFRESH_METADATA),
-        executions_on(state, run_date),
-        current_rules(state.store),
-        _all_current(state, run_date),
-    )
+    return daily_verdicts(Store(spark, data_dir, state_dir).snapshot(), run_date)
 
 
 def refresh_mismatch_listing(
@@ -78,8 +64,8 @@ def element_coverage_listing(
     state = Store(spark, data_dir, state_dir).snapshot()
     columns = reconcile.element_coverage(
         current_rules(state.store),
-        _current(state, EXECUTION_STATUS, run_date),
-        _current(state, ELEMENT_HEALTH, run_date),
+        current(state, EXECUTION_STATUS, run_date),
+        current(state, ELEMENT_HEALTH, run_date),
     )
     return reconcile.disagreements(columns).withColumnsRenamed(_COVERAGE_NAMES)
 
@@ -96,8 +82,8 @@ def table_coverage_listing(
     state = Store(spark, data_dir, state_dir).snapshot()
     tables = reconcile.table_coverage(
         current_rules(state.store),
-        _current(state, EXECUTION_STATUS, run_date),
-        _current(state, TABLE_HEALTH, run_date),
+        current(state, EXECUTION_STATUS, run_date),
+        current(state, TABLE_HEALTH, run_date),
     )
     return reconcile.disagreements(tables).withColumnsRenamed(_COVERAGE_NAMES)
 
@@ -113,7 +99,7 @@ def reconciliation_by_table(
     run_date = day_of(run_date, state_dir)
     state = Store(spark, data_dir, state_dir).snapshot()
     return reconcile.by_table(
-        executions_on(state, run_date), current_rules(state.store), _all_current(state, run_date)
+        executions_on(state, run_date), current_rules(state.store), all_current(state, run_date)
     )
 
 
@@ -122,7 +108,7 @@ def reconciliation_by_day(
 ) -> DataFrame:
     """Reconcile the counts of every day of history, to find when records were lost or doubled."""
     state = Store(spark, data_dir, state_dir).snapshot()
-    return reconcile.by_day(reconcile.Histories(*map(state.read, HISTORIES)))
+    return reconcile.by_day(reconcile.Histories(*map(state.with_archive, HISTORIES)))
 
 
 def status_result_mismatches(
@@ -130,15 +116,15 @@ def status_result_mismatches(
 ) -> DataFrame:
     """List the executions whose status or result was lost, orphaned or logged twice."""
     state = Store(spark, data_dir, state_dir).snapshot()
-    return reconcile.mismatched_executions(state.read(EXECUTION_STATUS), state.read(RULE_RESULTS))
+    statuses, results = map(state.with_archive, (EXECUTION_STATUS, RULE_RESULTS))
+    return reconcile.mismatched_executions(statuses, results)
 
 
 def grade_invariant_audit(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
     """Count the stored rows that break each of the fourteen grade invariants."""
-    state = Store(spark, data_dir, state_dir).snapshot()
-    return invariants.audit(*map(state.read, (RULE_RESULTS, ELEMENT_HEALTH, TABLE_HEALTH)))
+    return invariant_verdicts(Store(spark, data_dir, state_dir).snapshot())
 
 
 def result_grade_violations(

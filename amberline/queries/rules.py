@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from amberline.operators import baselines, catalog, checks, health, metrics, worklist
 from amberline.operators.catalog import COUNT, P2P, PERCENT, STANDARD, VARIANCE
 from amberline.plans import maintenance, order_book, quality_run
+from amberline.plans.carried_results import baseline_history
 from amberline.plans.quality_run import current_rules
 from amberline.queries.defaults import RUN_DATE, day_of
 from amberline.sources.monitored import monitored_session
@@ -51,7 +52,7 @@ def rule_metrics(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DAT
 def _check(store: Store, run_date: date, kind: str, mode: str | None = None) -> DataFrame:
     rules = catalog.runnable(current_rules(store), kind, mode)
     monitored = monitored_session(store.spark, store.input_dir)
-    results = store.read(RULE_RESULTS) if kind == VARIANCE else None
+    results = partial(baseline_history, store.snapshot(), rules) if kind == VARIANCE else None
     outcomes = checks.evaluate(rules, monitored, run_date, results)
     return outcomes.select("rule_id", *checks.CHECK_COLUMNS, "error_code")
 
@@ -100,14 +101,14 @@ def variance_baseline(
     """Show the baseline that each Variance rule's next run will use, or that it is warming up."""
     store = Store(spark, data_dir, state_dir)
     rules = catalog.runnable(current_rules(store), VARIANCE)
-    return baselines.baseline_report(rules, store.read(RULE_RESULTS))
+    return baselines.baseline_report(rules, store.snapshot().with_archive(RULE_RESULTS))
 
 
 def recent_history(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """List the results that each Variance rule's next baseline is the mean of, once warmed up."""
     store = Store(spark, data_dir, state_dir)
     rules = catalog.runnable(current_rules(store), VARIANCE)
-    return baselines.baseline_sources(rules, store.read(RULE_RESULTS))
+    return baselines.baseline_sources(rules, baseline_history(store.snapshot(), rules))
 
 
 def preview_table_health(
@@ -121,12 +122,9 @@ def preview_table_health(
     run_date = day_of(run_date, state_dir)
     store = Store(spark, data_dir, state_dir)
     rules = current_rules(store)
-    outcomes = checks.evaluate(
-        catalog.validate(rules, catalog.is_active()),
-        monitored_session(spark, data_dir),
-        run_date,
-        store.read(RULE_RESULTS),
-    )
+    active = catalog.validate(rules, catalog.is_active())
+    results = partial(baseline_history, store.snapshot(), active)
+    outcomes = checks.evaluate(active, monitored_session(spark, data_dir), run_date, results)
     return health.health_of_outcomes(outcomes, rules.where(catalog.is_active()))
 
 

@@ -6,10 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from amberline.operators import checks, summary, worklist
-from amberline.plans import quality_run, replay
-from amberline.plans.quality_run import Stages, current_rules
+from amberline.plans import quality_run, replay, reruns
+from amberline.plans.quality_run import RunOptions, Stages, current_rules
 from amberline.queries.defaults import FIRST_REPLAY_DATE, day_of, required
-from amberline.sources.monitored import monitored_session
+from amberline.sources.monitored import monitored_session, table_folders
 from amberline.sources.schemas import EXECUTION_STATUS, TABLE_NAME
 from amberline.sources.store import Store
 
@@ -32,16 +32,39 @@ def scheduled_quality_run(
     state_dir: str | None = None,
     *,
     run_date: date | None = None,
+    time_limit: float | None = None,
 ) -> DataFrame:
     """Do the whole hourly run over the pending tables and return its summary."""
     run_date = day_of(run_date, state_dir)
     store = Store(spark, data_dir, state_dir)
-    report = quality_run.scheduled_run(store, partial(monitored_session, spark, data_dir), run_date)
+    monitored = partial(monitored_session, spark, data_dir)
+    # A dry run has no later one to carry its metrics to.
+    options = RunOptions(table_folders(data_dir) if state_dir else {}, time_limit)
+    report = quality_run.scheduled_run(store, monitored, run_date, options)
     return report.drop("run_id", "run_date")
 
 
+def retry_failed_rules(
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    *,
+    run_date: date | None = None,
+    time_limit: float | None = None,
+) -> DataFrame:
+    """Rerun the rules that failed today on processed tables, and renew those tables' health."""
+    retried = reruns.retry_failed(
+        Store(spark, data_dir, state_dir),
+        partial(monitored_session, spark, data_dir),
+        day_of(run_date, state_dir),
+        RunOptions(time_limit=time_limit),
+    )
+    outcome = ["is_successful", "error_code", "rule_result", "result_rag"]
+    return retried.select("rule_id", *TABLE_NAME, *outcome, "overall_table_health")
+
+
 def _evaluate_pending(store: Store, run_date: date) -> list[DataFrame]:
-    monitored = monitored_session(store.spark, store.input_dir)
+    monitored = partial(monitored_session, store.spark, store.input_dir)
     with store.change() as draft:
         return Stages.for_pending_tables(draft, run_date).evaluate_rules(monitored, run_date)
 
@@ -147,7 +170,6 @@ def replay_recent_days(
     *,
     first_date: date | None = None,
     last_date: date | None = None,
-    discard_later: bool = False,
 ) -> DataFrame:
     """Run all active rules again for past days in order, replacing their stored results."""
     results = replay.replay(
@@ -155,6 +177,5 @@ def replay_recent_days(
         monitored_session(spark, data_dir),
         required("first_date", first_date, state_dir, FIRST_REPLAY_DATE),
         day_of(last_date, state_dir),
-        discard_later=discard_later or not state_dir,
     )
     return results.select("rule_id", "snapshot_date", *checks.CHECK_COLUMNS)

@@ -8,10 +8,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from amberline.plans.quality_run import current_rules
+from amberline.plans.quality_run import RunOptions, current_rules
 from amberline.queries.data_checks import MISSING_VALUES
 from amberline.queries.defaults import day_of
-from amberline.sources.monitored import LEDGER_ENTRIES, POSTINGS, file_versions, monitored_session
+from amberline.sources.monitored import LEDGER_ENTRIES, POSTINGS, monitored_session, table_folders
 from amberline.sources.schemas import MERGED_REFRESH_METADATA, REFRESH_EVENTS, RULE_RESULTS
 from amberline.sources.store import Store
 from amberline.streaming import postings, refreshes, results
@@ -32,8 +32,8 @@ def refresh_triggered_run(
     store = Store(spark, data_dir, state_dir)
     events = REFRESH_EVENTS.read_stream(spark, data_dir, FILES_PER_BATCH)
     open_monitored = partial(monitored_session, spark, data_dir)
-    versions = partial(file_versions, spark, data_dir)
-    query = refreshes.start_triggered_runs(events, store, open_monitored, run_date, None, versions)
+    options = RunOptions(table_folders(data_dir))
+    query = refreshes.start_triggered_runs(events, store, open_monitored, run_date, None, options)
     query.awaitTermination()
     return refreshes.checked_tables(store.snapshot(), run_date)
 
@@ -45,7 +45,7 @@ def stream_daily_refreshes(
     store = Store(spark, data_dir, state_dir)
     events = REFRESH_EVENTS.read_stream(spark, data_dir, FILES_PER_BATCH)
     refreshes.start_daily_refreshes(events, store).awaitTermination()
-    return store.read(refreshes.DAILY_REFRESHES)
+    return refreshes.DAILY_REFRESHES.current(store.snapshot())
 
 
 def stream_refresh_metadata_merge(
@@ -81,7 +81,7 @@ def stream_source_target_match(
     tables = (POSTINGS, LEDGER_ENTRIES)
     sides = [table.read_stream(spark, data_dir, FILES_PER_BATCH) for table in tables]
     postings.start_ledger_match(*sides, store).awaitTermination()
-    return store.read(postings.UNMATCHED_POSTINGS).drop("posted_date")
+    return postings.unmatched_postings(store.snapshot())
 
 
 def stream_schema_health(
@@ -90,8 +90,8 @@ def stream_schema_health(
     """Keep a daily health board per schema from the stream of rule results."""
     store = Store(spark, data_dir, state_dir)
     rows = RULE_RESULTS.read_stream(spark, data_dir, FILES_PER_BATCH)
-    results.start_schema_health(rows, store, partial(current_rules, store)).awaitTermination()
-    return store.read(results.SCHEMA_HEALTH)
+    results.start_schema_health(rows, store, current_rules(store)).awaitTermination()
+    return results.SCHEMA_HEALTH.current(store.snapshot())
 
 
 def stream_red_alerts(
@@ -101,4 +101,4 @@ def stream_red_alerts(
     store = Store(spark, data_dir, state_dir)
     rows = RULE_RESULTS.read_stream(spark, data_dir, FILES_PER_BATCH)
     results.start_red_alerts(rows, store).awaitTermination()
-    return store.read(results.RED_ALERTS)
+    return results.RED_ALERTS.current(store.snapshot())

@@ -5,6 +5,7 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 _TEXT_FILE = "content"
+_CHUNK_BYTES = 4 << 20
 
 
 class Files:
@@ -27,6 +28,11 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def matches(self, pattern: str) -> bool:
+        """Whether any path fits a glob pattern."""
+        system, location = self._locate(pattern)
+        return bool(system.globStatus(location))
+
     def is_folder(self, path: str) -> bool:
         system, location = self._locate(path)
         return system.getFileStatus(location).isDirectory()
@@ -36,12 +42,17 @@ class Files:
         folders = (entry for entry in system.listStatus(location) if entry.isDirectory())
         return sorted(f"{path}/{folder.getPath().getName()}" for folder in folders)
 
-    def create(self, path: str, content: bytes) -> None:
+    def has_subfolders(self, path: str) -> bool:
+        system, location = self._locate(path)
+        return any(entry.isDirectory() for entry in system.listStatus(location))
+
+    def create(self, path: str, content: bytes | memoryview) -> None:
         """Write a new file."""
         system, location = self._locate(path)
         stream = system.create(location, False)
         try:
-            stream.write(content)
+            for start in range(0, len(content), _CHUNK_BYTES):
+                stream.write(bytes(content[start : start + _CHUNK_BYTES]))
         finally:
             stream.close()
 

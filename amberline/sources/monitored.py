@@ -1,9 +1,9 @@
 """The monitored tables: the data that rules measure."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amberline.session import RULE_SQL_SETTINGS, concurrently, sibling_session
@@ -67,6 +67,9 @@ BRANCHES = Table(
 
 BANK_TABLES = {table.name: table for table in (POSTINGS, LEDGER_ENTRIES, ACCOUNTS, BRANCHES)}
 
+# A hash of the path of a file.
+FILE_COLUMN = "_file"
+
 
 def monitored_session(
     spark: SparkSession, folder: str, names: Iterable[str] = tuple(BANK_TABLES)
@@ -83,17 +86,44 @@ def monitored_session(
         else:
             rows = session.read.parquet(table_path(folder, name))
         rows.createOrReplaceTempView(name)
+        file = F.xxhash64("_metadata.file_path").alias(FILE_COLUMN)
+        rows.select("*", file).createOrReplaceTempView(by_file_view(name))
+    return session
+
+
+def named_session(spark: SparkSession, names: Mapping[str, str]) -> SparkSession:
+    """Like `monitored_session`, with each bare name standing for a table of Spark's catalog."""
+    session = sibling_session(spark, RULE_SQL_SETTINGS)
+    session.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
+    tables = {bare_name: session.table(name) for bare_name, name in names.items()}
+    for bare_name, rows in tables.items():
+        rows.createOrReplaceTempView(bare_name)
     return session
 
 
-def file_versions(
-    spark: SparkSession, folder: str, names: Sequence[str] = tuple(BANK_TABLES)
-) -> dict[str, str]:
-    """For each named table of `folder`, a digest of the names, sizes and times of its files."""
+def by_file_view(name: str) -> str:
+    """The view in which a `monitored_session` shows a table with the `FILE_COLUMN` of each row."""
+    return f"_{name}_by_file"
+
+
+def table_folders(folder: str, names: Iterable[str] = tuple(BANK_TABLES)) -> dict[str, str]:
+    """Where the files of each named table of `folder` lie."""
+    return {name: table_path(folder, name) for name in names}
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `FILE_COLUMN` of each file of a table, and a `file_version` that changes when it does."""
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return files.select(
+        F.xxhash64("_metadata.file_path").alias(FILE_COLUMN),
+        F.xxhash64("path", "length", "modificationTime").alias("file_version"),
+    )
+
+
+def table_versions(spark: SparkSession, folders: Mapping[str, str]) -> dict[str, str]:
+    """For each table, a digest of the versions of the files in its folder."""
 
-    def digest(name: str) -> str:
-        files = spark.read.load(table_path(folder, name), "binaryFile", recursiveFileLookup=True)
-        stamps = files.select(F.xxhash64("path", "length", "modificationTime").alias("stamp"))
-        return str(stamps.agg(F.bit_xor("stamp")).first()[0])
+    def digest(folder: str) -> str:
+        return str(list_files(spark, folder).agg(F.bit_xor("file_version")).first()[0])
 
-    return dict(zip(names, concurrently(spark, [partial(digest, name) for name in names])))
+    return dict(zip(folders, concurrently(spark, [partial(digest, f) for f in folders.values()])))

@@ -28,6 +28,18 @@ RULES = Table(
     required=True,
 )
 
+# The catalog, with the columns that it may have but need not: aggregate expressions in the place of
+# queries, and the time that a rule's SQL may take.
+RULES_WITH_OPTIONS = Table(
+    RULES.name,
+    {
+        **RULES.types,
+        **_strings("numerator_expr", "denominator_expr"),
+        "time_limit_seconds": "bigint",
+    },
+    required=True,
+)
+
 REFRESH_METADATA = Table(
     "refresh_metadata", _strings("dataset_id", "table_name", "refreshed_today_flag"), required=True
 )
@@ -85,6 +97,28 @@ RULE_METRICS = Table(
     },
 )
 
+# What each plain row count gives in each file of its table. A file is known by a hash of its path,
+# size and time.
+FILE_COUNTS = Table(
+    "file_counts", {**_strings("table_name", "sql"), **_integers("file_version", "count")}
+)
+
+# The results that the next variance baselines need, and for which rules they are complete: each
+# rule's newest `depth` results are among them while the history has the files `history_version`.
+CARRIED_RESULTS = Table(
+    "carried_results",
+    {
+        "rule_id": "string",
+        "snapshot_date": "date",
+        "execution_start": "timestamp",
+        "execution_id": "string",
+        "numerator_result": "double",
+    },
+)
+CARRIED_RULES = Table(
+    "carried_rules", {"rule_id": "string", "depth": "bigint", "history_version": "string"}
+)
+
 RULE_RESULTS = History(
     "rule_results",
     {

@@ -8,18 +8,21 @@ version.
 A history is listed as two tables: the folders from which its expired rows are read, and those from
 which the others are. A row's own flag decides which of the two it belongs to.
 
+The manifest knows nothing of partitions: a folder may be a tree of them, which Spark prunes by the
+filters of a query.
+
 A table that no job has changed is read from the input folder, which is never written to. Nothing
 is overwritten or deleted.
 """
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, suppress
 from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amberline.sources.files import Files
@@ -28,8 +31,6 @@ from amberline.sources.tables import History, Table
 
 Manifest = dict[str, list[str]]
 
-_PARTITION = "part"
-
 
 class ConcurrentChange(RuntimeError):
     """Another job changed the same table first. Nothing of this job is visible; run it again."""
@@ -81,6 +82,25 @@ class Store:
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
 
+    def read_input(self, table: Table) -> DataFrame:
+        """`table` as it is given now, whatever jobs have stored."""
+        return self.scan(table, self.input_folders(table))
+
+    def input_folders(self, table: Table) -> list[str]:
+        given = self.files.absolute(table.path(self.input_dir))
+        if table.required or self.files.exists(given):
+            return [given]
+        # Otherwise a mistyped folder would look like an empty history, and pass every audit.
+        if not self.files.exists(self.input_dir):
+            raise FileNotFoundError(f"There is no input folder {self.input_dir}")
+        return []
+
+    def scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        """The rows of `table` that lie in `folders`."""
+        reader, groups = self.spark.read.schema(table.ddl), scan_groups(table, folders)
+        scans = [reader.parquet(*paths).selectExpr(*table.columns) for paths in groups]
+        return reduce(lambda a, b: a.union(b), scans) if scans else table.empty(self.spark)
+
     def begin(self) -> "Draft":
         """Start a change of the newest version."""
         base = self.snapshot()
@@ -105,6 +125,9 @@ class Store:
         """Write rows of `table` into the new folder `path`. All data is written through here."""
         rows.write.partitionBy(*partition_by).parquet(path)
 
+    def published(self) -> None:
+        """Called after each new version, for stores that show their tables elsewhere too."""
+
 
 class Snapshot:
     """One consistent version of all tables."""
@@ -115,51 +138,46 @@ class Snapshot:
         self.version = version
         self.manifest = manifest
 
-    def folders(self, table: Table, wanted: Callable[[str], bool] = bool) -> list[str]:
-        """The folders of `table`, but for those of the partitions that are not `wanted`."""
-        listed = (folder for name in _lists(table) for folder in self._listed(table, name))
-        return [f for f in dict.fromkeys(listed) if not partition_of(f) or wanted(partition_of(f))]
+    def has(self, table: Table) -> bool:
+        """Whether a job has written `table`."""
+        return table.name in self.manifest
 
-    def read(self, table: Table, folders: Collection[str] | None = None) -> DataFrame:
-        """The rows of `table`, or only those that lie in `folders`."""
+    def folders(self, table: Table) -> dict[str, list[str]]:
+        """The folders of `table`, by the SQL condition of the rows that are read from them."""
         lists = [self._listed(table, name) for name in _lists(table)]
-        if folders is not None:
-            lists = [sorted(set(listed).intersection(folders)) for listed in lists]
         if lists[0] == lists[-1]:
-            return self._scan(table, lists[0])
-        unexpired, expired = (self._scan(table, listed) for listed in lists)
-        return unexpired.where(f"NOT ({table.is_expired})").union(expired.where(table.is_expired))
+            return {"true": lists[0]}
+        return dict(zip((f"NOT ({table.is_expired})", table.is_expired), lists))
+
+    def reads_input(self, table: Table) -> bool:
+        """Whether any rows of `table` are still read from where it was given."""
+        listed = set().union(*self.folders(table).values())
+        return not self.has(table) or not listed.isdisjoint(self.store.input_folders(table))
+
+    def read(self, table: Table) -> DataFrame:
+        if not self.has(table):
+            return self.store.read_input(table)
+        parts = [self.store.scan(table, f).where(rows) for rows, f in self.folders(table).items()]
+        return reduce(lambda a, b: a.union(b), parts)
 
     def unexpired(self, history: History) -> DataFrame:
         """The rows not flagged 'N', found without listing the folders that hold only such rows."""
-        rows = self._scan(history, self._listed(history, history.name))
+        rows = self.store.scan(history, self._listed(history, history.name))
         return rows.where(f"NOT ({history.is_expired})")
 
-    def _listed(self, table: Table, name: str) -> list[str]:
-        if name in self.manifest:
-            return self.manifest[name]
-        given = self.store.files.absolute(table.path(self.store.input_dir))
-        if table.required or self.store.files.exists(given):
-            return [given]
-        # Otherwise a mistyped folder would look like an empty history, and pass every audit.
-        if not self.store.files.exists(self.store.input_dir):
-            raise FileNotFoundError(f"There is no input folder {self.store.input_dir}")
-        return []
+    def with_archive(self, history: History) -> DataFrame:
+        """Every row that `history` has ever had, archived or not."""
+        return self.read(history).union(self.read(history.archive))
 
-    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        # A given table may be a tree of partitions, which Spark can read only on its own.
-        given = [folder for folder in folders if folder.endswith(table.path(""))]
-        groups = [*([each] for each in given), [each for each in folders if each not in given]]
-        reader = self.spark.read.schema(table.ddl)
-        scans = [reader.parquet(*paths).selectExpr(*table.columns) for paths in groups if paths]
-        return reduce(lambda a, b: a.union(b), scans) if scans else table.empty(self.spark)
+    def _listed(self, table: Table, name: str) -> list[str]:
+        return self.manifest[name] if name in self.manifest else self.store.input_folders(table)
 
 
 class Draft(Snapshot):
     """A change of `base` while it is being written. Its reads include its own writes.
 
     Different tables may be changed from different threads. The methods that add rows return a scan
-    of them as they were stored. With a `partition`, each of its values gets a folder of its own.
+    of them as they were stored, and take in `by` a column to partition them by.
     """
 
     def __init__(self, base: Snapshot, manifest: Manifest) -> None:
@@ -168,26 +186,19 @@ class Draft(Snapshot):
         self._state_dir = self.store.state_dir
 
     def append(
-        self,
-        table: Table,
-        rows: DataFrame,
-        partition: Column | None = None,
-        location: str | None = None,
+        self, table: Table, rows: DataFrame, by: str | None = None, location: str | None = None
     ) -> DataFrame:
         """Add `rows`, and keep them in `location` if they don't belong in the state folder."""
-        written = self._write(table, _arranged(table, rows, partition), location)
-        return self._swap(table, [], written)
-
-    def replace(
-        self,
-        table: Table,
-        rows: DataFrame,
-        partition: Column | None = None,
-        folders: Collection[str] | None = None,
-    ) -> DataFrame:
-        """Put `rows` in the place of the whole table, or of the rows in `folders`."""
-        written = self._write(table, _arranged(table, rows, partition))
-        return self._swap(table, self.folders(table) if folders is None else folders, written)
+        written = self._write(table, rows, by, location)
+        for name in _lists(table):
+            self.manifest[name] = self._listed(table, name) + written
+        return self.store.scan(table, written)
+
+    def replace(self, table: Table, rows: DataFrame, by: str | None = None) -> DataFrame:
+        """Put `rows` in the place of the whole table."""
+        written = self._write(table, rows, by)
+        self.manifest.update(dict.fromkeys(_lists(table), written))
+        return self.store.scan(table, written)
 
     def supersede(
         self, history: History, earlier: DataFrame, new: DataFrame | None = None
@@ -205,12 +216,14 @@ class Draft(Snapshot):
         rows = routed(earlier, "earlier")
         if new is not None:
             rows = rows.union(routed(new, "new"))
-        written = self._write(history, rows)
+        path = self._new_folder(history)
+        self.store.write(history, rows, path, ["kind"])
+        written = self.store.files.subfolders(path)
         latest_list, expired_list = _lists(history)
         expired = [folder for folder in written if folder.endswith("-expired")]
         self.manifest[expired_list] = self._listed(history, expired_list) + expired
         self.manifest[latest_list] = [folder for folder in written if folder not in expired]
-        return self._scan(history, [folder for folder in written if "/kind=new-" in folder])
+        return self.store.scan(history, [folder for folder in written if "/kind=new-" in folder])
 
     def save(self, name: str) -> None:
         """Keep the work so far for `Store.resume`, still hidden from readers."""
@@ -227,34 +240,34 @@ class Draft(Snapshot):
             path = self.store.manifest_path(newest.version + 1)
             with suppress(FileExistsError):
                 self.store.files.create_text(path, json.dumps(newest.manifest | changed, indent=1))
-                return
-
-    def _write(self, table: Table, rows: DataFrame, location: str | None = None) -> list[str]:
-        """The folders into which `rows` went, split by any column that `table` does not have."""
+                break
+        self.store.published()
+
+    def _write(
+        self, table: Table, rows: DataFrame, by: str | None, location: str | None = None
+    ) -> list[str]:
+        rows, folder = table.conform(rows), self._new_folder(table, location)
+        if by is None:
+            self.store.write(table, rows, folder, [])
+            return [folder]
+        tree = table.path(folder)
+        # Rebalancing gives a small partition one file, and splits a large one over many tasks.
+        self.store.write(table, rows.hint("rebalance", by), tree, [by])
+        return [tree] if self.store.files.has_subfolders(tree) else []
+
+    def _new_folder(self, table: Table, location: str | None = None) -> str:
         root = self.store.files.absolute(location or self._state_dir)
-        path = f"{root}/{table.name}/{self.version:010d}-{uuid4().hex}"
-        split_by = rows.columns[len(table.columns) :]
-        self.store.write(table, rows, path, split_by)
-        return self.store.files.subfolders(path) if split_by else [path]
-
-    def _swap(self, table: Table, old: Collection[str], new: list[str]) -> DataFrame:
-        old = set(old)
-        for name in _lists(table):
-            self.manifest[name] = [f for f in self._listed(table, name) if f not in old] + new
-        return self._scan(table, new)
-
+        return f"{root}/{table.name}/{self.version:010d}-{uuid4().hex}"
 
-def partition_of(folder: str) -> str | None:
-    """The value that all rows of a folder were partitioned by, as text, if they were."""
-    name, _, value = folder.rpartition("/")[2].partition("=")
-    return value if name == _PARTITION else None
 
+def scan_groups(table: Table, folders: Sequence[str]) -> list[list[str]]:
+    """`folders` in groups that Spark can read together.
 
-def _arranged(table: Table, rows: DataFrame, partition: Column | None) -> DataFrame:
-    if partition is None:
-        return table.conform(rows)
-    # Rebalancing gives a small partition one file, and splits a large one over many tasks.
-    return table.conform(rows).withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
+    One that is named like an input table may be a tree of partitions, and must be read on its own.
+    """
+    trees = [folder for folder in folders if folder.endswith(table.path(""))]
+    flat = [folder for folder in folders if folder not in trees]
+    return [group for group in (*([tree] for tree in trees), flat) if group]
 
 
 def _lists(table: Table) -> list[str]:

@@ -36,10 +36,14 @@ class Table:
         """Exactly this table's columns of `rows`, in the declared order and types."""
         return rows.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in self.types.items()))
 
-    def empty(self, spark: SparkSession) -> DataFrame:
+    @property
+    def empty_sql(self) -> str:
         """No rows, in a form that lets the optimizer drop whatever is computed from them."""
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS {c}" for c, kind in self.types.items())
-        return spark.sql(f"SELECT {nulls} LIMIT 0")
+        return f"SELECT {nulls} LIMIT 0"
+
+    def empty(self, spark: SparkSession) -> DataFrame:
+        return spark.sql(self.empty_sql)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         return spark.read.schema(self.ddl).parquet(self.path(folder))
@@ -69,6 +73,11 @@ class History(Table):
         """The SQL condition of rows that no later run will change."""
         return f"{self.latest_flag} <=> 'N'"
 
+    @property
+    def archive(self) -> Table:
+        """The table to which old expired rows are moved."""
+        return Table(f"{self.name}_archive", self.types)
+
 
 def table_path(folder: str, name: str) -> str:
     """Where the table `name` lies in `folder`, as one Parquet file or a folder of them."""

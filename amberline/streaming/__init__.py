@@ -1,8 +1,8 @@
 """Structured Streaming jobs.
 
-Loads arrive days late and a quality monitor must still count them, so no job here sets a
-watermark. State that stays small is left to Spark; what grows with the data is kept in tables that
-are partitioned by day or by bucket, of which a batch touches only its own.
+What a job must remember is in Spark's keyed state, so a batch reads and writes only the keys of its
+own rows. Loads arrive days late and a quality monitor must still count them, so no job here sets a
+watermark. The state therefore grows with the data, which is why sessions keep it in RocksDB.
 
 Each `start_*` function returns a running query that writes into a store. Started again on the same
 store, it goes on where it stopped.

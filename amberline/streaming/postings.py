@@ -1,20 +1,16 @@
 """Checks of postings while they are being loaded."""
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from amberline.functions.grades import Thresholds
 from amberline.functions.numbers import percent
 from amberline.functions.times import MICROS_PER_DAY, utc_date
-from amberline.operators.relational import join_nulls_equal, lookup
-from amberline.session import concurrently
-from amberline.sources.scratch import materialize
-from amberline.sources.store import Draft, Store
+from amberline.operators.relational import stack
+from amberline.sources.store import Draft, Snapshot, Store
 from amberline.sources.tables import Table
-from amberline.streaming.sinks import Partitioned, apply_batches
+from amberline.streaming.sinks import Updates, apply_batches, store_updates
 
 _MANDATORY = ("account_id", "business_date", "amount", "currency")
 
@@ -30,18 +26,12 @@ POSTING_GRADES = Table(
     },
 )
 
-UNMATCHED_POSTINGS = Partitioned(
-    "unmatched_postings",
-    {"posting_id": "bigint", "posted_at": "timestamp", "posted_date": "date"},
-    by="posted_date",
-)
-
-# The posting times, in microseconds, for which an id's entries of one day came in time. Entries of
-# a day lie less than 24 hours apart, so the 24 hours before each add up to one span without gaps.
-BOOKED_SPANS = Partitioned(
-    "booked_spans",
-    {"posting_id": "bigint", "booked_date": "date", "span_start": "bigint", "span_end": "bigint"},
-    by="booked_date",
+# The unmatched posting times of an id within a slot of time, all in microseconds.
+UNMATCHED_POSTINGS = Updates(
+    "unmatched_posting_updates",
+    {"posting_id": "bigint", "slot": "bigint", "times": "array<bigint>"},
+    key=["posting_id", "slot"],
+    is_open="size(times) > 0",
 )
 
 
@@ -63,38 +53,49 @@ def start_posting_grades(
 
 
 def start_ledger_match(
-    postings: DataFrame, entries: DataFrame, store: Store, every: str | None = None
+    postings: DataFrame,
+    entries: DataFrame,
+    store: Store,
+    every: str | None = None,
+    slots_per_day: int = 1,
 ) -> StreamingQuery:
-    """Keep `UNMATCHED_POSTINGS`: those without a ledger entry booked within the next 24 hours.
+    """Keep `unmatched_postings`: those without a ledger entry booked within the next 24 hours.
 
-    An outer join of two streams would need a watermark, and so drop late rows. Instead a posting
-    is listed as soon as it arrives unmatched, and taken off the list whenever its entry does. A
-    batch reads only the days that its rows can match, however late some of them are.
+    An outer join of two streams would need a watermark, and so drop late rows. Instead both sides
+    are aggregated per id and slot of time. An entry is in time for the 24 hours before it, which
+    always reach one end of a slot, so any number of entries comes down to two bounds.
+
+    A key holds the distinct posting times of its slot. Where one id floods the postings, more
+    `slots_per_day` split it, at the price of as many keys per entry. A store must keep its number.
     """
-    posted = postings.selectExpr("posting_id", "posted_at AS at", "false AS is_entry")
-    booked = entries.where("posting_id IS NOT NULL").selectExpr("posting_id", "booked_at", "true")
-    arrivals = posted.union(booked).withColumn("day", utc_date("at"))
-    return apply_batches(arrivals, store, "ledger-match", _match, every)
-
-
-def _match(draft: Draft, arrivals: DataFrame) -> None:
-    at, one_day = F.unix_micros("at"), timedelta(1)
-    new_spans = (
-        arrivals.where("is_entry")
-        .groupBy("posting_id", F.col("day").alias("booked_date"))
-        .agg((F.min(at) - MICROS_PER_DAY).alias("span_start"), F.max(at).alias("span_end"))
+    width = MICROS_PER_DAY // slots_per_day
+
+    def slot_of(micros: Column) -> Column:
+        return micros - F.pmod(micros, F.lit(width))
+
+    posted_at, latest = F.unix_micros("posted_at"), F.unix_micros("booked_at")
+    earliest = latest - MICROS_PER_DAY
+    posted = postings.select("posting_id", slot_of(posted_at).alias("slot"), posted_at.alias("at"))
+    slots = F.explode(F.sequence(slot_of(earliest), slot_of(latest), F.lit(width).cast("bigint")))
+    booked = entries.where("posting_id IS NOT NULL").select(
+        "posting_id", slots.alias("slot"), earliest.alias("earliest"), latest.alias("latest")
     )
-    dated = arrivals.select("day", "is_entry").distinct().collect()
-    days = {day for day, _ in dated} | {day - one_day for day, is_entry in dated if is_entry}
-    new_postings = arrivals.where("NOT is_entry").select("posting_id", "at", "day")
-    waiting = UNMATCHED_POSTINGS.rows_in(draft, days).union(new_postings).distinct()
-    waiting, _ = concurrently(
-        draft.spark,
-        [lambda: materialize(waiting, "waiting"), lambda: BOOKED_SPANS.append(draft, new_spans)],
+    starts_inside = F.col("earliest") >= F.col("slot")
+    state = stack(posted, booked).groupBy("posting_id", "slot")
+    state = state.agg(
+        F.collect_set("at").alias("posted"),
+        F.max(F.when(~starts_inside, F.col("latest"))).alias("matched_until"),
+        F.min(F.when(starts_inside, F.col("earliest"))).alias("matched_from"),
     )
-    spans = BOOKED_SPANS.rows_in(draft, days | {day + one_day for day in days})
-    # For a small batch Spark broadcasts the waiting ids, so the days' spans are not shuffled.
-    spans = lookup(spans, waiting.select("posting_id"), ["posting_id"], "left_semi")
-    in_span = F.unix_micros("posted_at").between(F.col("span_start"), F.col("span_end"))
-    late = join_nulls_equal(waiting, spans, ["posting_id"], "left_anti", also=in_span, salted=True)
-    UNMATCHED_POSTINGS.overwrite(draft, days, late)
+
+    def is_unmatched(at: Column) -> Column:
+        return ~((at <= F.col("matched_until")) | (at >= F.col("matched_from"))).eqNullSafe(True)
+
+    updates = state.where("size(posted) > 0").withColumn("times", F.filter("posted", is_unmatched))
+    return store_updates(updates, store, UNMATCHED_POSTINGS, every)
+
+
+def unmatched_postings(state: Snapshot) -> DataFrame:
+    """The `posting_id` and `posted_at` of each posting that no entry so far was in time for."""
+    listed = UNMATCHED_POSTINGS.current(state).select("posting_id", F.explode("times").alias("at"))
+    return listed.select("posting_id", F.timestamp_micros("at").alias("posted_at"))

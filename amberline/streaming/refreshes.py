@@ -1,6 +1,7 @@
 """Jobs on the stream of refresh notices."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,19 +12,27 @@ from amberline.functions.times import MICROS_PER_HOUR, micros_between, utc_date
 from amberline.operators import worklist
 from amberline.operators.worklist import NOTICE_NAMES
 from amberline.plans import days, quality_run
-from amberline.sources.schemas import (
-    MERGED_REFRESH_METADATA,
-    REFRESH_EVENTS,
-    RUN_SCOPE,
-    TABLE_NAME,
-)
+from amberline.plans.quality_run import OpenMonitored, RunOptions
+from amberline.sources.schemas import MERGED_REFRESH_METADATA, REFRESH_EVENTS, RUN_SCOPE, TABLE_NAME
+from amberline.sources.scratch import materialize
 from amberline.sources.store import Draft, Snapshot, Store
-from amberline.streaming.sinks import Partitioned, apply_batches, for_each_batch
+from amberline.sources.tables import Table
+from amberline.streaming.sinks import (
+    Updates,
+    apply_batches,
+    for_each_batch,
+    state_keys,
+    store_updates,
+)
 
 _CLOCK_POLL_SECONDS = 1
+_TRIGGERS = "refreshed-tables"
+
+# One row: the first day that was watched.
+_WATCH_START = Table("watch_start", {"day": "date"})
 
-DAILY_REFRESHES = Partitioned(
-    "daily_refreshes",
+DAILY_REFRESHES = Updates(
+    "daily_refresh_updates",
     {
         "dataset_id": "string",
         "table_name": "string",
@@ -32,68 +41,83 @@ DAILY_REFRESHES = Partitioned(
         "first_event_id": "bigint",
         "late_notices": "bigint",
     },
-    by="refresh_date",
-)
-
-_SEEN_NOTICES = Partitioned(
-    "seen_notices", {**REFRESH_EVENTS.types, "refresh_date": "date"}, by="refresh_date"
-)
-
-# Notices that were read before the runs had got to their day.
-_EARLY_NOTICES = Partitioned(
-    "early_notices",
-    {**dict.fromkeys(TABLE_NAME, "string"), "refresh_date": "date"},
-    by="refresh_date",
+    key=[*NOTICE_NAMES, "refresh_date"],
 )
 
 
 def start_triggered_runs(
     events: DataFrame,
     store: Store,
-    open_monitored: quality_run.OpenMonitored,
+    open_monitored: OpenMonitored,
     run_date: date,
     every: str | None = None,
-    file_versions: quality_run.FileVersions = dict,
+    options: RunOptions = RunOptions(),
+    since: date | None = None,
 ) -> StreamingQuery:
     """Check each enrolled table once, as soon as a notice says that it was refreshed on `run_date`.
 
-    A run marks its tables as processed in the same step that publishes it, so further notices, and
-    batches delivered again, find nothing left to do. All days share one checkpoint, so each file of
-    notices is read once. With `file_versions`, batches reuse the metrics of unchanged tables.
-    """
+    With `since`, late notices of the days from then on count too: a table is checked for the newest
+    day on which it is known to have been refreshed, unless it has been for that day or a later one.
 
-    def check(batch: DataFrame, trigger: str) -> None:
-        def due(state: Snapshot) -> DataFrame:
-            todays = batch.where(F.col("refresh_date") == run_date)
-            return worklist.unprocessed(todays, quality_run.executions_on(state, run_date))
+    Spark's state has a key for each table and day of refresh, and all days share it, so each file
+    of notices is read once. What it has learnt before this start is worked off first, such as the
+    notices that came ahead of their day. A run marks its tables as processed in the same step that
+    publishes it, so further notices, and batches delivered again, find nothing left to do.
+    """
 
-        quality_run.check_tables(store, open_monitored, run_date, due, trigger, file_versions)
+    def check(refreshed: DataFrame, trigger: str) -> None:
+        watched = refreshed.where(F.col("refresh_date").between(since or run_date, run_date))
+        newest = watched.groupBy(TABLE_NAME).agg(F.max("refresh_date").alias("refresh_date"))
+        newest = materialize(newest, "refreshed-tables")
+        for (day,) in sorted(newest.select("refresh_date").distinct().collect()):
+            due = partial(_unchecked, newest, day)
+            quality_run.check_tables(store, open_monitored, day, due, trigger, options)
 
     def handle(batch: DataFrame, number: int) -> None:
         check(batch, f"notices-{number}")
-        early = batch.where(F.col("refresh_date") > run_date)
-        if later_days := _EARLY_NOTICES.partitions_of(early):
-            with store.change() as draft:
-                _EARLY_NOTICES.merge(draft, later_days, early)
 
-    if (state := store.snapshot()).folders(_EARLY_NOTICES):
-        check(_EARLY_NOTICES.rows_in(state, [run_date]), "early-notices")
-    dated = worklist.with_catalog_names(events).withColumn("refresh_date", utc_date("refreshed_at"))
-    return for_each_batch(dated.select(_EARLY_NOTICES.columns), store, "runs", handle, every)
+    if (known := state_keys(store, _TRIGGERS)) is not None:
+        check(known, "known-notices")
+    named = worklist.with_catalog_names(events).dropna(subset=TABLE_NAME)
+    # Unlike dropping duplicates, counting combines a flood of notices before the shuffle.
+    refreshed = named.groupBy(*TABLE_NAME, utc_date("refreshed_at").alias("refresh_date")).count()
+    return for_each_batch(refreshed, store, _TRIGGERS, handle, every, "update")
+
+
+def _unchecked(refreshed: DataFrame, day: date, state: Snapshot) -> DataFrame:
+    of_day = refreshed.where(F.col("refresh_date") == day)
+    return worklist.unprocessed(of_day, quality_run.executions_on(state, day))
+
+
+def watch_day(
+    events: DataFrame,
+    store: Store,
+    open_monitored: OpenMonitored,
+    day: date,
+    every: str | None = None,
+    options: RunOptions = RunOptions(),
+) -> StreamingQuery:
+    """Open `day` and start its triggered runs, which also serve the days watched before it."""
+    days.begin_day(store, day)
+    if not store.snapshot().has(_WATCH_START):
+        with store.change() as draft:
+            draft.replace(_WATCH_START, store.spark.sql("SELECT :day AS day", args={"day": day}))
+    since = min(day, store.read(_WATCH_START).first().day)
+    return start_triggered_runs(events, store, open_monitored, day, every, options, since)
 
 
 def keep_watching(
     events: DataFrame,
     store: Store,
-    open_monitored: quality_run.OpenMonitored,
+    open_monitored: OpenMonitored,
     first_day: date,
     every: str,
-    file_versions: quality_run.FileVersions = dict,
+    options: RunOptions = RunOptions(),
 ) -> None:
-    """Keep `start_triggered_runs` going until it is stopped, and close each day when it is over."""
+    """Go on with `watch_day` from one day to the next, until the query is stopped."""
     day = first_day
     while True:
-        query = start_triggered_runs(events, store, open_monitored, day, every, file_versions)
+        query = watch_day(events, store, open_monitored, day, every, options)
         try:
             while times.utc_today() <= day:
                 if query.awaitTermination(_CLOCK_POLL_SECONDS):
@@ -101,7 +125,6 @@ def keep_watching(
             query.processAllAvailable()
         finally:
             query.stop()
-        days.start_new_day(store, day)
         day += timedelta(1)
 
 
@@ -115,23 +138,18 @@ def start_daily_refreshes(
     events: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Keep `DAILY_REFRESHES`: each table's refreshes per day, and the notices over an hour late."""
-    dated = events.dropna(subset=NOTICE_NAMES).withColumn("refresh_date", utc_date("refreshed_at"))
-    return apply_batches(dated, store, "daily-refreshes", _recount_days, every)
-
-
-def _recount_days(draft: Draft, batch: DataFrame) -> None:
-    touched = _SEEN_NOTICES.partitions_of(batch)
     is_late = micros_between("refreshed_at", "received_at") > MICROS_PER_HOUR
     counts = (
-        _SEEN_NOTICES.merge(draft, touched, batch)
-        .groupBy(*NOTICE_NAMES, "refresh_date")
+        events.dropna(subset=NOTICE_NAMES)
+        .dropDuplicates(["event_id"])
+        .groupBy(*NOTICE_NAMES, utc_date("refreshed_at").alias("refresh_date"))
         .agg(
             F.count("*").alias("refreshes"),
-            F.min_by("event_id", F.struct("refreshed_at", "event_id")).alias("first_event_id"),
+            F.min(F.struct("refreshed_at", "event_id"))["event_id"].alias("first_event_id"),
             F.count_if(is_late).alias("late_notices"),
         )
     )
-    DAILY_REFRESHES.overwrite(draft, touched, counts)
+    return store_updates(counts, store, DAILY_REFRESHES, every)
 
 
 def start_metadata_merge(

@@ -1,36 +1,38 @@
 """Live views of the stream of rule results."""
 
-from collections.abc import Callable
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from amberline.functions.grades import RED, count_grades, health
 from amberline.operators import catalog
 from amberline.operators.history import RESULT_ORDER
-from amberline.operators.relational import lookup, stack, tally
-from amberline.sources.schemas import RULE_RESULTS
-from amberline.sources.store import Draft, Store
-from amberline.streaming.sinks import Partitioned, apply_batches
+from amberline.sources.scratch import materialize
+from amberline.sources.shipping import ship_library
+from amberline.sources.store import Store
+from amberline.streaming.sinks import Updates, store_updates
 
-_BOARD_KEY = ["data_schema", "snapshot_date"]
-_BOARD_COUNTS = ["results", "amber_results", "red_results"]
-_RULE_BUCKET = "pmod(xxhash64(rule_id), 32)"
+# A stream can't be probed for hot keys, so the results of every rule are spread this wide.
+_RULE_SALTS = 8
 
-SCHEMA_HEALTH = Partitioned(
-    "schema_health",
+SCHEMA_HEALTH = Updates(
+    "schema_health_updates",
     {
         "data_schema": "string",
         "snapshot_date": "date",
-        **dict.fromkeys(_BOARD_COUNTS, "bigint"),
+        **dict.fromkeys(["results", "amber_results", "red_results"], "bigint"),
         "health": "string",
     },
-    by="snapshot_date",
+    key=["data_schema", "snapshot_date"],
 )
 
-RED_ALERTS = Partitioned(
-    "red_alerts",
+RED_ALERTS = Updates(
+    "red_alert_updates",
     {
         "rule_id": "string",
         "red_since": "date",
@@ -38,87 +40,102 @@ RED_ALERTS = Partitioned(
         "red_results": "bigint",
         "last_result": "double",
     },
-    by=_RULE_BUCKET,
+    key=["rule_id"],
+    is_open="red_results > 0",
 )
 
-_SEEN_RESULTS = Partitioned(
-    "seen_results",
-    {column: RULE_RESULTS.types[column] for column in ("rule_id", *RESULT_ORDER, "result_rag")},
-    by="snapshot_date",
-)
 
-# The results that can still matter to an alert; see `_tails`.
-_RESULT_TAILS = Partitioned(
-    "result_tails", {**_SEEN_RESULTS.types, "rule_result": "double"}, by=_RULE_BUCKET
+class _Result(NamedTuple):
+    """A result in the state of its rule. Days and instants are counted from the Unix epoch."""
+
+    day: int
+    started: int
+    execution_id: str
+    is_red: bool
+    value: float
+
+
+_POSITION = ["day", "started", "execution_id"]
+_TAIL_STATE = (
+    "tail array<struct<day: int, started: bigint, execution_id: string, is_red: boolean,"
+    " value: double>>"
 )
+_ALERT = "rule_id string, red_since int, last_date int, red_results bigint, last_result double"
 
 
 def start_schema_health(
-    results: DataFrame, store: Store, read_rules: Callable[[], DataFrame], every: str | None = None
+    results: DataFrame, store: Store, rules: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep `SCHEMA_HEALTH`: per schema and day, the grades of the distinct results so far.
 
-    A batch recounts the days that it has results for. They count for the schemas that the catalog
-    then gives their rules, or else under a null schema.
+    A result counts for the schemas that its rule has in `rules` when the query is started, or else
+    under a null schema.
     """
-
-    def recount(draft: Draft, batch: DataFrame) -> None:
-        days = _SEEN_RESULTS.partitions_of(batch)
-        seen = _SEEN_RESULTS.merge(draft, days, batch)
-        # Counting per rule first keeps a busy rule from skewing the join with the catalog.
-        by_rule = seen.groupBy("rule_id", "snapshot_date").agg(
-            F.count("*").alias("results"), *count_grades("result_rag", "{}_results")
-        )
-        # Giving unknown ids a null schema allows an inner join, which, unlike an outer one, can
-        # also be split for an id that floods the catalog.
-        rules = read_rules()
-        unknown = catalog.links(seen).join(catalog.links(rules), "rule_id", "left_anti")
-        schemas = stack(catalog.links(rules, "data_schema"), unknown)
-        matches = by_rule.join(schemas, "rule_id").select(*_BOARD_KEY, *_BOARD_COUNTS)
-        board = tally(_BOARD_KEY, matches).withColumn("health", health("{}_results"))
-        SCHEMA_HEALTH.overwrite(draft, days, board)
-
-    columns = results.select(_SEEN_RESULTS.columns)
-    return apply_batches(columns, store, "schema-health", recount, every)
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(_RULE_SALTS - 1)))
+    schemas = catalog.links(rules, "data_schema").withColumn("salt", every_salt)
+    board = (
+        results.select("rule_id", *RESULT_ORDER, "result_rag")
+        .dropDuplicates(["rule_id", *RESULT_ORDER])
+        .withColumn("salt", F.pmod(F.hash(*RESULT_ORDER), F.lit(_RULE_SALTS)))
+        .join(materialize(schemas, "rule-schemas"), ["rule_id", "salt"], "left")
+        .groupBy(*SCHEMA_HEALTH.key)
+        .agg(F.count("*").alias("results"), *count_grades("result_rag", "{}_results"))
+        .withColumn("health", health("{}_results"))
+    )
+    return store_updates(board, store, SCHEMA_HEALTH, every)
 
 
 def start_red_alerts(results: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep `RED_ALERTS`: the rules whose newest result is Red, and since when they have been.
 
-    Results are ordered by when they were measured, so a late one can lengthen or cut a streak.
-    """
-    columns = results.select(_RESULT_TAILS.columns)
-    return apply_batches(columns, store, "red-alerts", _update_alerts, every)
-
-
-def _update_alerts(draft: Draft, batch: DataFrame) -> None:
-    buckets = _RESULT_TAILS.partitions_of(batch)
-    known = _RESULT_TAILS.rows_in(draft, buckets).union(batch)
-    tails = _RESULT_TAILS.overwrite(draft, buckets, _tails(known))
-    is_red = F.col("result_rag") == RED
-    alerts = tails.groupBy("rule_id").agg(
-        F.min(F.when(is_red, F.col("snapshot_date"))).alias("red_since"),
-        F.max("snapshot_date").alias("last_date"),
-        F.count_if(is_red).alias("red_results"),
-        F.max_by("rule_result", F.struct(*RESULT_ORDER)).alias("last_result"),
-    )
-    RED_ALERTS.overwrite(draft, buckets, alerts.where("red_results > 0"))
-
-
-def _tails(results: DataFrame) -> DataFrame:
-    """Each rule's newest result that is not Red, and the distinct Red ones after it.
-
-    Whatever arrives later, nothing older can be part of the rule's closing streak again.
+    Results are ordered by when they were measured, so a late one can lengthen or cut a streak. A
+    rule's state is its tail: the newest result that is not Red, and the distinct Red ones after it.
+    Nothing older can matter again, so arrivals are cut to their tails before the shuffle too.
     """
-    position = F.struct(*RESULT_ORDER)
-    breaks = (
-        results.where(F.col("result_rag") != RED)
-        .groupBy("rule_id")
-        .agg(F.max(position).alias("last_break"))
+    ship_library(results.sparkSession)
+    plain = results.select(
+        "rule_id",
+        F.unix_date("snapshot_date").alias("day"),
+        F.unix_micros("execution_start").alias("started"),
+        "execution_id",
+        F.col("result_rag").eqNullSafe(RED).alias("is_red"),
+        F.col("rule_result").alias("value"),
     )
-    return (
-        lookup(results, breaks, ["rule_id"], "left", salted=True)
-        .where(F.isnull("last_break") | (position >= F.col("last_break")))
-        .drop("last_break")
-        .distinct()
+    by_rule = plain.mapInPandas(_cut_to_tails, plain.schema).groupBy("rule_id")
+    alerts = by_rule.applyInPandasWithState(
+        _update_alert, _ALERT, _TAIL_STATE, "update", GroupStateTimeout.NoTimeout
     )
+    dates = {name: F.date_from_unix_date(name) for name in ("red_since", "last_date")}
+    return store_updates(alerts.withColumns(dates), store, RED_ALERTS, every)
+
+
+def _cut_to_tails(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for rows in batches:
+        rows = rows.drop_duplicates(["rule_id", *_POSITION]).sort_values(_POSITION, ascending=False)
+        is_break = ~rows["is_red"]
+        newer_breaks = is_break.groupby(rows["rule_id"]).cumsum() - is_break
+        yield rows[newer_breaks == 0]
+
+
+def _update_alert(
+    key: tuple[str], batches: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    tail = [_Result(*known) for known in state.get[0]] if state.exists else []
+    for rows in batches:
+        tail = _tail([*tail, *map(_Result, *(rows[name].tolist() for name in _Result._fields))])
+    state.update((list(map(tuple, tail)),))
+    streak, newest = [result for result in tail if result.is_red], tail[0]
+    since = streak[-1].day if streak else newest.day
+    alert = (*key, since, newest.day, len(streak), newest.value)
+    yield pd.DataFrame([alert], columns=RED_ALERTS.columns)
+
+
+def _tail(results: Iterable[_Result]) -> list[_Result]:
+    """The tail of one rule, newest first."""
+    by_position = {result[: len(_POSITION)]: result for result in results}
+    tail = []
+    for position in sorted(by_position, reverse=True):
+        tail.append(by_position[position])
+        if not tail[-1].is_red:
+            break
+    return tail

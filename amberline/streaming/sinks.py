@@ -1,6 +1,6 @@
-"""Applying micro-batches to stored tables, at a cost that follows the batch."""
+"""Storing what streams emit, at a cost that follows the batch."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,35 @@ from amberline.sources.store import Draft, Snapshot, Store
 from amberline.sources.tables import Table
 
 
+@dataclass(frozen=True, eq=False, kw_only=True)
+class Updates(Table):
+    """The rows that a stream has emitted in update mode. The newest of each `key` holds.
+
+    A key is gone while its newest row does not meet the SQL condition `is_open`.
+    """
+
+    key: Sequence[str]
+    is_open: str = "true"
+
+    @property
+    def stored(self) -> Table:
+        return Table(self.name, {**self.types, "batch_id": "bigint"})
+
+    def current(self, state: Snapshot) -> DataFrame:
+        return self._newest(state).select(self.columns)
+
+    def compact(self, draft: Draft) -> None:
+        """Forget the rows that no longer hold."""
+        if draft.has(self):
+            draft.replace(self.stored, self._newest(draft))
+
+    def _newest(self, state: Snapshot) -> DataFrame:
+        values = F.struct(*(column for column in self.stored.columns if column not in self.key))
+        rows = state.read(self.stored).groupBy(*self.key)
+        newest = rows.agg(F.max_by(values, "batch_id").alias("newest"))
+        return newest.select(*self.key, "newest.*").where(self.is_open)
+
+
 def for_each_batch(
     stream: DataFrame,
     store: Store,
@@ -27,7 +56,7 @@ def for_each_batch(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{store.state_dir}/_streams/{name}")
+        .option("checkpointLocation", _checkpoint(store, name))
         .trigger(**trigger)
         .foreachBatch(handle)
         .start()
@@ -54,30 +83,25 @@ def apply_batches(
     return for_each_batch(stream, store, name, handle, every, mode)
 
 
-@dataclass(frozen=True, eq=False, kw_only=True)
-class Partitioned(Table):
-    """A table with a folder for each value of the SQL expression `by`, such as a day."""
-
-    by: str
+def store_updates(
+    stream: DataFrame, store: Store, table: Updates, every: str | None = None
+) -> StreamingQuery:
+    """Append the changed rows of each batch to `table`. A batch that comes again repeats them."""
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions that `rows` fall into."""
-        return [value for (value,) in rows.selectExpr(self.by).distinct().collect()]
+    def handle(batch: DataFrame, number: int) -> None:
+        with store.change() as draft:
+            draft.append(table.stored, batch.withColumn("batch_id", F.lit(number)))
 
-    def rows_in(self, state: Snapshot, partitions: Collection) -> DataFrame:
-        return state.read(self, self._folders(state, partitions))
+    return for_each_batch(stream, store, table.name, handle, every, mode="update")
 
-    def append(self, draft: Draft, rows: DataFrame) -> DataFrame:
-        return draft.append(self, rows, F.expr(self.by))
 
-    def overwrite(self, draft: Draft, partitions: Collection, rows: DataFrame) -> DataFrame:
-        """Make `rows` the content of `partitions`, and return them as stored."""
-        return draft.replace(self, rows, F.expr(self.by), self._folders(draft, partitions))
+def state_keys(store: Store, name: str) -> DataFrame | None:
+    """The keys in the state of the stream `name`, once it has finished a batch."""
+    checkpoint = _checkpoint(store, name)
+    if not store.files.matches(f"{checkpoint}/commits/[0-9]*"):
+        return None
+    return store.spark.read.format("statestore").load(checkpoint).select("key.*")
 
-    def merge(self, draft: Draft, partitions: Collection, rows: DataFrame) -> DataFrame:
-        """Add `rows` to `partitions`, without copies, and return all that those then hold."""
-        combined = self.rows_in(draft, partitions).union(self.conform(rows))
-        return self.overwrite(draft, partitions, combined.distinct())
 
-    def _folders(self, state: Snapshot, partitions: Collection) -> list[str]:
-        return state.folders(self, set(map(str, partitions)).__contains__)
+def _checkpoint(store: Store, name: str) -> str:
+    return f"{store.state_dir}/_streams/{name}"

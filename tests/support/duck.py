@@ -10,6 +10,7 @@ import pyarrow as pa
 
 from amberline.queries.defaults import RUN_DATE
 from amberline.queries.plain_sql import plain_sql
+from amberline.sources.schemas import ELEMENT_HEALTH, EXECUTION_STATUS, RULE_RESULTS, TABLE_HEALTH
 
 
 class Duck:
@@ -46,6 +47,24 @@ class Duck:
         for row in values:
             self.db.execute("INSERT INTO metric_values VALUES (?, ?, ?)", row)
 
+    def apply_run(self) -> None:
+        """Expire and append the four histories as a scheduled run would, by their plain SQL."""
+        ids = f"rule_id IN (SELECT rule_id FROM ({plain_sql('pending_rules')}))"
+        names = (
+            f"EXISTS (FROM ({plain_sql('pending_tables')}) AS p"
+            " WHERE p.data_schema = h.data_schema AND p.data_table = h.data_table)"
+        )
+        steps = [
+            (EXECUTION_STATUS, ids, "log_rule_statuses"),
+            (RULE_RESULTS, ids, "run_rules"),
+            (ELEMENT_HEALTH, names, "element_health_rollup"),
+            (TABLE_HEALTH, names, "table_health_rollup"),
+        ]
+        for history, in_run, new_rows in steps:
+            name, flag = history.name, history.latest_flag
+            expired = f"SELECT * REPLACE (if({in_run}, 'N', {flag}) AS {flag}) FROM {name} AS h"
+            self.replace(name, f"{expired} UNION ALL BY NAME FROM ({plain_sql(new_rows)})")
+
     def _metric(self, text: str, run_date: date) -> tuple[str, float | None]:
         # Unlike Spark's, DuckDB's trim removes more than plain spaces unless told otherwise.
         text = text.replace("trim(memo)", "trim(memo, ' ')")

@@ -1,6 +1,9 @@
-"""Stopping a job halfway."""
+"""Stopping a job halfway, and catching one that reads what it should not."""
 
-from collections.abc import Sequence
+import os
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,3 +26,22 @@ class BrokenStore(Store):
         super().write(table, rows, path, partition_by)
         if table.name == self.failing.name:
             raise WriteFailed(path)
+
+
+@contextmanager
+def unreadable(paths: Iterable[Path]) -> Iterator[None]:
+    """Deliberately corrupt files for the length of the block, keeping their sizes and times."""
+    originals = {path: (path.read_bytes(), path.stat()) for path in paths if path.is_file()}
+    assert originals
+
+    def put(path: Path, content: bytes) -> None:
+        path.write_bytes(content)
+        os.utime(path, ns=(originals[path][1].st_atime_ns, originals[path][1].st_mtime_ns))
+
+    for path, (content, _) in originals.items():
+        put(path, bytes(len(content)))
+    try:
+        yield
+    finally:
+        for path, (content, _) in originals.items():
+            put(path, content)

@@ -6,7 +6,12 @@ from pathlib import Path
 
 from amberline.queries.defaults import RUN_DATE
 from amberline.sources.monitored import BANK_TABLES, POSTINGS
-from amberline.sources.schemas import REFRESH_EVENTS, REFRESH_METADATA, RULES, TABLE_EXECUTIONS
+from amberline.sources.schemas import (
+    REFRESH_EVENTS,
+    REFRESH_METADATA,
+    RULES_WITH_OPTIONS,
+    TABLE_EXECUTIONS,
+)
 from tests.support.rows import deliver
 
 _numbers = count()
@@ -89,7 +94,7 @@ def notice(event_id: int, table: str, at: datetime = instant(hours=6)) -> dict:
 def write_estate(folder: Path, rules: list[dict]) -> str:
     """An input folder with three postings, in which every table of `rules` is pending."""
     tables = {(each["data_schema"], each["data_table"]) for each in rules}
-    deliver(folder, RULES, rules)
+    deliver(folder, RULES_WITH_OPTIONS, rules)
     for state, flag in ((REFRESH_METADATA, "Y"), (TABLE_EXECUTIONS, "N")):
         deliver(folder, state, [dict(zip(state.types, (*names, flag))) for names in tables])
     for table in BANK_TABLES.values():

@@ -3,7 +3,7 @@ import pytest
 from amberline.operators import catalog, checks
 from amberline.queries import rules as rule_queries
 from amberline.queries.defaults import RUN_DATE
-from amberline.sources.schemas import RULE_RESULTS, RULES
+from amberline.sources.schemas import RULE_RESULTS, RULES_WITH_OPTIONS
 from tests.support.records import days_ago, instant, result, rule, series, variance_rule
 from tests.support.rows import by_key, frame
 
@@ -12,6 +12,7 @@ BROKEN, NO_ROW, NULL = "SELECT nonsense", "SELECT 1 WHERE false", "SELECT NULL"
 # Each rule with its numerator, denominator, result and grade, or with its error code.
 CASES = [
     (rule("count", 4.996), (4.996, None, 4.996, "Green")),
+    (rule("no time at all", 123, time_limit_seconds=0), "TIMEOUT"),
     (rule("count in capitals", 10, BROKEN, threshold_type=" COUNT\t"), (10, None, 10, "Red")),
     (rule("rounded before graded", 4996, 100000), (4996, 100000, 5.0, "Amber")),
     (rule("any other type is percent", 1, 160, threshold_type="ratio"), (1, 160, 0.62, "Green")),
@@ -64,7 +65,8 @@ HISTORY = [
 @pytest.fixture(scope="module")
 def records(spark):
     rows = [each for each, _ in CASES] + [rule("twice ", status="Retired", data_table="b")]
-    rules = catalog.validate(catalog.normalize(frame(spark, RULES, rows)), catalog.is_active())
+    written = frame(spark, RULES_WITH_OPTIONS, rows)
+    rules = catalog.validate(catalog.normalize(written), catalog.is_active())
     outcomes = checks.evaluate(rules, spark, RUN_DATE, frame(spark, RULE_RESULTS, HISTORY))
     return {row.rule_id: row for row in checks.stamp(outcomes, RUN_DATE, run_id=1).collect()}
 

@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from functools import partial
+from itertools import count
 
 import pytest
 
@@ -14,6 +15,7 @@ from amberline.sources.monitored import monitored_session
 from amberline.sources.schemas import (
     REFRESH_EVENTS,
     RULE_RESULTS,
+    RULES,
     RUN_SCOPE,
     RUN_SUMMARY,
     TABLE_EXECUTIONS,
@@ -21,6 +23,7 @@ from amberline.sources.schemas import (
 )
 from amberline.sources.store import Store
 from amberline.streaming import refreshes
+from tests.support.faults import unreadable
 from tests.support.records import days_ago, instant, notice, rule, variance_rule, write_estate
 from tests.support.rows import by_key, deliver, frame, sorted_rows
 
@@ -180,3 +183,26 @@ def test_watching_goes_on_after_midnight(store, monitored, monkeypatch):
     with pytest.raises(Stop):
         refreshes.keep_watching(events, store, monitored, RUN_DATE, "1 second")
     assert by_key(store.read(RUN_SCOPE), "run_date", "data_table") == {RUN_DATE: "a", NEXT_DAY: "a"}
+
+
+def test_a_watcher_that_was_down_at_midnight_checks_every_refreshed_table_once(spark, tmp_path):
+    tables = ["both", "early", "late", "missed", "unwatched"]
+    folder = write_estate(tmp_path / "in", [rule(table, data_table=table) for table in tables])
+    store, event_ids = Store(spark, folder, str(tmp_path / "state")), count()
+
+    def watch(day, *refreshed):
+        notices = [notice(next(event_ids), table, instant(on)) for table, on in refreshed]
+        deliver(folder, REFRESH_EVENTS, notices)
+        events = REFRESH_EVENTS.read_stream(spark, folder)
+        refreshes.watch_day(events, store, lambda: spark, day).awaitTermination()
+
+    watch(MONDAY, ("both", MONDAY), ("early", RUN_DATE), ("unwatched", SATURDAY))
+    deliver(folder, RULES, [rule("new", data_table="new")])
+    overnight = [(table, MONDAY) for table in ("both", "late", "missed")]
+    with unreadable((tmp_path / "in").glob("refresh_events.parquet/*")):
+        watch(RUN_DATE, *overnight, *((table, RUN_DATE) for table in ("both", "missed", "new")))
+    watch(RUN_DATE, *overnight, ("both", RUN_DATE))
+    assert checks(store) == [
+        *((MONDAY, table) for table in ("both", "late")),
+        *((RUN_DATE, table) for table in ("both", "early", "missed", "new")),
+    ]

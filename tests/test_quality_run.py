@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from amberline.operators import health
-from amberline.plans import days, quality_run, replay
+from amberline.plans import archive, days, quality_run, replay
 from amberline.queries import audits, runs
 from amberline.queries.defaults import FIRST_REPLAY_DATE, RUN_DATE
 from amberline.queries.plain_sql import plain_sql
@@ -24,7 +24,15 @@ from amberline.sources.schemas import (
 from amberline.sources.store import Store
 from tests.support.duck import Duck
 from tests.support.faults import BrokenStore, WriteFailed
-from tests.support.records import posting, result, rule, series, variance_rule, write_estate
+from tests.support.records import (
+    days_ago,
+    posting,
+    result,
+    rule,
+    series,
+    variance_rule,
+    write_estate,
+)
 from tests.support.rows import assert_same_rows, by_key, deliver, frame, sorted_rows
 
 NEXT_DAY = RUN_DATE + timedelta(1)
@@ -50,21 +58,9 @@ def test_a_run_leaves_the_histories_that_updates_and_inserts_would(spark, folder
     run(store)
 
     duck = Duck(folder_of("messy"))
-    ids = f"rule_id IN (SELECT rule_id FROM ({plain_sql('pending_rules')}))"
-    names = (
-        f"EXISTS (FROM ({plain_sql('pending_tables')}) AS p"
-        " WHERE p.data_schema = h.data_schema AND p.data_table = h.data_table)"
-    )
-    steps = [
-        (EXECUTION_STATUS, ids, "log_rule_statuses"),
-        (RULE_RESULTS, ids, "run_rules"),
-        (ELEMENT_HEALTH, names, "element_health_rollup"),
-        (TABLE_HEALTH, names, "table_health_rollup"),
-    ]
-    for history, in_run, new_rows in steps:
-        flag, columns = history.latest_flag, stable_columns(history)
-        expired = f"SELECT * REPLACE (if({in_run}, 'N', {flag}) AS {flag}) FROM {history.name} AS h"
-        duck.replace(history.name, f"{expired} UNION ALL BY NAME FROM ({plain_sql(new_rows)})")
+    duck.apply_run()
+    for history in HISTORIES:
+        columns = stable_columns(history)
         expected = duck.query(f"FROM {history.name}").select(columns)
         assert_same_rows(store.read(history).select(columns), expected)
     assert_same_rows(store.read(RULES), duck.expected("normalize_rules"))
@@ -188,8 +184,7 @@ def test_tables_with_only_table_level_rules_can_be_left_out(spark):
 
 
 def test_a_replay_equals_running_each_day_in_turn(spark, data_dir, tmp_path):
-    period = {"first_date": FIRST_REPLAY_DATE, "discard_later": True}
-    replayed = runs.replay_recent_days(spark, data_dir, str(tmp_path), **period)
+    replayed = runs.replay_recent_days(spark, data_dir, str(tmp_path), first_date=FIRST_REPLAY_DATE)
 
     duck = Duck(data_dir)
     duck.replace("rule_results", f"FROM rule_results WHERE snapshot_date < '{FIRST_REPLAY_DATE}'")
@@ -226,7 +221,20 @@ def test_a_replay_needs_a_day_other_than_sunday(spark, tmp_path):
         replay.replay(Store(spark, str(tmp_path)), spark, sunday, sunday)
 
 
-def test_a_replay_that_would_drop_later_results_is_refused(spark, unbroken):
-    yesterday = RUN_DATE - timedelta(1)
-    with pytest.raises(ValueError, match="results after"):
-        replay.replay(unbroken, spark, yesterday, yesterday)
+def test_a_replay_keeps_later_results_and_takes_no_baseline_from_them(spark, tmp_path):
+    rules = [variance_rule("later", 8, days=1), rule("beside"), rule("apart", data_table="b")]
+    store = Store(spark, write_estate(tmp_path / "in", rules), str(tmp_path / "state"))
+    stored = [result("later", days_ago(n), n + 2, is_latest_snapshot_flag="Y") for n in range(3)]
+    deliver(store.input_dir, RULE_RESULTS, stored)
+    replay.replay(store, spark, days_ago(1), days_ago(1))
+    columns = ["snapshot_date", "rule_id", "rule_result", "is_latest_snapshot_flag"]
+    assert sorted_rows(store.read(RULE_RESULTS).select(columns)) == [
+        (days_ago(2), "later", 4, "N"),
+        (days_ago(1), "apart", 0, "Y"),
+        (days_ago(1), "beside", 0, "N"),
+        (days_ago(1), "later", 100, "N"),
+        (days_ago(0), "later", 2, "Y"),
+    ]
+    archive.archive_before(store, RUN_DATE)
+    with pytest.raises(ValueError, match="archived"):
+        replay.replay(store, spark, days_ago(1), days_ago(1))

@@ -9,6 +9,7 @@ from amberline.sources.schemas import RULE_RESULTS, RULES
 from amberline.sources.scratch import materialize_counting
 from amberline.sources.store import ConcurrentChange, Store
 from amberline.sources.tables import Table
+from tests.support.faults import unreadable
 from tests.support.records import days_ago, result
 from tests.support.rows import deliver, frame, sorted_rows
 
@@ -94,13 +95,14 @@ def test_the_newest_version_is_found_whatever_its_number(store):
         assert store.version() == expected
 
 
-def test_some_partitions_can_be_replaced_while_the_others_stay(spark, store):
+def test_spark_skips_the_partitions_that_a_filter_rules_out(spark, store):
+    results = frame(spark, RULE_RESULTS, [result("a", days_ago(n)) for n in range(3)])
     with store.change() as draft:
-        draft.append(OTHERS, spark.range(6), F.col("id") % 3)
-        chosen = draft.folders(OTHERS, lambda remainder: remainder != "0")
-        assert ids(draft.read(OTHERS, chosen)) == [1, 2, 4, 5]
-        draft.replace(OTHERS, spark.range(7, 8), F.col("id") % 3, chosen)
-    assert ids(store.read(OTHERS)) == [0, 3, 7]
+        for by in ("snapshot_date", "snapshot_date", None):
+            draft.append(RULE_RESULTS, results, by)
+        assert draft.append(RULE_RESULTS, results.limit(0), "snapshot_date").isEmpty()
+    with unreadable(Path(store.state_dir).rglob(f"snapshot_date={days_ago(2)}/*.parquet")):
+        assert store.read(RULE_RESULTS).where(F.col("snapshot_date") > days_ago(2)).count() == 6
 
 
 def test_rows_that_are_added_as_expired_outlast_later_expiries(spark, store):

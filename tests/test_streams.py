@@ -17,7 +17,7 @@ from amberline.sources.schemas import (
 from amberline.sources.store import Store
 from amberline.streaming import postings, refreshes, results, sinks
 from tests.support.duck import Duck
-from tests.support.faults import BrokenStore
+from tests.support.faults import BrokenStore, unreadable
 from tests.support.messy import messy_rows
 from tests.support.records import days_ago, instant, notice, posting, result, rule, write_estate
 from tests.support.rows import assert_same_rows, by_key, deliver, sorted_rows
@@ -132,7 +132,7 @@ def test_a_backlog_can_be_worked_off_a_file_at_a_time(spark, folder_of, tmp_path
     events = REFRESH_EVENTS.read_stream(spark, store.input_dir, files_per_batch=1)
     refreshes.start_daily_refreshes(events, store).awaitTermination()
     expected = Duck(store.input_dir).expected("stream_daily_refreshes")
-    assert_same_rows(store.read(refreshes.DAILY_REFRESHES), expected)
+    assert_same_rows(refreshes.DAILY_REFRESHES.current(store.snapshot()), expected)
     assert store.version() == 2
 
 
@@ -147,30 +147,48 @@ def arrivals(number, day):
 
 
 @pytest.mark.parametrize(
-    "job", [job for job, (_, table) in JOBS.items() if isinstance(table, sinks.Partitioned)]
+    "job", [job for job, (_, table) in JOBS.items() if isinstance(table, sinks.Updates)]
 )
-def test_a_small_batch_reads_only_its_own_partitions(spark, tmp_path, job):
+def test_a_small_batch_reads_no_stored_row_and_writes_only_its_own(spark, tmp_path, job):
     folder, state_dir = str(tmp_path / "in"), tmp_path / "state"
     deliver(folder, RULES, [])
-    for table, row in arrivals(1, days_ago(5)).items():
-        deliver(folder, table, [row])
+    early = [arrivals(number, days_ago(10 + number)) for number in range(10, 50)]
+    late = [arrivals(2, days_ago(99)), arrivals(3, RUN_DATE)]
+    for table in early[0]:
+        deliver(folder, table, [rows[table] for rows in early])
     job(spark, folder, str(state_dir))
 
-    # Deliberately corrupted for the test: a batch that read any of these files would fail.
-    stored = {path: path.read_bytes() for path in state_dir.rglob("*.parquet")}
-    for path, content in stored.items():
-        path.write_bytes(bytes(len(content)))
-    late, current = arrivals(2, days_ago(9)), arrivals(3, RUN_DATE)
-    for table in late:
-        deliver(folder, table, [late[table], current[table]])
-    rows = job(spark, folder, str(state_dir))
-    for path, content in stored.items():
-        path.write_bytes(content)
-    assert rows.count() == 3
+    with unreadable(state_dir.rglob("*.parquet")):
+        for table in late[0]:
+            deliver(folder, table, [rows[table] for rows in late])
+        rows = job(spark, folder, str(state_dir))
+    assert rows.count() == 42
+    store, updates = Store(spark, folder, str(state_dir)), JOBS[job][1]
+    written = store.read(updates.stored).groupBy("batch_id").count()
+    assert by_key(written, "batch_id", "count") == {0: 40, 1: 2}
+
+
+def test_compacting_updates_keeps_only_what_holds(spark, tmp_path):
+    store = Store(spark, str(tmp_path), str(tmp_path / "state"))
+    table = sinks.Updates("levels", {"id": "int", "level": "int"}, key=["id"], is_open="level > 0")
+    emitted = "VALUES (1, 5, 0), (2, 5, 0), (1, 7, 1), (1, 7, 1), (2, 0, 1)"
+    with store.change() as draft:
+        draft.append(table.stored, spark.sql(emitted).toDF(*table.stored.columns))
+        table.compact(draft)
+    assert sorted_rows(store.read(table.stored)) == [(1, 7, 1)]
+    assert sorted_rows(table.current(store.snapshot())) == [(1, 7)]
+
+
+def test_finer_slots_match_the_same_postings(spark, folder_of, tmp_path):
+    store = Store(spark, folder_of("messy"), str(tmp_path))
+    sides = [table.read_stream(spark, store.input_dir) for table in (POSTINGS, LEDGER_ENTRIES)]
+    postings.start_ledger_match(*sides, store, slots_per_day=7).awaitTermination()
+    expected = Duck(store.input_dir).expected("stream_source_target_match")
+    assert_same_rows(postings.unmatched_postings(store.snapshot()), expected)
 
 
 def test_batches_reuse_a_metric_until_its_table_gets_a_new_file(spark, tmp_path, monkeypatch):
-    of_postings, of_accounts = (f"SELECT count(*) FROM {name}" for name in ("postings", "accounts"))
+    of_postings, of_accounts = (f"SELECT count(1) FROM {name}" for name in ("postings", "accounts"))
     by_the_clock = f"{of_accounts} WHERE opened_on > now()"
     texts = [of_accounts, by_the_clock, of_postings]
     rules = [rule(f"{t}{n}", text, data_table=t) for t in "abc" for n, text in enumerate(texts)]
