@@ -38,7 +38,7 @@ def split_pieces(texts: pa.Array, pattern: str = SPLIT_PATTERN) -> Pieces:
         return Pieces(values, offsets_of([len(matches) for matches in found]))
 
     content, offsets = flat_bytes(texts)
-    kinds = _kinds_of_bytes(content)
+    kinds = kinds_of_bytes(content)
     starts_text = np.zeros(len(content) + 1, bool)
     starts_text[offsets] = True
     starts_piece = starts_text.copy()
@@ -76,7 +76,7 @@ def kinds_of(characters: pa.Array) -> np.ndarray:
     return np.select(list(map(np.asarray, members.values())), np.uint8(list(members)), OTHER)
 
 
-def _kinds_of_bytes(content: np.ndarray) -> np.ndarray:
+def kinds_of_bytes(content: np.ndarray) -> np.ndarray:
     """The class of the character that each byte is part of."""
     kinds = kinds_of(pa.array(map(chr, range(0x80)), pa.string()))[content & 0x7F]
     beyond_ascii = content >= 0x80

@@ -42,3 +42,27 @@ SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_it
        sha256(coalesce(item_ids, '')) AS items_sha256, hits.n_hit IS NOT NULL AS contaminated
 FROM docs LEFT JOIN hits USING (doc_id)
 """
+
+RANKED_SEARCH_SQL = f"""
+WITH docs AS (SELECT row_number() OVER () AS doc, doc_id, {_WORDS} AS words FROM documents),
+totals AS (
+    SELECT count(*) FILTER (len(words) > 0) AS n_documents, sum(len(words))::BIGINT AS n_terms
+    FROM docs),
+postings AS (
+    SELECT doc, doc_id, n, term, count(*) AS tf
+    FROM (SELECT doc, doc_id, len(words) AS n, unnest(words) AS term FROM docs) GROUP BY ALL),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * n_documents + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+    FROM postings, totals GROUP BY term, n_documents),
+items AS (SELECT row_number() OVER () AS item, item_id, {_WORDS} AS words FROM benchmark),
+scores AS (
+    SELECT item, item_id, doc, doc_id, sum(weight * (
+        1000000000 * tf // (1000 * tf + 12 * (75 + 25 * n * n_documents // n_terms))
+    ))::BIGINT AS score
+    FROM (SELECT item, item_id, unnest(words) AS term FROM items)
+    JOIN weights USING (term) JOIN postings USING (term), totals
+    GROUP BY ALL)
+SELECT item_id, row_number() OVER (PARTITION BY item ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20
+"""

@@ -1,6 +1,6 @@
 """The corpus operators with their production settings, as functions of `(spark, data_dir)`.
 
-Each reads whole tables and returns one row per input row, with digests in place of long outputs.
+Each reads whole tables and returns its whole result, with digests in place of long outputs.
 """
 
 import os
@@ -9,9 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amberline.llm import bpe, exact_dedup, pii, quality, sharding, simhash, token_files
+from amberline.llm.alignment import align_tokens, score_links
 from amberline.llm.boosting import Forest
 from amberline.llm.columns import text_of
 from amberline.llm.decontamination import find_contamination
+from amberline.llm.lexical_search import build_index, search
+from amberline.llm.main_text import extract_main_text
 from amberline.llm.token_counts import count_tokens
 from amberline.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
 from amberline.sources.scratch import scratch_path
@@ -24,6 +27,8 @@ SHARDS = 40
 ROW_OVERHEAD_BYTES = 16
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
 BENCHMARK_WINDOW = 10
+SEARCH_PLACES = 20
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
     Rule(BLOCK, "example.org", "/es/"),
@@ -158,6 +163,36 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
+def token_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How each document's tokens in two vocabularies line up, and how usual their links are."""
+    paths = [_tokenizer_file(tokenizer_dir, name) for name in ALIGNED_TOKENIZERS]
+    aligned = align_tokens(read_table(spark, data_dir), *paths, by_word=True).select(
+        "doc_id",
+        _length("a_ids").alias("n_a"),
+        _length("b_ids").alias("n_b"),
+        "n_groups",
+        F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"),
+        "links",
+    )
+    counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    return score_links(aligned).select("doc_id", *counts, "groups_sha256")
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    index = build_index(read_table(spark, data_dir))
+    ranked = search(index, read_table(spark, data_dir, "benchmark"), SEARCH_PLACES)
+    return ranked.select("item_id", "rank", "doc_id", "score")
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, as plain text."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
 def _tokenizer_file(tokenizer_dir: str | None, name: str) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 

@@ -1,10 +1,6 @@
 """Running array code on the executors, a few megabytes of rows at a time."""
 
-import io
 from collections.abc import Callable, Iterator
-from pathlib import Path
-from threading import Lock
-from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
@@ -12,14 +8,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-import amberline
-from amberline.sources.files import Files
-from amberline.sources.scratch import scratch_path
+from amberline.sources.shipping import ship_library
 
 SLICE_BYTES = 1 << 20
 
-_ARCHIVE = "amberline-library.zip"
-_SHIPPING = Lock()
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
@@ -27,22 +19,7 @@ def prepare_workers(spark: SparkSession) -> None:
     """Let Python workers import this library, and give them small batches by default."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-    package = Path(amberline.__file__).parent
-    with _SHIPPING:
-        is_shipped = any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles)
-        # A package that is no folder came in an archive, which Spark has handed out already.
-        if package.is_dir() and not is_shipped:
-            _ship(spark, package)
-
-
-def _ship(spark: SparkSession, package: Path) -> None:
-    content = io.BytesIO()
-    with ZipFile(content, "w", strict_timestamps=False) as archive:
-        for source in package.rglob("*.py"):
-            archive.write(source, source.relative_to(package.parent))
-    path = f"{scratch_path(spark, 'library')}/{_ARCHIVE}"
-    Files(spark).create(path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
+    ship_library(spark)
 
 
 def array_function(

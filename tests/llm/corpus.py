@@ -7,6 +7,7 @@ from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import strategies
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +31,8 @@ awkward_texts = strategies.lists(
 
 
 def tokenizer_file(name: str) -> str:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.exit("Set TOKENIZER_DIR to the folder that holds the tokenizer files")
     return str(Path(os.environ["TOKENIZER_DIR"]) / name)
 
 

@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from amberline.llm import bpe, pii, quality, queries, simhash
+from amberline.llm.alignment import align_tokens, score_links
 from amberline.llm.boosting import Boosting
 from amberline.llm.decontamination import find_contamination
 from amberline.llm.exact_dedup import mark_duplicates
+from amberline.llm.main_text import extract_main_text
 from amberline.llm.sharding import assign_shards
 from amberline.llm.token_counts import count_tokens
 from amberline.llm.url_filter import filter_urls
@@ -19,7 +21,8 @@ from tests.support.rows import assert_same_rows
 
 # Names that the operators use while they work, and names that need quoting.
 WORKING_NAMES = """row word bits length best node at content position weight value0 block base count
-    found entities terms first component _salt _input0 _right_host a.b `c` d,e""".split()
+    found entities terms first component aligned scores
+    _salt _input0 _right_host a.b `c` d,e""".split()
 
 
 def untrained_model():
@@ -31,6 +34,10 @@ def with_own_benchmark(rows):
     return find_contamination(rows, rows.sparkSession.sql("SELECT 1 AS item_id, 'mail' AS text"))
 
 
+def aligned_and_scored(rows):
+    return score_links(align_tokens(rows, *map(tokenizer_file, queries.ALIGNED_TOKENIZERS)))
+
+
 NATIVE = {
     "sanitise": pii.sanitise,
     "filter_urls": lambda rows: filter_urls(rows, queries.URL_RULES),
@@ -43,6 +50,7 @@ OPERATORS = NATIVE | {
     "count_tokens": lambda rows: count_tokens(rows, tokenizer_file("byte_bpe_50k.json")),
     "find_contamination": with_own_benchmark,
     "near_duplicates": lambda rows: simhash.group_near_duplicates(simhash.with_fingerprints(rows)),
+    "align_tokens": aligned_and_scored,
 }
 
 
@@ -74,3 +82,12 @@ def test_every_row_and_column_is_kept_and_no_rows_give_none(rows, name, capsys):
     plan = capsys.readouterr().out
     assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan)
     assert name not in NATIVE or not re.search("Python|Pandas|InArrow", plan)
+
+
+def test_extraction_replaces_the_text_and_keeps_every_other_column(rows):
+    extras = [F.lit("extra").alias(each) for each in [*WORKING_NAMES, "N_CHARS"]]
+    result = extract_main_text(rows.select("*", *extras))
+    assert result.columns == ["doc_id", "url", "html", *WORKING_NAMES, "text", "n_chars"]
+    texts = sorted(result.toArrow()["text"].to_pylist())
+    assert texts == ["", "", "", "a\ufffdb", "mail a@b.c", "mail a@b.c"]
+    assert extract_main_text(rows.where("doc_id < 0")).collect() == []
