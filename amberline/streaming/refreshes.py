@@ -77,7 +77,7 @@ def start_triggered_runs(
         check(batch, f"notices-{number}")
 
     if (known := state_keys(store, _TRIGGERS)) is not None:
-        check(known, "known-notices")
+        check(known.toDF(*TABLE_NAME, "refresh_date"), "known-notices")
     named = worklist.with_catalog_names(events).dropna(subset=TABLE_NAME)
     # Unlike dropping duplicates, counting combines a flood of notices before the shuffle.
     refreshed = named.groupBy(*TABLE_NAME, utc_date("refreshed_at").alias("refresh_date")).count()

@@ -92,7 +92,7 @@ def store_updates(
         with store.change() as draft:
             draft.append(table.stored, batch.withColumn("batch_id", F.lit(number)))
 
-    return for_each_batch(stream, store, table.name, handle, every, mode="update")
+    return for_each_batch(stream, store, table.name, handle, every, "update")
 
 
 def state_keys(store: Store, name: str) -> DataFrame | None:

@@ -93,7 +93,8 @@ def test_merged_notices_make_tables_pending_for_their_day_only(spark, tmp_path):
     for event_id, table, day in [(1, "a", days_ago(1)), (2, "b", RUN_DATE)]:
         deliver(folder, REFRESH_EVENTS, [notice(event_id, table, instant(day))])
         streams.stream_refresh_metadata_merge(spark, folder, state_dir, run_date=day)
-        assert sorted_rows(runs.pending_tables(spark, folder, state_dir)) == [("main", table)]
+        pending = runs.pending_tables(spark, folder, state_dir, run_date=day)
+        assert sorted_rows(pending) == [("main", table)]
 
 
 def test_late_results_lengthen_cut_and_close_an_alert(spark, tmp_path):
