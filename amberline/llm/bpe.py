@@ -3,10 +3,10 @@
 Texts are split into pieces by a pattern. The distinct pieces of a batch are bucketed by length, and
 each bucket is a padded matrix of ids. In every pass each row merges its leftmost pair of lowest
 rank and closes the gap, the two new pairs are looked up in a hash table, and finished rows leave.
+A very long piece goes through the same matrices as overlapping windows; see `long_pieces`.
 """
 
 import base64
-import heapq
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -29,11 +29,12 @@ from amberline.llm.arrays import (
     regroup,
 )
 from amberline.llm.columns import restore, set_aside, text_of
+from amberline.llm.long_pieces import encode_in_windows
 from amberline.llm.pieces import SPLIT_PATTERN, split_pieces
 from amberline.llm.workers import array_function, record_array
 
-# A row costs the square of its width, so wider pieces make the same merges from a heap.
-_BUCKET_WIDTHS = np.array([4, 8, 12, 16, 24, 32, 64, 128, 256, 512])
+_BUCKET_WIDTHS = np.array([4, *(width << doubled for doubled in range(28) for width in (8, 12))])
+_LONGEST_WHOLE_PIECE = 256
 _NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -49,9 +50,12 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Da
 
 
 def decode(rows: DataFrame, ranks_path: str) -> DataFrame:
-    """Add `decoded`, the bytes of `token_ids`. Null gives none, and an unknown id is an error."""
+    """Add `decoded`, the bytes of `token_ids`.
+
+    A null list and a null id within a list stand for no bytes, and an unknown id is an error.
+    """
     decoded = array_function(rows.sparkSession, Decoder(read_ranks(ranks_path)).decode, "binary")
-    return rows.withColumn("decoded", decoded(F.coalesce("token_ids", F.array())))
+    return rows.withColumn("decoded", decoded(F.array_compact(F.coalesce("token_ids", F.array()))))
 
 
 def round_trip(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -91,9 +95,9 @@ class Decoder:
 
 class Encoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
-        self._ranks = ranks
         self._pattern = pattern
         self._tokens = _tokens_by_id(ranks)
+        self._token_lengths = pc.binary_length(self._tokens).to_pylist()
         self._padding = len(self._tokens)
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         merges = [
@@ -121,20 +125,34 @@ class Encoder:
         is_token = (whole >= 0) & (lengths > 0)
         ids[starts[is_token]], counts[is_token] = whole[is_token], 1
 
-        buckets = np.where(counts > 1, np.searchsorted(_BUCKET_WIDTHS, lengths), -1)
-        for bucket, width in enumerate(_BUCKET_WIDTHS):
-            members = np.flatnonzero(buckets == bucket)
+        is_long = counts > _LONGEST_WHOLE_PIECE
+        self._merge(ids, starts, counts, np.flatnonzero((counts > 1) & ~is_long))
+        long_pieces = pieces.filter(is_long).to_pylist()
+        joined = encode_in_windows(long_pieces, self._merge_windows, self._token_lengths)
+        for piece, merged in zip(np.flatnonzero(is_long), joined):
+            ids[starts[piece] : starts[piece] + len(merged)], counts[piece] = merged, len(merged)
+        return list_array(ids[ranges(starts, counts)], offsets_of(counts))
+
+    def _merge_windows(self, windows: list[bytes]) -> list[list[int]]:
+        content, offsets = flat_bytes(pa.array(windows))
+        ids, starts, counts = self._byte_ids[content], offsets[:-1], np.diff(offsets)
+        self._merge(ids, starts, counts, np.arange(len(windows)))
+        return list_array(ids[ranges(starts, counts)], offsets_of(counts)).to_pylist()
+
+    def _merge(
+        self, ids: np.ndarray, starts: np.ndarray, counts: np.ndarray, wanted: np.ndarray
+    ) -> None:
+        """Merge the `wanted` runs of `ids` in place, and put their new lengths into `counts`."""
+        widths = _BUCKET_WIDTHS[np.searchsorted(_BUCKET_WIDTHS, counts[wanted])]
+        for width in np.unique(widths):
+            members = wanted[widths == width]
             matrix = np.full((len(members), width), self._padding, np.int32)
-            is_filled = np.arange(width) < lengths[members, None]
-            matrix[is_filled] = ids[ranges(starts[members], lengths[members])]
+            is_filled = np.arange(width) < counts[members, None]
+            matrix[is_filled] = ids[ranges(starts[members], counts[members])]
             for finished, rows in self._merge_rows(members, matrix):
                 is_filled = rows != self._padding
                 counts[finished] = is_filled.sum(axis=1)
                 ids[ranges(starts[finished], counts[finished])] = rows[is_filled]
-        for wide in np.flatnonzero(buckets == len(_BUCKET_WIDTHS)):
-            merged = self._merge_wide(pieces[wide].as_py())
-            ids[starts[wide] : starts[wide] + len(merged)], counts[wide] = merged, len(merged)
-        return list_array(ids[ranges(starts, counts)], offsets_of(counts))
 
     def _merge_rows(
         self, members: np.ndarray, matrix: np.ndarray
@@ -161,28 +179,6 @@ class Encoder:
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self._pairs.get((left.astype(np.int64) << 32 | right).ravel()).reshape(left.shape)
 
-    def _merge_wide(self, piece: bytes) -> list[int]:
-        end_of = {start: start + 1 for start in range(len(piece))}
-        start_of = {end: start for start, end in end_of.items()}
-        heap = []
-
-        def offer(seam: int) -> None:
-            if seam in start_of and seam in end_of:
-                start, end = start_of[seam], end_of[seam]
-                if (rank := self._ranks.get(piece[start:end])) is not None:
-                    heapq.heappush(heap, (rank, start, seam, end))
-
-        for seam in range(1, len(piece)):
-            offer(seam)
-        while heap:
-            _, start, seam, end = heapq.heappop(heap)
-            if end_of.get(start) == seam and end_of.get(seam) == end:
-                del end_of[seam], start_of[seam]
-                end_of[start], start_of[end] = end, start
-                offer(start)
-                offer(end)
-        return [self._ranks[piece[start:end]] for start, end in end_of.items()]
-
 
 def _round_trip(encoder: Encoder, decoder: Decoder, texts: pa.Array) -> pa.StructArray:
     ids = encoder.encode(texts)

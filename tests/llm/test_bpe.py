@@ -1,4 +1,6 @@
 from hashlib import sha256
+from itertools import product
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -6,7 +8,7 @@ import pytest
 import tiktoken
 from hypothesis import given, settings, strategies
 
-from amberline.llm import bpe, queries
+from amberline.llm import bpe, long_pieces, queries
 from amberline.llm.pieces import SPLIT_PATTERN
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -55,6 +57,37 @@ def test_pieces_of_every_length_and_with_tied_pairs(encoder, library):
     assert encoder.encode(pa.array(texts)).to_pylist() == list(map(library.encode_ordinary, texts))
 
 
+def test_very_long_pieces_never_take_a_wide_row(encoder, library, monkeypatch):
+    widths, merge_rows, random = set(), encoder._merge_rows, Random(1)
+
+    def merge_noting(members, matrix):
+        widths.add(matrix.shape[1])
+        return merge_rows(members, matrix)
+
+    monkeypatch.setattr(encoder, "_merge_rows", merge_noting)
+    texts = [
+        "".join(filter(str.isalpha, prose(50_000, 1))),
+        "".join(random.choice("=-*.") * random.randint(1, 400) for _ in range(100)),
+        " " + "a" * 1_000_000,
+        "x" + "漢字かな" * 20_000 + " " * 10_000,
+    ]
+    assert encoder.encode(pa.array(texts)).to_pylist() == list(map(library.encode_ordinary, texts))
+    assert max(widths) <= 1024
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_windows_are_exact_for_any_ranks_and_however_short(monkeypatch, seed):
+    monkeypatch.setattr(long_pieces, "_FIRST_STEP", 1)
+    monkeypatch.setattr(long_pieces, "_STRETCH", 100)
+    random = Random(seed)
+    runs = [bytes(run) for length in range(2, 7) for run in product(b"ab", repeat=length)]
+    tokens = [*random.sample(runs, 70), *(bytes([byte]) for byte in range(256))]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    texts = ["".join(random.choices("ab", [seed + 1, 1], k=n)) for n in (257, 300, 700)]
+    found = bpe.Encoder(ranks).encode(pa.array(texts)).to_pylist()
+    assert found == list(map(library_for(ranks).encode_ordinary, texts))
+
+
 def test_every_character_is_classed_as_the_library_does(encoder, library):
     characters = [chr(point) for point in range(0x34000) if not 0xD800 <= point < 0xE000]
     lines = [f"a{character}'s 1{character}  {character}" for character in characters]
@@ -86,8 +119,9 @@ def test_odd_and_long_texts_survive_the_round_trip(spark, library):
 
 
 def test_null_ids_decode_to_nothing_and_unknown_ones_fail(spark, ranks):
-    rows = spark.sql("SELECT 0 AS doc_id, CAST(NULL AS array<int>) AS token_ids")
-    assert column_by_id(bpe.decode(rows, tokenizer_file(RANKS)), "decoded") == [b""]
+    rows = spark.sql(f"VALUES (0, NULL), (1, array(NULL, {ranks[b'a']}))")
+    rows = rows.toDF("doc_id", "token_ids")
+    assert column_by_id(bpe.decode(rows, tokenizer_file(RANKS)), "decoded") == [b"", b"a"]
     with pytest.raises(IndexError):
         bpe.Decoder(ranks).decode(pa.array([[len(ranks)]]))
 
