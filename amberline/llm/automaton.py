@@ -1,10 +1,10 @@
 """An Aho-Corasick automaton over integer symbols, kept in flat arrays and run in many lanes."""
 
+from typing import NamedTuple
+
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from amberline.llm.arrays import IntTable
-
 ROOT = 0
 # The symbol for anything that is in no pattern.
 UNKNOWN = 0
@@ -12,42 +12,63 @@ UNKNOWN = 0
 _LANE_SYMBOLS = 64
 
 
-class Automaton:
-    """Finds all occurrences of the patterns `symbols[start:start + length]` in one pass.
+class Automaton(NamedTuple):
+    """Finds all occurrences of its patterns in one pass. It takes 16 bytes a node.
 
-    `ends` holds the node at which each pattern ends, and `depths` the length of each node's path.
+    Nodes are numbered level by level, and `levels` holds the first of each. `edges` has for each
+    node its parent and its symbol in one number, and is therefore sorted. `outputs` is the nearest
+    node along the failure links, itself included, at which a pattern ends. `first_steps` says where
+    each symbol leads from the root, and its last item stands for all higher ones.
     """
 
-    def __init__(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
-        self._edges = IntTable(missing=ROOT)
-        self._failures = np.zeros(1, np.int32)
-        # The nearest node along the failure links, itself included, at which a pattern ends.
-        self._outputs = np.zeros(1, np.int32)
-        self.depths = np.zeros(1, np.int32)
-        self.ends = np.zeros(len(starts), np.int64)
+    edges: np.ndarray
+    failures: np.ndarray
+    outputs: np.ndarray
+    levels: np.ndarray
+    first_steps: np.ndarray
+
+    @classmethod
+    def build(
+        cls, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> tuple["Automaton", np.ndarray]:
+        """The automaton of all `symbols[start:start + length]`, and the node at which each ends."""
+        capacity, levels = 1 + lengths.sum(), [ROOT, 1]
+        if capacity > np.iinfo(np.int32).max:
+            raise ValueError("The patterns are too long in all for one automaton")
+        edges, failures, outputs = (np.zeros(capacity, t) for t in (np.int64, np.int32, np.int32))
+        first_steps = np.zeros(symbols.max(initial=UNKNOWN) + 2, np.int32)
+        ends = np.zeros(len(starts), np.int64)
+
+        def so_far() -> "Automaton":
+            used = slice(levels[-1])
+            return cls(edges[used], failures[used], outputs[used], np.array(levels), first_steps)
+
         for depth in range(lengths.max(initial=0)):
             growing = np.flatnonzero(lengths > depth)
-            wanted = self.ends[growing] << 32 | symbols[starts[growing] + depth]
-            edges, which = np.unique(wanted, return_inverse=True)
-            nodes = len(self.depths) + np.arange(len(edges), dtype=np.int32)
+            wanted = ends[growing] << 32 | symbols[starts[growing] + depth]
+            new, which = np.unique(wanted, return_inverse=True)
+            nodes, on = levels[-1] + np.arange(len(new)), new & 0xFFFFFFFF
             # Failure links lead to shallower nodes, whose edges are all in place.
-            failures = self._step(self._failures[edges >> 32], edges & 0xFFFFFFFF)
-            outputs = self._outputs[failures]
-            finished = which[lengths[growing] == depth + 1]
-            outputs[finished] = nodes[finished]
-            self._edges.add(edges, nodes)
-            self._failures = np.append(self._failures, failures)
-            self._outputs = np.append(self._outputs, outputs)
-            self.depths = np.append(self.depths, np.full_like(nodes, depth + 1))
-            self.ends[growing] = nodes[which]
+            edges[nodes], failures[nodes] = new, so_far()._step(failures[new >> 32], on)
+            outputs[nodes] = outputs[failures[nodes]]
+            finished = nodes[which[lengths[growing] == depth + 1]]
+            outputs[finished], ends[growing] = finished, nodes[which]
+            if not depth:
+                first_steps[on] = nodes
+            levels.append(levels[-1] + len(new))
+        return so_far(), ends
+
+    def depths(self, nodes: np.ndarray) -> np.ndarray:
+        """The length of the path to each node."""
+        return np.searchsorted(self.levels, nodes, "right") - 1
 
     def scan(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The position of the last symbol of each occurrence, and the node of its pattern."""
-        nodes = self._outputs[self._states(symbols)]
+        nodes = self.outputs[self._states(symbols)]
         positions = np.flatnonzero(nodes)
         found = [(positions, nodes := nodes[positions])]
         while len(positions):
-            shorter = self._outputs[self._failures[nodes]]
+            shorter = self.outputs[self.failures[nodes]]
             positions, nodes = positions[shorter != ROOT], shorter[shorter != ROOT]
             found.append((positions, nodes))
         return tuple(map(np.concatenate, zip(*found)))
@@ -56,7 +77,7 @@ class Automaton:
         """The state after each symbol. No state looks back further than the longest pattern, so a
         lane that starts that much early is in the right state when its own symbols begin.
         """
-        lead = max(int(self.depths[-1]) - 1, 0)
+        lead = max(int(self.depths(len(self.edges) - 1)) - 1, 0)
         padded = np.pad(symbols, (lead, _LANE_SYMBOLS), constant_values=UNKNOWN)
         lanes = sliding_window_view(padded, lead + _LANE_SYMBOLS)[::_LANE_SYMBOLS]
         visited = [np.full(len(lanes), ROOT, np.int32)]
@@ -65,11 +86,14 @@ class Automaton:
         return np.column_stack(visited[1 + lead :]).ravel()[: len(symbols)]
 
     def _step(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        targets = np.full(len(states), ROOT, np.int32)
-        lanes = np.flatnonzero(symbols != UNKNOWN)
+        targets = self.first_steps.take(symbols, mode="clip")
+        lanes = np.flatnonzero((symbols != UNKNOWN) & (states != ROOT))
         states = states[lanes]
         while len(lanes):
-            targets[lanes] = found = self._edges.get(states.astype(np.int64) << 32 | symbols[lanes])
-            failed = (found == ROOT) & (states != ROOT)
-            lanes, states = lanes[failed], self._failures[states[failed]]
+            wanted = states.astype(np.int64) << 32 | symbols[lanes]
+            nodes = np.searchsorted(self.edges, wanted, "right") - 1
+            is_found, states = self.edges[nodes] == wanted, self.failures[states]
+            targets[lanes[is_found]] = nodes[is_found]
+            goes_on = ~is_found & (states != ROOT)
+            lanes, states = lanes[goes_on], states[goes_on]
         return targets

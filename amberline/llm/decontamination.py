@@ -2,10 +2,11 @@
 
 Texts are normalised to words: A to Z are lower-cased, and any other ASCII character that is no
 letter or digit separates. The automaton's symbols are the benchmark's words, and its patterns are
-the windows of consecutive words of each item. It is broadcast, so documents are never shuffled.
+the windows of consecutive words of each item. Each executor fetches it once and maps it into
+memory, so every document is scanned once, where it is read.
 """
 
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from amberline.llm import bundles
 from amberline.llm.arrays import (
     Words,
     flat_bytes,
@@ -23,9 +25,8 @@ from amberline.llm.arrays import (
     split_words,
 )
 from amberline.llm.automaton import UNKNOWN, Automaton
-from amberline.llm.columns import hidden_column, restore, set_aside, text_of
+from amberline.llm.columns import restore, set_aside, text_of
 from amberline.llm.workers import array_function, record_array
-from amberline.sources.scratch import materialize
 
 _SEPARATORS = bytes([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
 _SPANS = "array<struct<first_word: bigint, n_words: bigint, start: bigint, end: bigint>>"
@@ -33,7 +34,7 @@ _FINDINGS = f"n_words bigint, n_hit bigint, spans {_SPANS}, item_ids array<strin
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, *, window: int = 10, automaton_bytes: int = 4 << 20
+    docs: DataFrame, benchmark: DataFrame, *, window: int = 10, max_item_bytes: int = 128 << 20
 ) -> DataFrame:
     """Add `n_words`, `n_hit`, `spans` and `item_ids` from a `benchmark` of `item_id` and `text`.
 
@@ -45,26 +46,19 @@ def find_contamination(
     scanned whole and returned, repeated ones too, with its other columns; any that has an added
     name is replaced.
 
-    An automaton takes up to `automaton_bytes` of items, and about sixty times that in memory. A
-    larger benchmark is cut into parts that take a pass over the corpus each, with the same result.
+    The automaton is built in the calling process, and takes about 25 times the bytes of the items.
+    A benchmark of more than `max_item_bytes` is refused before it is fetched.
     """
     spark = docs.sparkSession
-    text = text_of(hidden_column(docs, "text"))
-    rows = set_aside(docs, spans=F.array().cast(_SPANS), item_ids=F.array().cast("array<string>"))
-    for number, (ids, texts) in enumerate(_parts(benchmark, automaton_bytes)):
-        if number:
-            rows = materialize(rows, "contamination")
-        scan = array_function(spark, _Scanner(ids, texts, window).scan, _FINDINGS)
-        rows = rows.withColumn("found", scan(text, "spans")).withColumns(
-            {"spans": F.col("found.spans"), "item_ids": F.array_union("item_ids", "found.item_ids")}
-        )
+    name = bundles.distribute(spark, _compile(_items(benchmark, max_item_bytes), window))
+    rows = set_aside(docs, found=array_function(spark, partial(_scan, name), _FINDINGS)(text_of()))
     return restore(
         rows,
         docs,
         n_words=F.col("found.n_words"),
         n_hit=F.col("found.n_hit"),
-        spans=F.col("spans"),
-        item_ids=F.sort_array(F.array_compact("item_ids")),
+        spans=F.col("found.spans"),
+        item_ids=F.sort_array(F.array_distinct(F.array_compact("found.item_ids"))),
     )
 
 
@@ -74,73 +68,66 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) ->
     return restore(found.where(F.col("n_hit") == 0), docs)
 
 
-def _parts(benchmark: DataFrame, max_bytes: int) -> Iterator[tuple[list, list]]:
-    """The ids and texts of the items in at least one part, fetched as each part is needed."""
-    items = benchmark.select(F.col("item_id").cast("string"), text_of()).distinct()
-    ids, texts, size = [], [], 0
-    for item_id, text in items.toLocalIterator():
-        item_bytes = len(f"{item_id}{text}".encode())
-        if ids and size + item_bytes > max_bytes:
-            yield ids, texts
-            ids, texts, size = [], [], 0
-        ids.append(item_id)
-        texts.append(text)
-        size += item_bytes
-    yield ids, texts
-
-
-class _Scanner:
-    def __init__(self, ids: list[str | None], texts: list[str], window: int) -> None:
-        words = split_words(pa.array(texts, pa.string()), _SEPARATORS)
-        self._ids = pa.array(ids, pa.string())
-        self._vocabulary = pc.unique(words.values)
-        n_words = np.diff(words.offsets)
-        lengths = np.minimum(n_words, window)
-        n_windows = (n_words - lengths + 1) * (n_words > 0)
-        items = owners(offsets_of(n_windows))
-        starts = ranges(words.offsets[:-1], n_windows)
-        self._automaton = Automaton(self._symbols(words), starts, lengths[items])
-        self._node_items = np.unique(self._automaton.ends << 32 | items)
-
-    def scan(self, texts: pa.Array, earlier_spans: pa.ListArray) -> pa.StructArray:
-        words = split_words(texts, _SEPARATORS)
-        text_of_word = owners(words.offsets)
-        last, nodes = self._automaton.scan(self._symbols(words))
-        first = last + 1 - self._automaton.depths[nodes]
-        within_text = text_of_word[first] == text_of_word[last]
-        first, last, nodes = first[within_text], last[within_text], nodes[within_text]
-
-        earlier_first, earlier_ends = _word_ranges(earlier_spans, words)
-        opened, closed = (
-            np.bincount(np.append(*bounds), minlength=len(text_of_word) + 1)
-            for bounds in ((first, earlier_first), (last + 1, earlier_ends))
-        )
-        is_hit = np.cumsum(opened - closed)[:-1] > 0
-        return record_array(
-            n_words=np.diff(words.offsets),
-            n_hit=np.bincount(text_of_word[is_hit], minlength=len(texts)),
-            spans=_spans(texts, words, np.flatnonzero(is_hit), text_of_word[is_hit]),
-            item_ids=self._item_ids(len(texts), text_of_word[last], nodes),
-        )
-
-    def _symbols(self, words: Words) -> np.ndarray:
-        numbers = pc.add(pc.index_in(words.values, self._vocabulary), UNKNOWN + 1)
-        return numbers.fill_null(UNKNOWN).to_numpy()
-
-    def _item_ids(self, n_texts: int, texts: np.ndarray, nodes: np.ndarray) -> pa.ListArray:
-        texts, nodes = np.divmod(np.unique(texts << 32 | nodes), 1 << 32)
-        low, high = np.searchsorted(self._node_items, [nodes << 32, (nodes + 1) << 32])
-        items = self._node_items[ranges(low, high - low)] & 0xFFFFFFFF
-        texts, items = np.divmod(np.unique(texts.repeat(high - low) << 32 | items), 1 << 32)
-        return list_array(self._ids.take(items), np.searchsorted(texts, np.arange(n_texts + 1)))
-
-
-def _word_ranges(spans: pa.ListArray, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Where `spans` start and end among the words of all texts."""
-    records = spans.flatten()
-    before = words.offsets[:-1].repeat(spans.value_lengths().to_numpy())
-    first = before + records.field("first_word").to_numpy()
-    return first, first + records.field("n_words").to_numpy()
+def _items(benchmark: DataFrame, max_bytes: int) -> pa.Table:
+    items = benchmark.select(F.col("item_id").cast("string"), text_of().alias("text")).distinct()
+    [size] = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()
+    if (size or 0) > max_bytes:
+        raise ValueError(f"The benchmark has {size} bytes; raise max_item_bytes if memory allows")
+    return items.toArrow()
+
+
+def _compile(items: pa.Table, window: int) -> bundles.Arrays:
+    """The automaton's arrays, with the words of its symbols and the items of its end nodes."""
+    words = split_words(items["text"].combine_chunks(), _SEPARATORS)
+    vocabulary, n_words = pc.unique(words.values), np.diff(words.offsets)
+    lengths = np.minimum(n_words, window)
+    n_windows = (n_words - lengths + 1) * (n_words > 0)
+    item, starts = owners(offsets_of(n_windows)), ranges(words.offsets[:-1], n_windows)
+    automaton, ends = Automaton.build(_symbols(words, vocabulary), starts, lengths[item])
+    return automaton._asdict() | {
+        "vocabulary": vocabulary,
+        "node_items": np.unique(ends << 32 | item),
+        "item_ids": items["item_id"].combine_chunks(),
+    }
+
+
+def _scan(name: str, texts: pa.Array) -> pa.StructArray:
+    return _findings(bundles.mapped(name), texts)
+
+
+def _findings(compiled: bundles.Arrays, texts: pa.Array) -> pa.StructArray:
+    automaton = Automaton(*(np.asarray(compiled[field]) for field in Automaton._fields))
+    words = split_words(texts, _SEPARATORS)
+    text_of_word = owners(words.offsets)
+    last, nodes = automaton.scan(_symbols(words, compiled["vocabulary"]))
+    first = last + 1 - automaton.depths(nodes)
+    within_text = text_of_word[first] == text_of_word[last]
+    first, last, nodes = first[within_text], last[within_text], nodes[within_text]
+
+    opened, closed = (np.bincount(at, minlength=len(text_of_word) + 1) for at in (first, last + 1))
+    is_hit = np.cumsum(opened - closed)[:-1] > 0
+    return record_array(
+        n_words=np.diff(words.offsets),
+        n_hit=np.bincount(text_of_word[is_hit], minlength=len(texts)),
+        spans=_spans(texts, words, np.flatnonzero(is_hit), text_of_word[is_hit]),
+        item_ids=_item_ids(compiled, len(texts), text_of_word[last], nodes),
+    )
+
+
+def _symbols(words: Words, vocabulary: pa.Array) -> np.ndarray:
+    return pc.add(pc.index_in(words.values, vocabulary), UNKNOWN + 1).fill_null(UNKNOWN).to_numpy()
+
+
+def _item_ids(
+    compiled: bundles.Arrays, n_texts: int, texts: np.ndarray, nodes: np.ndarray
+) -> pa.ListArray:
+    node_items = np.asarray(compiled["node_items"])
+    texts, nodes = np.divmod(np.unique(texts << 32 | nodes), 1 << 32)
+    low, high = np.searchsorted(node_items, [nodes << 32, (nodes + 1) << 32])
+    items = node_items[ranges(low, high - low)] & 0xFFFFFFFF
+    texts, items = np.divmod(np.unique(texts.repeat(high - low) << 32 | items), 1 << 32)
+    offsets = np.searchsorted(texts, np.arange(n_texts + 1))
+    return list_array(compiled["item_ids"].take(items), offsets)
 
 
 def _spans(texts: pa.Array, words: Words, hit: np.ndarray, text: np.ndarray) -> pa.ListArray:

@@ -49,17 +49,17 @@ def brute_force(text, items, window):
 )
 def test_the_automaton_finds_every_occurrence(patterns, text):
     lengths = np.array(list(map(len, patterns)), np.int64)
-    automaton = Automaton(np.array(sum(patterns, []), np.int64), offsets_of(lengths)[:-1], lengths)
+    symbols = np.array(sum(patterns, []), np.int64)
+    automaton, ends = Automaton.build(symbols, offsets_of(lengths)[:-1], lengths)
     assert set(zip(*automaton.scan(np.array(text)))) == {
         (at + len(pattern) - 1, node)
-        for pattern, node in zip(patterns, automaton.ends)
+        for pattern, node in zip(patterns, ends)
         for at in range(len(text))
         if text[at : at + len(pattern)] == pattern
     }
 
 
-@pytest.mark.parametrize("automaton_bytes", [150, 10**6], ids=["in parts", "at once"])
-def test_findings_equal_brute_force(spark, automaton_bytes):
+def test_findings_equal_brute_force(spark):
     random = Random(3)
 
     def babble(n_words):
@@ -69,9 +69,7 @@ def test_findings_equal_brute_force(spark, automaton_bytes):
     items = [(n * 3, babble(n)) for n in range(2, 9)]
     items += [(1, None), (2, "?!"), (None, "x"), (6, "漢字かな"), (100, items[-1][1]), items[0]]
     texts = [*ODD_TEXTS, *(babble(random.randint(0, 30)) for _ in range(300))]
-    found = find_contamination(
-        documents(spark, texts), benchmark(spark, items), window=4, automaton_bytes=automaton_bytes
-    )
+    found = find_contamination(documents(spark, texts), benchmark(spark, items), window=4)
     rows = [row[1:] for row in sorted(found.drop("text").collect())]
     assert rows == [brute_force(text, items, 4) for text in texts]
 
@@ -85,6 +83,20 @@ def test_a_passage_deep_in_a_long_text_is_located_in_the_original(spark):
     assert (text[span.start : span.end], nine_words) == (passage, [])
 
 
+def test_a_large_benchmark_takes_one_scan_of_the_corpus_itself(spark, tmp_path, capsys):
+    words = "transform(sequence(0, 19), place -> md5(concat(id, ' ', place)))"
+    items = spark.range(9_000).selectExpr("id AS item_id", f"array_join({words}, ' ') AS text")
+    quoted = [row.text for row in items.where("item_id IN (0, 8999)").collect()]
+    documents(spark, ["clean", " and ".join(quoted)]).write.parquet(str(tmp_path / "corpus"))
+    found = find_contamination(spark.read.parquet(str(tmp_path / "corpus")), items)
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert all(str(tmp_path) in path for path in found.inputFiles())
+    assert column_by_id(found, "item_ids") == [[], ["0", "8999"]]
+    with pytest.raises(ValueError, match="max_item_bytes"):
+        find_contamination(found, items, max_item_bytes=5_000_000)
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     found = find_contamination(documents(spark, ["a b"]), benchmark(spark, []))
     assert found.select("n_words", "n_hit", "spans", "item_ids").first() == (2, 0, [], [])
