@@ -19,8 +19,12 @@ from amberline.sources.scratch import materialize
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = "://([^/?#]*+)([^?#]*+)"
-_LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*+=\s*+["']?(?:https?:)?//([^/?#"'\s<>]++)"""
+_LINKED = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*+=\s*+["']?(?:https?:)?//([^?#"'\s<>]++)"""
+# What may stand around the name of a host: a user, a closing dot and a port.
+_AROUND_NAME = r"(?s)\A.*@|\.?:[0-9]*+\z|\.\z"
+_MAX_LABELS = 127
 
+_SCORES = ("trust", "distrust")
 _SENDER = ["is_trust", "host"]
 _LINKS_PER_SALT = 10_000
 
@@ -49,9 +53,13 @@ def filter_urls(
     """Add `host`, `path`, `rule`, `trust`, `distrust` and `verdict` to pages with `url` and `html`.
 
     The longest rule that fits decides; of equally long ones, one that blocks. Other pages are
-    blocked if their host's distrust is above its trust and at least `min_distrust`. A host starts
-    with the shares of its pages that rules allow and block, plus its `trust` and `distrust` in
-    `seeds`, which is the place for host lists of any size.
+    blocked if their host's distrust is above its trust and at least `min_distrust`. In the graph a
+    host is its name alone, without a user or a port. It starts with the shares of its pages that
+    rules allow and block, or of the links to it if it has no page, as blocked hosts seldom do.
+
+    `seeds` is the place for host lists of any size. Each `host` adds its `trust` and `distrust` to
+    itself and its subdomains, and the longest name that fits decides. Case does not matter, a
+    repeated host counts with its highest scores, and a null adds nothing.
 
     A url that is null or lacks "://" has an empty host and path, no scores, and is allowed. A null
     `html` has no links, and a long one is read whole. Every row is returned, with its other
@@ -60,21 +68,20 @@ def filter_urls(
     """
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, n) for n in (1, 2))
     rows = set_aside(pages, host=ascii_lower(host), path=path, html=F.col("html"))
-    rows = rows.withColumn("rule", _longest_rule(rules))
+    rows = rows.withColumns({"rule": _longest_rule(rules, F.col("path")), "node": _name("host")})
 
-    hosted = rows.where(F.col("host") != "")
-    shares = hosted.groupBy("host").agg(
-        F.avg(F.col("rule.verdict").eqNullSafe(ALLOW).cast("double")).alias("trust"),
-        F.avg(F.col("rule.verdict").eqNullSafe(BLOCK).cast("double")).alias("distrust"),
-    )
+    hosted = rows.withColumn("host", F.col("node")).where(F.col("host") != "")
+    links = materialize(host_links(hosted, rules), "host-links")
+    starts = _rule_shares(hosted, links, rules)
     if seeds is not None:
-        shares = stack(shares, seeds.select("host", "trust", "distrust"))
-    scores = propagate(host_links(hosted), shares, damping=damping, tolerance=tolerance)
+        starts = stack(starts, _listed_scores(starts, seeds))
+    scores = propagate(links, starts, damping=damping, tolerance=tolerance)
+    scores = materialize(scores.withColumnRenamed("host", "node"), "host-scores")
 
-    trust, distrust = (F.coalesce(name, F.lit(0.0)) for name in ("trust", "distrust"))
+    trust, distrust = (F.coalesce(name, F.lit(0.0)) for name in _SCORES)
     by_links = F.when((distrust > trust) & (distrust >= min_distrust), BLOCK).otherwise(ALLOW)
     return restore(
-        lookup(rows, materialize(scores, "host-scores"), ["host"], "left", salted=True),
+        lookup(rows, scores, ["node"], "left", salted=True),
         pages,
         "host",
         "path",
@@ -85,11 +92,50 @@ def filter_urls(
     )
 
 
-def host_links(pages: DataFrame) -> DataFrame:
-    """Each `source` host with each other host, `target`, that the `html` of its pages links to."""
-    targets = F.array_distinct(F.regexp_extract_all("html", F.lit(_LINKED_HOST), 1))
-    links = pages.select(F.col("host").alias("source"), F.explode(targets).alias("target"))
-    return links.withColumn("target", ascii_lower("target")).where("source <> target").distinct()
+def host_links(pages: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
+    """Each `source` host with each other host, `target`, that the `html` of its pages links to.
+
+    `trust` and `distrust` are the shares of those links that `rules` allow and block.
+    """
+    addresses = F.array_distinct(F.regexp_extract_all("html", F.lit(_LINKED), 1))
+    links = pages.select(F.col("host").alias("source"), F.explode(addresses).alias("address"))
+    parts = F.split("address", "/", 2)
+    path = F.concat_ws("", F.lit("/"), F.get(parts, 1))
+    links = links.withColumn("host", _name(parts[0])).where("host NOT IN ('', source)")
+    judged = links.withColumn("rule", _longest_rule(rules, path))
+    return judged.groupBy("source", F.col("host").alias("target")).agg(*_verdict_shares())
+
+
+def _name(host: Column | str) -> Column:
+    return F.regexp_replace(ascii_lower(host), _AROUND_NAME, "")
+
+
+def _verdict_shares() -> list[Column]:
+    return [
+        F.avg(F.col("rule.verdict").eqNullSafe(verdict).cast("double")).alias(score)
+        for score, verdict in zip(_SCORES, (ALLOW, BLOCK))
+    ]
+
+
+def _rule_shares(pages: DataFrame, links: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Every host's start. One that has pages goes by those, which others' links can't sway."""
+    # A rule for a whole host also speaks for pages that it misses by a port or an empty path.
+    judged = pages.withColumn("rule", F.coalesce("rule", _longest_rule(rules, F.lit("/"))))
+    crawled = judged.groupBy("host").agg(*_verdict_shares(), F.lit(1).alias("priority"))
+    linked = links.groupBy(F.col("target").alias("host"))
+    linked = linked.agg(*(F.avg(s).alias(s) for s in _SCORES), F.lit(0).alias("priority"))
+    hosts = stack(crawled, linked).groupBy("host")
+    return hosts.agg(*(F.max_by(score, "priority").alias(score) for score in _SCORES))
+
+
+def _listed_scores(hosts: DataFrame, seeds: DataFrame) -> DataFrame:
+    listed = seeds.groupBy(_name("host").alias("suffix")).agg(*(F.max(s).alias(s) for s in _SCORES))
+    labels = F.split("host", r"\.")
+    counts = F.sequence(F.lit(1), F.least(F.size(labels), F.lit(_MAX_LABELS)))
+    suffixes = F.transform(counts, lambda n: F.array_join(F.slice(labels, -n, n), "."))
+    named = hosts.select("host", F.explode(suffixes).alias("suffix"))
+    fitting = lookup(named, listed, ["suffix"], salted=True).groupBy("host")
+    return fitting.agg(*(F.max_by(score, F.length("suffix")).alias(score) for score in _SCORES))
 
 
 def propagate(
@@ -97,6 +143,8 @@ def propagate(
 ) -> DataFrame:
     """The `trust` and `distrust` of each `host` that the `seeds` reach over distinct `links`.
 
+    The links are read several times, so they should be a stored table.
+
     In every pass a host hands on `damping` of what it has just received, split evenly over its
     links, and its score is all that it ever receives. That is personalised PageRank in units of one
     seed, so thresholds don't depend on the size of the graph. Both directions share their passes,
@@ -129,7 +177,7 @@ def propagate(
 def _steps(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The links in both directions, salted so that a hub's are split, and each host's counts."""
     directed = "stack(2, true, source, target, false, target, source) AS (is_trust, host, next)"
-    steps = materialize(links, "host-links").selectExpr(directed)
+    steps = links.selectExpr(directed)
     salts = F.ceil(F.col("count") / _LINKS_PER_SALT)
     degrees = materialize(steps.groupBy(_SENDER).count().withColumn("salts", salts), "host-degrees")
     with_hubs = lookup(steps, degrees.where("salts > 1"), _SENDER, "left", salted=True)
@@ -152,11 +200,11 @@ def _totals() -> list[Column]:
     ]
 
 
-def _longest_rule(rules: Sequence[Rule]) -> Column:
+def _longest_rule(rules: Sequence[Rule], path: Column) -> Column:
     dotted_host = F.concat(F.lit("."), "host")
     fitting = [
         F.when(
-            dotted_host.endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
+            dotted_host.endswith(f".{rule.host}") & path.startswith(rule.path),
             F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict")),
         )
         for rule in sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK))

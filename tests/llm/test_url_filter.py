@@ -1,9 +1,12 @@
 """All hosts here are made up for the tests."""
 
+import re
+from collections import defaultdict
 from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from amberline.llm import queries, url_filter
@@ -53,7 +56,7 @@ def test_only_links_to_other_hosts_are_edges(spark):
     html = """<A class=x HREF='//B.test?q'> <a href=http://c.test> <a href="/local">
         <a href="http://a.test/self"> <img src="http://d.test/"> <a data-href="http://e.test/">"""
     links = host_links(pages(spark, {"a.test": html + linking("c.test")}).toDF("host", "html"))
-    assert sorted_rows(links) == [("a.test", "b.test"), ("a.test", "c.test")]
+    assert sorted_rows(links.select("source", "target")) == [("a.test", "b.test"), ("a.test", "c.test")]
 
 
 def test_distrust_flows_against_links_and_trust_along_them(spark):
@@ -105,9 +108,76 @@ def test_scores_solve_the_pagerank_equations_with_a_hub_split(spark, monkeypatch
         assert sum(errors) == pytest.approx(0, abs=0.002)
 
 
-def test_the_query_judges_every_page(spark, folder_of):
-    judged = queries.url_verdicts(spark, folder_of("sf0.01"))
-    found = by_key(judged, "page_id", "rule", "verdict")
-    assert len(found) == queries.read_table(spark, folder_of("sf0.01"), "pages").count()
-    by_rules = {(rule.name, rule.verdict) for rule in queries.URL_RULES}
-    assert set(found.values()) <= by_rules | {(None, ALLOW), (None, BLOCK)}
+def test_hosts_are_seeds_without_a_page_with_a_port_and_by_their_subdomains(spark):
+    blocked = ["bad.test", "Bad.test:443", "www.bad.test", "me@bad.test."]
+    blocked += ["listed.test", "a.listed.test"]
+    allowed = ["notbad.test", "bad.test.example", "spared.listed.test", "unscored.test"]
+    site = pages(spark, {f"http://{n}/": linking(to) for n, to in enumerate(blocked + allowed)})
+    seeds = spark.sql(
+        "VALUES ('Listed.Test', 0, 1), ('listed.test', NULL, 1), ('spared.listed.test', 0, 0),"
+        " ('unscored.test', NULL, NULL), (NULL, 0, 1)"
+    ).toDF("host", "trust", "distrust")
+    judged = filter_urls(site, [Rule(BLOCK, "bad.test")], seeds=seeds)
+    found = [row[1:] for row in sorted_rows(judged.select("host", "verdict", "distrust"))]
+    shares = [1 / 3, 1 / 3, 1, 1 / 3, 1, 1]
+    assert found == [(BLOCK, pytest.approx(0.85 * share)) for share in shares] + [(ALLOW, 0)] * 4
+
+
+def plain_rule(url):
+    host, path = re.search("://([^/?#]*)([^?#]*)", url).groups()
+    host = host.lower()
+    fitting = [
+        rule
+        for rule in queries.URL_RULES
+        if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+    ]
+    return host, path, max(fitting, key=lambda rule: len(rule.name), default=None)
+
+
+def plain_verdicts(rows):
+    """The query's rows without their scores, from the solved equations."""
+
+    def shares(rules):
+        verdicts = [rule and rule.verdict for rule in rules]
+        return [verdicts.count(verdict) / len(rules) for verdict in (ALLOW, BLOCK)]
+
+    crawled, links = defaultdict(list), defaultdict(list)
+    for row in rows:
+        source, _, rule = plain_rule(row["url"])
+        crawled[source].append(rule)
+        for target, _, rule in map(plain_rule, set(re.findall('href="(http.*?)"', row["html"]))):
+            links[source, target].append(rule)
+    hosts = sorted({*crawled, *(target for _, target in links)})
+    start = [
+        shares(crawled[host])
+        if host in crawled
+        else np.mean([shares(rules) for (_, to), rules in links.items() if to == host], 0)
+        for host in hosts
+    ]
+    adjacency = np.array([[a != b and (a, b) in links for b in hosts] for a in hosts], float)
+    trust, distrust = (
+        np.linalg.solve(np.eye(len(hosts)) - 0.85 * (m.T / np.maximum(m.sum(1), 1)), seed)
+        for m, seed in zip((adjacency, adjacency.T), np.transpose(start))
+    )
+    by_links = dict(zip(hosts, np.where((distrust > trust) & (distrust >= 0.05), BLOCK, ALLOW)))
+    return [
+        (row["page_id"], host, path, rule and rule.name, rule.verdict if rule else by_links[host])
+        for row in rows
+        for host, path, rule in [plain_rule(row["url"])]
+    ]
+
+
+def test_the_query_judges_every_page_like_the_plain_version(spark, folder_of, tmp_path):
+    random = Random(4)
+
+    def url(tier):
+        host = f"tier{tier}-{random.randrange(8)}.example.{random.choice(['com', 'org', 'net'])}"
+        return f"http://{host}/{random.choice(['de', 'fr', 'es', 'en'])}/{random.randrange(30)}"
+
+    rows = pq.read_table(f"{folder_of('sf0.01')}/pages.parquet").to_pylist()
+    for number in range(1, 90):
+        html = "".join(f'<a href="{url(number % 3 + 1)}">' for _ in range(random.randint(0, 3)))
+        rows.append({"page_id": -number, "url": url(number % 3), "html": html})
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "pages.parquet")
+    judged = queries.url_verdicts(spark, str(tmp_path)).drop("trust", "distrust")
+    assert sorted_rows(judged) == sorted(plain_verdicts(rows))
