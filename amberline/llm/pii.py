@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from amberline.llm.columns import let, restore, running, set_aside, sorted_contains, text_of
+from amberline.llm.disclosure import Threshold, revealing_terms
 from amberline.operators.relational import lookup
 from amberline.sources.scratch import materialize
 
@@ -105,7 +106,8 @@ def sanitise(
         "private-documents",
     )
 
-    revealing = _revealing_terms(rows, private, max_disclosure)
+    threshold = Threshold(max_disclosure, rows.count())
+    revealing = revealing_terms(_uses(rows, private), _mentions(private), threshold)
     masks = F.transform(entities, lambda entity: entity.dropFields("entity"))
     term_spans = F.when(F.isnotnull("terms"), _term_spans(text, entities, F.col("terms")))
     spans = F.concat(masks, F.coalesce(term_spans, F.array()))
@@ -115,37 +117,11 @@ def sanitise(
     return cleaned.union(untouched)
 
 
-def _revealing_terms(corpus: DataFrame, private: DataFrame, max_disclosure: float) -> DataFrame:
-    """The sorted `terms` of each `row` that disclose too much of one of its entities."""
-    information = F.log(F.lit(corpus.count()) / F.col("with_entity"))
-
-    def discloses(together: Column) -> Column:
-        certainty = (together + 0.5) / (F.col("with_term") + 1)
-        return F.try_divide(F.log(certainty) + information, information) > max_disclosure
-
-    # A pair is in no more documents than its rarer half. If even that many would not disclose, it
-    # needs no count, which spares the pairs with common words and changes no result.
-    could_disclose = discloses(F.least("with_entity", "with_term"))
-    pairs = _uses(corpus, private).join(_mentions(private), "row").where(could_disclose)
-    pairs = materialize(pairs, "entity-term-pairs")
-    risky = (
-        pairs.groupBy("entity", "term", "with_entity", "with_term")
-        .agg(F.count("*").alias("together"))
-        .where(discloses(F.col("together")))
-        .select("entity", "term")
-    )
-    return (
-        lookup(pairs, risky, ["entity", "term"], "left_semi", salted=True)
-        .groupBy("row")
-        .agg(F.sort_array(F.collect_set("term")).alias("terms"))
-    )
-
-
 def _mentions(private: DataFrame) -> DataFrame:
     """Each `entity` of each `row`, and the number of documents `with_entity`.
 
     Entities that are in the very same documents are disclosed by the same terms, so one stands for
-    them all. Otherwise a directory would pair each of its addresses with each of its names.
+    them all.
     """
     entity = F.explode(F.array_distinct("entities.entity")).alias("entity")
     mentions = private.select("row", entity)

@@ -6,7 +6,9 @@ from itertools import product
 from math import log
 from random import Random
 
-from amberline.llm import pii, queries
+import pytest
+
+from amberline.llm import disclosure, pii, queries
 from tests.llm.corpus import ODD_TEXTS, column_by_id, documents, prose, stored_texts
 
 
@@ -88,7 +90,20 @@ def test_a_name_in_a_single_text_is_generalised_however_often_that_is_copied(spa
     assert found == ["Ask mar* [EMAIL]", *["Ask mar* [IP]"] * 3, *texts[4:]]
 
 
-def test_terms_are_those_that_scoring_every_pair_finds(spark):
+@pytest.fixture
+def stored(monkeypatch):
+    """The scratch tables of the disclosure analysis, by their purpose."""
+    tables, materialize = {}, disclosure.materialize
+
+    def materialize_noting(rows, purpose):
+        return tables.setdefault(purpose, materialize(rows, purpose))
+
+    monkeypatch.setattr(disclosure, "materialize", materialize_noting)
+    return tables
+
+
+@pytest.mark.parametrize("directories", [0, 12])
+def test_terms_are_those_that_scoring_every_pair_finds(spark, stored, directories):
     random = Random(3)
     words = ["".join(letters) for letters in product("bcdfgh", repeat=3)]
     addresses = [f"10.0.0.{n}" for n in range(60)]
@@ -99,6 +114,11 @@ def test_terms_are_those_that_scoring_every_pair_finds(spark):
 
     docs = [(draw(words, 15), draw(addresses, 3)) for _ in range(200)]
     docs += docs[:20]
+    people = [(f"x{word}", f"10.0.1.{n}") for n, word in enumerate(words[: 8 * directories])]
+    for size in [*range(5, 5 + 4 * directories, 4), *[1, 2] * len(people)]:
+        names, own_addresses = zip(*random.sample(people, size))
+        listed = {address for address in own_addresses if random.random() < 0.7}
+        docs.append(({*names, *draw(words, 5)}, listed))
 
     def share(word, address):
         with_word = [address in held for used, held in docs if word in used]
@@ -113,6 +133,7 @@ def test_terms_are_those_that_scoring_every_pair_finds(spark):
     expected = [{w for w in used if any(share(w, a) > 0.9 for a in held)} for used, held in docs]
     assert any(expected)
     assert found == expected
+    assert stored["looked-up-pairs"].isEmpty() == (directories == 0)
 
 
 def test_a_term_occurs_with_every_entity_of_its_document(spark):
@@ -131,11 +152,7 @@ def test_a_term_occurs_with_every_entity_of_its_document(spark):
     assert column_by_id(sanitised, "sanitised_text") == list(expected.values())
 
 
-def test_a_directory_loses_all_its_names_without_a_pair_for_each_address(spark, monkeypatch):
-    stored, materialize = {}, pii.materialize
-    monkeypatch.setattr(
-        pii, "materialize", lambda rows, name: stored.setdefault(name, materialize(rows, name))
-    )
+def test_a_directory_loses_all_its_names_without_a_pair_for_each_address(spark, stored):
     names = ["".join(letters) for letters in product("bcdfghjklm", repeat=3)]
     listing = " ".join(f"{name} {at}@example.com" for at, name in enumerate(names))
     found = found_spans(spark, [listing, f"{listing} !", *["nothing"] * 200])
@@ -143,6 +160,18 @@ def test_a_directory_loses_all_its_names_without_a_pair_for_each_address(spark,
     assert stored["entity-term-pairs"].count() < 3 * len(names)
 
 
+def test_a_directory_of_people_who_recur_elsewhere_takes_a_few_pairs_for_each(spark, stored):
+    names = ["".join(letters) for letters in product("bcdfghj", repeat=4)]
+    entries = [f"{name} {at}@example.com" for at, name in enumerate(names)]
+    found = found_spans(spark, [" ".join(entries), *entries, *entries])
+    lost = [sum(span[0] == "term" for span in spans) for spans in found]
+    assert lost == [len(names), *[1] * 2 * len(names)]
+    # The name beside the directory's rarest address needs no pair at all.
+    pairs = stored["entity-term-pairs"].union(stored["looked-up-pairs"])
+    assert pairs.count() == 3 * (len(names) - 1)
+    assert len(stored["entity-term-pairs"].inputFiles()) > 4
+
+
 def test_the_threshold_is_a_share_of_the_entitys_information(spark):
     # Of 64 documents 2 have the address, which makes 5 bits. Half of those with the term have it.
     texts = ["Hint a@b.c", "a@b.c Hint", "Hint alone", "Hint again"]
