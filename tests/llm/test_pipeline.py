@@ -7,8 +7,8 @@ import corpus_pipeline
 from amberline.llm import bpe
 from amberline.llm.queries import read_table
 from amberline.sources.scratch import materialize
-from tests.llm.corpus import prose, tokenizer_file
-from tests.support.rows import by_key
+from tests.llm.corpus import documents, prose, tokenizer_file
+from tests.support.rows import by_key, sorted_rows
 
 QUESTION = "Which of the following made up words comes first in a made up alphabet?"
 CLEAN = {n: prose(200 + 90 * n, n) for n in range(30)} | {30: prose(60_000, 30)}
@@ -57,6 +57,12 @@ def test_the_result_decodes_to_the_clean_documents(spark, folder):
     assert by_key(decoded, "doc_id", "decoded") == {n: text.encode() for n, text in CLEAN.items()}
 
 
+def test_tokenizing_keeps_null_and_repeated_rows(spark, folder):
+    docs = documents(spark, [None, "", "the", "the"], [None, 1, 2, 2])
+    tokens = corpus_pipeline.tokenize(spark, docs.withColumn("n_tokens", F.lit("extra")), folder)
+    assert sorted_rows(tokens.select("doc_id", "n_tokens")) == [(None, 0), (1, 0), (2, 1), (2, 1)]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_no_documents_give_none(spark, folder, name, stage):
     assert stage(spark, read_table(spark, folder).limit(0), folder).collect() == []

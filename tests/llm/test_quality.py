@@ -30,6 +30,34 @@ def test_boosting_learns_an_interaction_and_walks_its_trees_right():
     assert scores[:50] == pytest.approx(list(map(walked, rows[2_000:2_050])))
 
 
+def test_histograms_choose_the_splits_of_an_exhaustive_search():
+    random, settings = np.random.default_rng(1), Boosting(trees=4, depth=3, feature_share=1)
+    rows = random.integers(0, 25, (1_500, 3)).astype(float)
+    labels = (rows[:, 0] * rows[:, 1] / 576 + random.random(len(rows))) / 2
+
+    def steps(members, residuals, weights, depth):
+        def worth(side):
+            return residuals[side].sum() ** 2 / (weights[side].sum() + settings.ridge)
+
+        splits = [
+            (members & (column <= value), members & (column > value))
+            for column in (rows.T if depth else [])
+            for value in np.unique(column)
+        ]
+        splits = [s for s in splits if min(weights[x].sum() for x in s) >= settings.min_leaf_weight]
+        best = max(splits, key=lambda sides: sum(map(worth, sides)), default=())
+        if sum(map(worth, best)) > worth(members):
+            return sum(steps(side, residuals, weights, depth - 1) for side in best)
+        return members * residuals[members].sum() / (weights[members].sum() + settings.ridge)
+
+    forest = settings.fit(rows, labels)
+    margins, everyone = np.full(len(rows), forest.bias), np.ones(len(rows), bool)
+    for _ in range(settings.trees):
+        p = 1 / (1 + np.exp(-margins))
+        margins += settings.learning_rate * steps(everyone, labels - p, p * (1 - p), settings.depth)
+    assert forest.probabilities(rows) == pytest.approx(1 / (1 + np.exp(-margins)))
+
+
 def test_statistics_are_finite_and_each_texts_own():
     texts = [text or "" for text in ODD_TEXTS] + ["Go go GO\nstop # now\nstop # now"]
     together = quality.document_statistics(pa.array(texts))

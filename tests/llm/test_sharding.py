@@ -1,12 +1,14 @@
 import zlib
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from amberline.llm import queries
 from amberline.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import stored_texts
-from tests.support.rows import assert_same_rows
+from tests.support.rows import assert_same_rows, by_key
 
 
 def assert_balanced_and_gapless(rows, n_shards):
@@ -31,6 +33,27 @@ def test_leaves_are_boxes_cut_along_the_widest_dimension(spark, tmp_path):
     assert pq.read_table(tmp_path / "out" / "shard=3")["slot"].to_pylist() == list(range(64))
 
 
+def test_shards_are_the_leaves_of_a_plain_recursive_tree(spark):
+    random, n_rows, n_shards = np.random.default_rng(5), 400, 7
+    places = np.array([random.choice(20_000, n_rows, replace=False) for _ in "xyz"]).T
+    scaled = (places - places.min(axis=0)) / np.ptp(places, axis=0)
+    sizes = random.integers(1, 500, n_rows)
+
+    def leaves(members, first, end, bytes_before):
+        if end - first == 1:
+            return dict.fromkeys(members, first)
+        middle, widest = (first + end) // 2, np.ptp(scaled[members], axis=0).argmax()
+        members = sorted(members, key=lambda row: scaled[row, widest])
+        filled = bytes_before + np.cumsum([0, *sizes[members]])
+        cut = np.abs(filled - sizes.sum() * middle // n_shards).argmin()
+        left = leaves(members[:cut], first, middle, bytes_before)
+        return left | leaves(members[cut:], middle, end, filled[cut])
+
+    table = pa.table({"doc_id": range(n_rows), "size": sizes, **dict(zip("xyz", places.T))})
+    assigned = assign_shards(spark.createDataFrame(table), "size", list("xyz"), shards=n_shards)
+    assert by_key(assigned, "doc_id", "shard") == leaves(list(range(n_rows)), 0, n_shards, 0)
+
+
 def test_hot_values_identical_rows_and_nulls_are_split_evenly_and_repeatably(spark, configure):
     rows = (
         spark.range(0, 9_000, 1, 4)

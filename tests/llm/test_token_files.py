@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from amberline.llm import queries
 from amberline.llm.token_files import TokenSequences, read_token_files, write_token_files
-from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_texts, tokenizer_file
+from tests.llm.corpus import ODD_TEXTS, column_by_id, documents, prose, stored_texts, tokenizer_file
 from tests.support.rows import sorted_rows
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
@@ -42,6 +42,13 @@ def test_documents_come_back_in_order_with_the_librarys_ids(spark, written):
     assert found == list(zip(range(len(expected)), starts, expected))
 
 
+def test_a_very_long_text_comes_back_whole(spark, tmp_path):
+    texts, folder = ["short", prose(200_000, 1), "short again"], str(tmp_path / "out")
+    write_token_files(documents(spark, texts), folder, tokenizer_file(WORD_BPE), END, by_word=True)
+    found = column_by_id(read_token_files(spark, folder), "token_ids")
+    assert found == library_ids(WORD_BPE, texts)
+
+
 def test_any_sequence_can_be_read_without_a_copy(written):
     folder, expected = written
     sequences = TokenSequences(folder)

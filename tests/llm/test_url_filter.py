@@ -56,7 +56,8 @@ def test_only_links_to_other_hosts_are_edges(spark):
     html = """<A class=x HREF='//B.test?q'> <a href=http://c.test> <a href="/local">
         <a href="http://a.test/self"> <img src="http://d.test/"> <a data-href="http://e.test/">"""
     links = host_links(pages(spark, {"a.test": html + linking("c.test")}).toDF("host", "html"))
-    assert sorted_rows(links.select("source", "target")) == [("a.test", "b.test"), ("a.test", "c.test")]
+    edges = sorted_rows(links.select("source", "target"))
+    assert edges == [("a.test", "b.test"), ("a.test", "c.test")]
 
 
 def test_distrust_flows_against_links_and_trust_along_them(spark):
