@@ -1,9 +1,9 @@
 """A baseline that past incidents don't distort: the mean that is left after removing outliers.
 
 Values farther from the mean than twice the standard deviation are removed, again and again, until
-none is (sigma clipping). What remains is always an interval, so a rule's state is two bounds. Each
-step is one aggregation over the values of the rules that are still moving, so a history of any
-length stays spread over the cluster.
+none is (sigma clipping). Each step is one job, which stores the baselines that have settled and the
+values that the other rules keep. So the steps get ever smaller, and a history of any length stays
+spread over the cluster.
 """
 
 from itertools import count
@@ -40,13 +40,16 @@ def robust_baselines(rules: DataFrame, results: DataFrame) -> DataFrame:
     values = materialize(values.select("rule_id", "value"), "values")
     remaining, settled = values.withColumn("results", F.lit(None).cast("bigint")), []
     has_outliers = F.expr("lowest < highest AND (lowest < low OR highest > high)")
+    outcome, is_value = ["rule_id", "results", "kept", "rounds", "baseline"], F.isnull("rounds")
     for rounds in count():
         measured = remaining.groupBy("rule_id").agg(*map(F.expr, _MEASURES))
-        bounded = measured.selectExpr("*", *_NEXT_BOUNDS, f"{rounds}L AS rounds")
-        states, n_moving = materialize_counting(bounded, "clipping", has_outliers)
-        settled.append(states.where(~has_outliers))
-        if not n_moving:
-            return stack(*settled).select("rule_id", "results", "kept", "rounds", "baseline")
+        states = measured.selectExpr("*", *_NEXT_BOUNDS, f"{rounds}L AS rounds")
         moving = states.where(has_outliers).select("rule_id", "results", "low", "high")
-        joined = lookup(values, moving, ["rule_id"], salted=True)
-        remaining = joined.where("value BETWEEN low AND high")
+        joined = lookup(remaining.drop("results"), moving, ["rule_id"], salted=True)
+        kept = joined.where("value BETWEEN low AND high").select(remaining.columns)
+        step = stack(states.where(~has_outliers).select(outcome), kept)
+        step, n_kept = materialize_counting(step, "clipping", is_value)
+        settled.append(step.where(~is_value).select(outcome))
+        if not n_kept:
+            return stack(*settled)
+        remaining = step.where(is_value).select(remaining.columns)
