@@ -38,15 +38,16 @@ def with_baselines(rules: DataFrame, results: DataFrame | None) -> DataFrame:
 
     A Variance rule warms up, and has no baseline, until it has `process_days` results.
     """
-    if results is None:
+    return with_means(rules, None if results is None else recent_results(rules, results))
+
+
+def with_means(rules: DataFrame, recent: DataFrame | None) -> DataFrame:
+    """`with_baselines`, for results that are the `recent_results` already."""
+    if recent is None:
         averaged = rules.selectExpr("*", "0 AS averaged", "double(NULL) AS mean")
     else:
-        means = (
-            recent_results(rules, results)
-            .groupBy("rule_id")
-            .agg(F.count("*").alias("averaged"), F.avg("numerator_result").alias("mean"))
-        )
-        averaged = rules.join(means, "rule_id", "left")
+        measures = [F.count("*").alias("averaged"), F.avg("numerator_result").alias("mean")]
+        averaged = rules.join(recent.groupBy("rule_id").agg(*measures), "rule_id", "left")
     is_short = F.zeroifnull("averaged") < F.col("process_days")
     warming_up = (F.col("check_kind") == VARIANCE) & is_short
     added = {"warming_up": warming_up, "baseline": F.when(~warming_up, round2(F.col("mean")))}

@@ -22,7 +22,7 @@ from amberline.functions.numbers import percent, percent_change
 from amberline.functions.text import constant_map, yes_no
 from amberline.functions.times import MICROS_PER_SECOND, micros_between
 from amberline.operators import catalog
-from amberline.operators.baselines import with_baselines
+from amberline.operators.baselines import recent_results, with_means
 from amberline.operators.catalog import COUNT, P2P, PERCENT, STANDARD, VARIANCE
 from amberline.operators.metrics import (
     NULL_VALUE,
@@ -78,18 +78,18 @@ def evaluate(
 ) -> DataFrame:
     """Run the SQL of the validated `rules` and grade them; see `grade_rules`.
 
-    `results` is the history for variance baselines, or a function that finds it. Baselines are
-    computed while the SQL runs, and without a history every Variance rule warms up. `run` takes the
-    place of `metrics.run_texts`. Using the outcomes never scans a large table again.
+    `results` is the history for variance baselines, or a function that gives its `recent_results`.
+    Baselines are computed while the SQL runs, and without a history every Variance rule warms up.
+    `run` takes the place of `metrics.run_texts`. Using the outcomes scans no large table again.
     """
     spark, rules = rules.sparkSession, without_unused_sql(rules)
 
     def add_baselines() -> DataFrame:
         if results is None:
-            return with_baselines(rules, None)
+            return with_means(rules, None)
         settings = rules.select(*_SETTINGS, limit_of(rules).alias(TIME_LIMIT))
-        history = results() if callable(results) else results
-        return materialize(with_baselines(settings, history), "baselines")
+        recent = results() if callable(results) else recent_results(settings, results)
+        return materialize(with_means(settings, recent), "baselines")
 
     measurement = Measurement(rules, monitored, run_date)
     based, _ = concurrently(spark, [add_baselines, partial(measurement.run_untimed, run)])

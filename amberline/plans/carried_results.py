@@ -19,6 +19,11 @@ from amberline.sources.schemas import CARRIED_RESULTS, CARRIED_RULES, RULE_RESUL
 from amberline.sources.store import Draft, Snapshot
 
 
+def recent_results(state: Snapshot, rules: DataFrame) -> DataFrame:
+    """`baselines.recent_results` of the validated `rules`, reading as little as possible."""
+    return baselines.recent_results(rules, baseline_history(state, rules))
+
+
 def baseline_history(state: Snapshot, rules: DataFrame) -> DataFrame:
     """Results that include the newest `process_days` of each Variance rule among validated `rules`.
 
@@ -42,7 +47,7 @@ def refresh(draft: Draft, rules: DataFrame) -> DataFrame:
     Rules that are not due, or are switched off, are served too, so that their turn reads nothing.
     """
     validated = catalog.validate(rules)
-    recent = baselines.recent_results(validated, baseline_history(draft, validated))
+    recent = recent_results(draft, validated)
     depths = baselines.windows(validated).withColumnRenamed("process_days", "depth")
     writes = [partial(draft.replace, CARRIED_RESULTS, recent), partial(_stamp, draft, depths)]
     return concurrently(draft.spark, writes)[0]

@@ -1,13 +1,14 @@
 """The rule catalog, and evaluating its rules on demand without storing results."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from amberline.operators import baselines, catalog, checks, health, metrics, worklist
 from amberline.operators.catalog import COUNT, P2P, PERCENT, STANDARD, VARIANCE
 from amberline.plans import maintenance, order_book, quality_run
-from amberline.plans.carried_results import baseline_history
+from amberline.plans.carried_results import baseline_history, recent_results
 from amberline.plans.quality_run import current_rules
 from amberline.queries.defaults import RUN_DATE, day_of
 from amberline.sources.monitored import monitored_session
@@ -52,7 +53,7 @@ def rule_metrics(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DAT
 def _check(store: Store, run_date: date, kind: str, mode: str | None = None) -> DataFrame:
     rules = catalog.runnable(current_rules(store), kind, mode)
     monitored = monitored_session(store.spark, store.input_dir)
-    results = partial(baseline_history, store.snapshot(), rules) if kind == VARIANCE else None
+    results = partial(recent_results, store.snapshot(), rules) if kind == VARIANCE else None
     outcomes = checks.evaluate(rules, monitored, run_date, results)
     return outcomes.select("rule_id", *checks.CHECK_COLUMNS, "error_code")
 
@@ -123,7 +124,7 @@ def preview_table_health(
     store = Store(spark, data_dir, state_dir)
     rules = current_rules(store)
     active = catalog.validate(rules, catalog.is_active())
-    results = partial(baseline_history, store.snapshot(), active)
+    results = partial(recent_results, store.snapshot(), active)
     outcomes = checks.evaluate(active, monitored_session(spark, data_dir), run_date, results)
     return health.health_of_outcomes(outcomes, rules.where(catalog.is_active()))
 
