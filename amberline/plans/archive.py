@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from amberline.operators import baselines, catalog
 from amberline.operators.history import RESULT_ORDER
 from amberline.operators.relational import mark_matches, one, tally
+from amberline.plans import carried_results
 from amberline.plans.quality_run import current_rules
 from amberline.session import concurrently
 from amberline.sources.schemas import EXECUTION_STATUS, HISTORIES, RULE_RESULTS
@@ -28,7 +29,7 @@ def archive_before(store: Store, cutoff: date, archive_dir: str | None = None) -
     that stays. The archives lie in `archive_dir`, or else in the state folder. All eight tables are
     published together, so a stop loses and doubles nothing.
     """
-    with store.change() as draft:
+    with store.change() as draft, carried_results.unaffected(draft):
         rules = catalog.runnable(current_rules(store), catalog.VARIANCE)
         is_old = F.col("snapshot_date") < cutoff
         recent = baselines.recent_results(rules, draft.read(RULE_RESULTS)).where(is_old)

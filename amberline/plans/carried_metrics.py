@@ -17,6 +17,9 @@ from amberline.sources.monitored import list_files, table_versions
 from amberline.sources.schemas import FILE_COUNTS, RULE_METRICS
 from amberline.sources.store import Draft
 
+# The formats whose files SQL can read by their path.
+_FILE_FORMATS = {"csv", "json", "orc", "parquet", "text"}
+
 
 class CarriedMetrics:
     """Measures from what earlier runs left in `draft`, and leaves the same for later ones.
@@ -29,6 +32,7 @@ class CarriedMetrics:
         self._draft = draft
         self._folders = {table.lower(): folder for table, folder in folders.items()}
         self._versions = table_versions(draft.spark, self._folders)
+        self._other_sources = _FILE_FORMATS | _catalog_names(draft.spark)
 
     def run(
         self, monitored: SparkSession, texts: Sequence[str], run_dates: Sequence[date]
@@ -36,7 +40,8 @@ class CarriedMetrics:
         """What `metrics.run_texts` would give for one date.
 
         Plain counts read only the files that they have not counted yet. Any other text is reused
-        within a day for as long as the tables that it names keep their files.
+        within a day for as long as the tables that it names keep their files, unless it may read
+        other data too.
         """
         [run_date] = run_dates
         counts, others = defaultdict(list), []
@@ -92,4 +97,13 @@ class CarriedMetrics:
     def _version(self, text: str) -> str | None:
         words = set(re.findall(r"\w+", text.lower()))
         named = [files for table, files in sorted(self._versions.items()) if table in words]
-        return " ".join(named) if named and not file_counts.is_volatile(text) else None
+        may_change = file_counts.is_volatile(text) or words & self._other_sources
+        return " ".join(named) if named and not may_change else None
+
+
+def _catalog_names(spark: SparkSession) -> set[str]:
+    """The words with which a name of any table in Spark's catalogs can begin."""
+    names = [row.tableName for row in spark.sql("SHOW TABLES").collect() if not row.isTemporary]
+    for kind in ("CATALOGS", "DATABASES"):
+        names += [name for (name,) in spark.sql(f"SHOW {kind}").collect()]
+    return {name.lower() for name in names}

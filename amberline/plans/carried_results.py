@@ -1,11 +1,12 @@
 """Carrying each Variance rule's newest results from run to run, so that baselines read no history.
 
 The carried rows are stamped with the files that the result history had when they were complete.
-Jobs that only append results extend the rows and stamp them again. After any other change, such as
-a replay, the stamp no longer fits and the next run rebuilds them, so no job can leave them stale.
+Jobs that only append, move or flag results stamp them again. After any other change, such as a
+replay, the stamp no longer fits and the next run rebuilds them, so no job can leave them stale.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 from hashlib import sha256
 
@@ -65,6 +66,16 @@ def extend(draft: Draft, append: Callable[[], DataFrame]) -> DataFrame:
     return new
 
 
+@contextmanager
+def unaffected(draft: Draft) -> Iterator[None]:
+    """Keep what is carried through a block that moves or flags results, but adds and drops none."""
+    depths = _complete(draft) if draft.has(CARRIED_RULES) else None
+    folders = draft.folders(RULE_RESULTS)
+    yield
+    if depths is not None and draft.folders(RULE_RESULTS) != folders:
+        _stamp(draft, depths)
+
+
 def _all_results(state: Snapshot) -> DataFrame:
     return CARRIED_RESULTS.conform(state.with_archive(RULE_RESULTS))
 

@@ -42,7 +42,7 @@ def expire_pending_tables(store: Store, run_date: date | None = None) -> DataFra
     Returns per history and date how many rows there are, were expired and are still latest.
     """
     before = store.snapshot()
-    with store.change() as draft:
+    with store.change() as draft, carried_results.unaffected(draft):
         stages = Stages.for_pending_tables(draft, run_date)
         concurrently(store.spark, [partial(stages.supersede, each) for each in HISTORIES])
     counts = []
@@ -79,7 +79,7 @@ def load_results(store: Store, records: DataFrame) -> DataFrame:
 def repair_latest_flags(store: Store) -> DataFrame:
     """Store the result history with its latest flags put right, and return the changed rows."""
     flag = RULE_RESULTS.latest_flag
-    with store.change() as draft:
+    with store.change() as draft, carried_results.unaffected(draft):
         checked = history.repair_flags(
             draft.read(RULE_RESULTS), draft.read(EXECUTION_STATUS), current_rules(store)
         )
@@ -110,7 +110,7 @@ def consolidate(store: Store) -> None:
     """
     days = dict.fromkeys(HISTORIES, "snapshot_date")
     days |= dict.fromkeys((RUN_SCOPE, RUN_SUMMARY, RUN_TOTALS), "run_date")
-    with store.change() as draft:
+    with store.change() as draft, carried_results.unaffected(draft):
         tables = [table for table in days if _is_scattered(draft, table)]
         merges = [partial(draft.replace, each, draft.read(each), days[each]) for each in tables]
         concurrently(store.spark, merges)

@@ -106,6 +106,14 @@ def test_a_count_that_depends_on_more_than_the_row_is_not_kept_by_file(condition
     assert counted_table(f"{COUNT} WHERE {condition}") is None
 
 
+def test_a_text_that_reads_other_data_too_is_not_reused(store, tmp_path):
+    elsewhere = f"parquet.`{POSTINGS.path(str(tmp_path))}`"
+    text = f"SELECT count(*) FROM postings SEMI JOIN {elsewhere} USING (posting_id)"
+    for so_far in (1, 2):
+        deliver(tmp_path, POSTINGS, [posting(so_far)])
+        assert answers(store, [text]) == [so_far]
+
+
 def test_only_a_raised_window_or_a_new_rule_needs_the_history(spark, store):
     assert carried_baselines(store, rows=2, none=3) == {"rows": 3, "none": None}
     with unreadable(files_of(store, RULE_RESULTS)):
@@ -123,4 +131,6 @@ def test_results_are_carried_anew_after_a_replay_and_from_the_archive(spark, sto
     assert carried_baselines(store, rows=2) == {"rows": 2.5}
     archive.archive_before(store, RUN_DATE)
     assert store.read(RULE_RESULTS).count() == 2
+    with unreadable(Path(store.state_dir).glob("rule_results*/**/*.parquet")):
+        assert carried_baselines(store, rows=2) == {"rows": 2.5}
     assert carried_baselines(store, rows=4) == {"rows": 3.5}

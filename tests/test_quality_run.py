@@ -187,6 +187,7 @@ def test_a_replay_equals_running_each_day_in_turn(spark, data_dir, tmp_path):
     replayed = runs.replay_recent_days(spark, data_dir, str(tmp_path), first_date=FIRST_REPLAY_DATE)
 
     duck = Duck(data_dir)
+    duck.db.register("later", duck.query(f"FROM rule_results WHERE snapshot_date > '{RUN_DATE}'"))
     duck.replace("rule_results", f"FROM rule_results WHERE snapshot_date < '{FIRST_REPLAY_DATE}'")
     for day in (FIRST_REPLAY_DATE, RUN_DATE - timedelta(1), RUN_DATE):
         duck.measure(day)
@@ -196,12 +197,18 @@ def test_a_replay_equals_running_each_day_in_turn(spark, data_dir, tmp_path):
         )
         duck.replace("rule_results", f"FROM rule_results UNION ALL BY NAME {new_rows}")
     columns = ", ".join(replayed.columns)
-    history = f"SELECT {columns}, snapshot_date = '{RUN_DATE}' AS is_latest FROM rule_results"
+    catalog = plain_sql("normalize_rules")
+    tables = f"(SELECT rule_id, [data_schema, data_table]::TEXT AS t FROM ({catalog}))"
+    later_tables = f"SELECT t FROM {tables} JOIN later USING (rule_id)"
+    overtaken = f"SELECT rule_id FROM {tables} WHERE t IN ({later_tables}) AND rule_id IS NOT NULL"
+    is_latest = f"snapshot_date = '{RUN_DATE}' AND rule_id NOT IN ({overtaken})"
+    history = f"SELECT {columns}, {is_latest} AS is_latest FROM rule_results"
     since_first = duck.query(f"{history} WHERE snapshot_date >= '{FIRST_REPLAY_DATE}'")
     assert_same_rows(replayed, since_first.drop_columns("is_latest"))
     stored = Store(spark, data_dir, str(tmp_path)).read(RULE_RESULTS)
     flagged = stored.selectExpr(*replayed.columns, "is_latest_snapshot_flag <> 'N' AS is_latest")
-    assert_same_rows(flagged, duck.query(history))
+    unchanged = f"SELECT {columns}, is_latest_snapshot_flag <> 'N' FROM later"
+    assert_same_rows(flagged, duck.query(f"{history} UNION ALL {unchanged}"))
 
 
 def test_replaying_again_changes_nothing(spark, tmp_path):
