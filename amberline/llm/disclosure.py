@@ -100,7 +100,8 @@ def _planned(uses: DataFrame, threshold: Threshold) -> DataFrame:
 def _pairs(planned: DataFrame, mentions: DataFrame, threshold: Threshold) -> DataFrame:
     salts = F.ceil(F.sqrt(F.pow(F.lit(2), "crowding") / _CROWDED))
     uses = planned.where("is_paired").withColumn("salt", F.pmod(F.xxhash64("term"), salts))
-    copies = mentions.join(uses.select("row", "salt").distinct(), "row")
+    needed = uses.groupBy("row").agg(F.collect_set("salt").alias("salt"))
+    copies = mentions.join(needed, "row").withColumn("salt", F.explode("salt"))
     # Both sides are small beside their pairs, so adaptive execution would merge their partitions.
     tasks = int(planned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     uses, copies = (side.repartition(tasks, "row", "salt") for side in (uses, copies))
