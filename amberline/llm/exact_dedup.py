@@ -21,9 +21,12 @@ _IGNORED_CHARACTERS = " \t\n\v\f\r"
 # At this load about one unique row in 500 is taken for a repeat.
 _LANES, _LANE_BITS = 3, 21
 _ROWS_PER_WORD = 2
+_MAX_FILTER_WORDS = 1 << 22
 
+_OUTPUTS = ("text_sha256", "group_size", "keep_id", "kept")
 
-def mark_duplicates(docs: DataFrame, *, max_filter_words: int = 1 << 22) -> DataFrame:
+
+def mark_duplicates(docs: DataFrame, *, max_filter_words: int = _MAX_FILTER_WORDS) -> DataFrame:
     """Add `text_sha256`, `group_size`, `keep_id` and `kept`.
 
     Texts are equal if they are without their ASCII white space, so null, empty and blank texts form
@@ -35,14 +38,42 @@ def mark_duplicates(docs: DataFrame, *, max_filter_words: int = 1 << 22) -> Data
     The filter is folded into at most `max_filter_words` words before it is broadcast. From about
     ten repeated texts per word on, more and more unique rows are shuffled too; results stay exact.
     """
+    marked = _mark(set_aside(docs, **_digest()), docs.count(), max_filter_words)
+    return restore(marked, docs, *_OUTPUTS)
+
+
+def list_duplicates(docs: DataFrame, *, max_filter_words: int = _MAX_FILTER_WORDS) -> DataFrame:
+    """Each row's `doc_id` with what `mark_duplicates` adds to it, and no other column.
+
+    As no text has to be handed on, each is read and hashed only once. Both passes then go over the
+    stored digests. Nulls, ties and repeated rows are treated as there, and no rows give none.
+    """
+    digests = docs.select(*(value.alias(name) for name, value in _digest().items()))
+    digests = materialize(digests, "digests")
+    return _mark(digests, digests.count(), max_filter_words).select("doc_id", *_OUTPUTS)
+
+
+def drop_duplicates(docs: DataFrame, **options: int) -> DataFrame:
+    """The rows of `docs` that `mark_duplicates` keeps, with their own columns."""
+    rows = set_aside(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+    return restore(mark_duplicates(rows, **options).where("kept"), docs)
+
+
+def _digest() -> dict[str, Column]:
     compact = reduce(lambda text, c: F.replace(text, F.lit(c)), _IGNORED_CHARACTERS, text_of())
-    rows = set_aside(
-        docs, doc_id=F.col("doc_id"), length=F.length(text_of()), text_sha256=F.sha2(compact, 256)
-    )
-    n_words = docs.count() // _ROWS_PER_WORD + 1
-    repeats = _filter_of_repeats(rows, n_words, max_filter_words)
+    return {
+        "doc_id": F.col("doc_id"),
+        "length": F.length(text_of()),
+        "text_sha256": F.sha2(compact, 256),
+    }
 
-    addressed = rows.withColumn("word", _word(n_words) % max_filter_words)
+
+def _mark(rows: DataFrame, n_rows: int, max_words: int) -> DataFrame:
+    """Both passes, over `rows` that have the columns of a `_digest`."""
+    n_words = n_rows // _ROWS_PER_WORD + 1
+    repeats = _filter_of_repeats(rows, n_words, max_words)
+
+    addressed = rows.withColumn("word", _word(n_words) % max_words)
     probed = addressed.join(F.broadcast(repeats), "word", "left")
     mask = reduce(lambda a, b: a.bitwiseOR(b), _bits())
     may_repeat = F.coalesce("bits", F.lit(0)).bitwiseAND(mask) == mask
@@ -50,14 +81,8 @@ def mark_duplicates(docs: DataFrame, *, max_filter_words: int = 1 << 22) -> Data
         {"group_size": F.lit(1).cast("bigint"), "keep_id": F.col("doc_id"), "kept": F.lit(True)}
     )
     compared = _compare(probed.where(may_repeat).drop("word", "bits"))
-    outputs = ("text_sha256", "group_size", "keep_id", "kept")
-    return restore(unique, docs, *outputs).union(restore(compared, docs, *outputs))
-
-
-def drop_duplicates(docs: DataFrame, **options: int) -> DataFrame:
-    """The rows of `docs` that `mark_duplicates` keeps, with their own columns."""
-    rows = set_aside(docs, doc_id=F.col("doc_id"), text=F.col("text"))
-    return restore(mark_duplicates(rows, **options).where("kept"), docs)
+    columns = list(dict.fromkeys([*rows.columns, *_OUTPUTS]))
+    return unique.select(columns).union(compared.select(columns))
 
 
 def _word(n_words: int) -> Column:

@@ -151,7 +151,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that are equal but for white space, and which one stays."""
-    marked = exact_dedup.mark_duplicates(read_table(spark, data_dir).select("doc_id", "text"))
+    marked = exact_dedup.list_duplicates(read_table(spark, data_dir))
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 

@@ -2,9 +2,10 @@ from random import Random
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from amberline.llm import queries
-from amberline.llm.exact_dedup import mark_duplicates
+from amberline.llm.exact_dedup import list_duplicates, mark_duplicates
 from amberline.llm.plain_sql import EXACT_DUPLICATES_SQL
 from tests.llm.corpus import ODD_TEXTS, documents
 from tests.support.duck import Duck
@@ -12,13 +13,14 @@ from tests.support.rows import assert_same_rows
 
 
 @pytest.mark.parametrize("max_filter_words", [1, 10**6], ids=["saturated filter", "ample filter"])
-def test_groups_and_their_keepers_equal_plain_sql(spark, max_filter_words):
+@pytest.mark.parametrize("operator", [mark_duplicates, list_duplicates])
+def test_groups_and_their_keepers_equal_plain_sql(spark, operator, max_filter_words):
     random = Random(1)
     texts = ["".join(random.choices("abé \t\v\xa0", k=random.randint(0, 7))) for _ in range(2_000)]
     texts += ["the same"] * 1_000 + ODD_TEXTS
     ids = [random.choice([None, 1, n, n, n]) for n in range(len(texts))]
     docs = documents(spark, texts, ids)
-    marked = mark_duplicates(docs, max_filter_words=max_filter_words)
+    marked = operator(docs, max_filter_words=max_filter_words)
     plain = duckdb.connect().register("documents", docs.toArrow()).sql(EXACT_DUPLICATES_SQL)
     assert_same_rows(marked.select(plain.columns), plain.to_arrow_table())
 
@@ -31,6 +33,22 @@ def test_nearly_all_unique_rows_pass_straight_through(spark):
     assert marked.where("NOT kept").count() == 500
 
 
+def test_listing_reads_each_text_once_whatever_other_columns_there_are(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted_text(number):
+        reads.add(1)
+        return f"text {number % 70}"
+
+    docs = spark.range(0, 100, 1, 2).select(
+        F.col("id").alias("doc_id"), counted_text("id").alias("text"), F.lit("x").alias("length")
+    )
+    assert list_duplicates(docs).where("kept").count() == 70
+    assert reads.value == 100
+    assert list_duplicates(docs.limit(0)).collect() == []
+
+
 def test_the_query_returns_what_its_sql_does(spark, folder_of):
     expected = Duck(folder_of("sf0.01")).query(EXACT_DUPLICATES_SQL)
     assert_same_rows(queries.exact_duplicates(spark, folder_of("sf0.01")), expected)
