@@ -1,55 +1,107 @@
 """A baseline that past incidents don't distort: the mean that is left after removing outliers.
 
 Values farther from the mean than twice the standard deviation are removed, again and again, until
-none is (sigma clipping). Each step is one job, which stores the baselines that have settled and the
-values that the other rules keep. So the steps get ever smaller, and a history of any length stays
-spread over the cluster.
+none is (sigma clipping). Clipping eats into a history from its ends. So a pass reduces each rule to
+a bounded number of its lowest and highest values and the moments of the core between them, and does
+on that one row all rounds that leave the core whole. Only the rules whose core was cut take another
+pass, and a history of any length stays spread over the cluster.
 """
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from amberline.operators.history import distinct_results, results_of
-from amberline.operators.relational import lookup, stack
+from amberline.operators.relational import first_per_key, lookup, stack
 from amberline.sources.scratch import materialize, materialize_counting
 
 _DEVIATIONS = 2
 # Keeps values that are equal but for rounding noise from being taken for outliers.
 _SLACK = 0.001
 
-_MEASURES = (
-    "count(*) AS kept",
+_SUMMARY = (
     "coalesce(max(results), count(*)) AS results",
-    "avg(value) AS baseline",
-    f"{_DEVIATIONS} * stddev_pop(value) + {_SLACK}D AS reach",
-    "min(value) AS lowest",
-    "max(value) AS highest",
-)
-_NEXT_BOUNDS = (
-    "greatest(lowest, nanvl(baseline - reach, lowest)) AS low",
-    "least(highest, baseline + reach) AS high",
+    "max(rounds) AS rounds",
+    "min(value) AS low",
+    "max(value) AS high",
+    "sort_array(collect_list(value) FILTER (WHERE core IS NULL)) AS ends",
+    "count(core) AS core_size",
+    "coalesce(avg(core), 0) AS core_mean",
+    "coalesce(var_pop(core), 0) AS core_variance",
+    "min(core) AS core_low",
+    "max(core) AS core_high",
 )
+_UNCLIPPED = "struct(low, high, rounds, 0L AS kept, 0D AS baseline, true AS is_moving)"
 
 
-def robust_baselines(rules: DataFrame, results: DataFrame) -> DataFrame:
-    """For each of `rules` that has results, how many are kept and the mean of their numerators."""
+def robust_baselines(rules: DataFrame, results: DataFrame, *, end_size: int = 256) -> DataFrame:
+    """For each of `rules` that has results, how many are kept and the mean of their numerators.
+
+    A pass holds at most `end_size` values from either end of a history. That changes no result.
+    """
     own = results_of(rules.select("rule_id"), results)
     values = distinct_results(own.withColumnRenamed("numerator_result", "value"), "value")
-    values = materialize(values.select("rule_id", "value"), "values")
-    remaining, settled = values.withColumn("results", F.lit(None).cast("bigint")), []
-    has_outliers = F.expr("lowest < highest AND (lowest < low OR highest > high)")
-    outcome, is_value = ["rule_id", "results", "kept", "rounds", "baseline"], F.isnull("rounds")
-    for rounds in count():
-        measured = remaining.groupBy("rule_id").agg(*map(F.expr, _MEASURES))
-        states = measured.selectExpr("*", *_NEXT_BOUNDS, f"{rounds}L AS rounds")
-        moving = states.where(has_outliers).select("rule_id", "results", "low", "high")
-        joined = lookup(remaining.drop("results"), moving, ["rule_id"], salted=True)
-        kept = joined.where("value BETWEEN low AND high").select(remaining.columns)
-        step = stack(states.where(~has_outliers).select(outcome), kept)
-        step, n_kept = materialize_counting(step, "clipping", is_value)
-        settled.append(step.where(~is_value).select(outcome))
-        if not n_kept:
-            return stack(*settled)
-        remaining = step.where(is_value).select(remaining.columns)
+    remaining = values.selectExpr("rule_id", "value", "bigint(NULL) AS results", "0L AS rounds")
+    is_moving, settled = F.col("is_moving"), []
+    while True:
+        remaining = materialize(remaining, "values")
+        states = _clipped(_summaries(remaining, end_size))
+        states, n_moving = materialize_counting(states, "clipping", is_moving)
+        settled.append(states.where(~is_moving))
+        if not n_moving:
+            return stack(*settled).select("rule_id", "results", "kept", "rounds", "baseline")
+        values = remaining.select("rule_id", "value")
+        joined = lookup(values, states.where(is_moving), ["rule_id"], salted=True)
+        remaining = joined.where("value BETWEEN low AND high").select(remaining.columns)
+
+
+def _summaries(values: DataFrame, end_size: int) -> DataFrame:
+    ends = [
+        first_per_key(values, "rule_id", [order], F.lit(end_size), end_size).select(
+            "rule_id", F.col("value").alias(name)
+        )
+        for name, order in (("first", F.asc("value")), ("last", F.desc("value")))
+    ]
+    edges = [F.max("first").alias("first"), F.min("last").alias("last")]
+    joined = lookup(values, stack(*ends).groupBy("rule_id").agg(*edges), ["rule_id"], salted=True)
+    core = F.when(F.col("value").between(F.col("first"), F.col("last")), F.col("value"))
+    return joined.withColumn("core", core).groupBy("rule_id").agg(*map(F.expr, _SUMMARY))
+
+
+def _clipped(summaries: DataFrame) -> DataFrame:
+    """Each rule's state once it has settled, or a round has cut into its core."""
+
+    def advance(state: Column, _: Column) -> Column:
+        is_cut = (state["low"] > F.col("core_low")) | (state["high"] < F.col("core_high"))
+        return F.when(~state["is_moving"] | is_cut, state).otherwise(_next_round(state))
+
+    # Every round but the last removes one of the ends at least.
+    state = F.aggregate(F.sequence(F.lit(0), F.size("ends")), F.expr(_UNCLIPPED), advance)
+    states = summaries.select("rule_id", "results", state.alias("state"))
+    return states.select("rule_id", "results", "state.*")
+
+
+def _next_round(state: Column) -> Column:
+    ends = F.filter("ends", lambda value: value.between(state["low"], state["high"]))
+    core_size, core_mean = F.col("core_size"), F.col("core_mean")
+    kept = core_size + F.size(ends)
+    lowest = F.least("core_low", F.array_min(ends))
+    highest = F.greatest("core_high", F.array_max(ends))
+
+    def around_mean(total: Column) -> Column:
+        mean = F.try_divide(total, kept)
+        in_core = core_size * (F.col("core_variance") + (core_mean - mean) ** 2)
+        squares = F.aggregate(ends, in_core, lambda so_far, value: so_far + (value - mean) ** 2)
+        reach = _DEVIATIONS * F.sqrt(F.try_divide(squares, kept)) + _SLACK
+        low = F.greatest(lowest, F.nanvl(mean - reach, lowest))
+        high = F.least(highest, mean + reach)
+        has_outliers = ((lowest < highest) & ((lowest < low) | (highest > high))).eqNullSafe(True)
+        return F.struct(
+            low.alias("low"),
+            high.alias("high"),
+            (state["rounds"] + has_outliers.cast("int")).alias("rounds"),
+            kept.alias("kept"),
+            mean.alias("baseline"),
+            has_outliers.alias("is_moving"),
+        )
+
+    return F.aggregate(ends, core_size * core_mean, lambda a, b: a + b, around_mean)

@@ -47,18 +47,20 @@ def test_robust_baselines(spark, data_dir, duck):
     assert robust_figures(learning.robust_variance_baseline(spark, data_dir)) == expected
 
 
-def test_histories_of_any_shape_are_clipped_until_none_has_an_outlier(spark):
+@pytest.mark.parametrize("end_size", [5, 256], ids=["several passes", "one pass"])
+def test_histories_of_any_shape_are_clipped_until_none_has_an_outlier(spark, end_size):
     random = Random(5)
     histories = {
         "single": [7.0],
         "equal": [1e17] * 9,
         "one spike": [10.0] * 9 + [500.0],
         "ever larger": [3.0**n for n in range(14)],
+        "tied ends": [1.0] * 7 + [50.0] * 70 + [99.0] * 6 + [1e6],
         "heavy tails": [random.gauss(0, 1) ** 3 for _ in range(60)],
     }
     rules = frame(spark, RULES, map(variance_rule, [*histories, "no results"]))
     results = frame(spark, RULE_RESULTS, [row for h in histories.items() for row in series(*h) * 2])
-    found = robust_baseline.robust_baselines(rules, results)
+    found = robust_baseline.robust_baselines(rules, results, end_size=end_size)
     assert robust_figures(found) == {name: clipped(values) for name, values in histories.items()}
 
 
