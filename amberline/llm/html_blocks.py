@@ -25,7 +25,7 @@ _RAW = {
     tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE)
     for tag in "script style title textarea noscript noframes iframe".split()
 }
-_UNREAD = set("template svg canvas object audio video select button label".split())
+_UNREAD = set("template svg canvas object audio video select datalist button label rp".split())
 # The open elements that a start tag ends, beside a paragraph.
 _ENDS = {
     "li": {"li"},
@@ -48,6 +48,12 @@ _FURNITURE_WORDS = set(
 )
 # Words in the classes and ids of elements that hold an article.
 _CONTENT_WORDS = set("article content entry main post story".split())
+# Classes that tell what an element is about or has beside it, and not what it is.
+_DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|topic|with|without)-\S+")
+# Classes of adverts, and of labels for screen readers, that can stand in the middle of a line.
+_INTRUDING_CLASSES = set(
+    "ad ads adsbygoogle advert advertisement screen-reader-text sr-only visually-hidden".split()
+)
 
 _MARKUP = re.compile(
     r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))|[!?][^>]*+>?"""
@@ -147,18 +153,23 @@ class _Splitter:
 
     def start(self, tag: str, attribute_text: str) -> None:
         top = self._stack[-1]
+        found = _ATTRIBUTE.findall(attribute_text)
+        attributes = {name.lower(): value.strip("\"'") for name, value in found}
+        is_block = tag in _BLOCKS or (not top.is_unread and self._is_component(tag, attributes))
         if tag in _BLOCKS and (top.tag in _BLOCKS or not top.is_unread):
             if not top.is_unread:
                 self.end_block()
             while (innermost := self._innermost()) == "p" or innermost in _ENDS.get(tag, ()):
                 self.end(innermost)
+        elif is_block and not top.is_unread:
+            self.end_block()
         elif tag == "br" and not top.is_unread:
             self._break_line()
         elif tag == "a" == top.tag:
             self.end(tag)
-        if tag not in _VOID and not (tag in _UNREAD and attribute_text.endswith("/")):
-            found = _ATTRIBUTE.findall(attribute_text)
-            self._open(tag, {name.lower(): value.strip("\"'") for name, value in found})
+        is_closed = attribute_text.endswith("/") and (tag in _UNREAD or "-" in tag)
+        if tag not in _VOID and not is_closed:
+            self._open(tag, attributes, is_block)
 
     def end(self, tag: str) -> None:
         if not self._depths[tag]:
@@ -189,9 +200,17 @@ class _Splitter:
     def _innermost(self) -> str:
         return self.page.elements[self._stack[-1].element].tag
 
-    def _open(self, tag: str, attributes: dict[str, str]) -> None:
+    def _is_component(self, tag: str, attributes: dict[str, str]) -> bool:
+        """Whether a custom element, such as `site-footer`, stands between blocks and says why."""
+        if "-" not in tag or self._innermost() in RUNNING_TEXT - {"section"}:
+            return False
+        return _signs(tag, attributes, False) != (Hint.NONE, Mark.NONE)
+
+    def _open(self, tag: str, attributes: dict[str, str], is_block: bool) -> None:
         _, element, in_link, is_unread = self._stack[-1]
-        if tag in _BLOCKS:
+        if not is_block:
+            is_unread |= not _INTRUDING_CLASSES.isdisjoint(attributes.get("class", "").split())
+        else:
             is_nested = tag == "article" and bool(self._depths[tag])
             self.page.elements.append(Element(tag, element, *_signs(tag, attributes, is_nested)))
             element = len(self.page.elements) - 1
@@ -203,8 +222,13 @@ class _Splitter:
 
 
 def _signs(tag: str, attributes: dict[str, str], is_nested_article: bool) -> tuple[Hint, Mark]:
-    """An article within an article is how HTML spells a reader's comment."""
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
+    """An article within an article is how HTML spells a reader's comment.
+
+    The id of a heading is made from its text, as in "related-work", and so says nothing.
+    """
+    classes = _DESCRIBING_CLASS.sub("", attributes.get("class", ""))
+    own_id = "" if tag in HEADINGS else attributes.get("id", "")
+    names = f"{classes} {own_id} {tag if '-' in tag else ''}"
     words = set() if tag in ("html", "body") else set(map(str.lower, _NAME_WORD.findall(names)))
     kinds = {tag, attributes.get("role", "").lower()}
     if kinds & _FURNITURE_KINDS:

@@ -133,7 +133,7 @@ def _candidates(page: Page) -> tuple[Page, bool]:
 
 
 def _wrappers(page: Page) -> list[bool]:
-    """Whether each element surrounds the article, so that a name like "has-sidebar" is harmless."""
+    """Whether each element surrounds the article, which makes a name like "ad-page" harmless."""
     sizes = [0] * len(page.elements)
     for block in page.blocks:
         sizes[block.element] += len(block.text)

@@ -43,6 +43,8 @@ def blocks(source):
         ("<title>a</title><p title='1 > 0' class=x>b<img alt=\"c > d\">", ["b"]),
         ("<p>a<span hidden><span>b</span>c</span><i style='display: none'>d</i>e", ["ae"]),
         ("<p hidden>a<p>b<button><div>c</div></button><svg/>d<select><option>e", ["bd"]),
+        ("<p>a <ins class='x ad'>Buy</ins>b<span class=sr-only> (new tab)</span>", ["a b"]),
+        ("<p>a <share-price>12</share-price> b</p><x-y>c</x-y>d", ["a 12 b", "cd"]),
         ("<b><p>a</b>b</p></div></p>c", ["ab", "c"]),
         ("<table><tr><td>a<td>b<tr><th>c</table>d<p unfinished", ["a", "b", "c", "d"]),
     ],
@@ -88,12 +90,15 @@ SURROUNDINGS = [
     f"<div id=cookie-notice>{PROSE}</div><div class='page has-sidebar'>{{}}</div>"
     f"<div role=complementary>Tips</div><section id=comments><article><p>{SENTENCE}</section>",
     f"<div>Welcome{LINKS}</div><div>{SENTENCE}</div>{{}}<div>{KEYWORDS}</div><div>Imprint</div>",
+    f"<app-root><cookie-banner><p>{PROSE}</cookie-banner><ad-slot/>{{}}"
+    f"<x-box role=contentinfo>{PROSE}</x-box><user-comments><p>{PROSE}</user-comments></app-root>",
 ]
 CONTAINERS = [
     "<article>{}</article>",
     "<main><div>{}</div></main>",
     "<div class=post-content>{}</div>",
     "<div>{}</div>",
+    "<story-body>{}</story-body>",
     "<table><tr><td>Search<td>{}</table>",
 ]
 
@@ -107,6 +112,8 @@ def test_the_story_is_found_with_and_without_the_help_of_markup(surroundings, co
     ("source", "expected"),
     [
         ("<p>Hello", "Hello"),
+        (f"<article class='tag-cookies category-social'><p>{PROSE}</article>", PROSE),
+        (f"<main><h2 id=related-work>Related work</h2><p>{PROSE}", f"Related work\n{PROSE}"),
         ("<p>漢字かな。<p>漢字かな漢字かな。", "漢字かな。\n漢字かな漢字かな。"),
         (f"{LINKS}<article></article><footer>{PROSE}</footer>", ""),
         (f"<div>{PROSE}</div><article><h1>Brief</h1><p>1 | 2 | 3</article>", "Brief\n1 | 2 | 3"),
