@@ -82,8 +82,12 @@ def _open_monitored(store: Store, args: argparse.Namespace) -> SparkSession:
 
 
 def _run_options(args: argparse.Namespace) -> RunOptions:
-    has_files = args.input and not args.monitor_catalog
-    return RunOptions(table_folders(args.input, args.monitor) if has_files else {}, args.time_limit)
+    options = partial(RunOptions, time_limit=args.time_limit)
+    if args.monitor_catalog:
+        return options()
+    if not args.input:
+        return options(names=named_run.in_database(args.database, args.monitor))
+    return options(table_folders(args.input, args.monitor))
 
 
 def _start(job: Callable[..., DataFrame], store: Store, args: argparse.Namespace) -> DataFrame:
@@ -109,7 +113,7 @@ def _retry(store: Store, args: argparse.Namespace) -> None:
 
 def _watch(store: Store, args: argparse.Namespace) -> None:
     """Check each table as soon as the notice of its refresh arrives."""
-    events = schemas.REFRESH_EVENTS.read_stream(store.spark, args.input, streams.FILES_PER_BATCH)
+    events = store.stream_input(schemas.REFRESH_EVENTS, streams.FILES_PER_BATCH)
     monitored = partial(_open_monitored, store, args)
     job = (events, store, monitored, args.date, args.every, _run_options(args))
     if args.every:
@@ -204,7 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     def add(name: str, command: Command, *, writes: bool = True) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
-        _add_input(subparser, required=command is _watch)
+        _add_input(subparser, required=False)
         _add_state(subparser, required=writes)
         return subparser
 

@@ -1,7 +1,7 @@
 """Carrying metrics from run to run, so that rules read only the files that have changed."""
 
 import re
-from collections import defaultdict
+from collections import ChainMap, defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
@@ -9,73 +9,86 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amberline.operators import file_counts, metrics
-from amberline.operators.metrics import OK, SQL_ERROR, Metric
+from amberline.operators import file_partials, metrics
+from amberline.operators.aggregates import locate
+from amberline.operators.file_partials import Merge
+from amberline.operators.metrics import NULL_VALUE, OK, SQL_ERROR, Metric
 from amberline.operators.relational import stack
 from amberline.session import concurrently
-from amberline.sources.monitored import list_files, table_versions
-from amberline.sources.schemas import FILE_COUNTS, RULE_METRICS
+from amberline.sources.monitored import FILE_FORMATS, list_files, list_named_files, table_versions
+from amberline.sources.schemas import FILE_PARTIALS, RULE_METRICS
 from amberline.sources.store import Draft
 
-# The formats whose files SQL can read by their path.
-_FILE_FORMATS = {"csv", "json", "orc", "parquet", "text"}
-
 
 class CarriedMetrics:
     """Measures from what earlier runs left in `draft`, and leaves the same for later ones.
 
-    `folders` says where the files of each monitored table lie. Make this before those tables are
-    opened, so that a file which arrives in between is new to the next run.
+    `folders` says where the files of monitored tables lie, and `names` what others are called in
+    Spark's catalog. Make this before those tables are opened, so that a file which arrives in
+    between is new to the next run.
     """
 
-    def __init__(self, draft: Draft, folders: Mapping[str, str]) -> None:
+    def __init__(
+        self, draft: Draft, folders: Mapping[str, str], names: Mapping[str, str] | None = None
+    ) -> None:
+        spark = draft.spark
+        listings = {t: partial(list_files, spark, folder) for t, folder in folders.items()}
+        listings |= {t: partial(list_named_files, spark, name) for t, name in (names or {}).items()}
+        listed = dict(zip(map(str.lower, listings), concurrently(spark, listings.values())))
         self._draft = draft
-        self._folders = {table.lower(): folder for table, folder in folders.items()}
-        self._versions = table_versions(draft.spark, self._folders)
-        self._other_sources = _FILE_FORMATS | _catalog_names(draft.spark)
+        self._files = {table: files for table, files in listed.items() if files is not None}
+        self._versions = table_versions(spark, self._files)
+        self._other_sources = FILE_FORMATS | _catalog_names(spark) | (listed.keys() - self._files)
 
     def run(
         self, monitored: SparkSession, texts: Sequence[str], run_dates: Sequence[date]
     ) -> list[Metric]:
         """What `metrics.run_texts` would give for one date.
 
-        Plain counts read only the files that they have not counted yet. Any other text is reused
-        within a day for as long as the tables that it names keep their files, unless it may read
-        other data too.
+        Plain counts, and expressions that are one count, exact sum, minimum or maximum, read only
+        the files that they have not read yet. Any other text is reused within a day for as long as
+        the tables that it names keep their files, unless it may read other data too.
         """
         [run_date] = run_dates
-        counts, others = defaultdict(list), []
-        for text in texts:
-            table = (file_counts.counted_table(text) or "").lower()
-            (counts[table] if table in self._folders else others).append(text)
-        steps = [partial(self._sum_files, counts), partial(self._reuse_or_run, others)]
-        summed, rest = concurrently(monitored, [partial(s, monitored, run_date) for s in steps])
-        return summed + rest
-
-    def _sum_files(
-        self, by_table: Mapping[str, Sequence[str]], monitored: SparkSession, run_date: date
+        located, by_table = locate(monitored, texts), defaultdict(dict)
+        tables = {sql: (file_partials.partial_table(sql) or "").lower() for sql in located.values()}
+        likely = [sql for sql, table in tables.items() if table in self._files]
+        trials = [partial(file_partials.merge_of, monitored, sql, run_date) for sql in likely]
+        for sql, merge in zip(likely, concurrently(monitored, trials)):
+            if merge:
+                by_table[tables[sql]][sql] = merge
+        others = [text for text, sql in located.items() if sql not in by_table.get(tables[sql], ())]
+        steps = [partial(self._merge_files, by_table), partial(self._reuse_or_run, others)]
+        merged, rest = concurrently(monitored, [partial(s, monitored, run_date) for s in steps])
+        found = {metric.sql: metric for metric in merged}
+        return rest + [found[sql]._replace(sql=t) for t, sql in located.items() if sql in found]
+
+    def _merge_files(
+        self, by_table: Mapping[str, Mapping[str, Merge]], monitored: SparkSession, run_date: date
     ) -> list[Metric]:
         if not by_table:
             return []
-        spark, known, start = self._draft.spark, self._draft.read(FILE_COUNTS), metrics.now()
+        spark, known, start = self._draft.spark, self._draft.read(FILE_PARTIALS), metrics.now()
 
-        def update(table: str, texts: Sequence[str]) -> tuple[DataFrame, set[str]]:
-            valid = [text for text in texts if not metrics.rejection(monitored, text, run_date)]
-            files = list_files(spark, self._folders[table])
+        def update(table: str) -> tuple[DataFrame, set[str]]:
+            texts, files = list(by_table[table]), self._files[table]
             own = known.where(F.col("table_name") == table)
-            counts, failed = file_counts.count_new_files(monitored, table, valid, files, own)
-            return counts.withColumn("table_name", F.lit(table)), set(valid) - failed
+            partials, failed = file_partials.measure_new_files(monitored, table, texts, files, own)
+            return partials.withColumn("table_name", F.lit(table)), failed
 
-        updates = [partial(update, table, texts) for table, texts in by_table.items()]
-        updated, complete = zip(*concurrently(spark, updates))
+        updated, failed = zip(*concurrently(spark, [partial(update, table) for table in by_table]))
         untouched = known.where(~F.col("table_name").isin(list(by_table)))
-        stored = self._draft.replace(FILE_COUNTS, stack(untouched, *updated))
-        totals = dict(stored.groupBy("sql").sum("count").collect())
-        end, complete = metrics.now(), set().union(*complete)
-        sums = [Metric(t, run_date, start, end, OK, float(totals.get(t, 0))) for t in complete]
+        stored = self._draft.replace(FILE_PARTIALS, stack(untouched, *updated))
+        merges, failed = dict(ChainMap(*by_table.values())), set().union(*failed)
+        answers = file_partials.merged(stored, {t: merges[t] for t in merges.keys() - failed})
+        end = metrics.now()
+        found = [
+            Metric(text, run_date, start, end, NULL_VALUE if value is None else OK, value)
+            for text, value in answers.items()
+        ]
         # Run as they are written, these fail with the same message as in any other run.
-        failing = [text for texts in by_table.values() for text in texts if text not in complete]
-        return sums + (metrics.run_texts(monitored, failing, [run_date]) if failing else [])
+        failing = [text for text in merges if text not in answers]
+        return found + (metrics.run_texts(monitored, failing, [run_date]) if failing else [])
 
     def _reuse_or_run(
         self, texts: Sequence[str], monitored: SparkSession, run_date: date
@@ -97,7 +110,7 @@ class CarriedMetrics:
     def _version(self, text: str) -> str | None:
         words = set(re.findall(r"\w+", text.lower()))
         named = [files for table, files in sorted(self._versions.items()) if table in words]
-        may_change = file_counts.is_volatile(text) or words & self._other_sources
+        may_change = file_partials.is_volatile(text) or words & self._other_sources
         return " ".join(named) if named and not may_change else None
 
 

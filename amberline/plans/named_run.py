@@ -46,7 +46,8 @@ def run_by_name(
     store = NamedStore(spark, names, state_dir).open()
     store.rewrite(RULES, catalog.normalize)
     open_monitored = partial(named_session, spark, monitored)
-    return scheduled_run(store, open_monitored, run_date, RunOptions(time_limit=time_limit))
+    options = RunOptions(time_limit=time_limit, names=monitored)
+    return scheduled_run(store, open_monitored, run_date, options)
 
 
 def published_census(spark: SparkSession, names: Mapping[str, str]) -> DataFrame:

@@ -49,14 +49,15 @@ OpenMonitored = Callable[[], SparkSession]
 class RunOptions:
     """How a run measures.
 
-    With the `folders` of a `monitored_session`'s tables, metrics are carried from run to run and
-    only changed files are read. `time_limit` gives seconds to the rules that have no limit of their
-    own. A rule with a limit, even an infinite one, is run afresh and on its own, and so gets its
-    own duration.
+    With the `folders` of a `monitored_session`'s tables, or the `names` of a `named_session`'s,
+    metrics are carried from run to run and only changed files are read. `time_limit` gives seconds
+    to the rules that have no limit of their own. A rule with a limit, even an infinite one, is run
+    afresh and on its own, and so gets its own duration.
     """
 
     folders: Mapping[str, str] = field(default_factory=dict)
     time_limit: float | None = None
+    names: Mapping[str, str] = field(default_factory=dict)
 
 
 def executions_on(state: Snapshot, day: date) -> DataFrame:
@@ -105,7 +106,8 @@ def evaluate_rules(
         scoped = rules.withColumn("in_run", F.lit(True))
     else:
         scoped = mark_matches(rules, scope, "in_run")
-    run = CarriedMetrics(draft, options.folders).run if options.folders else None
+    sources = (options.folders, options.names)
+    run = CarriedMetrics(draft, *sources).run if any(sources) else None
     limited = with_default_limit(scoped, options.time_limit)
     due = catalog.validate(limited, catalog.is_active() & F.col("in_run"))
     recent = partial(carried_results.refresh, draft, rules)

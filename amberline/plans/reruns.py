@@ -23,8 +23,8 @@ def check_all_rules(
 ) -> DataFrame:
     """Evaluate every active rule, pending or not, renew all health, and return `checks.attempts`.
 
-    This is for tables that are checked after every load. With `options.folders` it finds the new
-    deliveries itself, and plain counts read nothing else.
+    This is for tables that are checked after every load. With the folders or names in
+    `options` it finds the new deliveries itself, and counts, sums and extremes read nothing else.
     """
     with store.change() as draft:
         rules = materialize(current_rules(store), "rules")

@@ -1,13 +1,19 @@
 """The monitored tables: the data that rules measure."""
 
+import json
+import re
 from collections.abc import Iterable, Mapping
+from contextlib import suppress
 from functools import partial
+from posixpath import dirname
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amberline.session import RULE_SQL_SETTINGS, concurrently, sibling_session
-from amberline.sources.tables import Table, table_path
+from amberline.sources.tables import Table, describe, table_path
 
 POSTINGS = Table(
     "postings",
@@ -70,6 +76,11 @@ BANK_TABLES = {table.name: table for table in (POSTINGS, LEDGER_ENTRIES, ACCOUNT
 # A hash of the path of a file.
 FILE_COLUMN = "_file"
 
+# The formats in which a table is nothing but its files, and SQL can read those by their path.
+FILE_FORMATS = frozenset({"csv", "json", "orc", "parquet", "text"})
+
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 
 def monitored_session(
     spark: SparkSession, folder: str, names: Iterable[str] = tuple(BANK_TABLES)
@@ -86,8 +97,7 @@ def monitored_session(
         else:
             rows = session.read.parquet(table_path(folder, name))
         rows.createOrReplaceTempView(name)
-        file = F.xxhash64("_metadata.file_path").alias(FILE_COLUMN)
-        rows.select("*", file).createOrReplaceTempView(by_file_view(name))
+        _show_by_file(rows, name)
     return session
 
 
@@ -98,11 +108,14 @@ def named_session(spark: SparkSession, names: Mapping[str, str]) -> SparkSession
     tables = {bare_name: session.table(name) for bare_name, name in names.items()}
     for bare_name, rows in tables.items():
         rows.createOrReplaceTempView(bare_name)
+        # Views and the tables of other systems have no files.
+        with suppress(AnalysisException):
+            _show_by_file(rows, bare_name)
     return session
 
 
 def by_file_view(name: str) -> str:
-    """The view in which a `monitored_session` shows a table with the `FILE_COLUMN` of each row."""
+    """The view in which those sessions show a table of files with the `FILE_COLUMN` of each row."""
     return f"_{name}_by_file"
 
 
@@ -111,19 +124,48 @@ def table_folders(folder: str, names: Iterable[str] = tuple(BANK_TABLES)) -> dic
     return {name: table_path(folder, name) for name in names}
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `FILE_COLUMN` of each file of a table, and a `file_version` that changes when it does."""
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    return files.select(
-        F.xxhash64("_metadata.file_path").alias(FILE_COLUMN),
-        F.xxhash64("path", "length", "modificationTime").alias("file_version"),
-    )
+def list_files(spark: SparkSession, *folders: str, layout: str = "") -> DataFrame:
+    """The `FILE_COLUMN` of each file in `folders` now, and a `file_version` that changes with it.
+
+    It changes with the `layout` too, which stands for how the files are read.
+    """
+    files = spark.read.load(list(folders), "binaryFile", recursiveFileLookup=True)
+    facts = [f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time")]
+    return files.select(_file(), F.xxhash64(*facts, F.lit(layout)).alias("file_version"))
+
+
+def list_named_files(spark: SparkSession, name: str) -> DataFrame | None:
+    """`list_files` for a table of Spark's catalog, with just the partitions that it has now.
+
+    None if it has no files, or if they alone don't tell its rows: for a view, a table of another
+    format, or one with a partition whose folder is not named for its values.
+    """
+    found = describe(spark, name)
+    if found.get("provider", "").lower() not in FILE_FORMATS:
+        return None
+    spark.catalog.refreshTable(name)
+    folders = sorted({unquote(dirname(file)) for file in spark.table(name).inputFiles()})
+    if depth := len(found.get("partition_columns", ())):
+        partitions = {row.partition for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        if not {"/".join(folder.split("/")[-depth:]) for folder in folders} <= partitions:
+            return None
+    patterns = [_GLOB_CHARACTER.sub(r"\\\g<0>", folder) for folder in folders]
+    layout = json.dumps([found["columns"], found.get("storage_properties")], sort_keys=True)
+    return list_files(spark, *patterns, layout=layout) if patterns else None
+
+
+def table_versions(spark: SparkSession, files: Mapping[str, DataFrame]) -> dict[str, str]:
+    """For each table, a digest of the versions of its listed `files`."""
+
+    def digest(listed: DataFrame) -> str:
+        return str(listed.agg(F.bit_xor("file_version")).first()[0])
+
+    return dict(zip(files, concurrently(spark, [partial(digest, f) for f in files.values()])))
 
 
-def table_versions(spark: SparkSession, folders: Mapping[str, str]) -> dict[str, str]:
-    """For each table, a digest of the versions of the files in its folder."""
+def _file() -> Column:
+    return F.xxhash64("_metadata.file_path").alias(FILE_COLUMN)
 
-    def digest(folder: str) -> str:
-        return str(list_files(spark, folder).agg(F.bit_xor("file_version")).first()[0])
 
-    return dict(zip(folders, concurrently(spark, [partial(digest, f) for f in folders.values()])))
+def _show_by_file(rows: DataFrame, name: str) -> None:
+    rows.select("*", _file()).createOrReplaceTempView(by_file_view(name))

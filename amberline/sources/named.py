@@ -6,7 +6,6 @@ can edit, and is pointed at each new copy. Either change is one step in the cata
 file. A job that stops between publishing and those steps is caught up with by the next.
 """
 
-import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
@@ -20,13 +19,13 @@ from pyspark.sql import functions as F
 from amberline.session import concurrently
 from amberline.sources.schemas import HISTORIES, TABLE_EXECUTIONS
 from amberline.sources.store import Snapshot, Store, scan_groups
-from amberline.sources.tables import History, Table
+from amberline.sources.tables import History, Table, describe
 
 log = logging.getLogger(__name__)
 
 # The property of a view that names the state folder which it shows.
 _OWNER = "amberline.state"
-_SET_ASIDE = "{}_original"
+_SET_ASIDE, _ARCHIVE = "_original", "_archive"
 
 
 class NamedStore(Store):
@@ -34,8 +33,9 @@ class NamedStore(Store):
 
     The others come from `input_dir`, if there is one. A table that is found under the name of a
     history is what the monitor goes on from. Its rows are copied once, and it is renamed to
-    `<name>_original` to make room for the view. The execution state must be a Parquet table without
-    partitions or further columns, and is created if it is missing.
+    `<name>_original` to make room for the view. Rows that have been archived show in the view
+    `<name>_archive`. The execution state must be a Parquet table without partitions or further
+    columns, and is created if it is missing.
     """
 
     def __init__(
@@ -65,13 +65,19 @@ class NamedStore(Store):
         name = self.names.get(table.name)
         if name is None or not (table.required or self.spark.catalog.tableExists(name)):
             return super().read_input(table)
-        if owner := isinstance(table, History) and _owner(self._describe(name)):
+        if owner := isinstance(table, History) and _owner(describe(self.spark, name)):
             raise ValueError(f"{name} shows the state in {owner}")
         rows = self._as_it_is_now(name)
         present = {column.lower() for column in rows.columns}
         absent = {column: F.lit(None) for column in table.columns if column not in present}
         return table.conform(rows.withColumns(absent))
 
+    def stream_input(self, table: Table, files_per_batch: int) -> DataFrame:
+        if table.name not in self.names:
+            return super().stream_input(table, files_per_batch)
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        return table.conform(reader.table(self.names[table.name]))
+
     def input_folders(self, table: Table) -> list[str]:
         if self.input_dir is not None:
             return super().input_folders(table)
@@ -103,7 +109,7 @@ class NamedStore(Store):
         files, after = set(before.inputFiles()), change(before)
         if after.exceptAll(before).isEmpty():
             return
-        if not _is_plain_parquet(self._describe(name)):
+        if not _is_plain_parquet(describe(self.spark, name)):
             log.warning("%s is no plain Parquet table, so it stays as it is", name)
             return
         folder = self.files.absolute(f"{self.state_dir}/_named/{table.name}-{uuid4().hex}")
@@ -112,17 +118,27 @@ class NamedStore(Store):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder)}")
 
     def _show(self, state: Snapshot, history: History) -> None:
-        name, own = self.names[history.name], self.files.absolute(self.state_dir)
-        found, query = self._describe(name), _view_query(history, state.folders(history))
+        """The archive comes first, so that no row is missing from both names meanwhile."""
+        name = self.names[history.name]
+        if state.has(history.archive):
+            self._show_view(state, history.archive, _suffixed(name, _ARCHIVE))
+        self._show_view(state, history, name)
+
+    def _show_view(self, state: Snapshot, table: Table, name: str) -> None:
+        own = self.files.absolute(self.state_dir)
+        found, query = describe(self.spark, name), _view_query(table, state.folders(table))
         if _owner(found) == own:
             if found["view_text"] != query:
                 self.spark.sql(f"ALTER VIEW {name} AS {query}")
             return
+        if found and table.name not in self.names:
+            log.warning("The name %s is taken, so SQL can't read %s there", name, table.name)
+            return
         if _owner(found):
             raise ValueError(f"{name} shows the state in {_owner(found)}")
         if found:
             kind = "VIEW" if found["type"] == "VIEW" else "TABLE"
-            self.spark.sql(f"ALTER {kind} {name} RENAME TO {_SET_ASIDE.format(name)}")
+            self.spark.sql(f"ALTER {kind} {name} RENAME TO {_suffixed(name, _SET_ASIDE)}")
         properties = f"TBLPROPERTIES ('{_OWNER}' = {_literal(own)})"
         self.spark.sql(f"CREATE VIEW {name} {properties} AS {query}")
 
@@ -132,7 +148,7 @@ class NamedStore(Store):
             return
         [folder] = state.manifest[table.name]
         location = f"LOCATION {_literal(folder)}"
-        if found := self._describe(name):
+        if found := describe(self.spark, name):
             added = [f"{c} {kind}" for c, kind in table.types.items() if c not in _types(found)]
             if added:
                 self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(added)})")
@@ -144,7 +160,7 @@ class NamedStore(Store):
 
     def _check_executions(self) -> None:
         name = self.names.get(TABLE_EXECUTIONS.name)
-        if name and (found := self._describe(name)):
+        if name and (found := describe(self.spark, name)):
             foreign_columns = _types(found).items() - TABLE_EXECUTIONS.types.items()
             if foreign_columns or not _is_plain_parquet(found):
                 raise ValueError(
@@ -162,21 +178,15 @@ class NamedStore(Store):
         self.spark.catalog.refreshTable(name)
         return self.spark.table(name)
 
-    def _describe(self, name: str) -> dict:
-        """What the catalog knows of `name`; nothing if there is no such table or view."""
-        if not self.spark.catalog.tableExists(name):
-            return {}
-        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
-
 
-def _view_query(history: History, folders: Mapping[str, Sequence[str]]) -> str:
-    columns = ", ".join(f"CAST({c} AS {kind}) AS {c}" for c, kind in history.types.items())
+def _view_query(table: Table, folders: Mapping[str, Sequence[str]]) -> str:
+    columns = ", ".join(f"CAST({c} AS {kind}) AS {c}" for c, kind in table.types.items())
     parts = [
         f"SELECT {columns} FROM parquet.`{_pattern(group).replace('`', '``')}` WHERE {condition}"
         for condition, listed in folders.items()
-        for group in scan_groups(history, listed)
+        for group in scan_groups(table, listed)
     ]
-    return " UNION ALL ".join(parts) or history.empty_sql
+    return " UNION ALL ".join(parts) or table.empty_sql
 
 
 def _pattern(folders: Sequence[str]) -> str:
@@ -187,6 +197,10 @@ def _pattern(folders: Sequence[str]) -> str:
     return f"{root}/{{{','.join(folder.removeprefix(root + slash) for folder in folders)}}}"
 
 
+def _suffixed(name: str, suffix: str) -> str:
+    return f"{name[:-1]}{suffix}`" if name.endswith("`") else name + suffix
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 

@@ -97,10 +97,10 @@ RULE_METRICS = Table(
     },
 )
 
-# What each plain row count gives in each file of its table. A file is known by a hash of its path,
-# size and time.
-FILE_COUNTS = Table(
-    "file_counts", {**_strings("table_name", "sql"), **_integers("file_version", "count")}
+# What each count, sum or extreme gives in each file of its table. A file is known by a hash of its
+# path, size and time.
+FILE_PARTIALS = Table(
+    "file_partials", {**_strings("table_name", "sql"), "file_version": "bigint", "value": "string"}
 )
 
 # The results that the next variance baselines need, and for which rules they are complete: each

@@ -86,6 +86,10 @@ class Store:
         """`table` as it is given now, whatever jobs have stored."""
         return self.scan(table, self.input_folders(table))
 
+    def stream_input(self, table: Table, files_per_batch: int) -> DataFrame:
+        """`table` as it is given, as a stream of its deliveries."""
+        return table.read_stream(self.spark, self.input_dir, files_per_batch)
+
     def input_folders(self, table: Table) -> list[str]:
         given = self.files.absolute(table.path(self.input_dir))
         if table.required or self.files.exists(given):

@@ -1,5 +1,6 @@
 """Tables with declared schemas, kept as `<folder>/<name>.parquet`."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -82,3 +83,10 @@ class History(Table):
 def table_path(folder: str, name: str) -> str:
     """Where the table `name` lies in `folder`, as one Parquet file or a folder of them."""
     return f"{folder}/{name}.parquet"
+
+
+def describe(spark: SparkSession, name: str) -> dict:
+    """What Spark's catalog knows of `name`; nothing if there is no such table or view."""
+    if not spark.catalog.tableExists(name):
+        return {}
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])

@@ -1,5 +1,6 @@
 """Storing what streams emit, at a cost that follows the batch."""
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -10,6 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from amberline.sources.store import Draft, Snapshot, Store
 from amberline.sources.tables import Table
 
+# What URIs escape. Spark's reader of streaming state finds no checkpoint with these in its path.
+_ESCAPED_IN_URIS = re.compile(r'[\s"#%<>?\[\\\]^`{|}]')
+
 
 @dataclass(frozen=True, eq=False, kw_only=True)
 class Updates(Table):
@@ -96,8 +100,13 @@ def store_updates(
 
 
 def state_keys(store: Store, name: str) -> DataFrame | None:
-    """The keys in the state of the stream `name`, once it has finished a batch."""
+    """The keys in the state of the stream `name`, once it has finished a batch.
+
+    A folder from which they could never be read is refused at once, and not after a restart.
+    """
     checkpoint = _checkpoint(store, name)
+    if escaped := _ESCAPED_IN_URIS.search(store.files.absolute(checkpoint)):
+        raise ValueError(f"This stream needs a state folder without {escaped[0]!r} in its path")
     if not store.files.matches(f"{checkpoint}/commits/[0-9]*"):
         return None
     return store.spark.read.format("statestore").load(checkpoint).select("key.*")

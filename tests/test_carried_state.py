@@ -1,19 +1,21 @@
 """What runs carry forward spares reading, and never changes a value."""
 
+from decimal import Decimal
 from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from amberline.operators import baselines, catalog, metrics
-from amberline.operators.file_counts import counted_table
+from amberline.operators import aggregates, baselines, catalog, metrics
+from amberline.operators.file_partials import partial_table
 from amberline.plans import archive, carried_results, maintenance, replay, reruns
 from amberline.plans.carried_metrics import CarriedMetrics
 from amberline.plans.quality_run import RunOptions
 from amberline.queries.defaults import RUN_DATE
 from amberline.sources.monitored import POSTINGS, monitored_session, table_folders
-from amberline.sources.schemas import CARRIED_RESULTS, FILE_COUNTS, RULE_RESULTS, RULES
+from amberline.sources.schemas import CARRIED_RESULTS, FILE_PARTIALS, RULE_RESULTS, RULES
 from amberline.sources.store import Store
 from tests.support.faults import unreadable
 from tests.support.records import days_ago, posting, result, series, variance_rule, write_estate
@@ -46,6 +48,12 @@ def answers(store, texts, *, publish=True):
     return [by_text[text] for text in texts]
 
 
+def stated(spark, expressions, schema="main"):
+    """The texts of rules that state these expressions over the postings."""
+    row = spark.sql("SELECT :schema AS data_schema, 'postings' AS data_table", {"schema": schema})
+    return list(row.select([aggregates.as_query(F.lit(each)) for each in expressions]).first())
+
+
 def carried_baselines(store, **windows):
     """The baselines that a run would use, which carries their results on."""
     rules = frame(store.spark, RULES, [variance_rule(r, days=n) for r, n in windows.items()])
@@ -80,7 +88,7 @@ def test_counts_follow_new_repeated_replaced_and_withdrawn_deliveries(store):
     assert answers(store, [COUNT, LARGE, f"{COUNT} WHERE false"]) == [2, 2, 0]
     files_of(store, POSTINGS)[1].unlink()
     assert answers(store, [COUNT, LARGE]) == [0, 0]
-    assert store.read(FILE_COUNTS).isEmpty()
+    assert store.read(FILE_PARTIALS).isEmpty()
 
 
 def test_a_count_that_fails_on_a_delivery_fails_alone_until_that_is_replaced(store):
@@ -92,6 +100,46 @@ def test_a_count_that_fails_on_a_delivery_fails_alone_until_that_is_replaced(sto
     assert answers(store, texts) == [4, 1, metrics.SQL_ERROR]
 
 
+def test_sums_and_extremes_read_only_new_deliveries_and_stay_exact(spark, store):
+    expressions = [
+        "sum(abs(amount))",
+        "SUM(amount) FILTER (WHERE memo IS DISTINCT FROM ')')",
+        "max(postings.posting_id)",
+        "min(posting_id / 3)",
+        "count(amount)",
+        "count_if(posting_id > 1)",
+    ]
+    texts = stated(spark, expressions) + stated(spark, expressions[:1], "another schema")
+    before = [metrics.NULL_VALUE, metrics.NULL_VALUE, 2, 0, 0, 1, metrics.NULL_VALUE]
+    assert answers(store, texts) == before
+    old = files_of(store, POSTINGS)
+    for posting_id, amount in ((-1, "9000000000000000.10"), (7, "-9000000000000000.30")):
+        with unreadable(files_of(store, POSTINGS)):
+            deliver(store.input_dir, POSTINGS, [posting(posting_id, amount=Decimal(amount))])
+            found = answers(store, texts)
+    assert found == [1.8e16, -0.2, 7, -1 / 3, 2, 2, 1.8e16]
+    for withdrawn in set(files_of(store, POSTINGS)) - set(old):
+        withdrawn.unlink()
+    with unreadable(old):
+        assert answers(store, texts) == before
+
+
+def test_expressions_that_do_not_merge_give_what_a_fresh_run_does(spark, store):
+    expected = {
+        "sum(posting_id) / sum(1)": 1.25,
+        "max(posting_id) - min(posting_id)": 2,
+        "count(*) FILTER (WHERE posting_id > 0) * count(*) FILTER (WHERE true)": 12,
+        "count(DISTINCT posting_id)": 3,
+        "max(size(array(struct(*))))": 1,
+        "sum(posting_id / 2)": 2.5,
+        "max(string(posting_id))": metrics.SQL_ERROR,
+        "max(double('NaN'))": metrics.SQL_ERROR,
+        "sum(3000000000000000000)": metrics.SQL_ERROR,
+    }
+    deliver(store.input_dir, POSTINGS, [posting(2)])
+    assert answers(store, stated(spark, expected)) == list(expected.values())
+
+
 @pytest.mark.parametrize(
     "condition",
     [
@@ -99,11 +147,13 @@ def test_a_count_that_fails_on_a_delivery_fails_alone_until_that_is_replaced(sto
         "loaded_at < now()",
         "account_id IN (SELECT account_id FROM accounts)",
         "account_id IN (TABLE closed_ids)",
+        "business_date < DATE 'today'",
+        "hash(*) > 0",
     ],
 )
 def test_a_count_that_depends_on_more_than_the_row_is_not_kept_by_file(condition):
-    assert counted_table(LARGE) == "postings"
-    assert counted_table(f"{COUNT} WHERE {condition}") is None
+    assert partial_table(LARGE) == "postings"
+    assert partial_table(f"{COUNT} WHERE {condition}") is None
 
 
 def test_a_text_that_reads_other_data_too_is_not_reused(store, tmp_path):
