@@ -91,7 +91,7 @@ SURROUNDINGS = [
     f"<div role=complementary>Tips</div><section id=comments><article><p>{SENTENCE}</section>",
     f"<div>Welcome{LINKS}</div><div>{SENTENCE}</div>{{}}<div>{KEYWORDS}</div><div>Imprint</div>",
     f"<app-root><cookie-banner><p>{PROSE}</cookie-banner><ad-slot/>{{}}"
-    f"<x-box role=contentinfo>{PROSE}</x-box><user-comments><p>{PROSE}</user-comments></app-root>",
+    f"<x-box role=contentinfo>{PROSE}</x-box><user-comments><p>{PROSE}</app-root>",
 ]
 CONTAINERS = [
     "<article>{}</article>",
