@@ -38,7 +38,7 @@ _OTHER_ROWS = re.compile(
     r"\bselect\b|\(\s*(?:table|from|with)\b|\bdistinct\b(?!\s+from\b)", re.IGNORECASE
 )
 # A star for all columns, which would take in the column that names the file.
-_ALL_COLUMNS = re.compile(r"(?:(?<!\bcount)\(|[,.])\s*\*", re.IGNORECASE)
+_ALL_COLUMNS = re.compile(r"(?:(?<!\bcount)\(|,)\s*(?:[\w`]+\.)?\*", re.IGNORECASE)
 _ONE_CALL = re.compile(
     r"\s*(?P<function>count|count_if|sum|min|max)\s*\((?P<argument>.*?)\)"
     r"(?:\s*filter\s*\(\s*where\b(?P<condition>.*)\))?\s*",

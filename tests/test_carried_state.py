@@ -149,10 +149,11 @@ def test_expressions_that_do_not_merge_give_what_a_fresh_run_does(spark, store):
         "account_id IN (TABLE closed_ids)",
         "business_date < DATE 'today'",
         "hash(*) > 0",
+        "hash(1, postings.*) > 0",
     ],
 )
 def test_a_count_that_depends_on_more_than_the_row_is_not_kept_by_file(condition):
-    assert partial_table(LARGE) == "postings"
+    assert partial_table(LARGE) == partial_table(f"{COUNT} WHERE memo RLIKE 'a.*'") == "postings"
     assert partial_table(f"{COUNT} WHERE {condition}") is None
 
 
