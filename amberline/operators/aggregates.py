@@ -1,7 +1,8 @@
 """The metrics that are one aggregate over one table, and can therefore share a scan of it.
 
-There are two kinds: plain row counts, and the aggregate expressions that rules state in the place
-of queries. Only their outline is matched here; Spark parses and checks all that is inside.
+There are two kinds: the aggregate expressions that rules state in the place of queries, and queries
+of the form `SELECT <arithmetic on aggregates> FROM t [WHERE ...]`. Only their outline is matched
+here; Spark parses and checks all that is inside. A query of any other outline runs as it is written.
 """
 
 import re
@@ -16,10 +17,32 @@ from pyspark.sql import functions as F
 # Below the width at which Spark stops generating code for a whole stage.
 PER_SCAN = 64
 
-_PLAIN_COUNT = re.compile(
-    r"(?:--[^\r\n\\]*+[\r\n]\s*+)*+"
-    r"select\s+count\(\*\)\s+from\s+(?P<table>[\w.]+)(?:\s+where\s(?P<condition>.+))?",
-    re.IGNORECASE | re.DOTALL | re.ASCII,
+_FLAGS = re.IGNORECASE | re.DOTALL | re.ASCII
+
+
+def _nested(outer: str, inner: str, depth: int = 8) -> str:
+    """The pattern of a run of `outer` tokens and of parentheses around `inner` ones."""
+    deeper = rf"|\({_nested(inner, inner, depth - 1)}\)" if depth else ""
+    return f"(?:{outer}{deeper})*+"
+
+
+# Neither comments nor escaped quotes are matched, as either could hide a parenthesis.
+_SIGN = r"/(?!\*)|-(?!-)"
+_TOKEN = rf"""'(?:[^'\\]|\\[^'])*+'|"(?:[^"\\]|\\[^"])*+"|`[^`]*+`|[^()'"`/-]|{_SIGN}"""
+_ENCLOSED = _nested(_TOKEN, _TOKEN)
+_CALL = re.compile(
+    rf"\b(?P<function>avg|count|count_if|max|min|sum)\s*\((?P<argument>{_ENCLOSED})\)"
+    rf"(?:\s*filter\s*\(\s*where\b(?P<condition>{_ENCLOSED})\))?",
+    _FLAGS,
+)
+_SCALAR_FUNCTION = r"(?:abs|ceil|coalesce|floor|greatest|least|nullif|round|try_divide)\s*(?=\()"
+_OPERATION = rf"[\s\d.+*%]|{_SIGN}|{_SCALAR_FUNCTION}"
+_ARITHMETIC = re.compile(_nested(_OPERATION, f"{_OPERATION}|,"), _FLAGS)
+
+_QUERY = re.compile(
+    r"(?:--[^\r\n\\]*+[\r\n]\s*+)*+select\s++(?P<expression>.+?)(?:\s++as\s++\w++)?"
+    r"\s++from\s++(?P<table>[\w.]+)(?:\s+where\s(?P<condition>.+))?",
+    _FLAGS,
 )
 _FURTHER_CLAUSE = re.compile(r"\b(?:select|group|having|order|limit)\b", re.IGNORECASE)
 _DISTINCT = re.compile(r"\(\s*distinct\b", re.IGNORECASE)
@@ -35,18 +58,51 @@ _STATED = re.compile(
 )
 
 
+class Call(NamedTuple):
+    """One aggregate function in an expression, and its whole call."""
+
+    function: str
+    sql: str
+
+
 class Aggregate(NamedTuple):
-    """A stated `expression` over `table`, or else the count of its rows that meet `condition`."""
+    """An aggregate `expression` over the rows of `table` that meet `condition`."""
 
     table: str
-    condition: str = "true"
-    expression: str | None = None
+    expression: str
+    condition: str | None = None
 
     @property
     def column(self) -> str:
-        if self.expression is None:
-            return f"count(*) FILTER (WHERE ({self.condition}\n))"
-        return f"({self.expression}\n)"
+        """An expression that gives the same over all rows of the table."""
+        filtered = self.condition and self.with_calls(call.sql for call in self.calls)
+        return f"({filtered or self.expression}\n)"
+
+    @property
+    def calls(self) -> list[Call]:
+        """Each call with the condition as its filter; none unless all the rest is arithmetic."""
+        if not _ARITHMETIC.fullmatch(_CALL.sub("0", self.expression)):
+            return []
+        return [self._filtered(*call.groups()) for call in _CALL.finditer(self.expression)]
+
+    @property
+    def is_one_call(self) -> bool:
+        return bool(_CALL.fullmatch(self.expression.strip()))
+
+    def with_calls(self, replacements: Iterable[str]) -> str:
+        """The expression with other SQL in the place of each of its `calls`."""
+        remaining = iter(replacements)
+        return _CALL.sub(lambda _: next(remaining), self.expression)
+
+    def _filtered(self, function: str, argument: str, own_condition: str | None) -> Call:
+        conditions = " AND ".join(f"({c}\n)" for c in (self.condition, own_condition) if c)
+        function, clause = function.lower(), conditions and f" FILTER (WHERE {conditions})"
+        return Call(function, f"{function}({argument}){clause}")
+
+
+def query_of(expression: str, table: str) -> str:
+    """The text of the query for an aggregate expression over the table with this bare name."""
+    return _STATED_FORMAT % (expression, f"`{table}`")
 
 
 def as_query(expression: Column) -> Column:
@@ -74,14 +130,15 @@ def locate(session: SparkSession, texts: Iterable[str]) -> dict[str, str]:
 
 
 def aggregate_of(text: str) -> Aggregate | None:
-    """The parts of a stated aggregate or of `SELECT count(*) FROM t [WHERE ...]`."""
+    """The parts of a stated aggregate, or of a query that is one and counts no distinct values."""
     if stated := _STATED.fullmatch(text):
         table = ".".join(filter(None, stated.group("schema", "table")))
-        return Aggregate(table, expression=stated["expression"])
-    count = _PLAIN_COUNT.fullmatch(text.strip().rstrip("; \t\r\n"))
-    if count and not _FURTHER_CLAUSE.search(count["condition"] or ""):
-        return Aggregate(count["table"], count["condition"] or "true")
-    return None
+        return Aggregate(table, stated["expression"])
+    query = _QUERY.fullmatch(text.strip().rstrip("; \t\r\n"))
+    if not query or _FURTHER_CLAUSE.search(query["condition"] or ""):
+        return None
+    aggregate = Aggregate(**query.groupdict())
+    return aggregate if aggregate.calls and not _DISTINCT.search(aggregate.expression) else None
 
 
 def trial_sql(text: str) -> str:
@@ -90,9 +147,9 @@ def trial_sql(text: str) -> str:
     Beside a count, an expression must be an aggregate too. And one that parses without parentheses
     around it can't break out of them into the columns of others.
     """
-    aggregate = aggregate_of(text)
-    if aggregate is None or aggregate.expression is None:
+    if not _STATED.fullmatch(text):
         return text
+    aggregate = aggregate_of(text)
     return f"SELECT count(*), {aggregate.expression}\nFROM {aggregate.table}"
 
 
@@ -111,7 +168,7 @@ def shared_scans(texts: Iterable[str], *, several_dates: bool = False) -> list[S
     for text in texts:
         if aggregate := aggregate_of(text):
             table = re.sub(r"`(\w+)`", r"\1", aggregate.table)
-            by_date = is_dated(text if several_dates else aggregate.condition)
+            by_date = is_dated(text if several_dates else aggregate.condition or "")
             groups[table, by_date, bool(_DISTINCT.search(text))].append(text)
         else:
             others.append([text])
@@ -125,6 +182,6 @@ def shared_scan_sql(texts: Sequence[str]) -> str:
     aggregates = [aggregate_of(text) for text in texts]
     columns = ", ".join(aggregate.column for aggregate in aggregates)
     conditions = [aggregate.condition for aggregate in aggregates]
-    needed = "" if "true" in conditions else "WHERE " + " OR ".join(f"({c}\n)" for c in conditions)
+    needed = "" if None in conditions else "WHERE " + " OR ".join(f"({c}\n)" for c in conditions)
     # The closing count makes one row even of constant expressions.
     return f"SELECT {columns}, count(*) FROM {aggregates[0].table} {needed}"

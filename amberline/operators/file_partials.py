@@ -4,24 +4,27 @@ Such an aggregate over a table follows from its partial values over the table's
 partial holds for as long as its file keeps its path, size and time. So a delivery counts once
 however often it is met, one that was replaced is read anew, and one that was withdrawn drops out.
 Partials are stored as text, which keeps every digit of any numeric type.
+
+Arithmetic on such aggregates, like a ratio or a range, is worked out from the totals of its parts.
+A part that several rules have in common is measured and stored once.
 """
 
 import math
 import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
 from functools import partial
 from itertools import batched, chain
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, NumericType
+from pyspark.sql.types import DoubleType, LongType, NumericType
 
 from amberline.operators import metrics
-from amberline.operators.aggregates import PER_SCAN, aggregate_of, is_dated
+from amberline.operators.aggregates import PER_SCAN, aggregate_of, is_dated, query_of
 from amberline.operators.relational import stack
 from amberline.session import concurrently
 from amberline.sources.monitored import FILE_COLUMN, by_file_view
@@ -39,60 +42,65 @@ _OTHER_ROWS = re.compile(
 )
 # A star for all columns, which would take in the column that names the file.
 _ALL_COLUMNS = re.compile(r"(?:(?<!\bcount)\(|,)\s*(?:[\w`]+\.)?\*", re.IGNORECASE)
-_ONE_CALL = re.compile(
-    r"\s*(?P<function>count|count_if|sum|min|max)\s*\((?P<argument>.*?)\)"
-    r"(?:\s*filter\s*\(\s*where\b(?P<condition>.*)\))?\s*",
-    re.IGNORECASE | re.DOTALL | re.ASCII,
-)
-_COMBINE = {"count": F.try_sum, "sum": F.try_sum, "min": F.min, "max": F.max}
+_COUNTS = ("count", "count_if")
+_COMBINE = {**dict.fromkeys(_COUNTS, F.try_sum), "sum": F.try_sum, "min": F.min, "max": F.max}
 
 
-class Merge(NamedTuple):
-    """How the partials of a text combine, and the SQL type of its answer."""
+class Part(NamedTuple):
+    """The query for one call in a text, the function that it calls, and its answer's SQL type."""
 
+    text: str
     function: str
     kind: str
 
 
+class Total(NamedTuple):
+    """The answer to a part, as a metric and with all its digits."""
+
+    value: float | None = None
+    digits: str | None = None
+
+
 def is_volatile(text: str) -> bool:
     """Whether the answer to `text` may depend on the clock or on chance."""
     return bool(_VOLATILE.search(text))
 
 
 def partial_table(text: str) -> str | None:
-    """The table of what looks like one aggregate to which each row adds its part on its own."""
+    """The table of what looks like aggregates to which each row adds its share on its own."""
     aggregate = aggregate_of(text)
-    if aggregate is None or not _ONE_CALL.fullmatch(aggregate.expression or "count(*)"):
+    functions = {call.function for call in aggregate.calls} if aggregate else set()
+    if not functions or not functions <= _COMBINE.keys():
         return None
     varies = is_dated(text) or is_volatile(text)
     reaches = _OTHER_ROWS.search(aggregate.column) or _ALL_COLUMNS.search(aggregate.column)
     return None if varies or reaches else aggregate.table.strip("`")
 
 
-def merge_of(monitored: SparkSession, text: str, run_date: date) -> Merge | None:
-    """For a text with a `partial_table`, how to merge it, if it is valid and that is exact.
+def parts_of(monitored: SparkSession, text: str, run_date: date) -> list[Part]:
+    """For a text with a `partial_table`, its parts, if it is valid and they all merge exactly.
 
-    Spark confirms the outline: the supposed argument of `sum(a) / sum(b)` does not parse alone.
     Floating-point sums depend on the order of their terms, and are left out.
     """
-    aggregate = aggregate_of(text)
     if metrics.rejection(monitored, text, run_date):
-        return None
-    if aggregate.expression is None:
-        return Merge("count", "bigint")
-    function, argument, condition = _ONE_CALL.fullmatch(aggregate.expression).groups("true")
-    parts = f"SELECT 0, {argument}\nFROM {aggregate.table} WHERE {condition}"
-    if metrics.rejection(monitored, parts, run_date):
-        return None
-    function, kind = function.lower().removesuffix("_if"), monitored.sql(text).schema[0].dataType
-    is_exact = isinstance(kind, NumericType) and (function, kind) != ("sum", DoubleType())
-    return Merge(function, kind.simpleString()) if is_exact else None
+        return []
+    table, parts = partial_table(text).lower(), []
+    for function, call in aggregate_of(text).calls:
+        query, kind = query_of(call, table), LongType()
+        if function not in _COUNTS:
+            if metrics.rejection(monitored, query, run_date):
+                return []
+            kind = monitored.sql(query).schema[0].dataType
+        if not isinstance(kind, NumericType) or (function, kind) == ("sum", DoubleType()):
+            return []
+        parts.append(Part(query, function, kind.simpleString()))
+    return parts
 
 
 def measure_new_files(
     monitored: SparkSession, table: str, texts: Sequence[str], files: DataFrame, known: DataFrame
 ) -> tuple[DataFrame, set[str]]:
-    """Bring the `known` partials of `table` up to date with its `files`, for mergeable `texts`.
+    """Bring the `known` partials of `table` up to date with its `files`, for `texts` of parts.
 
     Partials are rows of `sql`, `file_version` and `value`. Returns those that hold now, of other
     texts too, and the texts that failed while running, whose partials are incomplete.
@@ -118,27 +126,37 @@ def measure_new_files(
     return stack(holding, *fresh).dropDuplicates(["sql", "file_version"]), failed
 
 
-def merged(partials: DataFrame, merges: Mapping[str, Merge]) -> dict[str, float | None]:
-    """The answer to each text of `merges`. One that overflows or is not finite is left out."""
-    alike = defaultdict(list)
-    for text, merge in merges.items():
-        alike[merge].append(text)
-    totals = [_totals(partials.where(F.col("sql").isin(t)), merge) for merge, t in alike.items()]
-    answers = {text: 0.0 if merge.function == "count" else None for text, merge in merges.items()}
-    for text, total in stack(*totals).collect() if totals else ():
-        if total is not None and math.isfinite(total):
-            answers[text] = total
+def merged(partials: DataFrame, parts: Collection[Part]) -> dict[Part, Total]:
+    """The total of each of `parts`. One that overflows or is not finite is left out."""
+    by_text, alike = {part.text: part for part in parts}, defaultdict(list)
+    for part in parts:
+        alike[_COMBINE[part.function], part.kind].append(part.text)
+    groups = [_totals(partials.where(F.col("sql").isin(t)), *merge) for merge, t in alike.items()]
+    totals = {part: Total(0.0, "0") if part.function in _COUNTS else Total() for part in parts}
+    for text, value, digits in stack(*groups).collect() if groups else ():
+        if value is not None and math.isfinite(value):
+            totals[by_text[text]] = Total(value, digits)
         else:
-            del answers[text]
-    return answers
+            del totals[by_text[text]]
+    return totals
+
+
+def closing_query(text: str, parts: Sequence[Part], totals: Mapping[Part, Total]) -> str:
+    """A query that answers `text` from the totals of its `parts`, and reads no table."""
+
+    def constant(part: Part) -> str:
+        digits = totals[part].digits
+        return f"CAST({'NULL' if digits is None else repr(digits)} AS {part.kind})"
+
+    return f"SELECT {aggregate_of(text).with_calls(map(constant, parts))}"
 
 
-def _totals(partials: DataFrame, merge: Merge) -> DataFrame:
+def _totals(partials: DataFrame, combine: Callable[[Column], Column], kind: str) -> DataFrame:
     """A row for each text that has any value. Its total is null if that does not fit its type."""
-    value = F.col("value").try_cast(merge.kind)
-    total = _COMBINE[merge.function](value).try_cast(merge.kind).cast("double")
+    value = F.col("value").try_cast(kind)
+    total = F.when(F.bool_and(value.isNotNull()), combine(value).try_cast(kind))
     by_text = partials.dropna(subset="value").groupBy("sql")
-    return by_text.agg(F.when(F.bool_and(value.isNotNull()), total).alias("total"))
+    return by_text.agg(total.cast("double").alias("total"), total.cast("string").alias("digits"))
 
 
 def _unmeasured(files: DataFrame, partials: DataFrame, n_texts: int) -> list[int]:
@@ -151,7 +169,7 @@ def _unmeasured(files: DataFrame, partials: DataFrame, n_texts: int) -> list[int
 def _measure(
     monitored: SparkSession, table: str, texts: Sequence[str], of_files: str
 ) -> list[tuple[Sequence[str], DataFrame | None]]:
-    """Measure in one scan, halving `texts` on failure. Spark opens only the files `of_files`."""
+    """Measure in one scan, parting `texts` on failure. Spark opens only the files `of_files`."""
     columns = ", ".join(f"CAST({aggregate_of(text).column} AS string)" for text in texts)
     try:
         by_file = monitored.sql(
@@ -163,7 +181,7 @@ def _measure(
     except Exception as error:
         if metrics.was_stopped(monitored, error):
             raise
-    if len(texts) == 1:
-        return [(texts, None)]
-    parts = (_measure(monitored, table, half, of_files) for half in metrics.halves(texts))
-    return list(chain.from_iterable(parts))
+        if len(texts) == 1:
+            return [(texts, None)]
+        groups = metrics.parted(texts, error)
+    return [found for group in groups for found in _measure(monitored, table, group, of_files)]

@@ -204,7 +204,7 @@ def _run_timed(session: SparkSession, text: str, run_date: date, seconds: float)
 
 
 def _run_queries(session: SparkSession, texts: Sequence[str], run_date: date) -> list[Metric]:
-    """Run texts in one scan. If that gives no row, halve them until the cause stands alone."""
+    """Run texts in one scan. If that gives no row, part them until the cause stands alone."""
     start = now()
     try:
         answer = session.sql(shared_scan_sql(texts), args={"run_date": run_date})
@@ -214,7 +214,7 @@ def _run_queries(session: SparkSession, texts: Sequence[str], run_date: date) ->
             raise
         if len(texts) == 1:
             return [_failure(texts[0], run_date, start, error)]
-        row = None
+        return [m for part in parted(texts, error) for m in _run_queries(session, part, run_date)]
     end = now()
     if row is not None:
         return [
@@ -223,10 +223,19 @@ def _run_queries(session: SparkSession, texts: Sequence[str], run_date: date) ->
         ]
     if len(texts) == 1:
         return [Metric(texts[0], run_date, start, end, EMPTY_RESULT)]
-    return [metric for half in halves(texts) for metric in _run_queries(session, half, run_date)]
+    return [m for part in parted(texts) for m in _run_queries(session, part, run_date)]
 
 
-def halves(texts: Sequence[str]) -> list[Sequence[str]]:
+def parted(texts: Sequence[str], error: Exception | None = None) -> list[tuple[str, ...]]:
+    """The texts that hold the SQL at which `error` points, and the others; or else two halves.
+
+    So the sound texts of a table mostly still take one scan, and not one for each halving.
+    """
+    contexts = error.getQueryContext() if isinstance(error, PySparkException) else []
+    fragments = [context.fragment() for context in contexts]
+    blamed = tuple(text for text in texts if any(fragment in text for fragment in fragments))
+    if 0 < len(blamed) < len(texts):
+        return [blamed, tuple(text for text in texts if text not in blamed)]
     return list(batched(texts, math.ceil(len(texts) / 2)))
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amberline.operators import file_partials, metrics
-from amberline.operators.aggregates import locate
-from amberline.operators.file_partials import Merge
+from amberline.operators.aggregates import aggregate_of, locate
+from amberline.operators.file_partials import Part, Total
 from amberline.operators.metrics import NULL_VALUE, OK, SQL_ERROR, Metric
 from amberline.operators.relational import stack
 from amberline.session import concurrently
@@ -19,6 +19,8 @@ from amberline.sources.monitored import FILE_FORMATS, list_files, list_named_fil
 from amberline.sources.schemas import FILE_PARTIALS, RULE_METRICS
 from amberline.sources.store import Draft
 
+_PartsByText = Mapping[str, Sequence[Part]]
+
 
 class CarriedMetrics:
     """Measures from what earlier runs left in `draft`, and leaves the same for later ones.
@@ -45,7 +47,7 @@ class CarriedMetrics:
     ) -> list[Metric]:
         """What `metrics.run_texts` would give for one date.
 
-        Plain counts, and expressions that are one count, exact sum, minimum or maximum, read only
+        Counts, exact sums, minima and maxima over one table, and arithmetic on these, read only
         the files that they have not read yet. Any other text is reused within a day for as long as
         the tables that it names keep their files, unless it may read other data too.
         """
@@ -53,10 +55,10 @@ class CarriedMetrics:
         located, by_table = locate(monitored, texts), defaultdict(dict)
         tables = {sql: (file_partials.partial_table(sql) or "").lower() for sql in located.values()}
         likely = [sql for sql, table in tables.items() if table in self._files]
-        trials = [partial(file_partials.merge_of, monitored, sql, run_date) for sql in likely]
-        for sql, merge in zip(likely, concurrently(monitored, trials)):
-            if merge:
-                by_table[tables[sql]][sql] = merge
+        trials = [partial(file_partials.parts_of, monitored, sql, run_date) for sql in likely]
+        for sql, parts in zip(likely, concurrently(monitored, trials)):
+            if parts:
+                by_table[tables[sql]][sql] = parts
         others = [text for text, sql in located.items() if sql not in by_table.get(tables[sql], ())]
         steps = [partial(self._merge_files, by_table), partial(self._reuse_or_run, others)]
         merged, rest = concurrently(monitored, [partial(s, monitored, run_date) for s in steps])
@@ -64,31 +66,47 @@ class CarriedMetrics:
         return rest + [found[sql]._replace(sql=t) for t, sql in located.items() if sql in found]
 
     def _merge_files(
-        self, by_table: Mapping[str, Mapping[str, Merge]], monitored: SparkSession, run_date: date
+        self, by_table: Mapping[str, _PartsByText], monitored: SparkSession, run_date: date
     ) -> list[Metric]:
         if not by_table:
             return []
-        spark, known, start = self._draft.spark, self._draft.read(FILE_PARTIALS), metrics.now()
-
-        def update(table: str) -> tuple[DataFrame, set[str]]:
-            texts, files = list(by_table[table]), self._files[table]
+        start = metrics.now()
+        totals = self._totals(by_table, monitored)
+        end, found, queries = metrics.now(), [], {}
+        for text, parts in ChainMap(*by_table.values()).items():
+            if not totals.keys() >= set(parts):
+                # Run as it is written, it fails with the same message as in any other run.
+                queries[text] = text
+            elif aggregate_of(text).is_one_call:
+                value = totals[parts[0]].value
+                outcome = NULL_VALUE if value is None else OK
+                found.append(Metric(text, run_date, start, end, outcome, value))
+            else:
+                queries[text] = file_partials.closing_query(text, parts, totals)
+        if queries:
+            answers = metrics.run_texts(monitored, list(queries.values()), [run_date])
+            by_query = {metric.sql: metric._replace(start=start) for metric in answers}
+            found += [by_query[query]._replace(sql=text) for text, query in queries.items()]
+        return found
+
+    def _totals(
+        self, by_table: Mapping[str, _PartsByText], monitored: SparkSession
+    ) -> dict[Part, Total]:
+        """Store the partials of new files, and return the total of each part that has one."""
+        spark, known = self._draft.spark, self._draft.read(FILE_PARTIALS)
+        parts = {table: set().union(*by_text.values()) for table, by_text in by_table.items()}
+
+        def update(table: str) -> tuple[DataFrame, set[Part]]:
+            texts, files = [part.text for part in parts[table]], self._files[table]
             own = known.where(F.col("table_name") == table)
             partials, failed = file_partials.measure_new_files(monitored, table, texts, files, own)
-            return partials.withColumn("table_name", F.lit(table)), failed
+            sound = {part for part in parts[table] if part.text not in failed}
+            return partials.withColumn("table_name", F.lit(table)), sound
 
-        updated, failed = zip(*concurrently(spark, [partial(update, table) for table in by_table]))
+        updated, sound = zip(*concurrently(spark, [partial(update, table) for table in by_table]))
         untouched = known.where(~F.col("table_name").isin(list(by_table)))
         stored = self._draft.replace(FILE_PARTIALS, stack(untouched, *updated))
-        merges, failed = dict(ChainMap(*by_table.values())), set().union(*failed)
-        answers = file_partials.merged(stored, {t: merges[t] for t in merges.keys() - failed})
-        end = metrics.now()
-        found = [
-            Metric(text, run_date, start, end, NULL_VALUE if value is None else OK, value)
-            for text, value in answers.items()
-        ]
-        # Run as they are written, these fail with the same message as in any other run.
-        failing = [text for text in merges if text not in answers]
-        return found + (metrics.run_texts(monitored, failing, [run_date]) if failing else [])
+        return file_partials.merged(stored, set().union(*sound))
 
     def _reuse_or_run(
         self, texts: Sequence[str], monitored: SparkSession, run_date: date

@@ -17,6 +17,7 @@ from amberline.sources.schemas import MERGED_REFRESH_METADATA, REFRESH_EVENTS, R
 from amberline.sources.scratch import materialize
 from amberline.sources.store import Draft, Snapshot, Store
 from amberline.sources.tables import Table
+from amberline.streaming.copies import without_copies
 from amberline.streaming.sinks import (
     Updates,
     apply_batches,
@@ -140,8 +141,7 @@ def start_daily_refreshes(
     """Keep `DAILY_REFRESHES`: each table's refreshes per day, and the notices over an hour late."""
     is_late = micros_between("refreshed_at", "received_at") > MICROS_PER_HOUR
     counts = (
-        events.dropna(subset=NOTICE_NAMES)
-        .dropDuplicates(["event_id"])
+        without_copies(events.dropna(subset=NOTICE_NAMES), ["event_id"])
         .groupBy(*NOTICE_NAMES, utc_date("refreshed_at").alias("refresh_date"))
         .agg(
             F.count("*").alias("refreshes"),

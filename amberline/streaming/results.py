@@ -15,6 +15,7 @@ from amberline.operators.history import RESULT_ORDER
 from amberline.sources.scratch import materialize
 from amberline.sources.shipping import ship_library
 from amberline.sources.store import Store
+from amberline.streaming.copies import without_copies
 from amberline.streaming.sinks import Updates, store_updates
 
 # A stream can't be probed for hot keys, so the results of every rule are spread this wide.
@@ -73,9 +74,9 @@ def start_schema_health(
     """
     every_salt = F.explode(F.sequence(F.lit(0), F.lit(_RULE_SALTS - 1)))
     schemas = catalog.links(rules, "data_schema").withColumn("salt", every_salt)
+    identity = ["rule_id", *RESULT_ORDER]
     board = (
-        results.select("rule_id", *RESULT_ORDER, "result_rag")
-        .dropDuplicates(["rule_id", *RESULT_ORDER])
+        without_copies(results.select(*identity, "result_rag"), identity)
         .withColumn("salt", F.pmod(F.hash(*RESULT_ORDER), F.lit(_RULE_SALTS)))
         .join(materialize(schemas, "rule-schemas"), ["rule_id", "salt"], "left")
         .groupBy(*SCHEMA_HEALTH.key)

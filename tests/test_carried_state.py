@@ -124,7 +124,33 @@ def test_sums_and_extremes_read_only_new_deliveries_and_stay_exact(spark, store)
         assert answers(store, texts) == before
 
 
-def test_expressions_that_do_not_merge_give_what_a_fresh_run_does(spark, store):
+def test_queries_and_arithmetic_read_only_new_deliveries_and_equal_a_fresh_run(spark, store):
+    texts = [
+        "SELECT sum(amount) AS net FROM postings WHERE posting_id > 0;",
+        "SELECT sum(amount) / count(amount) FROM postings WHERE posting_id <> 8",
+        "SELECT max(amount) + min(amount) FROM postings",
+        "SELECT coalesce(max(amount), -1) FROM postings WHERE posting_id < 0",
+        "SELECT count(1) / count_if(posting_id = 8) FROM postings",
+        *stated(spark, ["round(100 * count(amount) / count(*), 1)", "max(float(amount)) * 3"]),
+    ]
+    answers(store, texts)
+    for posting_id, amount in enumerate(["9000000000000000.10", "0.01", "-9000000000000000.30"], 7):
+        with unreadable(files_of(store, POSTINGS)):
+            deliver(store.input_dir, POSTINGS, [posting(posting_id, amount=Decimal(amount))])
+            found = answers(store, texts)
+        session = monitored_session(spark, store.input_dir, ["postings"])
+        fresh = [metrics.run_texts(session, [text], [RUN_DATE])[0] for text in texts]
+        assert found == [each.outcome if each.value is None else each.value for each in fresh]
+    assert found[:6] == [-0.19, -0.1, -0.2, -1, 6, 50]
+
+
+def test_a_part_of_several_texts_is_stored_once(spark, store):
+    shares = stated(spark, ["count(memo) / count(*)", "count(*) - COUNT(memo)"])
+    assert answers(store, [COUNT, *shares]) == [3, 0, 3]
+    assert store.read(FILE_PARTIALS).count() == 2
+
+
+def test_awkward_expressions_give_what_a_fresh_run_does(spark, store):
     expected = {
         "sum(posting_id) / sum(1)": 1.25,
         "max(posting_id) - min(posting_id)": 2,

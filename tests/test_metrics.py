@@ -106,6 +106,54 @@ def test_sharing_a_scan_changes_no_answer(session):
     assert list(alone.values()) == [3, *[SQL_ERROR] * 3, *[EMPTY_RESULT] * 3, 2, 3, 5]
 
 
+def test_queries_of_sums_means_and_ratios_share_the_scan_of_the_counts(session):
+    expected = {
+        COUNT: 3,
+        "SELECT SUM(posting_id) AS total FROM postings WHERE memo IS NOT NULL;": 3,
+        "SELECT sum(posting_id) / count(*) FROM postings WHERE posting_id > 1 -- mean": 2.5,
+        "SELECT floor(avg(posting_id)) FROM postings WHERE posting_id = 1 OR posting_id = 2": 1,
+        "SELECT max(posting_id) FILTER (WHERE memo <> ') FROM x') FROM postings WHERE true": 2,
+        "SELECT sum(CAST(memo AS INT)) FROM postings WHERE memo RLIKE '^[0-9]+$'": 7,
+        "SELECT max(extract(DAY FROM business_date)) FROM postings WHERE memo IS NULL": 29,
+        "SELECT coalesce(min(posting_id), -1) FROM postings WHERE false": -1,
+        "SELECT min(posting_id) FROM postings WHERE false": NULL_VALUE,
+    }
+    [group] = metrics.shared_scans(expected)
+    plan = session.sql(f"EXPLAIN {metrics.shared_scan_sql(group)}").first()[0]
+    assert plan.count("FileScan") == 1
+    assert answers(session, expected) == expected
+
+
+@pytest.mark.parametrize(
+    "selection",
+    [
+        "1",
+        "count(*), max(posting_id)",
+        "sum(posting_id) OVER ()",
+        "sum(posting_id) + median(posting_id)",
+        "count(*) + size(collect_list(1))",
+        "count(DISTINCT memo)",
+        "sum(1 /* ( */) + try_sum(1 /* ) */)",
+        "sum(1 -- (\n) + try_sum(1 -- )\n)",
+        r"count('\'(') + mode(length(')\''))",
+    ],
+)
+def test_a_query_whose_filter_cannot_move_into_its_calls_runs_as_written(selection):
+    text = f"SELECT {selection} FROM postings WHERE posting_id > 1"
+    assert metrics.shared_scans([COUNT, text]) == [(COUNT,), [text]]
+
+
+def test_a_text_that_fails_on_the_data_costs_the_others_one_more_scan(session, monkeypatch):
+    sound = {f"{COUNT} WHERE posting_id > {-n}": 3 for n in range(15)}
+    failing = "SELECT sum(CAST(memo AS INT)) FROM postings"
+    shared_scan_sql, sizes = metrics.shared_scan_sql, []
+    monkeypatch.setattr(
+        metrics, "shared_scan_sql", lambda texts: sizes.append(len(texts)) or shared_scan_sql(texts)
+    )
+    assert answers(session, [*sound, failing]) == sound | {failing: SQL_ERROR}
+    assert sizes == [16, 1, 15]
+
+
 def test_only_texts_that_use_the_date_run_again_for_each_date(session):
     dated = f"{COUNT} WHERE business_date = :run_date"
     found = metrics.run_texts(session, [COUNT, dated], [days_ago(1), RUN_DATE])

@@ -169,6 +169,22 @@ def test_a_small_batch_reads_no_stored_row_and_writes_only_its_own(spark, tmp_pa
     assert by_key(written, "batch_id", "count") == {0: 40, 1: 2}
 
 
+@pytest.mark.parametrize("table", [REFRESH_EVENTS, RULE_RESULTS], ids=lambda table: table.name)
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, tmp_path, table):
+    folder = str(tmp_path / "in")
+    store = Store(spark, folder, str(tmp_path / "state"))
+    deliver(folder, table, [arrivals(number, RUN_DATE)[table] for number in (1, 2)] * 15_000)
+    stream = table.read_stream(spark, folder)
+    if table is REFRESH_EVENTS:
+        query = refreshes.start_daily_refreshes(stream, store)
+    else:
+        query = results.start_schema_health(stream, store, RULES.empty(spark))
+    query.awaitTermination()
+    [state] = [op for op in query.recentProgress[0].stateOperators if op.operatorName == "dedupe"]
+    assert state.numRowsTotal == 2
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_compacting_updates_keeps_only_what_holds(spark, tmp_path):
     store = Store(spark, str(tmp_path), str(tmp_path / "state"))
     table = sinks.Updates("levels", {"id": "int", "level": "int"}, key=["id"], is_open="level > 0")
@@ -189,7 +205,8 @@ def test_finer_slots_match_the_same_postings(spark, folder_of, tmp_path):
 
 
 def test_batches_reuse_a_metric_until_its_table_gets_a_new_file(spark, tmp_path, monkeypatch):
-    of_postings, of_accounts = (f"SELECT count(1) FROM {name}" for name in ("postings", "accounts"))
+    of_postings = "SELECT count(DISTINCT posting_id) FROM postings"
+    of_accounts = "SELECT count(DISTINCT account_id) FROM accounts"
     by_the_clock = f"{of_accounts} WHERE opened_on > now()"
     texts = [of_accounts, by_the_clock, of_postings]
     rules = [rule(f"{t}{n}", text, data_table=t) for t in "abc" for n, text in enumerate(texts)]
