@@ -46,6 +46,11 @@ _FURNITURE_WORDS = set(
     " adverts advertisement advertising banner promo sponsor sponsored newsletter subscribe signup"
     " login share sharing social byline meta tags comment comments reply replies respond".split()
 )
+# The same within words that are run together, or French, German or Spanish.
+_FURNITURE_STEM = re.compile(
+    "breadcrumb|footer|sidebar|(?:main|site|sub|top)(?:menu|nav)|cookie(?:ba|consent|notice)"
+    "|comment(?:aire|box|form|list|section)|kommentar|comentario|publicite|publicidad|werbung"
+)
 # Words in the classes and ids of elements that hold an article.
 _CONTENT_WORDS = set("article content entry main post story".split())
 # Classes that tell what an element is about or has beside it, and not what it is.
@@ -231,9 +236,10 @@ def _signs(tag: str, attributes: dict[str, str], is_nested_article: bool) -> tup
     names = f"{classes} {own_id} {tag if '-' in tag else ''}"
     words = set() if tag in ("html", "body") else set(map(str.lower, _NAME_WORD.findall(names)))
     kinds = {tag, attributes.get("role", "").lower()}
+    is_named_so = words & _FURNITURE_WORDS or any(map(_FURNITURE_STEM.search, words))
     if kinds & _FURNITURE_KINDS:
         hint = Hint.FURNITURE
-    elif words & _FURNITURE_WORDS or tag == "form" or is_nested_article:
+    elif is_named_so or tag == "form" or is_nested_article:
         hint = Hint.SUSPECT
     else:
         hint = Hint.HEADER if "header" in kinds | words else Hint.NONE

@@ -1,10 +1,11 @@
 """Extracting the main text of web pages by two passes of rules over their blocks.
 
-Blocks that the markup itself sets apart, such as a `nav`, or all beside a marked article, are left
-out at once. The first pass judges each other block on its own: by its link density, its length and
-its density of stop words, which prose has and lists of keywords lack. That leaves short blocks
-undecided, and in the second pass they inherit the labels of their nearest decided neighbours
-(Pomikalek, "Removing boilerplate and duplicate content from web corpora", 2011).
+Blocks that the page itself sets apart, such as a `nav`, all beside a marked article, or all below
+the heading "3 comments", are left out at once. The first pass judges each other block on its own:
+by its link density, its length and its density of stop words, which prose has and lists of keywords
+lack. That leaves short blocks undecided, and in the second pass they inherit the labels of their
+nearest decided neighbours (Pomikalek, "Removing boilerplate and duplicate content from web
+corpora", 2011).
 """
 
 import re
@@ -40,6 +41,14 @@ STOP_WORDS = frozenset(
 )
 
 _WORD = re.compile(r"\w+")
+# Headings over readers' comments, in the same four languages.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ |one |readers?['’]? |user )?"
+    r"(?:comments?|commentaires?|(?:leser)?kommentare?|comentarios?)(?: ?\(\d+\))? ?:?"
+    r"|(?:\d+|one) (?:comments?|repl(?:y|ies)|responses?|thoughts?)(?: (?:on|to) [\"“].*)?"
+    r"|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
 # The share of a page's text that elements must hold to be believed, by the mark that they bear.
 _MARKED_SHARES = {Mark.ARTICLE: 0.25, Mark.MAIN: 0.25, Mark.NAMED: 0.5}
 
@@ -80,7 +89,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(source: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
-    page, in_article = _candidates(split_blocks(source))
+    page, in_article = _candidates(split_blocks(source), rules)
     tags = [page.elements[block.element].tag for block in page.blocks]
     labels = [classify(block, tag, in_article, rules) for block, tag in zip(page.blocks, tags)]
     labels = _inherit(page, _with_a_good_block(page.blocks, labels), in_article)
@@ -108,7 +117,7 @@ def _extract(rules: BlockRules, sources: pa.Array) -> pa.StringArray:
     return pa.array([main_text(source, rules) for source in sources.to_pylist()], pa.string())
 
 
-def _candidates(page: Page) -> tuple[Page, bool]:
+def _candidates(page: Page, rules: BlockRules) -> tuple[Page, bool]:
     """The blocks that the markup does not rule out, and whether it marks them as the article."""
     is_wrapper = _wrappers(page)
     marks, is_out, in_header = [Mark.NONE], [False], [False]
@@ -124,6 +133,7 @@ def _candidates(page: Page) -> tuple[Page, bool]:
     # Of an article's own header only the headings belong to its text.
     blocks = [block for block in page.blocks if not is_out[block.element]]
     blocks = [block for block in blocks if tag(block) in HEADINGS or not in_header[block.element]]
+    blocks = _without_comments(page._replace(blocks=blocks), rules)
     for mark, share in _MARKED_SHARES.items():
         marked = [block for block in blocks if marks[block.element] >= mark]
         is_titled = mark > Mark.NAMED and any(tag(b) == "h1" and not b.link_chars for b in marked)
@@ -132,6 +142,38 @@ def _candidates(page: Page) -> tuple[Page, bool]:
     return page._replace(blocks=blocks), False
 
 
+def _without_comments(page: Page, rules: BlockRules) -> list[Block]:
+    """The blocks but for readers' comments, which are prose too and only told by their heading.
+
+    They begin after some text, and last until a heading of no lower rank or the end of the element
+    that holds both the heading and the first of them.
+    """
+    kept, n_chars, rank, box, ends = [], 0, "", range(0), _ends(page)
+    for block, following in zip(page.blocks, [*page.blocks[1:], None]):
+        tag = page.elements[block.element].tag
+        if block.element in box and not (tag in HEADINGS and tag <= rank):
+            continue
+        is_late_heading = tag in HEADINGS and tag != "h1" and n_chars >= rules.good_length
+        if is_late_heading and _COMMENTS_HEADING.fullmatch(block.text):
+            around = block.element
+            while following and not around <= following.element < ends[around]:
+                around = page.elements[around].parent
+            rank, box = tag, range(around, ends[around])
+        else:
+            kept.append(block)
+            n_chars, box = n_chars + _unlinked_chars([block]), range(0)
+    return kept
+
+
+def _ends(page: Page) -> list[int]:
+    """For each element, the place after the last element inside it."""
+    ends = list(range(1, len(page.elements) + 1))
+    for place in range(len(page.elements) - 1, 0, -1):
+        parent = page.elements[place].parent
+        ends[parent] = max(ends[parent], ends[place])
+    return ends
+
+
 def _wrappers(page: Page) -> list[bool]:
     """Whether each element surrounds the article, which makes a name like "ad-page" harmless."""
     sizes = [0] * len(page.elements)

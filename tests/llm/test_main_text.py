@@ -92,6 +92,10 @@ SURROUNDINGS = [
     f"<div>Welcome{LINKS}</div><div>{SENTENCE}</div>{{}}<div>{KEYWORDS}</div><div>Imprint</div>",
     f"<app-root><cookie-banner><p>{PROSE}</cookie-banner><ad-slot/>{{}}"
     f"<x-box role=contentinfo>{PROSE}</x-box><user-comments><p>{PROSE}</app-root>",
+    f"<div id=cookiebar>{PROSE}</div><div class=werbung>{PROSE}</div>{{}}"
+    f"<ol class=commentlist><li>{PROSE}</ol><div id=sitefooter>{PROSE}</div>",
+    f"{{}}<div><div><h2>2 comments</h2></div><article><h3>A reader</h3><p>{PROSE}</article>"
+    f"<article><p>{MORE_PROSE}</article></div>",
 ]
 CONTAINERS = [
     "<article>{}</article>",
@@ -126,6 +130,32 @@ def test_unusual_pages(source, expected):
     assert main_text(source) == expected
 
 
+@pytest.mark.parametrize(
+    "heading",
+    ["Comments (12)", "Readers’ comments", "3 thoughts on “Dusk”", "Commentaires :", "1 Kommentar"],
+)
+def test_comments_end_with_their_element_or_at_the_next_heading_of_their_rank(heading):
+    comments = f"<h2>{heading}</h2><h3>A reader</h3><p>{PROSE} I agree.</p>"
+    boxed = f"<p>{PROSE}<div>{comments}</div><p>{MORE_PROSE}"
+    assert main_text(boxed).split("\n") == [PROSE, MORE_PROSE]
+    inline = f"<p>{PROSE}{comments}<h2>Later</h2><p>{MORE_PROSE}<h2>{heading}</h2>"
+    assert main_text(inline).split("\n") == [PROSE, "Later", MORE_PROSE]
+
+
+@pytest.mark.parametrize(
+    "source",
+    [
+        f"<h1>Dusk</h1><h4>3 comments</h4><p>{PROSE}",
+        f"<p>{PROSE}<h1>Comments</h1><p>{MORE_PROSE}",
+        f"<p>{PROSE}<h2>Comments on the weather</h2><p>{MORE_PROSE}",
+        f"<p>{PROSE}<h2>5 thoughts on storms</h2><p>{MORE_PROSE}",
+        f"<p>{PROSE}<p>Comments<p>{MORE_PROSE}",
+    ],
+)
+def test_an_article_that_only_mentions_comments_stays_whole(source):
+    assert main_text(source).split("\n") == blocks(source)
+
+
 def test_stop_words_of_another_language_can_be_given():
     first, second = ("kissa ja koira tai talo " * 8).strip(), ("meri ja maa tai puu " * 9).strip()
     page = f"<div>{first}</div>{LINKS}<div>{second}</div>"
