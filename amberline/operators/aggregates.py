@@ -2,7 +2,7 @@
 
 There are two kinds: the aggregate expressions that rules state in the place of queries, and queries
 of the form `SELECT <arithmetic on aggregates> FROM t [WHERE ...]`. Only their outline is matched
-here; Spark parses and checks all that is inside. A query of any other outline runs as it is written.
+here; Spark parses and checks all that is inside. A query of another outline runs as written.
 """
 
 import re
