Hand each rule's results to the alert state as one column

Symptom: stream_red_alerts took 3752 CPU seconds a GB, nearly all of it in Python.
Evidence: On 1,010,488 results the stateful stage took 130 of 136 task seconds, 2.3 ms a rule; Spark turns every column into a pandas Series anew for each rule.
Fix: Send a result as one line of text, so a rule costs two conversions instead of six, and build its alert row without type inference. The stored state keeps its layout.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1844 -> 993 s, shuffle 0.31 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 10508 -> 4760 s, shuffle 1.87 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.09 GB, longest task 64 -> 28 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 2065 -> 1052 s, shuffle 0.31 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -1,10 +1,11 @@
 """Live views of the stream of rule results."""
 
+import math
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -62,6 +63,7 @@ _TAIL_STATE = (
     " value: double>>"
 )
 _ALERT = "rule_id string, red_since int, last_date int, red_results bigint, last_result double"
+_ALERT_COLUMNS = pd.Index(RED_ALERTS.columns)
 
 
 def start_schema_health(
@@ -102,7 +104,8 @@ def start_red_alerts(results: DataFrame, store: Store, every: str | None = None)
         F.col("result_rag").eqNullSafe(RED).alias("is_red"),
         F.col("rule_result").alias("value"),
     )
-    by_rule = plain.mapInPandas(_cut_to_tails, plain.schema).groupBy("rule_id")
+    tails = plain.mapInPandas(_cut_to_tails, plain.schema)
+    by_rule = tails.select("rule_id", _as_line().alias("line")).groupBy("rule_id")
     alerts = by_rule.applyInPandasWithState(
         _update_alert, _ALERT, _TAIL_STATE, "update", GroupStateTimeout.NoTimeout
     )
@@ -118,17 +121,42 @@ def _cut_to_tails(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield rows[newer_breaks == 0]
 
 
+def _as_line() -> Column:
+    """A result as one line of text, for `_from_line`.
+
+    Spark converts each column to pandas anew for every rule, which costs far more than the rule's
+    few rows do. Only Red results have a value, and the id comes last as it may hold commas.
+    """
+    value = F.when(F.col("is_red"), F.coalesce("value", F.lit(math.nan)))
+    numbers = (F.col("day"), F.col("started"), value)
+    fields = (F.coalesce(number.cast("string"), F.lit("")) for number in numbers)
+    return F.concat_ws(",", *fields, "execution_id")
+
+
+def _from_line(line: str) -> _Result:
+    """A missing number is NaN, as it is in pandas."""
+    day, started, value, *execution_id = line.split(",", 3)
+    return _Result(
+        day=int(day) if day else math.nan,
+        started=int(started) if started else math.nan,
+        execution_id=execution_id[0] if execution_id else None,
+        is_red=bool(value),
+        value=float(value) if value else math.nan,
+    )
+
+
 def _update_alert(
     key: tuple[str], batches: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     tail = [_Result(*known) for known in state.get[0]] if state.exists else []
     for rows in batches:
-        tail = _tail([*tail, *map(_Result, *(rows[name].tolist() for name in _Result._fields))])
+        tail = _tail([*tail, *(_from_line(line) for _, line in rows.to_numpy().tolist())])
     state.update((list(map(tuple, tail)),))
     streak, newest = [result for result in tail if result.is_red], tail[0]
     since = streak[-1].day if streak else newest.day
     alert = (*key, since, newest.day, len(streak), newest.value)
-    yield pd.DataFrame([alert], columns=RED_ALERTS.columns)
+    # Closed alerts are emitted too: Spark holds back the states until it has a batch of rows.
+    yield pd.DataFrame([alert], columns=_ALERT_COLUMNS, dtype=object)
 
 
 def _tail(results: Iterable[_Result]) -> list[_Result]:

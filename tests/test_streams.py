@@ -1,3 +1,6 @@
+import math
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -110,6 +113,50 @@ def test_late_results_lengthen_cut_and_close_an_alert(spark, tmp_path):
     assert alerts_after(0, "Amber") == []
 
 
+def test_a_rule_gets_its_results_in_one_column(spark, tmp_path, capsys):
+    store = Store(spark, str(tmp_path / "in"), str(tmp_path / "state"))
+    deliver(store.input_dir, RULE_RESULTS, [result("r", rag="Red")])
+    query = results.start_red_alerts(RULE_RESULTS.read_stream(spark, store.input_dir), store)
+    query.awaitTermination()
+    query.explain()
+    [columns] = re.findall(r"_update_alert\((.*?)\)", capsys.readouterr().out)
+    assert re.findall(r"(\w+)#", columns) == ["rule_id", "line"]
+
+
+def test_alerts_keep_odd_ids_missing_fields_and_every_digit(spark, tmp_path):
+    folder, state_dir = str(tmp_path / "in"), str(tmp_path / "state")
+    values = {"": 0.0, "a,b": 0.1 + 0.2, "tiny": -5e-324, "endless": math.inf, "no value": None}
+    first = [result(rule_id, value=value, rag="Red") for rule_id, value in values.items()]
+    first += [
+        result(None, rag="Red"),
+        result("nan", value=math.nan, rag="Red"),
+        result("no grade", rag=None),
+        result("no id", rag="Red", execution_id=None),
+        result("no start", rag="Red", execution_start=None),
+        result("no date", rag="Red", snapshot_date=None),
+        result("tie", value=1, rag="Red", execution_id="a,2"),
+        result("tie", value=2, rag="Red", execution_id=""),
+    ]
+    late = [
+        *first[:3],
+        result("no grade", days_ago(1), rag="Red"),
+        result("no id", days_ago(1), rag="Red"),
+        result("tie", execution_id="a,1"),
+        result("tie", value=3, rag="Red", execution_id="a,2\n"),
+    ]
+    for rows in (first * 2, late):
+        deliver(folder, RULE_RESULTS, rows)
+        alerts = streams.stream_red_alerts(spark, folder, state_dir)
+    assert by_key(alerts, "rule_id", "red_since", "red_results", "last_result") == {
+        **{rule_id: (RUN_DATE, 1, value) for rule_id, value in values.items()},
+        "nan": (RUN_DATE, 1, None),
+        "no id": (days_ago(1), 2, 0),
+        "no start": (RUN_DATE, 1, 0),
+        "no date": (None, 1, 0),
+        "tie": (RUN_DATE, 2, 3),
+    }
+
+
 def test_a_posting_is_matched_whichever_side_comes_first(spark, tmp_path):
     folder, state_dir = str(tmp_path / "in"), str(tmp_path / "state")
 
