@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, NumericType
 
+from amberline.functions.text import constant_map
 from amberline.operators import metrics
 from amberline.operators.aggregates import PER_SCAN, aggregate_of, is_dated, query_of
 from amberline.operators.relational import stack
@@ -44,6 +45,7 @@ _OTHER_ROWS = re.compile(
 _ALL_COLUMNS = re.compile(r"(?:(?<!\bcount)\(|,)\s*(?:[\w`]+\.)?\*", re.IGNORECASE)
 _COUNTS = ("count", "count_if")
 _COMBINE = {**dict.fromkeys(_COUNTS, F.try_sum), "sum": F.try_sum, "min": F.min, "max": F.max}
+_FILE_KEY = ["table_name", "file_version"]
 
 
 class Part(NamedTuple):
@@ -98,32 +100,33 @@ def parts_of(monitored: SparkSession, text: str, run_date: date) -> list[Part]:
 
 
 def measure_new_files(
-    monitored: SparkSession, table: str, texts: Sequence[str], files: DataFrame, known: DataFrame
+    monitored: SparkSession, texts: Mapping[str, set[str]], files: DataFrame, known: DataFrame
 ) -> tuple[DataFrame, set[str]]:
-    """Bring the `known` partials of `table` up to date with its `files`, for `texts` of parts.
+    """Bring `known` partials up to date with the gathered `files`, for each table's part `texts`.
 
-    Partials are rows of `sql`, `file_version` and `value`. Returns those that hold now, of other
-    texts too, and the texts that failed while running, whose partials are incomplete.
+    Partials are rows of `table_name`, `sql`, `file_version` and `value`. Returns those that hold
+    now, of other texts too, and the texts that failed while running, whose partials are incomplete.
     """
-    spark = files.sparkSession
-    holding = known.join(files, "file_version", "left_semi").select("sql", "file_version", "value")
-    wanted = spark.createDataFrame(pa.table({"sql": pa.array(texts, pa.string())}))
+    spark, all_texts = files.sparkSession, list(chain.from_iterable(texts.values()))
+    wanted = spark.createDataFrame(pa.table({"sql": pa.array(all_texts, pa.string())}))
+    holding = known.join(files, _FILE_KEY, "left_semi")
     useful = holding.join(wanted, "sql", "left_semi")
-    begun = sorted(text for (text,) in useful.select("sql").distinct().collect())
-    unseen = sorted(set(texts) - set(begun))
-    scans = [(group, "true") for group in batched(unseen, PER_SCAN)]
-    if begun and (new_files := _unmeasured(files, useful, len(begun))):
-        is_new = f"{FILE_COLUMN} IN ({', '.join(f'{file}L' for file in new_files)})"
-        scans += [(group, is_new) for group in batched(begun, PER_SCAN)]
-    jobs = [partial(_measure, monitored, table, *scan) for scan in scans]
+    begun = {text for (text,) in useful.select("sql").distinct().collect()}
+    n_begun = {table: len(own & begun) for table, own in texts.items()}
+    new_files = _unmeasured(files, known.join(wanted, "sql", "left_semi"), n_begun) if begun else {}
+    scans = []
+    for table, own in texts.items():
+        scans += [(table, group, "true") for group in batched(sorted(own - begun), PER_SCAN)]
+        if table in new_files:
+            is_new = f"{FILE_COLUMN} IN ({', '.join(f'{file}L' for file in new_files[table])})"
+            scans += [(table, group, is_new) for group in batched(sorted(own & begun), PER_SCAN)]
+    jobs = [partial(_measure, monitored, *scan) for scan in scans]
     measured = dict(chain.from_iterable(concurrently(spark, jobs)))
-    fresh = [
-        files.join(partials, FILE_COLUMN).select(holding.columns)
-        for partials in measured.values()
-        if partials is not None
-    ]
     failed = {text for group, partials in measured.items() if partials is None for text in group}
-    return stack(holding, *fresh).dropDuplicates(["sql", "file_version"]), failed
+    if fresh := [partials for partials in measured.values() if partials is not None]:
+        versioned = files.join(stack(*fresh), ["table_name", FILE_COLUMN])
+        holding = stack(holding, versioned.select(holding.columns))
+    return holding.dropDuplicates(["sql", "file_version"]), failed
 
 
 def merged(partials: DataFrame, parts: Collection[Part]) -> dict[Part, Total]:
@@ -159,11 +162,17 @@ def _totals(partials: DataFrame, combine: Callable[[Column], Column], kind: str)
     return by_text.agg(total.cast("double").alias("total"), total.cast("string").alias("digits"))
 
 
-def _unmeasured(files: DataFrame, partials: DataFrame, n_texts: int) -> list[int]:
-    """The files that some text has not read: a number for each, of those the scan will list."""
-    complete = partials.groupBy("file_version").count().where(F.col("count") == n_texts)
-    lacking = files.join(complete, "file_version", "left_anti")
-    return lacking.select(FILE_COLUMN).toArrow()[FILE_COLUMN].to_pylist()
+def _unmeasured(
+    files: DataFrame, partials: DataFrame, n_texts: Mapping[str, int]
+) -> dict[str, list[int]]:
+    """By table, the files that some text has not read: a number for each that a scan will list."""
+    needed = constant_map(n_texts, "bigint")[F.col("table_name")]
+    counted = files.join(partials.groupBy(_FILE_KEY).count(), _FILE_KEY, "left")
+    lacking = counted.where(F.zeroifnull("count") != needed).select("table_name", FILE_COLUMN)
+    by_table = defaultdict(list)
+    for table, file in lacking.collect():
+        by_table[table].append(file)
+    return by_table
 
 
 def _measure(
@@ -177,7 +186,8 @@ def _measure(
             f" FROM {by_file_view(table)} AS {table} WHERE {of_files} GROUP BY {FILE_COLUMN}"
         )
         entries = F.explode(F.map_from_arrays(F.lit(list(texts)), "partials")).alias("sql", "value")
-        return [(texts, materialize(by_file.select(FILE_COLUMN, entries), "file-partials"))]
+        partials = materialize(by_file.select(FILE_COLUMN, entries), "file-partials")
+        return [(texts, partials.withColumn("table_name", F.lit(table)))]
     except Exception as error:
         if metrics.was_stopped(monitored, error):
             raise

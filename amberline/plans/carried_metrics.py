@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from amberline.operators import file_partials, metrics
@@ -15,7 +15,13 @@ from amberline.operators.file_partials import Part, Total
 from amberline.operators.metrics import NULL_VALUE, OK, SQL_ERROR, Metric
 from amberline.operators.relational import stack
 from amberline.session import concurrently
-from amberline.sources.monitored import FILE_FORMATS, list_files, list_named_files, table_versions
+from amberline.sources.monitored import (
+    FILE_FORMATS,
+    gather_files,
+    list_files,
+    list_named_files,
+    table_versions,
+)
 from amberline.sources.schemas import FILE_PARTIALS, RULE_METRICS
 from amberline.sources.store import Draft
 
@@ -37,10 +43,11 @@ class CarriedMetrics:
         listings = {t: partial(list_files, spark, folder) for t, folder in folders.items()}
         listings |= {t: partial(list_named_files, spark, name) for t, name in (names or {}).items()}
         listed = dict(zip(map(str.lower, listings), concurrently(spark, listings.values())))
+        with_files = {table: files for table, files in listed.items() if files is not None}
         self._draft = draft
-        self._files = {table: files for table, files in listed.items() if files is not None}
-        self._versions = table_versions(spark, self._files)
-        self._other_sources = FILE_FORMATS | _catalog_names(spark) | (listed.keys() - self._files)
+        self._files = gather_files(with_files) if with_files else None
+        self._versions = table_versions(self._files, with_files) if with_files else {}
+        self._other_sources = FILE_FORMATS | _catalog_names(spark) | (listed.keys() - with_files)
 
     def run(
         self, monitored: SparkSession, texts: Sequence[str], run_dates: Sequence[date]
@@ -54,7 +61,7 @@ class CarriedMetrics:
         [run_date] = run_dates
         located, by_table = locate(monitored, texts), defaultdict(dict)
         tables = {sql: (file_partials.partial_table(sql) or "").lower() for sql in located.values()}
-        likely = [sql for sql, table in tables.items() if table in self._files]
+        likely = [sql for sql, table in tables.items() if table in self._versions]
         trials = [partial(file_partials.parts_of, monitored, sql, run_date) for sql in likely]
         for sql, parts in zip(likely, concurrently(monitored, trials)):
             if parts:
@@ -93,20 +100,16 @@ class CarriedMetrics:
         self, by_table: Mapping[str, _PartsByText], monitored: SparkSession
     ) -> dict[Part, Total]:
         """Store the partials of new files, and return the total of each part that has one."""
-        spark, known = self._draft.spark, self._draft.read(FILE_PARTIALS)
+        known = self._draft.read(FILE_PARTIALS)
         parts = {table: set().union(*by_text.values()) for table, by_text in by_table.items()}
-
-        def update(table: str) -> tuple[DataFrame, set[Part]]:
-            texts, files = [part.text for part in parts[table]], self._files[table]
-            own = known.where(F.col("table_name") == table)
-            partials, failed = file_partials.measure_new_files(monitored, table, texts, files, own)
-            sound = {part for part in parts[table] if part.text not in failed}
-            return partials.withColumn("table_name", F.lit(table)), sound
-
-        updated, sound = zip(*concurrently(spark, [partial(update, table) for table in by_table]))
-        untouched = known.where(~F.col("table_name").isin(list(by_table)))
-        stored = self._draft.replace(FILE_PARTIALS, stack(untouched, *updated))
-        return file_partials.merged(stored, set().union(*sound))
+        texts = {table: {part.text for part in own} for table, own in parts.items()}
+        is_due = F.col("table_name").isin(list(by_table))
+        updated, failed = file_partials.measure_new_files(
+            monitored, texts, self._files, known.where(is_due)
+        )
+        stored = self._draft.replace(FILE_PARTIALS, stack(known.where(~is_due), updated))
+        sound = {part for own in parts.values() for part in own if part.text not in failed}
+        return file_partials.merged(stored, sound)
 
     def _reuse_or_run(
         self, texts: Sequence[str], monitored: SparkSession, run_date: date

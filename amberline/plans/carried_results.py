@@ -17,6 +17,7 @@ from amberline.operators import baselines, catalog
 from amberline.operators.history import results_of
 from amberline.session import concurrently
 from amberline.sources.schemas import CARRIED_RESULTS, CARRIED_RULES, RULE_RESULTS
+from amberline.sources.scratch import materialize, materialize_counting
 from amberline.sources.store import Draft, Snapshot
 
 
@@ -34,11 +35,14 @@ def baseline_history(state: Snapshot, rules: DataFrame) -> DataFrame:
     if not state.has(CARRIED_RULES):
         return _all_results(state)
     windows = baselines.windows(rules).join(_complete(state), "rule_id", "left")
-    is_carried = F.col("process_days") <= F.zeroifnull("depth")
-    carried, lacking = (windows.where(c).select("rule_id") for c in (is_carried, ~is_carried))
+    fits = F.col("process_days") <= F.zeroifnull("depth")
+    marked, is_carried = windows.select("rule_id", fits.alias("is_carried")), F.col("is_carried")
+    # Stored, their size is known. If they can be broadcast, no history is probed for hot keys.
+    marked, n_lacking = materialize_counting(marked, "carried-windows", ~is_carried)
     known = state.read(CARRIED_RESULTS)
-    if lacking.isEmpty():
+    if not n_lacking:
         return known
+    carried, lacking = (marked.where(c).select("rule_id") for c in (is_carried, ~is_carried))
     return results_of(carried, known).union(results_of(lacking, _all_results(state)))
 
 
@@ -46,8 +50,11 @@ def refresh(draft: Draft, rules: DataFrame) -> DataFrame:
     """Carry exactly what the catalog `rules` needs, and return those results.
 
     Rules that are not due, or are switched off, are served too, so that their turn reads nothing.
+    Every step needs the Variance rules, so they are validated once and stored.
     """
-    validated = catalog.validate(rules)
+    variance = catalog.validate(rules).where(F.col("check_kind") == catalog.VARIANCE)
+    settings = variance.select("rule_id", "process_days", "check_kind", "error_code")
+    validated = materialize(settings, "variance-rules")
     recent = recent_results(draft, validated)
     depths = baselines.windows(validated).withColumnRenamed("process_days", "depth")
     writes = [partial(draft.replace, CARRIED_RESULTS, recent), partial(_stamp, draft, depths)]

@@ -4,7 +4,7 @@ import json
 import re
 from collections.abc import Iterable, Mapping
 from contextlib import suppress
-from functools import partial
+from functools import reduce
 from posixpath import dirname
 from urllib.parse import unquote
 
@@ -12,7 +12,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amberline.session import RULE_SQL_SETTINGS, concurrently, sibling_session
+from amberline.session import RULE_SQL_SETTINGS, sibling_session
+from amberline.sources.scratch import materialize
 from amberline.sources.tables import Table, describe, table_path
 
 POSTINGS = Table(
@@ -154,13 +155,19 @@ def list_named_files(spark: SparkSession, name: str) -> DataFrame | None:
     return list_files(spark, *patterns, layout=layout) if patterns else None
 
 
-def table_versions(spark: SparkSession, files: Mapping[str, DataFrame]) -> dict[str, str]:
-    """For each table, a digest of the versions of its listed `files`."""
+def gather_files(listings: Mapping[str, DataFrame]) -> DataFrame:
+    """The listed files of one or more tables, each with its `table_name`, in a scratch table.
+
+    Reading a listing takes as many tasks as scanning its table does, so it is read just this once.
+    """
+    named = (files.withColumn("table_name", F.lit(table)) for table, files in listings.items())
+    return materialize(reduce(lambda a, b: a.union(b), named).hint("rebalance"), "files")
 
-    def digest(listed: DataFrame) -> str:
-        return str(listed.agg(F.bit_xor("file_version")).first()[0])
 
-    return dict(zip(files, concurrently(spark, [partial(digest, f) for f in files.values()])))
+def table_versions(files: DataFrame, tables: Iterable[str]) -> dict[str, str]:
+    """For each of `tables`, a digest of the versions that it has among the gathered `files`."""
+    digests = dict(files.groupBy("table_name").agg(F.bit_xor("file_version")).collect())
+    return {table: str(digests.get(table)) for table in tables}
 
 
 def _file() -> Column:

@@ -8,16 +8,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from amberline.operators import aggregates, baselines, catalog, metrics
+from amberline.operators import aggregates, baselines, catalog, metrics, relational
 from amberline.operators.file_partials import partial_table
 from amberline.plans import archive, carried_results, maintenance, replay, reruns
 from amberline.plans.carried_metrics import CarriedMetrics
 from amberline.plans.quality_run import RunOptions
 from amberline.queries.defaults import RUN_DATE
-from amberline.sources.monitored import POSTINGS, monitored_session, table_folders
+from amberline.sources.monitored import BANK_TABLES, POSTINGS, monitored_session, table_folders
 from amberline.sources.schemas import CARRIED_RESULTS, FILE_PARTIALS, RULE_RESULTS, RULES
 from amberline.sources.store import Store
 from tests.support.faults import unreadable
+from tests.support.jobs import stages_of
 from tests.support.records import days_ago, posting, result, series, variance_rule, write_estate
 from tests.support.rows import arrow_table, by_key, deliver, frame
 
@@ -37,9 +38,9 @@ def files_of(store, table):
     return sorted(Path(table.path(store.input_dir)).iterdir())
 
 
-def answers(store, texts, *, publish=True):
+def answers(store, texts, *, publish=True, names=("postings",)):
     """What each text gives from carried metrics: its value, or else its outcome."""
-    draft, names = store.begin(), ["postings"]
+    draft = store.begin()
     carried = CarriedMetrics(draft, table_folders(store.input_dir, names))
     found = carried.run(monitored_session(store.spark, store.input_dir, names), texts, [RUN_DATE])
     if publish:
@@ -91,6 +92,41 @@ def test_counts_follow_new_repeated_replaced_and_withdrawn_deliveries(store):
     assert store.read(FILE_PARTIALS).isEmpty()
 
 
+def test_finding_new_files_takes_no_more_stages_for_more_tables(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "in"), str(tmp_path / "state"))
+
+    def stages(names):
+        count = partial(answers, store, [f"SELECT count(*) FROM {n}" for n in names], names=names)
+        count()
+        return stages_of(spark, count)
+
+    for table in BANK_TABLES.values():
+        deliver(store.input_dir, table, [{}])
+    assert stages(list(BANK_TABLES)) <= stages(["postings"]) + 1
+
+
+def test_emptied_tables_and_tables_of_equal_files_keep_their_own_partials(spark, store, tmp_path):
+    deliver(tmp_path / "emptied", POSTINGS, [posting(9)])
+    given, emptied = POSTINGS.path(store.input_dir), POSTINGS.path(str(tmp_path / "emptied"))
+    folders = {"postings": given, "branches": given, "accounts": emptied}
+    for name, folder in folders.items():
+        (tmp_path / f"{name}.parquet").symlink_to(folder)
+
+    def counts(*names):
+        texts = [f"SELECT count(*) FROM {name}" for name in names]
+        with store.change() as draft:
+            carried = CarriedMetrics(draft, table_folders(str(tmp_path), folders))
+            found = carried.run(monitored_session(spark, str(tmp_path), folders), texts, [RUN_DATE])
+        return [{each.sql: each.value for each in found}[text] for text in texts]
+
+    assert counts("postings", "accounts") == [3, 1]
+    deliver(store.input_dir, POSTINGS, [posting(None)] * 2)
+    next(Path(emptied).iterdir()).unlink()
+    assert counts("branches", "accounts") == [5, 0]
+    with unreadable(files_of(store, POSTINGS)[:1]):
+        assert counts(*folders) == [5, 5, 0]
+
+
 def test_a_count_that_fails_on_a_delivery_fails_alone_until_that_is_replaced(store):
     texts = [COUNT, NUMERIC, f"{COUNT} WHERE posting_id = 1) OR (posting_id = 2"]
     assert answers(store, texts) == [3, 0, metrics.SQL_ERROR]
@@ -202,6 +238,39 @@ def test_only_a_raised_window_or_a_new_rule_needs_the_history(spark, store):
     assert carried_baselines(store, rows=5, other=2) == {"rows": 4.2, "other": 6}
 
 
+def test_a_raised_window_reads_the_history_without_probing_it(store, monkeypatch):
+    assert carried_baselines(store, rows=2, other=2) == {"rows": 3, "other": 6}
+    probed = []
+    monkeypatch.setattr(relational, "_hot_keys", lambda rows, keys: probed.append(keys))
+    rules = [variance_rule("rows", days=4), variance_rule("other", days=2)]
+    with store.change() as draft:
+        assert carried_results.refresh(draft, frame(store.spark, RULES, rules)).count() == 6
+    assert not probed
+
+
+def test_carrying_results_reads_the_catalog_once(spark, store):
+    carried_baselines(store, rows=2)
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(rule_id):
+        reads.add(1)
+        return rule_id
+
+    rules = frame(spark, RULES, [variance_rule("rows", days=4)])
+    rules = rules.withColumn("rule_id", F.udf(counted).asNondeterministic()("rule_id"))
+    with store.change() as draft:
+        assert carried_results.refresh(draft, rules).count() == 4
+    assert reads.value == 1
+
+
+def test_nothing_is_carried_for_null_repeated_or_unsound_rules(spark, store):
+    odd = [variance_rule(None), variance_rule("other"), variance_rule("other")]
+    odd += [variance_rule("no window", days=None), variance_rule("none", days=0)]
+    for rules, n_carried in [([], 0), (odd, 0), ([*odd, variance_rule("rows")], 3), ([], 0)]:
+        with store.change() as draft:
+            assert carried_results.refresh(draft, frame(spark, RULES, rules)).count() == n_carried
+
+
 def test_results_are_carried_anew_after_a_replay_and_from_the_archive(spark, store):
     assert carried_baselines(store, rows=2) == {"rows": 3}
     replay.replay(store, monitored_session(spark, store.input_dir), days_ago(1), days_ago(1))
