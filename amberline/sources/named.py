@@ -9,14 +9,15 @@ file. A job that stops between publishing and those steps is caught up with by t
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 from posixpath import basename, commonprefix
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amberline.session import concurrently
+from amberline.session import concurrently, configured
 from amberline.sources.schemas import HISTORIES, TABLE_EXECUTIONS
 from amberline.sources.store import Snapshot, Store, scan_groups
 from amberline.sources.tables import History, Table, describe
@@ -26,6 +27,10 @@ log = logging.getLogger(__name__)
 # The property of a view that names the state folder which it shows.
 _OWNER = "amberline.state"
 _SET_ASIDE, _ARCHIVE = "_original", "_archive"
+_OLD_ROW = "_amberline_old_row"
+
+# Spark sorts rows that go to two folders, unless it may keep more than two files open.
+_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 class NamedStore(Store):
@@ -54,8 +59,8 @@ class NamedStore(Store):
         self._check_executions()
         draft = self.begin()
         if new := [history for history in self._histories if draft.reads_input(history)]:
-            copies = [partial(draft.replace, history, draft.read(history)) for history in new]
-            concurrently(self.spark, copies)
+            with configured(self.spark, _WITHOUT_SORTING):
+                concurrently(self.spark, [partial(draft.take_over, history) for history in new])
             draft.publish()
         else:
             self.published()
@@ -102,18 +107,20 @@ class NamedStore(Store):
     def rewrite(self, table: Table, change: Callable[[DataFrame], DataFrame]) -> None:
         """Point a named input at a changed copy of all its columns, if that differs at all.
 
-        It is left alone if it is no plain Parquet table, or if someone edits it meanwhile.
+        `change` must work row by row and pass other columns through. The table is left alone if it
+        is no plain Parquet table, or if someone edits it meanwhile.
         """
         name = self.names[table.name]
         before = self._as_it_is_now(name)
-        files, after = set(before.inputFiles()), change(before)
-        if after.exceptAll(before).isEmpty():
+        files, after = set(before.inputFiles()), change(before.withColumn(_OLD_ROW, F.struct("*")))
+        is_same = [F.col(_quoted(c)).eqNullSafe(F.col(_OLD_ROW)[c]) for c in before.columns]
+        if after.where(~reduce(and_, is_same)).isEmpty():
             return
         if not _is_plain_parquet(describe(self.spark, name)):
             log.warning("%s is no plain Parquet table, so it stays as it is", name)
             return
         folder = self.files.absolute(f"{self.state_dir}/_named/{table.name}-{uuid4().hex}")
-        self.write(table, after, folder, [])
+        self.write(table, after.drop(_OLD_ROW), folder, [])
         if set(self._as_it_is_now(name).inputFiles()) == files:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder)}")
 
@@ -201,6 +208,10 @@ def _suffixed(name: str, suffix: str) -> str:
     return f"{name[:-1]}{suffix}`" if name.endswith("`") else name + suffix
 
 
+def _quoted(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 

@@ -229,6 +229,15 @@ class Draft(Snapshot):
         self.manifest[latest_list] = [folder for folder in written if folder not in expired]
         return self.store.scan(history, [folder for folder in written if "/kind=new-" in folder])
 
+    def take_over(self, history: History) -> None:
+        """Copy all of `history` into the state folder, with its expired rows apart from the others.
+
+        So the next run need not search the whole copy for the few rows that it may expire.
+        """
+        rows = self.read(history)
+        self.manifest.update(dict.fromkeys(_lists(history), []))
+        self.supersede(history, rows)
+
     def save(self, name: str) -> None:
         """Keep the work so far for `Store.resume`, still hidden from readers."""
         path = self.store.manifest_path(self.version, name)
